@@ -11,13 +11,13 @@ import math
 import re
 import statistics
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, NumericType, StructField
 
-from halfstar.runtime import shuffle_partitions
+from halfstar.runtime import concurrently, shuffle_partitions
 
 KEY_SLOTS = 1 << 14
 PIECES_PER_TASK = 4
@@ -74,6 +74,7 @@ class Lookup:
 
 def join_all(facts: DataFrame, lookups: Sequence[Lookup], how: str = "left") -> DataFrame:
     """Join several tables in turn. Hot keys are counted on the plain facts, so that no join runs twice."""
+    concurrently(facts.sparkSession, [partial(getattr, lookup, "size") for lookup in lookups])
     joined = facts
     for lookup in lookups:
         joined = lookup.join(joined, how, skew_of=facts if set(lookup.keys) <= set(facts.columns) else None)

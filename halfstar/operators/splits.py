@@ -1,8 +1,7 @@
 """Exact, reproducible, stratified holdouts.
 
-A draw takes from each quartile stratum the ``ceil(fraction * n)`` rows with the lowest MD5 of 'seed:id'. Rather
-than rank the rows, it finds each stratum's cut-off digest by counting. Membership is then a plain expression: it
-needs no shuffle, and it does not depend on row order, partitioning or task retries.
+A draw takes from each quartile stratum the ``ceil(fraction * n)`` rows with the lowest MD5 of 'seed:id', so it does
+not depend on row order, partitioning or task retries.
 """
 
 from __future__ import annotations
@@ -19,14 +18,10 @@ from pyspark.sql import functions as F
 from halfstar.errors import DataCheckError
 from halfstar.functions.values import is_finite
 from halfstar.operators.lookup import Lookup, join_all
+from halfstar.operators.lottery import Lottery
 from halfstar.operators.quantiles import QUARTILES, exact_quantiles
 from halfstar.runtime import concurrently, materialize, stash
 
-DIGEST_DIGITS = 32
-PREFIXES_PER_PASS = 1 << 18
-# The first pass looks for a cut-off within this many standard deviations of its expected place.
-SEARCH_DEVIATIONS = 6
-
 
 @dataclass(frozen=True)
 class Split:
@@ -59,7 +54,7 @@ def stratified_split(
     df: DataFrame, target: str = "rating", fraction: float = 0.2, id_column: str = "rating_id", seed: int = 1
 ) -> DataFrame:
     """Add ``stratum`` and ``held_out``. Rows without a finite target have no stratum and are never held out."""
-    stratum, drawn = _draw(df, target, fraction, id_column, seed)
+    stratum, drawn = _draw(df, target, fraction, Lottery(id_column, seed))
     return df.withColumns({"stratum": stratum, "held_out": drawn})
 
 
@@ -74,15 +69,17 @@ def covered_holdout(
     """Add ``stratum``, ``split`` ('development' or 'validation') and ``returned``.
 
     A drawn row is returned to the development set if one of its keys occurs in drawn rows only, since no model
-    could score it. Only the drawn rows are joined, and only to those few keys.
+    could score it. Only the drawn rows are joined, and only to those few keys. The result is read from scratch
+    tables, so using it several times repeats none of this.
     """
-    drawn = stratified_split(df, target, fraction, id_column, seed)
+    drawn = stash(stratified_split(df, target, fraction, id_column, seed))
     uncovered = concurrently(df.sparkSession, [partial(_keys_only_in_holdout, drawn, key) for key in keys])
-    flags = [f"_uncovered_{key}" for key in keys]
-    candidates = join_all(drawn.where("held_out"), uncovered).withColumn("returned", F.coalesce(*flags, F.lit(False)))
-    labelled = drawn.where("NOT held_out").withColumn("returned", F.lit(False)).unionByName(candidates.drop(*flags))
-    split = F.expr("IF(held_out AND NOT returned, 'validation', 'development')")
-    return labelled.select(*df.columns, "stratum", split.alias("split"), "returned")
+    returned = F.coalesce(*(f"_uncovered_{key}" for key in keys), F.lit(False))
+    candidates = join_all(drawn.where("held_out"), uncovered).select(
+        *df.columns, "stratum", F.when(returned, "development").otherwise("validation"), returned
+    )
+    kept = drawn.where("NOT held_out").selectExpr(*df.columns, "stratum", "'development' AS split", "false AS returned")
+    return kept.union(materialize(candidates))
 
 
 def three_way_split(
@@ -93,10 +90,11 @@ def three_way_split(
     seed: int = 1,
 ) -> Split:
     """Hold out a covered validation set, then split the rest into train and test with the next seed."""
-    covered = covered_holdout(df, fraction=validation_fraction, id_column=id_column, seed=seed)
-    rows = stash(covered.select(*df.columns, F.expr("split = 'validation' AS _validation")))
-    _, in_test = _draw(rows.where("NOT _validation"), "rating", test_fraction, id_column, seed + 1)
-    split = F.when(F.col("_validation"), "validation").when(in_test, "test").otherwise("train")
+    lottery = Lottery(id_column, seed + 1, stored_head="_head")
+    rows = covered_holdout(lottery.store_head(df), fraction=validation_fraction, id_column=id_column, seed=seed)
+    in_development = F.col("split") == "development"
+    _, in_test = _draw(rows.where(in_development), "rating", test_fraction, lottery)
+    split = F.when(~in_development, "validation").when(in_test, "test").otherwise("train")
     return Split(rows.select(*df.columns, split.alias("split")))
 
 
@@ -124,18 +122,14 @@ def _keys_only_in_holdout(drawn: DataFrame, key: str) -> Lookup:
     return Lookup(materialize(drawn.groupBy(key).agg(F.every("held_out").alias(flag)).where(flag)), key)
 
 
-def _draw(df: DataFrame, target: str, fraction: float, id_column: str, seed: int) -> tuple[Column, Column]:
+def _draw(df: DataFrame, target: str, fraction: float, lottery: Lottery) -> tuple[Column, Column]:
     """Expressions for a row's stratum and for whether it is drawn."""
     if not 0 <= fraction <= 1:
         raise ValueError(f"The fraction to hold out must lie from 0 to 1, not {fraction}")
     stratum, sizes = _quartile_strata(df, target)
-    digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col(id_column).cast("string")))
     # The decimal as written, since 100 * 0.07 exceeds 7 in floating point.
-    quotas = {index: math.ceil(Fraction(str(fraction)) * size) for index, size in enumerate(sizes)}
-    searches = {index: _Search.around(quota, sizes[index]) for index, quota in quotas.items() if quota}
-    cutoffs = _find_cutoffs(df.select(stratum.alias("stratum"), digest.alias("digest")), searches)
-    cutoff = F.get(F.lit([cutoffs.get(index, "") for index in range(len(sizes))]), stratum)
-    return stratum, F.coalesce(digest <= cutoff, F.lit(False))
+    quotas = [math.ceil(Fraction(str(fraction)) * size) for size in sizes]
+    return stratum, lottery.winners(df, stratum, sizes, quotas)
 
 
 def _quartile_strata(df: DataFrame, target: str) -> tuple[Column, list[int]]:
@@ -145,61 +139,3 @@ def _quartile_strata(df: DataFrame, target: str) -> tuple[Column, list[int]]:
     edges = [0, *(cut.n_up_to for cut in cuts), total]
     stratum = sum(((F.col(target) > cut.floor).cast("int") for cut in cuts), F.lit(0))
     return F.when(is_finite(target), stratum), [end - start for start, end in zip(edges, edges[1:])]
-
-
-@dataclass(frozen=True)
-class _Search:
-    """The search for the ``quota``-th lowest digest among the equally long prefixes from ``first`` to ``last``."""
-
-    quota: int
-    first: str
-    last: str
-
-    @classmethod
-    def around(cls, quota: int, size: int) -> _Search:
-        """Digests are uniform, so the cut-off lies close to ``quota / size`` of their range."""
-        margin = SEARCH_DEVIATIONS * 0.5 / math.sqrt(size)
-        low, high = max(0.0, quota / size - margin), min(1.0, quota / size + margin)
-        digits = int(math.log(PREFIXES_PER_PASS / (high - low), 16))
-        first, last = (min(int(bound * 16**digits), 16**digits - 1) for bound in (low, high))
-        return cls(quota, f"{first:0{digits}x}", f"{last:0{digits}x}")
-
-    def inside(self, prefix: str) -> _Search:
-        digits = min(len(prefix) + int(math.log(PREFIXES_PER_PASS, 16)), DIGEST_DIGITS)
-        return _Search(self.quota, prefix.ljust(digits, "0"), prefix.ljust(digits, "f"))
-
-    def bucket_sql(self) -> str:
-        """The digest's prefix if it is searched, the empty string if it is lower, and null if it is higher."""
-        return (
-            f"CASE WHEN digest < '{self.first}' THEN '' "
-            f"WHEN digest <= '{self.last.ljust(DIGEST_DIGITS, 'f')}' THEN left(digest, {len(self.first)}) END"
-        )
-
-
-def _find_cutoffs(digests: DataFrame, searches: dict[int, _Search]) -> dict[int, str]:
-    """Per stratum, a digest that exactly the quota of rows do not exceed. Each pass counts a bounded set of prefixes."""
-    cutoffs = {}
-    while searches:
-        cases = " ".join(f"WHEN {stratum} THEN {search.bucket_sql()}" for stratum, search in searches.items())
-        buckets = digests.groupBy("stratum", F.expr(f"CASE stratum {cases} END AS prefix")).count()
-        counts = list(zip(*buckets.toArrow().to_pydict().values()))
-        pending = {}
-        for stratum, search in searches.items():
-            own = sorted((prefix, n) for owner, prefix, n in counts if owner == stratum and prefix is not None)
-            prefix, n_up_to = _prefix_at(search.quota, own)
-            if prefix and (n_up_to == search.quota or len(prefix) == DIGEST_DIGITS):
-                cutoffs[stratum] = prefix.ljust(DIGEST_DIGITS, "f")
-            else:
-                pending[stratum] = search.inside(prefix)
-        searches = pending
-    return cutoffs
-
-
-def _prefix_at(quota: int, counts: list[tuple[str, int]]) -> tuple[str, int]:
-    """The prefix at which the running count reaches the quota, and that count; no prefix if the search missed."""
-    running = 0
-    for prefix, count in counts:
-        running += count
-        if running >= quota:
-            return prefix, running
-    return "", running

@@ -147,7 +147,8 @@ def score(rows: str, prefix: str = "") -> str:
 def terms(prefix: str = "") -> str:
     """A single fit as (term, key_value, n, effect)."""
     return f"""(
-    SELECT 'mu' AS term, CAST(NULL AS BIGINT) AS key_value, n_train AS n, mu AS effect FROM {prefix}means
+    SELECT 'mu' AS term, CAST(NULL AS BIGINT) AS key_value, coalesce(max(n_train), 0) AS n, max(mu) AS effect
+    FROM {prefix}means
     UNION ALL SELECT 'item', item_id, n_item, b_item FROM {prefix}items
     UNION ALL SELECT 'user', user_id, n_user, b_user FROM {prefix}users
     UNION ALL SELECT 'age', third, n_third, b_third FROM {prefix}thirds

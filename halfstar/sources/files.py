@@ -13,6 +13,7 @@ class Folder:
     """A folder on any file system that the session can reach. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._path_of = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_of(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())

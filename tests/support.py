@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
+import zipfile
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from halfstar.sources.files import Folder
 from halfstar.sources.tables import SCHEMAS, table_path
 
 NAN = float("nan")
@@ -24,10 +29,65 @@ def sample_data(scale: str = "sf0.001") -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
-def run_sql(sql: str, data_dir: str) -> pa.Table:
+def arrow_table(name: str, rows: Iterable[Sequence]) -> pa.Table:
+    """Rows in the declared schema of an input table."""
+    types = {"bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "string": pa.string(), "binary": pa.binary()}
+    schema = pa.schema((field, types[kind]) for field, kind in map(str.split, SCHEMAS[name].split(",")))
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
+def write_tables(folder: Path, tables: dict[str, Iterable[Sequence]]) -> str:
+    """Make a data folder; the tables that are not given are empty."""
+    for name in SCHEMAS:
+        add_file(folder, name, tables.get(name, []))
+    return str(folder)
+
+
+def add_file(data_dir: Path | str, name: str, rows: Iterable[Sequence]) -> None:
+    """Deliver one more Parquet file to a table."""
+    table = Path(table_path(str(data_dir), name))
+    table.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(name, rows), table / f"part-{len(list(table.iterdir()))}.parquet")
+
+
+def zip_bytes(members: dict[str, bytes], method: int = zipfile.ZIP_DEFLATED) -> bytes:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", method) as archive:
+        for name, content in members.items():
+            archive.writestr(name, content)
+    return buffer.getvalue()
+
+
+def plan_of(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
+class SimulatedStop(Exception):
+    pass
+
+
+@contextmanager
+def stop_before_publishing(table: str, just_after: bool = False) -> Iterator[None]:
+    """Make the enclosed job die between writing the table's rows and publishing them, or ``just_after`` that."""
+    create_text = Folder.create_text
+
+    def failing(folder: Folder, name: str, text: str) -> None:
+        doomed = folder.path.endswith(f"/{table}/_versions")
+        if just_after or not doomed:
+            create_text(folder, name, text)
+        if doomed:
+            raise SimulatedStop("simulated stop")
+
+    with mock.patch.object(Folder, "create_text", failing), pytest.raises(Exception, match="simulated stop"):
+        yield
+
+
+def run_sql(sql: str, data_dir: str, **replacements: pa.Table) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
-            connection.register("source", pq.read_table(table_path(data_dir, name)))
+            connection.register("source", replacements.get(name) or pq.read_table(table_path(data_dir, name)))
             connection.execute(f"CREATE TABLE {name} AS SELECT * FROM source")
         return connection.sql(sql).to_arrow_table()
 
