@@ -60,6 +60,11 @@ def power_of_ten_below(count: Column) -> Column:
     return F.coalesce(F.pow(F.lit(10), F.length(count.cast("string")) - 1).cast("bigint"), F.lit(0))
 
 
+def is_one_of(name: str, values: Iterable[int]) -> Column:
+    """Like ``Column.isin``, but built in one step however many integers there are."""
+    return F.expr(f"`{name}` IN ({', '.join(map(str, values)) or 'NULL'})")
+
+
 def double_sql(value: float | None) -> str:
     """SQL text that reads back as exactly this double."""
     return "double(NULL)" if value is None else f"double('{float(value)!r}')"

@@ -51,7 +51,9 @@ class ContentModel:
     @classmethod
     def load(cls, table: PublishedTable) -> ContentModel:
         parts, figures = table.read_parts()
-        return cls(BiasModel.from_parts(table.spark, parts, figures), parts["decades"], parts["genres"], parts["likings"])
+        return cls(
+            BiasModel.from_parts(table.spark, parts, figures), parts["decades"], parts["genres"], parts["likings"]
+        )
 
 
 def fit_content_model(ratings: DataFrame, catalogue: DataFrame, penalty: float = DEFAULT_PENALTY) -> ContentModel:
@@ -62,7 +64,9 @@ def fit_content_model(ratings: DataFrame, catalogue: DataFrame, penalty: float =
     """
     spark = ratings.sparkSession
     bias, traits = concurrently(
-        spark, [lambda: fit_bias_model(ratings, keys=("item_id", "user_id"), penalty=penalty), lambda: _traits(catalogue)]
+        spark, [
+            lambda: fit_bias_model(ratings, keys=("item_id", "user_id"), penalty=penalty), lambda: _traits(catalogue)
+        ]
     )
     # A shrunken item effect shows only this share of the movie's true effect.
     visible = F.col("n_item") / (F.col("n_item") + penalty)
@@ -83,7 +87,9 @@ def _per_genre(df: DataFrame) -> DataFrame:
 
 
 def _explain_items(items: DataFrame, penalty: float) -> tuple[DataFrame, DataFrame]:
-    decades = materialize(items.groupBy("decade").agg((F.sum("b_item") / (F.sum("visible") + penalty)).alias("b_decade")))
+    decades = materialize(
+        items.groupBy("decade").agg((F.sum("b_item") / (F.sum("visible") + penalty)).alias("b_decade"))
+    )
     effect = F.expr("sum(share * (b_item - visible * b_decade))") / (F.expr("sum(visible * share * share)") + penalty)
     genres = _per_genre(Lookup(decades, "decade").join(items)).groupBy("genre").agg(effect.alias("b_genre"))
     return decades, materialize(genres)

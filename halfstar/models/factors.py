@@ -40,7 +40,9 @@ class FactorModel:
 
     def predict(self, df: DataFrame) -> DataFrame:
         """Add a ``prediction`` on the rating scale. What is unknown about a user or item counts as average."""
-        taste = F.expr("coalesce(aggregate(zip_with(user_factors, item_factors, (u, i) -> u * i), 0D, (s, x) -> s + x), 0)")
+        taste = F.expr(
+            "coalesce(aggregate(zip_with(user_factors, item_factors, (u, i) -> u * i), 0D, (s, x) -> s + x), 0)"
+        )
         prediction = clip_to_scale(self.bias.prediction(unseen_as_zero=True) + taste)
         return self.bias.attach_effects(df).select(*df.columns, prediction.alias("prediction"))
 
@@ -79,7 +81,9 @@ def fit_factor_model(
     )
     pieces = concurrently(spark, [partial(_number_pieces, pairs, bias.effects[key], pairs_per_piece) for key in SIDES])
     firsts = [
-        Lookup(table.where("piece = 0").selectExpr(key, f"b_{term}", f"index AS {term}", f"pieces AS {term}_pieces"), key)
+        Lookup(
+            table.where("piece = 0").selectExpr(key, f"b_{term}", f"index AS {term}", f"pieces AS {term}_pieces"), key
+        )
         for key, term, table in zip(SIDES, map(term_of, SIDES), pieces)
     ]
     training = join_all(pairs, firsts).selectExpr(

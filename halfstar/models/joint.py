@@ -9,15 +9,16 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.values import double_sql
-from halfstar.models.bias import DEFAULT_PENALTY, BiasModel, mean_model
-from halfstar.operators.lookup import Lookup
+from halfstar.models.bias import DEFAULT_PENALTY, BiasModel, mean_model, term_of
+from halfstar.operators.lookup import Lookup, join_all
 from halfstar.operators.relational import finite_rows
-from halfstar.runtime import materialize, stash
+from halfstar.runtime import concurrently, materialize, stash
 
 logger = logging.getLogger(__name__)
 
@@ -48,61 +49,65 @@ def fit_jointly(
         .groupBy("user_id", "item_id")
         .agg(F.count("*").alias("n"), F.expr(f"sum(rating - {double_sql(mean.mu)}) AS excess"))
     )
-    users = materialize(pairs.groupBy("user_id").agg(F.sum("n").alias("n_user"), F.lit(0.0).alias("b_user")))
+    effects = _zero_effects(pairs, ages)
+    items = effects["item_id"].table.select("item_id", "n_item", "item_age")
 
     for sweep in range(1, max_sweeps + 1):
-        items, age_effects = _item_side(pairs, users, ages, penalty)
-        effects = {
-            "item_id": Lookup(items.select("item_id", "n_item", "b_item", "item_age"), "item_id"),
-            "user_id": Lookup(users, "user_id"),
-            "item_age": age_effects,
-        }
-        moved = _user_side(pairs, users, items, penalty)
-        gap = moved.selectExpr("coalesce(max(abs(b_user - previous)), 0)").first()[0]
+        model = BiasModel(mean.spark, mean.mu, mean.n, penalty, effects | _item_side(pairs, items, effects, penalty))
+        users = _user_side(pairs, model)
+        gap, shift = _gap_and_shift(users, model.effects["item_age"].table)
         logger.info("Joint fit, sweep %d: effects are within %.6f of their best values", sweep, gap)
         if gap <= tolerance:
             break
-        users = moved.select("user_id", "n_user", (F.col("b_user") - _level_shift(moved, age_effects.table)).alias("b_user"))
+        effects["user_id"] = effects["user_id"].with_values(users.withColumn("b_user", F.col("b_user") - shift))
     else:
         logger.warning("The joint fit did not converge in %d sweeps", max_sweeps)
-    return JointFit(BiasModel(mean.spark, mean.mu, mean.n, penalty, effects), gap <= tolerance, sweep, gap)
-
-
-def _item_side(pairs: DataFrame, users: DataFrame, ages: DataFrame, penalty: float) -> tuple[DataFrame, Lookup]:
-    """The best item and age effects for fixed user effects."""
-    totals = materialize(
-        Lookup(users, "user_id")
-        .join(pairs)
-        .groupBy("item_id")
-        .agg(F.sum("n").alias("n_item"), F.expr("sum(excess - n * b_user) AS total"))
-        .join(ages, "item_id", "left")
-        .withColumn("weight", 1 / (F.col("n_item") + penalty))
-    )
+    return JointFit(model, gap <= tolerance, sweep, gap)
+
+
+def _zero_effects(pairs: DataFrame, ages: DataFrame) -> dict[str, Lookup]:
+    users = pairs.groupBy("user_id").agg(F.sum("n").alias("n_user"))
+    items = pairs.groupBy("item_id").agg(F.sum("n").alias("n_item")).join(ages, "item_id", "left")
+    users, items = concurrently(pairs.sparkSession, [partial(materialize, users), partial(materialize, items)])
+    counts = {
+        "item_id": items, "user_id": users, "item_age": items.groupBy("item_age").agg(F.sum("n_item").alias("n_age"))
+    }
+    return {key: Lookup(table.withColumn(f"b_{term_of(key)}", F.lit(0.0)), key) for key, table in counts.items()}
+
+
+def _item_side(pairs: DataFrame, items: DataFrame, effects: dict[str, Lookup], penalty: float) -> dict[str, Lookup]:
+    """The best item and age effects for the given user effects."""
+    sums = effects["user_id"].join(pairs).groupBy("item_id").agg(F.expr("sum(excess - n * b_user) AS total"))
+    joined = items.join(sums.withColumnRenamed("item_id", "item"), F.expr("item_id <=> item"))
+    totals = materialize(joined.withColumn("weight", 1 / (F.col("n_item") + penalty)))
     per_age = totals.groupBy("item_age").agg(
         F.sum("n_item").alias("n_age"), F.expr("sum(weight * total) / (sum(weight * n_item) + 1) AS b_age")
     )
-    age_effects = Lookup(materialize(per_age), "item_age")
-    return age_effects.join(totals).withColumn("b_item", F.expr("weight * (total - n_item * b_age)")), age_effects
+    ages = effects["item_age"].with_values(materialize(per_age))
+    per_item = ages.join(totals, skew_of=items).withColumn("b_item", F.expr("weight * (total - n_item * b_age)"))
+    return {"item_id": effects["item_id"].with_values(per_item), "item_age": ages}
 
 
-def _user_side(pairs: DataFrame, users: DataFrame, items: DataFrame, penalty: float) -> DataFrame:
-    """The best user effects for fixed item and age effects, next to their ``previous`` values."""
-    explained = Lookup(items.selectExpr("item_id", "b_item + b_age AS explained"), "item_id")
-    rows = explained.join(pairs).selectExpr("user_id", "n", "excess - n * explained AS total", "0D AS previous")
+def _user_side(pairs: DataFrame, model: BiasModel) -> DataFrame:
+    """The best user effects for the model's item and age effects, next to their ``previous`` values."""
+    rows = join_all(pairs, [model.effects["item_id"], model.effects["item_age"]]).selectExpr(
+        "user_id", "n", "excess - n * (b_item + b_age) AS total", "0D AS previous"
+    )
     return stash(
-        rows.union(users.selectExpr("user_id", "0", "0", "b_user"))
+        rows.union(model.effects["user_id"].table.selectExpr("user_id", "0", "0", "b_user"))
         .groupBy("user_id")
         .agg(
             F.sum("n").alias("n_user"),
-            (F.sum("total") / (F.sum("n") + penalty)).alias("b_user"),
+            (F.sum("total") / (F.sum("n") + model.penalty)).alias("b_user"),
             F.sum("previous").alias("previous"),
         )
     )
 
 
-def _level_shift(users: DataFrame, ages: DataFrame) -> float:
-    """The constant that is best moved from all user effects to all age effects.
+def _gap_and_shift(users: DataFrame, ages: DataFrame) -> tuple[float, float]:
+    """The largest move of a user effect, and the constant that is best passed from all user to all age effects.
 
-    Such a move changes no prediction, so sweeps alone would find it only very slowly.
+    Passing a constant changes no prediction, so sweeps alone would find it only very slowly.
     """
-    return users.select("b_user").union(ages.selectExpr("-b_age")).agg(F.avg("b_user")).first()[0]
+    effects = users.selectExpr("abs(b_user - previous) AS move", "b_user").union(ages.selectExpr("0D", "-b_age"))
+    return tuple(effects.selectExpr("coalesce(max(move), 0)", "avg(b_user)").first())

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import math
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.values import finite_or_null
+from halfstar.functions.values import double_array, double_sql, finite_or_null
 from halfstar.models.bias import BiasModel, term_of
 
 
@@ -26,6 +29,12 @@ def rmse(df: DataFrame, label: str = "rating", prediction: str = "prediction", s
     return df.agg(*error_figures(F.col(prediction), label, skip_nulls))
 
 
+def validation_score(model: BiasModel, validation: DataFrame) -> DataFrame:
+    """One row of (penalty, mu, rmse, n_scored, n_total)."""
+    figures = (f"{double_sql(model.penalty)} AS penalty", f"{double_sql(model.mu)} AS mu")
+    return rmse(model.predict(validation)).selectExpr(*figures, "*")
+
+
 def compare_predictions(df: DataFrame, predictions: dict[str, Column]) -> DataFrame:
     """Score several predictions in one pass, as (model, method, rmse, n_scored, n_total); ``model`` counts from 1."""
     scores = (
@@ -44,3 +53,52 @@ def compare_nested_models(model: BiasModel, test: DataFrame) -> DataFrame:
     nested = (keys[:size] for size in range(len(keys) + 1))
     predictions = {" + ".join(["mean", *map(term_of, used)]): model.prediction(used) for used in nested}
     return compare_predictions(model.attach_effects(test), predictions)
+
+
+def effect_gains(model: BiasModel, test: DataFrame) -> DataFrame:
+    """How much each effect lowers the mean squared error, as (term, n_scored, mse_gain, std_error, z_value).
+
+    All effects are judged on the same rows, those that the whole model can score. One user's errors are not
+    independent, so the standard error is clustered by user.
+    """
+    keys = list(model.effects)
+    squares = [F.pow(F.col("rating") - model.prediction(keys[:size]), 2) for size in range(len(keys) + 1)]
+    gains = (F.sum(before - after).alias(term_of(key)) for key, before, after in zip(keys, squares, squares[1:]))
+    users = model.residuals(test).where("residual IS NOT NULL").groupBy("user_id").agg(F.count("*").alias("n"), *gains)
+    return (
+        users.unpivot("n", list(map(term_of, keys)), "term", "gain")
+        .groupBy("term")
+        .agg(
+            F.expr("sum(n) AS n_scored"),
+            F.expr("sum(gain) / sum(n) AS mse_gain"),
+            F.expr("sum(gain * gain) AS gg"),
+            F.expr("sum(gain * n) AS gn"),
+            F.expr("sum(double(n) * n) AS nn"),
+        )
+        .withColumn("std_error", F.expr("sqrt(greatest(gg - mse_gain * (2 * gn - mse_gain * nn), 0)) / n_scored"))
+        .selectExpr("term", "n_scored", "mse_gain", "std_error", "try_divide(mse_gain, std_error) AS z_value")
+    )
+
+
+def ranking_quality(lists: DataFrame, liked: DataFrame, top: int) -> DataFrame:
+    """Judge (user_id, place, item_id) lists by the distinct (user_id, item_id) pairs that users went on to like.
+
+    One row gives n_users, those with both a list and a liked item, and their mean hit_rate, recall and ndcg.
+    """
+    hits = (
+        liked.join(lists.select("user_id", "item_id", "place"), ["user_id", "item_id"], "left")
+        .groupBy("user_id")
+        .agg(
+            F.expr("count(*) AS n_liked"),
+            F.expr("count(place) AS n_hits"),
+            F.expr("coalesce(sum(1 / log2(place + 1)), 0) AS gain"),
+        )
+        .join(lists.where("place = 1"), "user_id", "left_semi")
+    )
+    best_gains = double_array(accumulate(1 / math.log2(place + 1) for place in range(1, top + 1)))
+    return hits.agg(
+        F.expr("count(*) AS n_users"),
+        F.expr("avg(sign(n_hits)) AS hit_rate"),
+        F.expr("avg(n_hits / n_liked) AS recall"),
+        F.avg(F.col("gain") / best_gains[F.expr(f"int(least(n_liked, {top})) - 1")]).alias("ndcg"),
+    )

@@ -12,7 +12,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.values import clip_to_scale
+from halfstar.functions.values import clip_to_scale, double_sql
 from halfstar.models.bias import BiasModel
 from halfstar.models.factors import FactorModel
 from halfstar.operators.lookup import Lookup
@@ -29,6 +29,7 @@ MAX_BATCH_ITEMS = 1 << 16
 SCORES_PER_SLICE = 1 << 20
 # About the length of a typical taste vector. Any positive value is exact; this one makes the bound tightest.
 EFFECT_SCALE = 0.5
+EMPTY_PLACE = double_sql(-np.inf)
 
 
 def top_unseen_by_effects(model: BiasModel, movies: DataFrame, seen: DataFrame, top: int = 10) -> DataFrame:
@@ -46,7 +47,9 @@ def top_unseen_by_effects(model: BiasModel, movies: DataFrame, seen: DataFrame,
     users = model.effects["user_id"].table.where("user_id IS NOT NULL").select("user_id", "b_user")
     seen = seen.select("user_id", "item_id").where("user_id IS NOT NULL")
 
-    head = Lookup(materialize(top_rows(items, order, PAGE_RANKS).selectExpr(*items.columns, "place - 1 AS rank")), "item_id")
+    head = Lookup(
+        materialize(top_rows(items, order, PAGE_RANKS).selectExpr(*items.columns, "place - 1 AS rank")), "item_id"
+    )
     first_pages = materialize(users.join(_seen_pages(head.join(seen, "inner")), "user_id", "left").fillna(0))
     crowded = F.bit_count("mask") > PAGE_RANKS - top
     lists = Lookup(head.table, "rank").join(_first_gaps(first_pages.where(~crowded), top), "inner")
@@ -95,8 +98,8 @@ def top_unseen_by_taste(
         "b_user",
         "user_factors",
         _length_sql("user_factors", str(EFFECT_SCALE)),
-        "CAST(array() AS array<bigint>) AS best_items",
-        "CAST(array() AS array<double>) AS best_scores",
+        f"array_repeat(0L, {top}) AS best_items",
+        f"array_repeat({EMPTY_PLACE}, {top}) AS best_scores",
     )
     seen = seen.select("user_id", "item_id")
     finished = waiting.limit(0)
@@ -108,7 +111,7 @@ def top_unseen_by_taste(
             finished = finished.union(lists)
             break
         length, item_id = vectors["length"][-1].as_py(), vectors["item_id"][-1].as_py()
-        done = F.coalesce(F.get("best_scores", top - 1) >= F.col("length") * length, F.lit(False))
+        done = F.array_min("best_scores") >= F.col("length") * length
         finished, waiting = finished.union(lists.where(done)), lists.where(~done)
         still_waiting = Lookup(waiting.select("user_id"), "user_id")
         if not still_waiting.size.n_rows:
@@ -117,9 +120,13 @@ def top_unseen_by_taste(
         items = items.where((F.col("length") < length) | ((F.col("length") == length) & (F.col("item_id") > item_id)))
         batch_items = min(4 * batch_items, MAX_BATCH_ITEMS)
 
-    places = finished.select("user_id", "b_user", "best_scores", F.posexplode("best_items").alias("index", "item_id"))
-    prediction = clip_to_scale(model.bias.prediction(["user_id"]) + F.expr("best_scores[index]"))
-    return places.select("user_id", F.expr("index + 1 AS place"), "item_id", prediction.alias("prediction"))
+    places = finished.selectExpr("user_id", "b_user", "best_items", "posexplode(best_scores) AS (index, score)")
+    return places.where(f"score > {EMPTY_PLACE}").select(
+        "user_id",
+        F.expr("index + 1 AS place"),
+        F.expr("best_items[index] AS item_id"),
+        clip_to_scale(model.bias.prediction(["user_id"]) + F.col("score")).alias("prediction"),
+    )
 
 
 def _length_sql(vector: str, extra: str) -> str:
@@ -135,8 +142,11 @@ def _score_batch(users: DataFrame, batch: DataFrame, vectors: pa.Table, seen: Da
 
 
 def _matrix(lists: pa.ListArray) -> np.ndarray:
-    values = lists.flatten().to_numpy()
-    return values.reshape(len(lists), len(values) // len(lists))
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
+
+
+def _lists(matrix: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1], dtype=np.int32), matrix.ravel())
 
 
 def _merge_best(batches: Iterator[pa.RecordBatch], items: pa.Table, top: int) -> Iterator[pa.RecordBatch]:
@@ -150,14 +160,11 @@ def _merge_best(batches: Iterator[pa.RecordBatch], items: pa.Table, top: int) ->
         scores[rows, skips.flatten().to_numpy()] = -np.inf
 
         picks = np.argpartition(scores, -kept, axis=1)[:, -kept:]
-        old_ids, old_scores = users["best_items"].to_pylist(), users["best_scores"].to_pylist()
-        new_ids, new_scores = item_ids[picks].tolist(), np.take_along_axis(scores, picks, axis=1).tolist()
-        lists = [
-            sorted((-score, item) for score, item in zip(s0 + s1, i0 + i1) if score > -np.inf)[:top]
-            for s0, s1, i0, i1 in zip(old_scores, new_scores, old_ids, new_ids)
-        ]
+        ids = np.hstack([_matrix(users["best_items"]), item_ids[picks]])
+        scores = np.hstack([_matrix(users["best_scores"]), np.take_along_axis(scores, picks, axis=1)])
+        best = np.lexsort((ids, -scores))[:, :top]
         yield (
             users.drop_columns(["best_items", "best_scores", "skip"])
-            .append_column("best_items", pa.array([[item for _, item in best] for best in lists], pa.list_(pa.int64())))
-            .append_column("best_scores", pa.array([[-key for key, _ in best] for best in lists], pa.list_(pa.float64())))
+            .append_column("best_items", _lists(np.take_along_axis(ids, best, axis=1)))
+            .append_column("best_scores", _lists(np.take_along_axis(scores, best, axis=1)))
         )

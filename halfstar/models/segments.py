@@ -33,7 +33,9 @@ def genre_lifts(model: FactorModel, segments: DataFrame, ratings: DataFrame, mov
 
     Each user counts by at most a handful of ratings per genre, so a shared account cannot speak for its segment.
     """
-    items = model.items.select("item_id", "b_item").join(movies.select("item_id", genre_names().alias("genres")), "item_id")
+    items = model.items.select("item_id", "b_item").join(
+        movies.select("item_id", genre_names().alias("genres")), "item_id"
+    )
     users = model.users.select("user_id", "b_user").join(segments, "user_id")
     labelled = model.bias.with_effects(
         {"item_id": Lookup(materialize(items), "item_id"), "user_id": Lookup(materialize(users), "user_id")}

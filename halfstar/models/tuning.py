@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.values import double_sql
-from halfstar.operators.lookup import Lookup, join_all
+from halfstar.operators.lookup import Lookup
 from halfstar.operators.relational import finite_rows
 from halfstar.runtime import concurrently, materialize, small_frame, stash
 
@@ -59,7 +59,9 @@ def score_grid(
 ) -> DataFrame:
     """One row of :data:`SCORE_SCHEMA` per fold and setting. ``ages`` has (item_id, item_age), once per item."""
     train, test = (
-        finite_rows(rows).selectExpr("user_id", "item_id", "rating", f"{folds.column} AS fold") for rows in (train, test)
+        finite_rows(rows).selectExpr("user_id", "item_id", "rating", f"{folds.column} AS fold") for rows in (
+            train, test
+        )
     )
     passes = [
         _GridPass(train, test, ages, settings, replace(folds, values=values))
@@ -111,8 +113,9 @@ def cross_validate_penalty(
 ) -> DataFrame:
     """Per penalty, the mean and spread of the folds' errors: (penalty, mean_rmse, sd_rmse, n_scored)."""
     fold = f"int(bigint(conv(left(md5(concat('{seed}:', {id_column})), 8), 16, 10)) % {n_folds}) AS fold"
-    rows = stash(finite_rows(ratings).selectExpr("user_id", "item_id", "rating", fold))
-    scores = score_grid(rows, rows, materialize(ages), map(Penalties.shared, penalties), Folds("fold", range(n_folds), "!="))
+    rows = stash(finite_rows(ratings).selectExpr("user_id", "item_id", "rating", fold), "fold")
+    folds = Folds("fold", range(n_folds), trains="!=")
+    scores = score_grid(rows, rows, materialize(ages), map(Penalties.shared, penalties), folds)
     return scores.groupBy(F.col("item_penalty").alias("penalty")).agg(
         F.avg("rmse").alias("mean_rmse"), F.stddev_samp("rmse").alias("sd_rmse"), F.sum("n_scored").alias("n_scored")
     )
@@ -146,10 +149,9 @@ class _GridPass:
         train = self.train.where(" OR ".join(map(self._trains, self.slots)))
         items, sizes, means = self._fit_items(train)
         rows = items.join(train)
-        rows = rows if items.is_small else stash(rows)
         users = self._fit_users(rows, means)
         ages = self._fit_ages(users.join(rows.select("user_id", "item_age", "fold"), skew_of=train), items.table)
-        errors = self._score([items, users, ages], means)
+        errors = self._score(items, users, ages, means)
         unscored = ([None] * len(self.grid), 0, 0)
         return [
             (fold, *map(float, setting), rmse, n_scored, n_total, size or 0)
@@ -165,7 +167,7 @@ class _GridPass:
         return f"sum({value})" if len(self.slots) == 1 else f"sum(IF({self._trains(slot)}, {value}, NULL))"
 
     @staticmethod
-    def _item_effect(slot: int | str, penalty: float) -> str:
+    def _item_effect(slot: int, penalty: float) -> str:
         return f"item_excess[{slot}] / (item_n[{slot}] + {double_sql(penalty)})"
 
     def _fit_items(self, train: DataFrame) -> tuple[Lookup, list[int | None], list[float | None]]:
@@ -184,8 +186,8 @@ class _GridPass:
 
     def _fit_users(self, rows: DataFrame, means: list[float | None]) -> Lookup:
         effects = (
-            self._sum(f, f"rating - {double_sql(means[f])} - {self._item_effect(f, item)}")
-            + f" / ({self._sum(f, '1')} + {double_sql(user)})"
+            f"({self._sum(f, 'rating')} - {self._sum(f, '1')} * {double_sql(means[f])}"
+            f" - {self._sum(f, self._item_effect(f, item))}) / ({self._sum(f, '1')} + {double_sql(user)})"
             for f, (item, user) in product(self.slots, self.pairs)
         )
         return Lookup(materialize(rows.groupBy("user_id").agg(F.expr(_array(effects, "b_user")))), "user_id")
@@ -199,7 +201,9 @@ class _GridPass:
         of_items = items.groupBy(F.col("item_age").alias("age")).agg(
             F.expr(_array((f"sum(item_n[{f}])" for f in self.slots), "n")),
             # What shrinking leaves of an item's excess is its effect times the penalty.
-            F.expr(_array((f"sum({self._item_effect(f, item)}) * {double_sql(item)}" for f, (item, _) in cells), "left")),
+            F.expr(
+                _array((f"sum({self._item_effect(f, item)}) * {double_sql(item)}" for f, (item, _) in cells), "left")
+            ),
         )
         effects = (
             f"(left[{k}] - of_users[{k}]) / (n[{f}] + {double_sql(setting.age)})"
@@ -209,27 +213,34 @@ class _GridPass:
         joined = of_users.join(of_items, F.expr("item_age <=> age"))
         return Lookup(materialize(joined.selectExpr("item_age", _array(effects, "b_age"))), "item_age")
 
-    def _score(self, lookups: list[Lookup], means: list[float | None]) -> dict[int, tuple]:
+    def _score(self, items: Lookup, users: Lookup, ages: Lookup, means: list[float | None]) -> dict[int, tuple]:
         """Per fold: the rmse of each setting, n_scored and n_total."""
         values = ", ".join(map(str, self.folds.values))
         slot = "0" if len(self.slots) == 1 else f"int(array_position(array({values}), fold)) - 1"
-        test = self.test.where(f"fold IN ({values})").selectExpr(
-            "*", f"{slot} AS slot", f"rating - array({', '.join(map(double_sql, means))})[slot] AS centred"
+        test = self.test.where(f"fold IN ({values})").withColumn("slot", F.expr(slot))
+        rows = items.join(test).selectExpr(
+            "fold",
+            "slot",
+            "user_id",
+            "item_age",
+            f"rating - array({', '.join(map(double_sql, means))})[slot] AS centred",
+            "item_excess[slot] AS excess",
+            "item_n[slot] AS n",
         )
         errors = [
-            f"centred - {self._item_effect('slot', setting.item)}"
+            f"centred - excess / (n + {double_sql(setting.item)})"
             f" - b_user[slot * {len(self.pairs)} + {self.pairs.index(setting[:2])}]"
             f" - b_age[slot * {len(self.grid)} + {k}]"
             for k, setting in enumerate(self.grid)
         ]
         scores = (
-            join_all(test, lookups)
+            ages.join(users.join(rows, skew_of=test), skew_of=rows)
             .groupBy("fold")
             .agg(
                 F.expr(_array((f"sum(pow({error}, 2))" for error in errors), "squares")),
                 F.expr(f"count({errors[0]}) AS n_scored"),
                 F.expr("count(*) AS n_total"),
             )
-            .selectExpr("fold", "transform(squares, total -> sqrt(try_divide(total, n_scored)))", "n_scored", "n_total")
+            .withColumn("squares", F.expr("transform(squares, total -> sqrt(try_divide(total, n_scored)))"))
         )
         return {fold: tuple(figures) for fold, *figures in scores.collect()}

@@ -12,15 +12,20 @@ import re
 import statistics
 from collections.abc import Sequence
 from functools import cached_property, partial
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, NumericType, StructField
 
-from halfstar.runtime import concurrently, shuffle_partitions
+from halfstar.runtime import concurrently, materialize, shuffle_partitions
 
 KEY_SLOTS = 1 << 14
 PIECES_PER_TASK = 4
+ROWS_PER_PIECE = 5000
+
+# Iterative jobs join the same facts again and again, and need to count their keys only once.
+_HOT_SLOTS: WeakKeyDictionary[DataFrame, dict[tuple, dict[int, int]]] = WeakKeyDictionary()
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -55,6 +60,12 @@ class Lookup:
     def is_small(self) -> bool:
         return self.size.n_bytes <= broadcast_limit(self.table.sparkSession)
 
+    def with_values(self, table: DataFrame) -> Lookup:
+        """A lookup on the same keys with new numbers, as in the next step of a fit. It needs no measuring."""
+        updated = Lookup(table.select(*self.table.columns), *self.keys)
+        updated.size = self.size
+        return updated
+
     def join(self, facts: DataFrame, how: str = "left", skew_of: DataFrame | None = None) -> DataFrame:
         """Join ``facts`` to the table; ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'.
 
@@ -81,6 +92,37 @@ def join_all(facts: DataFrame, lookups: Sequence[Lookup], how: str = "left") ->
     return joined
 
 
+def many_to_many(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    left_id: str,
+    right_id: str,
+    piece_rows: int = ROWS_PER_PIECE,
+) -> DataFrame:
+    """An inner join on non-null keys that may be hot on either side or on both.
+
+    Each side of a hot key is cut by its row ids into pieces of about ``piece_rows``, and every two pieces meet
+    under a join key of their own.
+    """
+    sides = left.selectExpr(*keys, "true AS is_left").union(right.selectExpr(*keys, "false"))
+    pieces = sides.groupBy(*keys).agg(
+        F.expr(f"greatest(ceil(count_if(is_left) / {piece_rows}), 1) AS _left_pieces"),
+        F.expr(f"greatest(ceil(count_if(NOT is_left) / {piece_rows}), 1) AS _right_pieces"),
+    )
+    hot = Lookup(materialize(pieces.where("_left_pieces > 1 OR _right_pieces > 1")), *keys)
+
+    def cut(df: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
+        return hot.join(df).selectExpr(
+            *df.columns,
+            f"pmod(hash({row_id}), coalesce({own}_pieces, 1)) AS {own}",
+            f"explode(sequence(0L, coalesce({other}_pieces, 1) - 1)) AS {other}",
+        )
+
+    first, second = cut(left, left_id, "_left", "_right"), cut(right, right_id, "_right", "_left")
+    return first.join(second.hint("merge"), [*keys, "_left", "_right"]).drop("_left", "_right")
+
+
 def _field_bytes(field: StructField) -> str:
     kind = field.dataType
     if isinstance(kind, (NumericType, BooleanType)):
@@ -97,8 +139,10 @@ def _salt(
     types = [field.dataType for field in facts.select(*renamed).union(table.select(*renamed.values())).schema]
     fact_slot = key_slot(*(F.col(key).cast(kind) for key, kind in zip(renamed, types)))
     table_slot = key_slot(*(F.col(key).cast(kind) for key, kind in zip(renamed.values(), types)))
-    hot_slots = _hot_slots(skew_of, fact_slot)
-    entries = ", ".join(f"{slot}, {pieces}" for slot, pieces in hot_slots.items())
+    known, keys = _HOT_SLOTS.setdefault(skew_of, {}), (*renamed, *types)
+    if keys not in known:
+        known[keys] = _hot_slots(skew_of, fact_slot)
+    entries = ", ".join(f"{slot}, {pieces}" for slot, pieces in known[keys].items())
 
     def pieces(slot: Column) -> Column:
         return F.coalesce(F.try_element_at(F.expr(f"map({entries})").cast("map<int, int>"), slot), F.lit(1))

@@ -10,6 +10,9 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,10 +73,10 @@ class Lottery:
         while searches:
             cases = " ".join(f"WHEN {index} THEN {self._bucket(search)}" for index, search in searches.items())
             buckets = df.groupBy("_stratum", F.expr(f"CASE _stratum {cases} END AS prefix")).count()
-            counts = list(zip(*buckets.toArrow().sort_by("prefix").to_pydict().values()))
+            counts = buckets.toArrow().sort_by("prefix")
             pending = {}
             for index, search in searches.items():
-                prefix, n_up_to = _prefix_at(search.quota, [row[1:] for row in counts if row[0] == index])
+                prefix, n_up_to = _prefix_at(search.quota, counts.filter(pc.field("_stratum") == index))
                 if search.may_have_missed(prefix):
                     pending[index] = search.inside("")
                 elif n_up_to == search.quota or len(prefix) == DIGEST_DIGITS:
@@ -115,11 +118,8 @@ def _head(prefix: str, fill: str) -> int:
     return int(prefix.replace(PAST_LAST_DIGIT, "f").ljust(HEAD_DIGITS, fill)[:HEAD_DIGITS], 16)
 
 
-def _prefix_at(quota: int, counts: Sequence[tuple[str, int]]) -> tuple[str, int]:
-    """The prefix at which the running count of sorted (prefix, count) pairs reaches the quota, and that count."""
-    running = 0
-    for prefix, count in counts:
-        running += count
-        if running >= quota:
-            return prefix, running
-    raise RuntimeError("The table changed while a holdout was being drawn from it")
+def _prefix_at(quota: int, counts: pa.Table) -> tuple[str, int]:
+    """The prefix at which the running count of the sorted prefixes reaches the quota, and that running count."""
+    running = np.cumsum(counts["count"].to_numpy())
+    position = int(np.searchsorted(running, quota))
+    return counts["prefix"][position].as_py(), int(running[position])

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.functions.values import any_missing, is_missing
+from halfstar.functions.values import any_missing, is_missing, is_one_of
 from halfstar.operators.lookup import key_slot
 from halfstar.operators.relational import filter_out_of_range, finite_rows
 
@@ -76,8 +76,8 @@ def frequent_keys(df: DataFrame, key: str, min_share: float) -> DataFrame:
     """
     counts = df.groupBy(key_slot(key).alias("slot")).count().toArrow().to_pydict()
     threshold = min_share * sum(counts["count"])
-    slots = [str(slot) for slot, count in zip(counts["slot"], counts["count"]) if count >= threshold]
-    candidates = df.select(key, key_slot(key).alias("slot")).where(f"slot IN ({', '.join(slots) or 'NULL'})")
+    slots = [slot for slot, count in zip(counts["slot"], counts["count"]) if count >= threshold]
+    candidates = df.select(key, key_slot(key).alias("slot")).where(is_one_of("slot", slots))
     return group_counts(candidates.dropna(), [key]).where(F.col("n") >= threshold)
 
 

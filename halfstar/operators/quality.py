@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.dates import utc_year
 from halfstar.functions.values import any_missing, is_on_scale
+from halfstar.operators.features import PREPARED_COLUMNS
 from halfstar.operators.lookup import Lookup
 from halfstar.operators.profile import count_values
+from halfstar.operators.relational import stack
+from halfstar.operators.splits import Split
 
 FLAWS = ("missing_value", "zero_rating", "off_scale", "unknown_item", "repeated_pair", "repeated_row", "before_release")
 
@@ -22,19 +23,29 @@ def listed_items(movies: DataFrame) -> Lookup:
 
 def flag_unknown_items(df: DataFrame, items: Lookup) -> DataFrame:
     """Add ``unknown_item``: the row names an item, and that item is not ``listed``."""
-    return items.join(df).withColumn("unknown_item", F.expr("item_id IS NOT NULL AND listed IS NOT TRUE")).drop("listed")
+    return items.join(df).withColumn("unknown_item", F.expr("item_id IS NOT NULL AND listed IS NOT TRUE")).drop(
+        "listed"
+    )
 
 
-def dataset_checks(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One row with the shape of the named columns, and counts of zero ratings, keys and incomplete rows."""
-    return rows.agg(
-        F.count("*").alias("n_rows"),
-        F.lit(len(names)).alias("n_columns"),
-        F.count_if(F.col("rating") == 0).alias("n_zero_ratings"),
-        count_values("item_id").alias("n_items"),
-        count_values("user_id").alias("n_users"),
-        F.count_if(any_missing(rows, names)).alias("n_incomplete"),
-    )
+def split_checks(split: Split, *incomplete: DataFrame) -> DataFrame:
+    """Per ``dataset``, development and validation: its shape, and counts of zero ratings, keys and incomplete rows.
+
+    The two sets' incomplete rows are passed in, because only finding them needs the catalogue.
+    """
+    sets = {"development": split.development, "validation": split.validation}
+    figures = {
+        name: rows.agg(
+            F.count("*").alias("n_rows"),
+            F.lit(len(PREPARED_COLUMNS)).alias("n_columns"),
+            F.count_if(F.col("rating") == 0).alias("n_zero_ratings"),
+            count_values("item_id").alias("n_items"),
+            count_values("user_id").alias("n_users"),
+            F.lit(flawed.count()).cast("bigint").alias("n_incomplete"),
+        )
+        for (name, rows), flawed in zip(sets.items(), incomplete, strict=True)
+    }
+    return stack("dataset", figures)
 
 
 def integrity_flaws(ratings: DataFrame, items: Lookup) -> DataFrame:
@@ -64,4 +75,6 @@ def integrity_flaws(ratings: DataFrame, items: Lookup) -> DataFrame:
     )
     users = pairs.groupBy("user_id").agg(*(F.sum(flaw).alias(flaw) for flaw in FLAWS))
     totals = (f"struct('{flaw}', coalesce(sum({flaw}), 0), count(IF({flaw} > 0, user_id, NULL)))" for flaw in FLAWS)
-    return users.selectExpr(f"array({', '.join(totals)}) AS totals").selectExpr("inline(totals) AS (flaw, n_rows, n_users)")
+    return users.selectExpr(f"array({', '.join(totals)}) AS totals").selectExpr(
+        "inline(totals) AS (flaw, n_rows, n_users)"
+    )

@@ -48,7 +48,9 @@ def exact_quantiles(df: DataFrame, name: str, levels: Sequence[Fraction | int])
     """The number of finite values and their quantiles at levels from 0 to 1; no quantiles without values."""
     values = finite_rows(df, name).select(F.col(name).alias("x"))
     # Logarithmic buckets cover every double without knowing the range beforehand.
-    coarse = _count_buckets(values, F.sign("x"), F.floor(F.log2(F.abs(F.col("x").cast("double"))) * BUCKETS_PER_DOUBLING))
+    coarse = _count_buckets(
+        values, F.sign("x"), F.floor(F.log2(F.abs(F.col("x").cast("double"))) * BUCKETS_PER_DOUBLING)
+    )
     if not coarse:
         return 0, []
     total = sum(count for _, _, count in coarse)

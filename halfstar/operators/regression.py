@@ -80,7 +80,9 @@ def regression_summary(df: DataFrame, x: str, y: str) -> DataFrame:
     for term in ("intercept", "slope"):
         estimate, error = line[term], line[f"{term}_se"]
         test = (estimate / error, student_t_two_sided(estimate / error, degrees)) if error else (None, None)
-        rows.append((term, estimate, error, *test, line.n, line.r_squared, adjusted, line.residual_se, f_value, *spread))
+        rows.append(
+            (term, estimate, error, *test, line.n, line.r_squared, adjusted, line.residual_se, f_value, *spread)
+        )
     return small_frame(spark, rows, SUMMARY_SCHEMA)
 
 
@@ -106,7 +108,7 @@ def weighted_correlation(df: DataFrame, x: str, y: str, weight: str) -> float |
     """Pearson's r as if each row occurred ``weight`` times, or None if a column is constant."""
     points = _points(df, x, y, [weight])
     mean_x, mean_y, varies = points.selectExpr(
-        f"sum({weight} * x) / sum({weight})", f"sum({weight} * y) / sum({weight})", "min(x) < max(x) AND min(y) < max(y)"
+        *(f"sum({weight} * {axis}) / sum({weight})" for axis in "xy"), "min(x) < max(x) AND min(y) < max(y)"
     ).first()
     if not varies:
         return None

@@ -75,7 +75,9 @@ def spline_trend(df: DataFrame, x: str, y: str, intervals: int = 20, steps: int
     _, edf, weights, covariance = min(map(solve, ROUGHNESS_GRID[::-1]), key=lambda solution: solution[0])
     basis = _spline_basis(np.linspace(0, intervals, steps), intervals)
     margins = BAND_DEVIATIONS * np.sqrt(np.einsum("ij,jk,ik->i", basis, covariance, basis))
-    return _curve(df, np.linspace(low, high, steps), mean + basis @ weights, margins).withColumn("edf", F.lit(float(edf)))
+    return _curve(df, np.linspace(low, high, steps), mean + basis @ weights, margins).withColumn(
+        "edf", F.lit(float(edf))
+    )
 
 
 def _points(df: DataFrame, x: str, y: str) -> DataFrame:

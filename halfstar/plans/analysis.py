@@ -9,18 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.models.bias import DEFAULT_PENALTY, BiasModel, fit_bias_model
-from halfstar.models.metrics import compare_nested_models
+from halfstar.models.metrics import compare_nested_models, validation_score
 from halfstar.models.tuning import sweep_penalty
-from halfstar.operators.features import audit_release_years, build_catalogue, enrich_ratings
+from halfstar.operators.features import PREPARED_COLUMNS, audit_release_years, build_catalogue, enrich_ratings
 from halfstar.operators.lookup import Lookup
+from halfstar.operators.profile import incomplete_rows
+from halfstar.operators.quality import split_checks
 from halfstar.operators.splits import Split, three_way_split
-from halfstar.plans.profiling import split_checks
-from halfstar.plans.training import validation_score
 from halfstar.runtime import concurrently
 from halfstar.sources.archives import ArchiveLayout, UnpackedArchives, read_archives, unpack_archives
 from halfstar.sources.files import listing_fingerprint
 from halfstar.sources.published import OutputFolder
-from halfstar.sources.tables import SCHEMAS
+from halfstar.sources.tables import read_overrides
 
 
 def analyse_archive_folder(
@@ -52,29 +52,27 @@ def analyse_archive_folder(
         items = Lookup(catalogue.select("item_id", "title", "genres", "release_year"), "item_id")
         return enrich_ratings(ratings.drop("archive_id", "line_no"), items)
 
-    overrides = spark.read.schema(SCHEMAS["year_overrides"]).parquet(overrides_path)
-    catalogue = stage("catalogue", lambda: build_catalogue(archives().movies, overrides))
-    prepared, _, _ = concurrently(
-        spark,
-        [
-            partial(stage, "prepared", prepare),
-            partial(stage, "unreadable_archives", lambda: archives().unreadable),
-            partial(stage, "rejected_lines", lambda: archives().rejected_lines),
-        ],
-    )
+    catalogue = stage("catalogue", lambda: build_catalogue(archives().movies, read_overrides(spark, overrides_path)))
+    stage("unreadable_archives", lambda: archives().unreadable)
+    stage("rejected_lines", lambda: archives().rejected_lines)
+    prepared = stage("prepared", prepare)
     split = Split(stage("split", lambda: three_way_split(prepared).rows, "split"))
     ages = catalogue.select("item_id", "item_age")
 
     def compare() -> DataFrame:
         return compare_nested_models(fit_bias_model(split.train, ages, penalty=0), split.test)
 
+    def check() -> DataFrame:
+        sets = (split.development, split.validation)
+        return split_checks(split, *(incomplete_rows(rows, PREPARED_COLUMNS) for rows in sets))
+
     result, *_ = concurrently(
         spark,
         [
             partial(_validate, output, f"{run} {penalty}", split, ages, penalty),
             partial(stage, "tuning_curve", lambda: sweep_penalty(split.train, split.test, ages)),
             partial(stage, "model_comparison", compare),
-            partial(stage, "data_checks", lambda: split_checks(split)),
+            partial(stage, "data_checks", check),
             partial(stage, "year_audit", lambda: audit_release_years(prepared, catalogue)),
         ],
     )

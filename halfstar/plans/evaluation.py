@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.functions.values import long_array, nearest_step, power_of_ten_below
+from halfstar.functions.values import HIGHEST_RATING, long_array, nearest_step, power_of_ten_below
 from halfstar.models.bias import DEFAULT_PENALTY, fit_bias_model
-from halfstar.models.metrics import compare_predictions, error_figures
+from halfstar.models.metrics import compare_predictions, effect_gains, error_figures, ranking_quality
+from halfstar.models.recommend import top_unseen_by_effects
 from halfstar.models.tuning import backtest
 from halfstar.operators.features import add_rating_year, enrich_ratings
-from halfstar.operators.relational import finite_rows
+from halfstar.operators.graph import distinct_links
+from halfstar.operators.relational import finite_rows, rows_not_in
 from halfstar.plans.inputs import Inputs
-from halfstar.runtime import concurrently
+from halfstar.runtime import concurrently, materialize
 
 THIRD_PREDICTORS = ("year_rated", "item_age", "rating_lag", "genres")
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
@@ -21,11 +23,15 @@ PERCENTILE_ACCURACY = 5000
 
 
 def score_new_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the error of the 'mean' and the 'full' model on the feed; ``strict_rmse`` is null if any event is unscored."""
+    """Give the error of the 'mean' and the 'full' model on the feed; ``strict_rmse`` needs every event scored."""
     inputs = Inputs(spark, data_dir)
     model = inputs.history_model()
-    scores = compare_predictions(model.attach_effects(inputs.events), {"mean": model.prediction([]), "full": model.prediction()})
-    return scores.selectExpr("method", "rmse", "IF(n_scored = n_total, rmse, NULL) AS strict_rmse", "n_scored", "n_total")
+    scores = compare_predictions(
+        model.attach_effects(inputs.events), {"mean": model.prediction([]), "full": model.prediction()}
+    )
+    return scores.selectExpr(
+        "method", "rmse", "IF(n_scored = n_total, rmse, NULL) AS strict_rmse", "n_scored", "n_total"
+    )
 
 
 def error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +53,11 @@ def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = inputs.history_model().residuals(inputs.events).where("prediction IS NOT NULL")
     return (
         scored.groupBy(nearest_step(F.col("prediction")).alias("band"))
-        .agg(F.avg("prediction").alias("mean_prediction"), F.avg("rating").alias("mean_rating"), *error_figures(F.col("prediction")))
+        .agg(
+            F.avg("prediction").alias("mean_prediction"),
+            F.avg("rating").alias("mean_rating"),
+            *error_figures(F.col("prediction")),
+        )
         .selectExpr("band", "n_scored AS n", "mean_prediction", "mean_rating", "rmse")
     )
 
@@ -89,3 +99,26 @@ def compare_third_predictors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     n_levels = F.element_at(long_array([*levels, 0]), F.col("model"))
     return scores.select(F.col("method").alias("predictor"), n_levels.alias("n_levels"), "rmse", "n_scored")
+
+
+def effect_significance(spark: SparkSession, data_dir: str, penalty: float = DEFAULT_PENALTY) -> DataFrame:
+    """Test on the feed whether the movie, user and age effects each lower the error by more than chance would."""
+    inputs = Inputs(spark, data_dir)
+    return effect_gains(inputs.history_model(penalty), inputs.events)
+
+
+def recommendation_hit_rates(spark: SparkSession, data_dir: str, top: int = 10, liked_from: float = 4.0) -> DataFrame:
+    """Measure how often the additive model's recommendations hold movies that the user then rated highly in the feed.
+
+    A low rating error does not make good lists. Movies that a user had already rated are no fair target.
+    """
+    inputs = Inputs(spark, data_dir)
+    praised = distinct_links(inputs.events.where(F.col("rating").between(liked_from, HIGHEST_RATING)))
+    lists, liked = concurrently(
+        spark,
+        [
+            lambda: materialize(top_unseen_by_effects(inputs.history_model(), inputs.movies, inputs.ratings, top)),
+            lambda: rows_not_in(praised, inputs.ratings),
+        ],
+    )
+    return ranking_quality(lists, liked, top)

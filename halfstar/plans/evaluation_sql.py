@@ -1,6 +1,7 @@
 """The results of :mod:`halfstar.plans.evaluation` that DuckDB SQL can state."""
 
 from halfstar.plans.inputs_sql import EVENTS, HISTORY_MODEL, PREPARED, RMSE, fit, one_fit, score
+from halfstar.plans.recommendation_sql import BEST_UNSEEN_MOVIES
 
 _SCORED_EVENTS = f"{HISTORY_MODEL}, {EVENTS}, {score(one_fit('rated_events'))}"
 
@@ -41,7 +42,8 @@ _PREDICTORS = "['year_rated', 'item_age', 'rating_lag', 'genres', 'none']"
 
 def _per_predictor(rows: str) -> str:
     levels = "[CAST(year_rated AS VARCHAR), CAST(item_age AS VARCHAR), CAST(rating_lag AS VARCHAR), genres, NULL]"
-    return f"(SELECT * EXCLUDE (fit, third), unnest({_PREDICTORS}) AS fit, unnest({levels}) AS third FROM {one_fit(rows)})"
+    variants = f"unnest({_PREDICTORS}) AS fit, unnest({levels}) AS third"
+    return f"(SELECT * EXCLUDE (fit, third), {variants} FROM {one_fit(rows)})"
 
 
 THIRD_PREDICTOR_ERRORS = f"""
@@ -52,3 +54,34 @@ SELECT predictor, (SELECT count(*) FROM thirds WHERE fit = predictor AND fit <>
        {RMSE} AS rmse, count(prediction) AS n_scored
 FROM (SELECT unnest({_PREDICTORS}) AS predictor) LEFT JOIN predicted ON fit = predictor GROUP BY predictor
 """
+
+EFFECT_GAINS = f"""
+WITH {_SCORED_EVENTS}, steps AS (
+    SELECT user_id, unnest(['item', 'user', 'age']) AS term,
+           (rating - unnest([mu, mu + b_item, mu + b_item + b_user])) ^ 2
+           - (rating - unnest([mu + b_item, mu + b_item + b_user, prediction])) ^ 2 AS gain
+    FROM scored WHERE prediction IS NOT NULL
+), clusters AS (
+    SELECT term, count(*) AS n, sum(gain) AS total, sum(gain - mean) AS excess
+    FROM (SELECT *, avg(gain) OVER (PARTITION BY term) AS mean FROM steps) GROUP BY term, user_id
+)
+SELECT term, CAST(sum(n) AS BIGINT) AS n_scored, sum(total) / n_scored AS mse_gain,
+       sqrt(sum(excess ^ 2)) / n_scored AS std_error, mse_gain / nullif(std_error, 0) AS z_value
+FROM clusters GROUP BY term
+"""
+
+RECOMMENDATION_HIT_RATES = f"""
+WITH lists AS ({BEST_UNSEEN_MOVIES}), liked AS (
+    SELECT user_id, item_id FROM rating_feed WHERE rating BETWEEN 4 AND 5 AND item_id IS NOT NULL
+    EXCEPT SELECT user_id, item_id FROM ratings
+), judged AS (
+    SELECT user_id, place, row_number() OVER (PARTITION BY user_id) AS best_place
+    FROM liked LEFT JOIN lists USING (user_id, item_id) WHERE user_id IN (SELECT user_id FROM lists)
+), per_user AS (
+    SELECT count(place) / count(*) AS recall,
+           coalesce(sum(1 / log2(place + 1)), 0) / sum(1 / log2(best_place + 1)) FILTER (best_place <= 10) AS ndcg
+    FROM judged GROUP BY user_id
+)
+SELECT count(*) AS n_users, avg(if(recall > 0, 1, 0)) AS hit_rate, avg(recall) AS recall, avg(ndcg) AS ndcg
+FROM per_user
+"""

@@ -10,7 +10,7 @@ from halfstar.operators.lookup import Lookup
 from halfstar.operators.quality import flag_unknown_items, listed_items
 from halfstar.plans.inputs import Inputs
 from halfstar.runtime import materialize
-from halfstar.sources.archives import ArchiveLayout, UnpackedArchives, read_archives, unpack_archives
+from halfstar.sources.archives import ArchiveLayout, read_archives, unpack_archives
 from halfstar.sources.published import OutputFolder
 from halfstar.sources.text import (
     RATING_FIELDS,
@@ -25,7 +25,9 @@ from halfstar.sources.text import (
 def load_rating_files(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
     """Load a folder of rating files into the typed table ``ratings``; other lines go to ``rejected_lines``."""
     lines = read_lines(spark, folder)
-    tables = {"ratings": parse_rating_lines(lines).select(*RATING_FIELDS), "rejected_lines": rejected_rating_lines(lines)}
+    tables = {
+        "ratings": parse_rating_lines(lines).select(*RATING_FIELDS), "rejected_lines": rejected_rating_lines(lines)
+    }
     return OutputFolder(spark, output_dir).publish(tables)["ratings"]
 
 
@@ -61,8 +63,12 @@ def archive_intake_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each zip export whether it can be loaded, and count its lines; an unreadable one has no counts."""
     archives = unpack_archives(Inputs(spark, data_dir).table("rating_archives"))
     of_ratings = F.col("member") == archives.layout.ratings_member
-    conditions = {"n_rating_lines": of_ratings, "n_rejected": of_ratings & ~is_rating_line(), "n_movie_lines": ~of_ratings}
-    counts = archives.lines.groupBy("archive_id").agg(*(F.count_if(test).alias(name) for name, test in conditions.items()))
+    conditions = {
+        "n_rating_lines": of_ratings, "n_rejected": of_ratings & ~is_rating_line(), "n_movie_lines": ~of_ratings
+    }
+    counts = archives.lines.groupBy("archive_id").agg(
+        *(F.count_if(test).alias(name) for name, test in conditions.items())
+    )
     readable = F.col("status") != "unreadable"
     return archives.statuses.join(counts, "archive_id", "left").withColumns(
         {name: F.when(readable, F.coalesce(name, F.lit(0))) for name in conditions}

@@ -45,7 +45,8 @@ RATING_FIELDS = f"""
 rating_fields AS (
     SELECT line_id, file_name, line, len(f) = 4 AS accepted,
            {_integer("f[1]")} AS user_id, {_integer("f[2]")} AS item_id,
-           CASE WHEN regexp_full_match(f[3], ' *-?[0-9]{{1,18}}([.][0-9]+)? *') THEN TRY_CAST(f[3] AS DOUBLE) END AS rating,
+           CASE WHEN regexp_full_match(f[3], ' *-?[0-9]{{1,18}}([.][0-9]+)? *')
+                THEN TRY_CAST(f[3] AS DOUBLE) END AS rating,
            {_integer("f[4]")} AS ts
     FROM (SELECT *, string_split(line, '::') AS f FROM rating_lines)
 )"""
@@ -115,14 +116,16 @@ def fit(rows: str, prefix: str = "") -> str:
 {prefix}means AS (SELECT fit, avg(rating) AS mu, count(*) AS n_train FROM {prefix}step0 GROUP BY fit),
 {prefix}step1 AS (SELECT r.*, rating - mu AS e FROM {prefix}step0 r JOIN {prefix}means USING (fit)),
 {prefix}items AS (
-    SELECT fit, item_id, count(*) AS n_item, sum(e) / (count(*) + p1) AS b_item FROM {prefix}step1 GROUP BY fit, item_id, p1
+    SELECT fit, item_id, count(*) AS n_item, sum(e) / (count(*) + p1) AS b_item
+    FROM {prefix}step1 GROUP BY fit, item_id, p1
 ),
 {prefix}step2 AS (
     SELECT r.* REPLACE (e - b_item AS e)
     FROM {prefix}step1 r JOIN {prefix}items i ON r.fit = i.fit AND r.item_id IS NOT DISTINCT FROM i.item_id
 ),
 {prefix}users AS (
-    SELECT fit, user_id, count(*) AS n_user, sum(e) / (count(*) + p2) AS b_user FROM {prefix}step2 GROUP BY fit, user_id, p2
+    SELECT fit, user_id, count(*) AS n_user, sum(e) / (count(*) + p2) AS b_user
+    FROM {prefix}step2 GROUP BY fit, user_id, p2
 ),
 {prefix}thirds AS (
     SELECT r.fit, third, count(*) AS n_third, sum(e - b_user) / (count(*) + p3) AS b_third
@@ -172,7 +175,8 @@ hits AS (
     FROM {points} JOIN ranges USING (series) GROUP BY ALL
 ),
 bars AS (
-    SELECT series, CAST(bin AS INTEGER) AS bin, (k + bin - 0.5) * w AS lo, (k + bin + 0.5) * w AS hi, coalesce(n, 0) AS n
+    SELECT series, CAST(bin AS INTEGER) AS bin, (k + bin - 0.5) * w AS lo, (k + bin + 0.5) * w AS hi,
+           coalesce(n, 0) AS n
     FROM (SELECT *, unnest(range({bins})) AS bin FROM ranges WHERE NOT flat) LEFT JOIN hits USING (series, bin)
     UNION ALL SELECT series, 0, low, high, total FROM ranges WHERE flat
 )"""

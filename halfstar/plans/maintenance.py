@@ -39,7 +39,9 @@ def append_rating_delivery(spark: SparkSession, data_dir: str, output_dir: str |
     first_rows = inputs.ratings.selectExpr("'history' AS source", "rating_id AS source_id", *RATING_FIELDS)
     new_rows = parse_rating_lines(lines).selectExpr("'delivery' AS source", "line_id AS source_id", *RATING_FIELDS)
 
-    _, delivery = concurrently(spark, [lambda: history.initialise(lambda: first_rows), lambda: content_fingerprint(lines)])
+    _, delivery = concurrently(
+        spark, [lambda: history.initialise(lambda: first_rows), lambda: content_fingerprint(lines)]
+    )
     output.table("rejected_lines").append_once(rejected_rating_lines(lines), delivery)
     return history.append_once(new_rows, delivery)
 
@@ -82,7 +84,9 @@ def upsert_latest_ratings(spark: SparkSession, data_dir: str, output_dir: str |
     current, unusable, log = (output.table(name) for name in ("current_ratings", "unusable_ratings", "feed_events"))
     usable = is_finite("rating") & F.isnotnull("user_id") & F.isnotnull("item_id")
 
-    history = inputs.ratings.selectExpr(*RATING_FIELDS, "'history' AS source", "rating_id AS source_id", "1L AS n_versions")
+    history = inputs.ratings.selectExpr(
+        *RATING_FIELDS, "'history' AS source", "rating_id AS source_id", "1L AS n_versions"
+    )
     stored, logged, _ = concurrently(
         spark,
         [

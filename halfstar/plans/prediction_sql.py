@@ -12,7 +12,8 @@ WITH {SCORED_REQUESTS} SELECT request_id, user_id, item_id, b_item, b_user, b_th
 FALLBACK_PREDICTIONS = f"""
 WITH {SCORED_REQUESTS}
 SELECT request_id,
-       if(mu IS NULL, NULL, least(5, greatest(0.5, mu + coalesce(b_item, 0) + coalesce(b_user, 0) + coalesce(b_third, 0))))
+       if(mu IS NULL, NULL,
+          least(5, greatest(0.5, mu + coalesce(b_item, 0) + coalesce(b_user, 0) + coalesce(b_third, 0))))
            AS prediction,
        if(b_user IS NULL, if(b_item IS NULL, 'new_both', 'new_user'), if(b_item IS NULL, 'new_item', 'known')) AS basis
 FROM scored

@@ -17,6 +17,7 @@ from halfstar.operators.features import (
 )
 from halfstar.operators.lookup import Lookup
 from halfstar.operators.profile import group_counts
+from halfstar.operators.ranking import with_global_rank
 from halfstar.operators.relational import check_unique, preview
 from halfstar.plans.inputs import Inputs
 from halfstar.runtime import materialize
@@ -70,6 +71,21 @@ def title_year_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return conflicts.join(group_counts(affected, ["item_id"]), "item_id", "left").fillna({"n": 0})
 
 
+def suggest_year_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draft the corrections that would otherwise be typed in by hand, as rows to append to ``year_overrides``.
+
+    A movie gets the plausible bracketed year that ends its title if its year in use differs, unless that year is
+    itself a plausible hand correction. The drafts are numbered on from the last entry, so they take precedence.
+    """
+    inputs = Inputs(spark, data_dir)
+    in_use, bracketed = F.col("release_year"), title_year(pattern=BRACKET_YEAR)
+    settled = F.col("overridden") & in_use.between(*PLAUSIBLE_YEARS)
+    wrong = inputs.catalogue.where(bracketed.between(*PLAUSIBLE_YEARS) & (bracketed != in_use) & ~settled)
+    drafts, _ = with_global_rank(wrong.select("item_id", bracketed.alias("release_year")), ["item_id"])
+    next_id = inputs.table("year_overrides").selectExpr("coalesce(max(override_id), 0) + 1").first()[0]
+    return drafts.select((F.col("rank") + next_id).alias("override_id"), "item_id", "release_year")
+
+
 def backfill_year_overrides(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the hand corrections to the stored table ``prepared`` and return the rows that change.
 
@@ -78,7 +94,9 @@ def backfill_year_overrides(spark: SparkSession, data_dir: str, output_dir: str
     """
     inputs, output = Inputs(spark, data_dir), OutputFolder(spark, output_dir)
     table = output.table("prepared")
-    stored = table.initialise(lambda: enrich_ratings(inputs.ratings, Lookup(add_release_year(inputs.movies), "item_id")))
+    stored = table.initialise(
+        lambda: enrich_ratings(inputs.ratings, Lookup(add_release_year(inputs.movies), "item_id"))
+    )
 
     corrections = Lookup(materialize(latest_overrides(inputs.table("year_overrides"))), "item_id")
     joined = corrections.join(stored.withColumnRenamed("release_year", "old_release_year"))

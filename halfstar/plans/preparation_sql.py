@@ -1,6 +1,6 @@
 """The results of :mod:`halfstar.plans.preparation` in DuckDB SQL."""
 
-from halfstar.plans.inputs_sql import PREPARED
+from halfstar.plans.inputs_sql import CATALOGUE, PREPARED
 
 PREPARED_RATINGS = f"""
 WITH {PREPARED}
@@ -34,3 +34,14 @@ WITH {PREPARED}
 SELECT rating_id, item_id, title_year AS old_release_year, release_year, item_age, rating_lag
 FROM prepared WHERE title_year IS DISTINCT FROM release_year
 """
+
+SUGGESTED_OVERRIDES = f"""
+WITH {CATALOGUE}, titled AS (
+    SELECT *, TRY_CAST(regexp_extract(title, '[(]([0-9]{{4}})[)] *$', 1) AS INTEGER) AS bracket_year FROM catalogue
+)
+SELECT (SELECT coalesce(max(override_id), 0) FROM year_overrides) + row_number() OVER (ORDER BY item_id) AS override_id,
+       item_id, bracket_year AS release_year
+FROM titled
+WHERE bracket_year BETWEEN 1900 AND 2018 AND bracket_year <> titled.release_year
+  AND NOT (overridden AND titled.release_year BETWEEN 1900 AND 2018)
+"""

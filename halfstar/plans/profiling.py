@@ -12,32 +12,55 @@ from halfstar.functions.values import finite_or_null
 from halfstar.operators.features import PREPARED_COLUMNS, TREND_AGES, add_rating_year, enrich_ratings
 from halfstar.operators.histograms import activity_histogram, histogram
 from halfstar.operators.lookup import Lookup
-from halfstar.operators.profile import count_values, frequent_keys, group_means, incomplete_rows, running_distinct
-from halfstar.operators.quality import dataset_checks, integrity_flaws
-from halfstar.operators.relational import filter_min_support, finite_rows, stack
+from halfstar.operators.profile import (
+    count_values,
+    count_where,
+    distinct_counts,
+    frequent_keys,
+    group_means,
+    incomplete_rows,
+    running_distinct,
+    table_shape,
+)
+from halfstar.operators.quality import integrity_flaws, split_checks
+from halfstar.operators.relational import append_rows, filter_min_support, finite_rows, stack
 from halfstar.operators.splits import Split
 from halfstar.plans.inputs import Inputs
 from halfstar.runtime import concurrently, materialize
 from halfstar.sources.published import OutputFolder
+from halfstar.sources.text import RATING_FIELDS, parse_rating_lines
 
 KINDS = {"item": "item_id", "user": "user_id"}
 
 
+def rating_source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take a first look at the history, the feed and the delivered lines: shape, zero ratings and distinct keys."""
+    inputs = Inputs(spark, data_dir)
+    sources = {
+        "history": inputs.ratings,
+        "feed": inputs.table("rating_feed"),
+        "delivery": parse_rating_lines(inputs.table("rating_lines")).select(*RATING_FIELDS),
+    }
+
+    def measures(rows: DataFrame) -> DataFrame:
+        zeros = count_where(rows, F.col("rating") == 0).toDF("n_zero_ratings")
+        keys = distinct_counts(rows, list(KINDS.values())).toDF("n_items", "n_users")
+        return append_rows(*(row.unpivot([], None, "measure", "value") for row in (table_shape(rows), zeros, keys)))
+
+    return stack("source", {name: measures(rows) for name, rows in sources.items()})
+
+
 def data_validation_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check the shape, zero ratings, distinct keys and missing values of the development and validation sets.
 
     The development set's incomplete rows are published for review as ``incomplete_rows``.
     """
     inputs = Inputs(spark, data_dir)
-    split = Split(enrich_ratings(inputs.split("ts").rows, inputs.descriptions))
-    OutputFolder(spark, output_dir).table("incomplete_rows").replace(incomplete_rows(split.development, PREPARED_COLUMNS))
-    return split_checks(split)
-
-
-def split_checks(split: Split) -> DataFrame:
-    """The data checks of a split of prepared rows, one row per ``dataset``."""
-    sets = {"development": split.development, "validation": split.validation}
-    return stack("dataset", {name: dataset_checks(rows, PREPARED_COLUMNS) for name, rows in sets.items()})
+    split, items = concurrently(spark, [lambda: inputs.split("ts"), lambda: inputs.descriptions])
+    rows = Split(enrich_ratings(split.rows, items))
+    review = OutputFolder(spark, output_dir).table("incomplete_rows")
+    incomplete = review.replace(incomplete_rows(rows.development, PREPARED_COLUMNS))
+    return split_checks(split, incomplete, incomplete_rows(rows.validation, PREPARED_COLUMNS))
 
 
 def incomplete_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +84,7 @@ def item_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg(finite_or_null("rating")).alias("mean_rating"),
         count_values("user_id").alias("n_users"),
     )
-    titled = inputs.titles.join(stats, skew_of=inputs.movies)
+    titled = stats.join(inputs.movies, "item_id", "left")
     return titled.select("item_id", "title", "n", "n_rated", "mean_rating", "n_users")
 
 

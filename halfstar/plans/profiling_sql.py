@@ -1,6 +1,6 @@
 """The results of :mod:`halfstar.plans.profiling` in DuckDB SQL."""
 
-from halfstar.plans.inputs_sql import PREPARED, SPLIT, binned
+from halfstar.plans.inputs_sql import PREPARED, RATING_FIELDS, SPLIT, binned
 
 _MISSING_COLUMNS = """concat_ws(',',
     if(user_id IS NULL, 'user_id', NULL), if(item_id IS NULL, 'item_id', NULL),
@@ -9,6 +9,18 @@ _MISSING_COLUMNS = """concat_ws(',',
     if(release_year IS NULL, 'release_year', NULL), if(item_age IS NULL, 'item_age', NULL),
     if(rating_lag IS NULL, 'rating_lag', NULL))"""
 
+_MEASURES = """
+    unnest(['n_rows', 'n_columns', 'n_zero_ratings', 'n_items', 'n_users']) AS measure,
+    unnest([count(*), {}, count(*) FILTER (rating = 0), count(DISTINCT [item_id]), count(DISTINCT [user_id])]) AS value
+"""
+
+SOURCE_MEASURES = f"""
+WITH {RATING_FIELDS}
+SELECT 'history' AS source, {_MEASURES.format(5)} FROM ratings
+UNION ALL SELECT 'feed', {_MEASURES.format(6)} FROM rating_feed
+UNION ALL SELECT 'delivery', {_MEASURES.format(4)} FROM rating_fields WHERE accepted
+"""
+
 DATASET_CHECKS = f"""
 WITH {SPLIT}, checked AS (
     SELECT *, if(split = 'validation', split, 'development') AS dataset, {_MISSING_COLUMNS} AS missing FROM labelled

@@ -24,7 +24,8 @@ WITH {HISTORY_MODEL}, offers AS (
     JOIN thirds ON third IS NOT DISTINCT FROM 2020 - release_year
     WHERE listed
 )
-SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, item_id) AS INTEGER) AS place,
+SELECT user_id,
+       CAST(row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, item_id) AS INTEGER) AS place,
        item_id, mu + score + b_user AS prediction
 FROM users u, offers o
 WHERE user_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM ratings r WHERE r.user_id = u.user_id AND r.item_id = o.item_id)
@@ -58,7 +59,8 @@ WITH links AS (
     SELECT user_id, item_id, count(*) OVER (PARTITION BY user_id) AS size
     FROM ratings WHERE user_id IS NOT NULL AND item_id IS NOT NULL GROUP BY user_id, item_id QUALIFY size >= 20
 )
-SELECT a.user_id AS user_a, b.user_id AS user_b, count(*) AS n_common, count(*) / (a.size + b.size - count(*)) AS jaccard
+SELECT a.user_id AS user_a, b.user_id AS user_b, count(*) AS n_common,
+       count(*) / (a.size + b.size - count(*)) AS jaccard
 FROM links a JOIN links b ON a.item_id = b.item_id AND a.user_id < b.user_id
 GROUP BY a.user_id, b.user_id, a.size, b.size HAVING jaccard >= 0.5
 """

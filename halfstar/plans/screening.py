@@ -44,7 +44,9 @@ def smooth_rating_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 def age_trend_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regress the mean rating of each movie age from 26 to 74 on that age, with the full significance summary."""
     inputs = Inputs(spark, data_dir)
-    items = group_means(inputs.ratings, ["item_id"]).join(filter_open_range(inputs.ages, "item_age", *TREND_AGES), "item_id")
+    items = group_means(inputs.ratings, ["item_id"]).join(
+        filter_open_range(inputs.ages, "item_age", *TREND_AGES), "item_id"
+    )
     return regression_summary(materialize(pool_means(items, ["item_age"])), "item_age", "mean_rating")
 
 
@@ -59,7 +61,9 @@ def attach_item_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate the rating and five candidate predictors, with one point per rating of a movie aged 26 to 69."""
     inputs = Inputs(spark, data_dir)
-    years = filter_open_range(inputs.catalogue, "item_age", *CORRELATION_AGES).select("item_id", "item_age", "release_year")
+    years = filter_open_range(inputs.catalogue, "item_age", *CORRELATION_AGES).select(
+        "item_id", "item_age", "release_year"
+    )
     rows = attach_group_stats(finite_rows(inputs.ratings), "item_id", groups=years)
     points = add_rating_lag(add_rating_year(rows)).withColumnsRenamed({"n": "item_n", "mean_rating": "item_mean"})
     return correlation_matrix(points, ["rating", "item_age", "year_rated", "rating_lag", "item_n", "item_mean"])
@@ -112,7 +116,9 @@ def screen_rating_year(spark: SparkSession, data_dir: str, output_dir: str | Non
         return model.effects["year_rated"]
 
     by_year, leftover = concurrently(spark, [means, effects])
-    return leftover.join(by_year).selectExpr("year_rated", "n", "mean_rating", "coalesce(n_year, 0) AS n_train", "b_year")
+    return leftover.join(by_year).selectExpr(
+        "year_rated", "n", "mean_rating", "coalesce(n_year, 0) AS n_train", "b_year"
+    )
 
 
 def screen_item_age(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

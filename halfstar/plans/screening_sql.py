@@ -64,10 +64,12 @@ FROM by_year y LEFT JOIN thirds ON third IS NOT DISTINCT FROM year_rated
 
 AGE_MEANS_AND_EFFECTS = f"""
 WITH {SPLIT}, {fit(one_fit("train", 0))}, points AS (
-    SELECT item_age, rating, avg(rating) OVER (PARTITION BY item_id) AS item_mean FROM development WHERE isfinite(rating)
+    SELECT item_age, rating, avg(rating) OVER (PARTITION BY item_id) AS item_mean
+    FROM development WHERE isfinite(rating)
 ), by_age AS (SELECT item_age, count(*) AS n, avg(rating) AS mean_rating FROM points GROUP BY ALL)
 SELECT a.*, b_third AS b_age,
-       (SELECT nullif(corr(mean_rating, item_age) ^ 2, 'NaN') FROM by_age WHERE item_age BETWEEN 26 AND 74) AS r_squared,
+       (SELECT nullif(corr(mean_rating, item_age) ^ 2, 'NaN') FROM by_age WHERE item_age BETWEEN 26 AND 74)
+           AS r_squared,
        (SELECT nullif(corr(item_mean, item_age), 'NaN') FROM points WHERE item_age BETWEEN 26 AND 69) AS correlation
 FROM by_age a LEFT JOIN thirds ON third IS NOT DISTINCT FROM item_age
 """

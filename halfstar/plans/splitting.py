@@ -59,4 +59,6 @@ def split_balance_report(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     totals = Lookup(counts.groupBy("split").agg(F.sum("n").alias("total")), "split")
-    return totals.join(counts).selectExpr("split", "rating", "n", "n / total AS share", "n_unseen_items", "n_unseen_users")
+    return totals.join(counts).selectExpr(
+        "split", "rating", "n", "n / total AS share", "n_unseen_items", "n_unseen_users"
+    )

@@ -17,7 +17,8 @@ WITH {draw("by_time", "ratings", "ts", 2, 1)} SELECT rating_id, stratum, drawn A
 
 SPLIT_BALANCE = f"""
 WITH {SPLIT}, flagged AS (
-    SELECT split, rating, {occurs_in("train", "item_id", "l")} AS item_seen, {occurs_in("train", "user_id", "l")} AS user_seen
+    SELECT split, rating, {occurs_in("train", "item_id", "l")} AS item_seen,
+           {occurs_in("train", "user_id", "l")} AS user_seen
     FROM labelled l WHERE isfinite(rating)
 )
 SELECT split, rating, count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY split) AS share,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from halfstar.models import bias, tuning
 from halfstar.models.bias import DEFAULT_PENALTY, BiasModel
 from halfstar.models.joint import fit_jointly
-from halfstar.models.metrics import compare_nested_models, rmse
+from halfstar.models.metrics import compare_nested_models, rmse, validation_score
 from halfstar.operators.relational import append_rows
 from halfstar.operators.splits import Split
 from halfstar.plans.inputs import Inputs
@@ -29,12 +29,6 @@ def validate_model(spark: SparkSession, data_dir: str, penalty: float = DEFAULT_
     return validation_score(bias.fit_bias_model(split.train, inputs.ages, penalty=penalty), split.validation)
 
 
-def validation_score(model: BiasModel, validation: DataFrame) -> DataFrame:
-    """One row of (penalty, mu, rmse, n_scored, n_total)."""
-    figures = (F.lit(value).cast("double").alias(name) for name, value in (("penalty", model.penalty), ("mu", model.mu)))
-    return rmse(model.predict(validation)).select(*figures, "*")
-
-
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the test error of the unpenalised mean, and of adding the movie, user and age effects in turn."""
     inputs = Inputs(spark, data_dir)
@@ -95,7 +89,9 @@ def refresh_bias_model(spark: SparkSession, data_dir: str, output_dir: str | Non
     """
     inputs, output = Inputs(spark, data_dir), OutputFolder(spark, output_dir)
     table, log = output.table("model"), output.table("feed_events")
-    stored, logged = concurrently(spark, [lambda: inputs.stored_model(table), lambda: log_new_events(log, inputs.events)])
+    stored, logged = concurrently(
+        spark, [lambda: inputs.stored_model(table), lambda: log_new_events(log, inputs.events)]
+    )
     if table.note("log_version", 0) < logged:
         columns = ("user_id", "item_id", "rating")
         ratings = append_rows(inputs.ratings.select(*columns), log.read(logged).select(*columns))

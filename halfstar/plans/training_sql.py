@@ -16,7 +16,8 @@ FROM scored
 
 NESTED_MODEL_ERRORS = f"""
 WITH {SPLIT}, {fit(one_fit("train", 0))}, {score(one_fit("test"))}, nested AS (
-    SELECT rating, unnest([1, 2, 3, 4]) AS model, unnest([mu, mu + b_item, mu + b_item + b_user, prediction]) AS prediction
+    SELECT rating, unnest([1, 2, 3, 4]) AS model,
+           unnest([mu, mu + b_item, mu + b_item + b_user, prediction]) AS prediction
     FROM scored
 ), methods AS (
     SELECT unnest([1, 2, 3, 4]) AS model,
@@ -52,7 +53,8 @@ folded AS (SELECT *, CAST('0x' || left(md5('1:' || rating_id), 8) AS BIGINT) % 5
 settings AS (SELECT range AS fit, (range // 5) / 4 AS p1, p1 AS p2, p1 AS p3 FROM range(205)),
 {fit(_per_setting("folded", "fold <> fit % 5"))}, {score(_per_setting("folded", "fold = fit % 5"))},
 errors AS (SELECT fit, {RMSE} AS rmse, count(prediction) AS n FROM scored GROUP BY fit)
-SELECT p1 AS penalty, avg(rmse) AS mean_rmse, stddev_samp(rmse) AS sd_rmse, CAST(coalesce(sum(n), 0) AS BIGINT) AS n_scored
+SELECT p1 AS penalty, avg(rmse) AS mean_rmse, stddev_samp(rmse) AS sd_rmse,
+       CAST(coalesce(sum(n), 0) AS BIGINT) AS n_scored
 FROM settings LEFT JOIN errors USING (fit) GROUP BY p1
 """
 

@@ -15,6 +15,7 @@ import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -93,16 +94,17 @@ class UnpackedArchives:
 def read_archives(spark: SparkSession, folder: str, layout: ArchiveLayout = ArchiveLayout()) -> DataFrame:
     """The ``*.zip`` files under a folder as (archive_id, path, content). Each name must carry its own number."""
     files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.zip", recursiveFileLookup=True)
-    filled = files.select(F.col("_metadata.file_path").alias("path"), "content")
-    # The scan skips empty files, which must be reported all the same, so they are taken from its listing.
-    listed = small_frame(spark, ([path.replace(":///", ":/", 1)] for path in files.inputFiles()), "path string")
-    empty = listed.join(filled.select("path"), "path", "left_anti").withColumn("content", F.lit(b""))
-
     archive_id = F.regexp_extract("path", layout.id_pattern, 1).try_cast("bigint").alias("archive_id")
-    numbers = listed.groupBy(archive_id).agg(F.count("*").alias("n"), F.min("path").alias("path"))
+    paths = small_frame(spark, ([unquote(path)] for path in files.inputFiles()), "path string")
+    listed = paths.select(archive_id, "path")
+    numbers = listed.groupBy("archive_id").agg(F.count("*").alias("n"), F.min("path").alias("path"))
     if clash := numbers.where("n > 1 OR archive_id IS NULL").first():
         raise DataCheckError(f"{clash.path} has no arrival number of its own in its name")
-    return filled.unionByName(empty).select(archive_id, "path", "content")
+
+    # The scan skips empty files, which must be reported all the same, so they are taken from its listing.
+    filled = files.select(archive_id, "path", "content")
+    empty = listed.join(filled.select("archive_id"), "archive_id", "left_anti")
+    return filled.unionByName(empty.withColumn("content", F.lit(b"")))
 
 
 def unpack_archives(archives: DataFrame, layout: ArchiveLayout = ArchiveLayout()) -> UnpackedArchives:

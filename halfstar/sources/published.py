@@ -90,7 +90,9 @@ class PublishedTable:
         rows = self.spark.range(0, 0).select(F.lit("").alias("part"))
         for name, part in parts.items():
             rows = rows.unionByName(part.withColumn("part", F.lit(name)), allowMissingColumns=True)
-        self.replace(rows, ["part"] if parts else [], parts={name: part.columns for name, part in parts.items()}, **notes)
+        self.replace(
+            rows, ["part"] if parts else [], parts={name: part.columns for name, part in parts.items()}, **notes
+        )
 
     def read_parts(self, version: int | None = None) -> tuple[dict[str, DataFrame], dict[str, Any]]:
         """The frames and notes of one version written by :meth:`replace_parts`."""

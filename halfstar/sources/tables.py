@@ -4,6 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from halfstar.errors import DataCheckError
+from halfstar.operators.profile import incomplete_rows
+from halfstar.operators.relational import conform_schema
+
 SCHEMAS = {
     "ratings": "rating_id bigint, user_id bigint, item_id bigint, rating double, ts bigint",
     "movies": "item_id bigint, title string, genres string",
@@ -27,6 +31,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_overrides(spark: SparkSession, path: str) -> DataFrame:
+    """Scan release-year corrections from Parquet, or from a hand-kept ``.csv`` file with a header line.
+
+    The file's columns are taken by position, and a line in which one of them is no number is an error.
+    """
+    schema = SCHEMAS["year_overrides"]
+    if not path.endswith(".csv"):
+        return spark.read.schema(schema).parquet(path)
+    overrides = conform_schema(spark.read.csv(path, header=True), schema)
+    if mistyped := incomplete_rows(overrides).first():
+        raise DataCheckError(f"{path} has a line without a valid {mistyped.missing_columns}")
+    return overrides
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table as a stream, picking up the files that are added to it."""
     # The file source takes a plain path to be a folder, whereas a pattern may also match a single file.

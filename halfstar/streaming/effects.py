@@ -71,7 +71,9 @@ def stream_user_effects(
 
     def updated_users(batch: DataFrame) -> DataFrame:
         residual = F.col("rating") - frozen.prediction(["item_id"], unseen_as_zero=True)
-        rows = frozen.effects["item_id"].join(batch).select("user_id", F.lit(1).alias("n_new"), residual.alias("new_total"))
+        rows = frozen.effects["item_id"].join(batch).select(
+            "user_id", F.lit(1).alias("n_new"), residual.alias("new_total")
+        )
         sums = F.sum("n_new").alias("n_new"), F.sum("new_total").alias("new_total")
         users = materialize(rows.groupBy("user_id").agg(*sums))
         if stored := sink.stored_rows(users):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.lookup import Lookup
 from halfstar.operators.relational import latest_per_key
-from halfstar.runtime import materialize
+from halfstar.runtime import is_local, materialize
 from halfstar.sources.published import OutputFolder, PublishedTable
 
 # Executors need not have this package installed.
@@ -138,7 +138,9 @@ def run_stream(
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the settings that the session leaves open. A stream copies them when it starts."""
-    defaults = STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    defaults = dict(STATE_SETTINGS)
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     for key, value in unset.items():
         spark.conf.set(key, value)

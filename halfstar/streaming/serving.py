@@ -5,13 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.functions.dates import SECONDS_PER_DAY, utc_date, utc_day
+from halfstar.functions.dates import SECONDS_PER_DAY, utc_date
+from halfstar.functions.values import is_one_of
+from halfstar.operators.lookup import many_to_many
 from halfstar.operators.relational import finite_rows
 from halfstar.plans.inputs import Inputs
 from halfstar.sources.published import OutputFolder
 from halfstar.sources.tables import stream_table
 from halfstar.streaming.runner import AppendSink, TotalsSink, first_deliveries, run_stream
 
+PAIR = ("user_id", "item_id")
+MAX_FILTER_DAYS = 2000
+
 
 def stream_score_requests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
@@ -23,7 +28,9 @@ def stream_score_requests(
     output = OutputFolder(spark, output_dir)
     model = Inputs(spark, data_dir).stored_model(output.table("model"))
     sink = AppendSink(
-        output.table("answers"), lambda batch: model.predict(batch).select("request_id", "user_id", "item_id", "prediction")
+        output.table("answers"), lambda batch: model.predict(batch).select(
+            "request_id", "user_id", "item_id", "prediction"
+        )
     )
     run_stream(stream_table(spark, data_dir, "score_requests").drop("ts"), output, "answers", [sink], every=every)
     return sink.read()
@@ -58,22 +65,48 @@ def stream_request_outcomes(
 ) -> DataFrame:
     """Append to ``request_outcomes`` each rating that a user gave a movie within a day of a request for that pair.
 
-    Either side may arrive late by any amount. The day is part of the join key, so a pair that is asked and rated
-    over and over is spread across tasks and compared only with its neighbours in time.
+    Either side may be late by any amount, so a stream-stream join could never drop state, and it would keep all
+    rows of a hot pair in one task. Instead both sides are logged in ``requests_and_events``, and each batch is
+    joined to the days of that log it can reach, with hot pairs salted.
     """
-    output, pair = OutputFolder(spark, output_dir), ["user_id", "item_id"]
-    day = utc_day("ts")
-    requests = (
+    output = OutputFolder(spark, output_dir)
+    feed = finite_rows(stream_table(spark, data_dir, "rating_feed")).drop("received_ts")
+    arrivals = (
         stream_table(spark, data_dir, "score_requests")
-        .dropna(subset=pair)
-        .select("request_id", *pair, F.col("ts").alias("asked_ts"), F.explode(F.array(day, day + 1)).alias("day"))
+        .unionByName(first_deliveries(feed), allowMissingColumns=True)
+        .dropna(subset=[*PAIR, "ts"])
+        .withColumn("day", F.floor(F.col("ts") / SECONDS_PER_DAY))
+    )
+    log = AppendSink(output.table("requests_and_events"), lambda batch: batch.sortWithinPartitions("day"))
+
+    def new_outcomes(batch: DataFrame) -> DataFrame:
+        if not log.table.exists():
+            return _outcomes(batch, batch)
+        earlier = _days_around(log.read(), batch)
+        return _outcomes(batch, earlier.unionByName(batch)).union(_outcomes(earlier, batch))
+
+    sink = AppendSink(output.table("request_outcomes"), new_outcomes)
+    # The outcomes go first, because they need the log as it was before the batch.
+    run_stream(arrivals, output, "request_outcomes", [sink, log], every=every)
+    return sink.read()
+
+
+def _days_around(log: DataFrame, batch: DataFrame) -> DataFrame:
+    """The log's rows within a day of the batch's days, as a filter on the scan, unless these are too many."""
+    days = batch.select("day").distinct().take(MAX_FILTER_DAYS + 1)
+    if len(days) > MAX_FILTER_DAYS:
+        return log
+    return log.where(is_one_of("day", {row.day + offset for row in days for offset in (-1, 0, 1)}))
+
+
+def _outcomes(asking: DataFrame, answering: DataFrame) -> DataFrame:
+    """Join the requests among one set of rows to the events among another. An answer comes on that day or the next."""
+    requests = asking.where("request_id IS NOT NULL").selectExpr(
+        "request_id", *PAIR, "ts AS asked_ts", "explode(array(day, day + 1)) AS day"
     )
-    feed = finite_rows(stream_table(spark, data_dir, "rating_feed")).dropna(subset=[*pair, "ts"]).drop("received_ts")
-    outcomes = (
-        requests.join(first_deliveries(feed).withColumn("day", day), [*pair, "day"])
-        .selectExpr("request_id", "event_id", *pair, "rating", "ts - asked_ts AS delay_seconds")
+    events = answering.where("event_id IS NOT NULL").drop("request_id")
+    return (
+        many_to_many(requests, events, [*PAIR, "day"], "request_id", "event_id")
+        .selectExpr("request_id", "event_id", *PAIR, "rating", "ts - asked_ts AS delay_seconds")
         .where(F.col("delay_seconds").between(0, SECONDS_PER_DAY))
     )
-    sink = AppendSink(output.table("request_outcomes"))
-    run_stream(outcomes, output, "request_outcomes", [sink], every=every)
-    return sink.read()

@@ -28,7 +28,9 @@ ODD_MOVIES = [
     (10, "Theta (1900)\n", "Comedy"),
     (11, "Iota (2018-2020)", "Drama"),
 ]
-OVERRIDES = [(3, -5, 1995), (1, -5, 1895), (2, 2**62 + 7, 1960), (9, 4, 2968), (5, 999, 1971), (6, 0, 1990), (7, 12345, 1)]
+OVERRIDES = [
+    (3, -5, 1995), (1, -5, 1895), (2, 2**62 + 7, 1960), (9, 4, 2968), (5, 999, 1971), (6, 0, 1990), (7, 12345, 1)
+]
 
 ODD_RATING_LINES = [
     "",
@@ -62,7 +64,10 @@ ODD_MOVIE_LINES = [
 
 def odd_tables(seed: int = 11) -> dict[str, list[tuple]]:
     rng = random.Random(seed)
-    plain = [(item, f"Film {chr(45 + item)} ({1900 + 2 * item})", rng.choice(["Drama", "Comedy|Drama", "Space"])) for item in range(20, 56)]
+    plain = [
+        (item, f"Film {chr(45 + item)} ({1900 + 2 * item})", rng.choice(["Drama", "Comedy|Drama", "Space"]))
+        for item in range(20, 56)
+    ]
     movies = [*ODD_MOVIES, *plain, (70, "Never Rated (1960)", "Space")]
     items = [movie[0] for movie in movies[:-1]] + [999, 998]
 
@@ -73,7 +78,9 @@ def odd_tables(seed: int = 11) -> dict[str, list[tuple]]:
         values = [user, item, stars, rng.randrange(first_ts, last_ts)]
         if rng.random() < 0.12:
             position = rng.randrange(4)
-            values[position] = rng.choice([[None], [None], [None, NAN, INF, -INF, 0.0, 3.75, 10.0], [None, 0, -1]][position])
+            values[position] = rng.choice(
+                [[None], [None], [None, NAN, INF, -INF, 0.0, 3.75, 10.0], [None, 0, -1]][position]
+            )
         return tuple(values)
 
     history = [rating(USERS, items, 852_076_800, FEED_START) for _ in range(5200)]
@@ -97,9 +104,13 @@ def odd_tables(seed: int = 11) -> dict[str, list[tuple]]:
         "year_overrides": OVERRIDES,
         "rating_feed": feed,
         "score_requests": [(n, *request) for n, request in enumerate(asked + asked[:20])],
-        "rating_lines": [(n, f"drop {n % 3}/_ratings.dat", line) for n, line in enumerate(lines)] + [(-1, "blank.dat", "")],
+        "rating_lines": [(n, f"drop {n % 3}/_ratings.dat", line) for n, line in enumerate(lines)] + [
+            (-1, "blank.dat", "")
+        ],
         "movie_lines": [(n, f"drop-{n % 2}/movies.dat", line) for n, line in enumerate(ODD_MOVIE_LINES)],
-        "rating_archives": [(n, f"inbox/export-{n}.zip", content) for n, content in enumerate(_archives(history, plain), 1)],
+        "rating_archives": [
+            (n, f"inbox/export-{n}.zip", content) for n, content in enumerate(_archives(history, plain), 1)
+        ],
     }
 
 

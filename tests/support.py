@@ -31,7 +31,9 @@ def sample_data(scale: str = "sf0.001") -> str:
 
 def arrow_table(name: str, rows: Iterable[Sequence]) -> pa.Table:
     """Rows in the declared schema of an input table."""
-    types = {"bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "string": pa.string(), "binary": pa.binary()}
+    types = {
+        "bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "string": pa.string(), "binary": pa.binary()
+    }
     schema = pa.schema((field, types[kind]) for field, kind in map(str.split, SCHEMAS[name].split(",")))
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
 
@@ -104,7 +106,9 @@ def rows_of(result: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
 
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [(math.isnan(value), round(value, 7) if value == value else 0) for value in row if isinstance(value, float)]
+    return exact, [
+        (math.isnan(value), round(value, 7) if value == value else 0) for value in row if isinstance(value, float)
+    ]
 
 
 def _same(actual: object, expected: object, tolerance: float) -> bool:

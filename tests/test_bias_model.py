@@ -94,8 +94,12 @@ def test_the_refined_penalty_is_as_good_as_a_dense_grid(spark, data_dir):
 
 
 def test_a_joint_fit_converges_to_the_ridge_solution(train, ages):
-    levels = [("item", 1), ("item", 2), ("item", 3), *(("user", user) for user in range(1, 5)), ("age", 25), ("age", 60)]
-    design = np.array([[level in {("item", i), ("user", u), ("age", AGES[i])} for level in levels] for u, i, _ in TRAIN], float)
+    levels = [
+        ("item", 1), ("item", 2), ("item", 3), *(("user", user) for user in range(1, 5)), ("age", 25), ("age", 60)
+    ]
+    design = np.array(
+        [[level in {("item", i), ("user", u), ("age", AGES[i])} for level in levels] for u, i, _ in TRAIN], float
+    )
     target = np.array([rating - 3.5 for *_, rating in TRAIN])
     solution = np.linalg.solve(design.T @ design + 4.5 * np.eye(len(levels)), design.T @ target)
 
@@ -107,11 +111,18 @@ def test_a_joint_fit_converges_to_the_ridge_solution(train, ages):
 
 
 def test_no_jointly_fitted_effect_can_be_improved_alone(spark, data_dir, tmp_path):
-    fitted = {(row.term, row.key_value): row for row in training.joint_penalised_fit(spark, data_dir, str(tmp_path)).collect()}
+    fitted = {
+        (row.term, row.key_value): row for row in training.joint_penalised_fit(spark, data_dir, str(tmp_path)).collect()
+    }
     rows = run_sql(f"WITH {PREPARED} SELECT * FROM history", data_dir).to_pydict()
-    keys = [[(term, key) for key in rows[name]] for term, name in (("item", "item_id"), ("user", "user_id"), ("age", "item_age"))]
+    keys = [
+        [(term, key) for key in rows[name]]
+        for term, name in (("item", "item_id"), ("user", "user_id"), ("age", "item_age"))
+    ]
     ratings = np.array(rows["rating"])
-    residuals = pd.Series(ratings - ratings.mean() - sum(np.array([fitted[key].effect for key in side]) for side in keys))
+    residuals = pd.Series(
+        ratings - ratings.mean() - sum(np.array([fitted[key].effect for key in side]) for side in keys)
+    )
 
     assert set(fitted) == {key for side in keys for key in side}
     for side in keys:

@@ -26,7 +26,9 @@ from tests.support import arrow_table, assert_rows, run_sql, stop_before_publish
 ARCHIVES = odd_tables()["rating_archives"]
 RATINGS, MOVIES = "export/ratings.dat", "export/movies.dat"
 READABLE = (1, 2, 3, 4, 5)
-STAGES = ("catalogue", "prepared", "unreadable_archives", "rejected_lines", "split", "year_audit", "data_checks", "model")
+STAGES = (
+    "catalogue", "prepared", "unreadable_archives", "rejected_lines", "split", "year_audit", "data_checks", "model"
+)
 
 
 def member_lines(member):
@@ -38,7 +40,9 @@ def member_lines(member):
 
 
 def number(field, kind=int):
-    return kind(field) if re.fullmatch(r" *-?[0-9]{1,18}" + (r"(\.[0-9]+)? *" if kind is float else " *"), field) else None
+    return kind(field) if re.fullmatch(
+        r" *-?[0-9]{1,18}" + (r"(\.[0-9]+)? *" if kind is float else " *"), field
+    ) else None
 
 
 def expected_catalogue():
@@ -106,10 +110,14 @@ def test_damage_anywhere_in_an_archive_never_fails_the_scan(spark):
 def test_intake_report(spark, odd_dir):
     expected = []
     for archive_id, path, _ in ARCHIVES:
-        ratings, movies = ([line for owner, _, line in member_lines(member) if owner == archive_id] for member in (RATINGS, MOVIES))
+        ratings, movies = (
+            [line for owner, _, line in member_lines(member) if owner == archive_id] for member in (RATINGS, MOVIES)
+        )
         counts = len(ratings), sum(len(line.split("::")) != 4 for line in ratings), len(movies)
         status = "incomplete" if archive_id in (4, 5) else "ok"
-        expected.append((archive_id, path, *((status, *counts) if archive_id in READABLE else ("unreadable", None, None, None))))
+        expected.append(
+            (archive_id, path, *((status, *counts) if archive_id in READABLE else ("unreadable", None, None, None)))
+        )
     assert_rows(ingestion.archive_intake_report(spark, odd_dir), expected)
 
 
@@ -143,7 +151,9 @@ def test_the_whole_analysis_resumes_after_a_stop_and_agrees_with_sql(spark, odd_
     movies = [(item, *text) for item, text in expected_catalogue().items()]
     loaded = write_tables(tmp_path / "loaded", {"movies": movies, "year_overrides": OVERRIDES})
     rows = expected_ratings()
-    ratings = arrow_table("ratings", [row[1:] for row in rows]).set_column(0, "rating_id", [[f"{a}-{n}" for a, n, *_ in rows]])
+    ratings = arrow_table("ratings", [row[1:] for row in rows]).set_column(
+        0, "rating_id", [[f"{a}-{n}" for a, n, *_ in rows]]
+    )
     statements = {
         "year_audit": IMPLAUSIBLE_RELEASE_YEARS,
         "data_checks": DATASET_CHECKS,

@@ -60,5 +60,7 @@ def test_components_equal_a_flood_fill(spark, data_dir):
 @pytest.mark.parametrize("finishing_edges", [0, 150])
 def test_contraction_joins_long_chains(spark, finishing_edges):
     names = random.Random(4).sample(range(-(10**6), 10**6), 400)
-    links = [(names[n + step], names[n]) for n in range(399) if n % 150 != 149 for step in (0, 1)] + [(2**63 - 1, 2**63 - 1)]
+    links = [(names[n + step], names[n]) for n in range(399) if n % 150 != 149 for step in (0, 1)] + [
+        (2**63 - 1, 2**63 - 1)
+    ]
     assert_rows(connected_components(small_frame(spark, links, SCHEMA), finishing_edges), flood(links))

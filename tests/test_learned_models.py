@@ -22,7 +22,8 @@ UNRATED_MOVIE = "listed AND b_item IS NULL"
 
 
 def baseline_error(data_dir, condition):
-    sql = f"{SCORED_EVENTS} SELECT rating - mu - coalesce(b_item, 0) - coalesce(b_user, 0) AS e FROM scored WHERE {condition}"
+    error = "rating - mu - coalesce(b_item, 0) - coalesce(b_user, 0)"
+    sql = f"{SCORED_EVENTS} SELECT {error} AS e FROM scored WHERE {condition}"
     return np.sqrt((sql_frame(sql, data_dir).e ** 2).mean())
 
 
@@ -49,11 +50,15 @@ def test_genres_and_age_beat_the_user_effect_on_unrated_movies(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("job", "condition"), [(prediction.factor_model_predictions, "true"), (prediction.new_movie_predictions, UNRATED_MOVIE)]
+    ("job", "condition"), [
+        (prediction.factor_model_predictions, "true"), (prediction.new_movie_predictions, UNRATED_MOVIE)
+    ]
 )
 def test_every_odd_event_gets_one_prediction_on_the_scale(spark, odd_dir, no_broadcasts, job, condition):
     rows = job(spark, odd_dir).collect()
-    events = run_sql(f"{SCORED_EVENTS} SELECT event_id, user_id, item_id, rating FROM scored WHERE {condition}", odd_dir)
+    events = run_sql(
+        f"{SCORED_EVENTS} SELECT event_id, user_id, item_id, rating FROM scored WHERE {condition}", odd_dir
+    )
     assert_rows([row[:4] for row in rows], events)
     assert rows and all(0.5 <= row.prediction <= 5 for row in rows)
     assert len({(row.user_id, row.item_id, row.prediction) for row in rows}) == len({row[1:3] for row in rows})
@@ -67,7 +72,9 @@ def test_personal_lists_equal_an_exhaustive_search(spark, sample_dir):
     expected = []
     for user in model.users.where("user_id IS NOT NULL").collect():
         unseen = (item for item in items if (user.user_id, item.item_id) not in seen)
-        best = sorted((item.b_item + np.dot(user.user_factors, item.item_factors) for item in unseen), reverse=True)[:10]
+        best = sorted((item.b_item + np.dot(user.user_factors, item.item_factors) for item in unseen), reverse=True)[
+            :10
+        ]
         predictions = np.clip(model.bias.mu + user.b_user + np.array(best), 0.5, 5).tolist()
         expected += [(user.user_id, place, value) for place, value in enumerate(predictions, start=1)]
 
@@ -95,7 +102,9 @@ def two_camps(tmp_path_factory):
     pairs = [(user, item) for user in range(60) for item in range(60) if rng.random() < 0.4]
     ratings = [(n, user, item, 4.5 if user % 2 == item % 2 else 1.5, 0) for n, (user, item) in enumerate(pairs)]
     movies = [(item, f"Film {item}", "Drama" if item % 2 else "Comedy") for item in range(60)]
-    return write_tables(tmp_path_factory.mktemp("camps"), {"ratings": [*ratings, (-1, None, None, 3.0, None)], "movies": movies})
+    return write_tables(
+        tmp_path_factory.mktemp("camps"), {"ratings": [*ratings, (-1, None, None, 3.0, None)], "movies": movies}
+    )
 
 
 def test_different_tastes_get_different_lists(spark, two_camps):

@@ -3,7 +3,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.operators.lookup import Lookup, broadcast_limit, join_all
+from halfstar.operators.lookup import Lookup, broadcast_limit, join_all, many_to_many
 from halfstar.runtime import materialize, small_frame, stash
 from tests.support import NAN, assert_rows, plan_of, session_settings
 
@@ -54,7 +54,15 @@ def test_identical_rows_of_a_hot_key_are_spread_over_tasks(spark, no_broadcasts)
     assert max(loads) < 90_000 / 10
 
 
-@pytest.mark.parametrize(("setting", "limit"), [("-1", -1), ("10485760b", 10 << 20), ("64MB", 64 << 20), ("1g", 1 << 30)])
+@pytest.mark.parametrize(
+    ("setting", "limit"), [("-1", -1), ("10485760b", 10 << 20), ("64MB", 64 << 20), ("1g", 1 << 30)]
+)
 def test_broadcast_limit_follows_the_session(spark, setting, limit):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": setting}):
         assert broadcast_limit(spark) == limit
+
+
+def test_a_key_that_is_hot_on_both_sides_loses_no_pair(spark):
+    left = spark.range(60).selectExpr("id AS a", "IF(id < 40, 0, id % 3 + 1) AS k")
+    right = spark.range(50).selectExpr("id AS b", "IF(id < 25, 0, IF(id < 48, 1, id - 46)) AS k")
+    assert_rows(many_to_many(left, right, ["k"], "a", "b", piece_rows=8), left.join(right, "k"))

@@ -85,13 +85,21 @@ def test_incomplete_rows_name_their_missing_columns(rows):
 
 
 def test_frequent_keys_are_exact_at_the_threshold(spark):
-    keys = spark.range(100_000).selectExpr("CASE WHEN id < 200 THEN -1 WHEN id < 399 THEN -2 WHEN id > 999 THEN id END AS k")
+    keys = spark.range(100_000).selectExpr(
+        "CASE WHEN id < 200 THEN -1 WHEN id < 399 THEN -2 WHEN id > 999 THEN id END AS k"
+    )
     assert_rows(profile.frequent_keys(keys, "k", 0.002), [(-1, 200)])
 
 
 def test_the_last_correction_wins_even_for_an_unlisted_movie(spark):
-    movies = small_frame(spark, [(1, "Beta 3000 (1995)", ""), (2, "2001: Delta (1968)", "")], "item_id bigint, title string, genres string")
-    overrides = small_frame(spark, [(2, 1, 1995), (1, 1, 1895), (3, 9, 1950)], "override_id bigint, item_id bigint, release_year int")
+    movies = small_frame(
+        spark,
+        [(1, "Beta 3000 (1995)", ""), (2, "2001: Delta (1968)", "")],
+        "item_id bigint, title string, genres string",
+    )
+    overrides = small_frame(
+        spark, [(2, 1, 1995), (1, 1, 1895), (3, 9, 1950)], "override_id bigint, item_id bigint, release_year int"
+    )
     catalogue = features.build_catalogue(movies, overrides, as_of_year=2000)
     assert_rows(
         catalogue.select("item_id", "title_year", "release_year", "item_age", "listed", "overridden"),

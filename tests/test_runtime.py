@@ -5,7 +5,16 @@ from unittest import mock
 import pytest
 
 from halfstar import cli
-from halfstar.plans import connectivity, evaluation, ingestion, prediction, profiling, recommendation, screening, training
+from halfstar.plans import (
+    connectivity,
+    evaluation,
+    ingestion,
+    prediction,
+    profiling,
+    recommendation,
+    screening,
+    training,
+)
 from halfstar.runtime import checkpoint_folder, concurrently, stash
 
 

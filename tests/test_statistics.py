@@ -53,7 +53,10 @@ def test_histogram_bins_are_centred_and_closed_on_the_right(spark):
 def test_regression_summary_of_a_worked_example(spark):
     summary = regression_summary(points(spark, [30, 40, 50, 60, 70], [3, 3.5, 3.25, 4, 4.25]), "x", "y")
     shared = (5, 0.837209, 0.782946, 0.241523, 15.428571, -0.35, 0.0, 0.05, 0.1, 0.2)
-    expected = [("intercept", 2.1, 0.396863, 5.291503, 0.013168, *shared), ("slope", 0.03, 0.007638, 3.927922, 0.029370, *shared)]
+    expected = [
+        ("intercept", 2.1, 0.396863, 5.291503, 0.013168, *shared),
+        ("slope", 0.03, 0.007638, 3.927922, 0.029370, *shared),
+    ]
     assert_rows(summary, expected, tolerance=1e-6)
 
 
@@ -118,7 +121,9 @@ def test_rating_trends_equal_direct_local_regressions(spark, data_dir):
 
 def test_user_effect_trends_follow_a_direct_local_regression(spark, sample_dir):
     rows = history(sample_dir)
-    effects = (rows.rating - rows.groupby("item_id", dropna=False).rating.transform("mean")).groupby(rows.user_id).mean()
+    effects = (rows.rating - rows.groupby("item_id", dropna=False).rating.transform("mean")).groupby(
+        rows.user_id
+    ).mean()
     expected = direct_local_regression(effects.index, effects)
     assert_rows(screening.smooth_user_effect_trend(spark, sample_dir), expected, tolerance=1e-8)
     spline = screening.spline_user_effect_trend(spark, sample_dir).toPandas().sort_values("step")
@@ -129,17 +134,23 @@ def test_age_trend_equals_a_direct_regression(spark, data_dir):
     means = history(data_dir).groupby("item_age").rating.mean().loc[26:74]
     line, covariance = np.polyfit(means.index.to_numpy(float), means, 1, cov=True)
     median = float(np.median(means - np.polyval(line, means.index.to_numpy(float))))
-    expected = zip(["slope", "intercept"], line.tolist(), np.sqrt(np.diag(covariance)).tolist(), [len(means)] * 2, [median] * 2)
+    expected = zip(
+        ["slope", "intercept"], line.tolist(), np.sqrt(np.diag(covariance)).tolist(), [len(means)] * 2, [median] * 2
+    )
     summary = screening.age_trend_regression(spark, data_dir)
     assert_rows(summary.select("term", "estimate", "std_error", "n_points", "resid_median"), expected)
 
 
 def test_distinct_estimates_are_within_five_percent(spark, data_dir):
-    rows = sql_frame(f"WITH {PREPARED} SELECT year_rated, user_id || '' AS users, item_id || '' AS items FROM prepared", data_dir)
+    rows = sql_frame(
+        f"WITH {PREPARED} SELECT year_rated, user_id || '' AS users, item_id || '' AS items FROM prepared", data_dir
+    )
     estimates = profiling.approx_distinct_by_year(spark, data_dir).collect()
     assert {row.year_rated: row.n_rows for row in estimates} == rows.year_rated.value_counts().to_dict()
     for row in estimates:
-        for suffix, period in (("", rows.year_rated == row.year_rated), ("_to_date", rows.year_rated <= row.year_rated)):
+        for suffix, period in (
+            ("", rows.year_rated == row.year_rated), ("_to_date", rows.year_rated <= row.year_rated)
+        ):
             for name in ("users", "items"):
                 assert row[f"n_{name}{suffix}"] == pytest.approx(rows[period][name].nunique(), rel=0.05, abs=2)
 
