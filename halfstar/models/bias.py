@@ -64,12 +64,10 @@ class BiasModel:
         """The finite ratings with their ``prediction`` and ``residual``."""
         return self.predict(finite_rows(ratings)).withColumn("residual", F.expr("rating - prediction"))
 
-    def leftover_effects(self, ratings: DataFrame, keys: Sequence[str]) -> dict[str, Lookup]:
-        """Fit each of several keys as the next effect, all from the same residuals and in one pass."""
+    def leftover_effects(self, residuals: DataFrame, keys: Sequence[str]) -> dict[str, Lookup]:
+        """Fit each of several keys as the next effect, all from the same :meth:`residuals` and in one pass."""
         totals = materialize(
-            self.residuals(ratings)
-            .groupingSets([[key] for key in keys], *keys)
-            .agg(
+            residuals.groupingSets([[key] for key in keys], *keys).agg(
                 F.coalesce(*(F.when(F.grouping(key) == 0, key) for key in keys)).alias("_key"),
                 F.count("residual").alias("n"),
                 F.sum("residual").alias("total"),
@@ -146,7 +144,7 @@ def fit_bias_model(
         effects[key] = effect = _shrink(totals, key, mu, penalty, carried)
 
         if later := keys[position + 1 :]:
-            joined = effect.join(rows, skew_of=facts if key in facts.columns else None)
+            joined = effect.join(rows, keys_of=facts if key in facts.columns else None)
             known = [name for name in later if name in joined.columns]
             rows = joined.selectExpr(*known, f"rating - b_{term_of(key)} AS rating")
             if len(later) > 1 and not effect.is_small:

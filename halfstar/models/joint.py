@@ -84,7 +84,7 @@ def _item_side(pairs: DataFrame, items: DataFrame, effects: dict[str, Lookup], p
         F.sum("n_item").alias("n_age"), F.expr("sum(weight * total) / (sum(weight * n_item) + 1) AS b_age")
     )
     ages = effects["item_age"].with_values(materialize(per_age))
-    per_item = ages.join(totals, skew_of=items).withColumn("b_item", F.expr("weight * (total - n_item * b_age)"))
+    per_item = ages.join(totals, keys_of=items).withColumn("b_item", F.expr("weight * (total - n_item * b_age)"))
     return {"item_id": effects["item_id"].with_values(per_item), "item_age": ages}
 
 

@@ -150,7 +150,7 @@ class _GridPass:
         items, sizes, means = self._fit_items(train)
         rows = items.join(train)
         users = self._fit_users(rows, means)
-        ages = self._fit_ages(users.join(rows.select("user_id", "item_age", "fold"), skew_of=train), items.table)
+        ages = self._fit_ages(users.join(rows.select("user_id", "item_age", "fold"), keys_of=train), items.table)
         errors = self._score(items, users, ages, means)
         unscored = ([None] * len(self.grid), 0, 0)
         return [
@@ -234,7 +234,7 @@ class _GridPass:
             for k, setting in enumerate(self.grid)
         ]
         scores = (
-            ages.join(users.join(rows, skew_of=test), skew_of=rows)
+            ages.join(users.join(rows, keys_of=test), keys_of=rows)
             .groupBy("fold")
             .agg(
                 F.expr(_array((f"sum(pow({error}, 2))" for error in errors), "squares")),

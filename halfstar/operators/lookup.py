@@ -1,19 +1,22 @@
 """Joins of many fact rows to a keyed table, safe at any table size and under any skew.
 
-The table is measured first. If it fits the session's broadcast threshold it is broadcast and the facts are not
-shuffled at all. Otherwise both sides are shuffled, and the keys that hold a large share of the facts are salted:
-their fact rows are spread over several tasks, and only their table rows are copied to each.
+Sizes are measured, and compared with the session's broadcast threshold:
+
+- A small table is broadcast, and the facts are not shuffled at all.
+- Otherwise both sides are shuffled, and the keys that hold a large share of the facts are salted: their fact rows
+  are spread over several tasks, and only their table rows are copied to each.
+- If the facts are few, as in a micro-batch, their keys first filter the table, so that little of it is shuffled.
 """
 
 from __future__ import annotations
 
-import math
 import re
-import statistics
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import cached_property, partial
 from weakref import WeakKeyDictionary
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, NumericType, StructField
@@ -25,7 +28,7 @@ PIECES_PER_TASK = 4
 ROWS_PER_PIECE = 5000
 
 # Iterative jobs join the same facts again and again, and need to count their keys only once.
-_HOT_SLOTS: WeakKeyDictionary[DataFrame, dict[tuple, dict[int, int]]] = WeakKeyDictionary()
+_CENSUSES: WeakKeyDictionary[DataFrame, dict[tuple, _Census]] = WeakKeyDictionary()
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -49,12 +52,12 @@ class Lookup:
     def __init__(self, table: DataFrame, *keys: str):
         self.table = table
         self.keys = keys
+        self._renamed = {key: f"_lookup_{key}" for key in keys}
 
     @cached_property
     def size(self) -> Row:
         """The table's ``n_rows``, and its ``n_bytes`` once decompressed."""
-        row_bytes = " + ".join(["8L", *map(_field_bytes, self.table.schema)])
-        return self.table.selectExpr("count(*) AS n_rows", f"coalesce(sum({row_bytes}), 0) AS n_bytes").first()
+        return self.table.agg(*_size_figures(self.table)).first()
 
     @property
     def is_small(self) -> bool:
@@ -66,21 +69,38 @@ class Lookup:
         updated.size = self.size
         return updated
 
-    def join(self, facts: DataFrame, how: str = "left", skew_of: DataFrame | None = None) -> DataFrame:
+    def join(self, facts: DataFrame, how: str = "left", keys_of: DataFrame | None = None) -> DataFrame:
         """Join ``facts`` to the table; ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'.
 
-        ``skew_of`` may name a cheaper frame with the same hot keys as ``facts``. It affects speed only.
+        ``keys_of`` may name a frame that is cheaper to compute than ``facts`` and has the same keys, row for row.
         """
-        renamed = {key: f"_lookup_{key}" for key in self.keys}
-        table = self.table.withColumnsRenamed(renamed)
-        conditions = [f"`{key}` <=> `{other}`" for key, other in renamed.items()]
+        conditions = [f"`{key}` <=> `{other}`" for key, other in self._renamed.items()]
         if self.is_small:
-            table = F.broadcast(table)
+            table = F.broadcast(self.table.withColumnsRenamed(self._renamed))
         else:
-            facts, table = _salt(facts, table, renamed, facts if skew_of is None else skew_of)
+            facts, table = self._salted(facts, facts if keys_of is None else keys_of, conditions)
             conditions.append("_salt = _lookup_salt")
         joined = facts.join(table, F.expr(" AND ".join(conditions)), how)
-        return joined.drop(*renamed.values(), "_salt", "_lookup_salt")
+        return joined.drop(*self._renamed.values(), "_salt", "_lookup_salt")
+
+    def _salted(self, facts: DataFrame, keys_of: DataFrame, conditions: list[str]) -> tuple[DataFrame, DataFrame]:
+        # Equal keys hash alike only if they have the same type.
+        types = [field.dataType for field in facts.select(*self.keys).union(self.table.select(*self.keys)).schema]
+        slot = key_slot(*(F.col(key).cast(kind) for key, kind in zip(self.keys, types)))
+        taken, signature = _CENSUSES.setdefault(keys_of, {}), (*self.keys, *types)
+        if signature not in taken:
+            taken[signature] = _Census.take(keys_of.select(*self.keys), slot)
+        census = taken[signature]
+        pieces = census.pieces(slot)
+
+        copies = self.table.withColumn("_lookup_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+        table = copies.withColumnsRenamed(self._renamed)
+        if census.n_bytes <= broadcast_limit(facts.sparkSession):
+            wanted = F.broadcast(keys_of.select(*self.keys).distinct())
+            table = table.join(wanted, F.expr(" AND ".join(conditions)), "left_semi")
+        # Salting by input partition spreads even identical rows, and a retried task gives every row the same salt.
+        # The hint keeps Spark from broadcasting the table after all on the strength of its compressed size.
+        return facts.withColumn("_salt", F.spark_partition_id() % pieces), table.hint("merge")
 
 
 def join_all(facts: DataFrame, lookups: Sequence[Lookup], how: str = "left") -> DataFrame:
@@ -88,7 +108,7 @@ def join_all(facts: DataFrame, lookups: Sequence[Lookup], how: str = "left") ->
     concurrently(facts.sparkSession, [partial(getattr, lookup, "size") for lookup in lookups])
     joined = facts
     for lookup in lookups:
-        joined = lookup.join(joined, how, skew_of=facts if set(lookup.keys) <= set(facts.columns) else None)
+        joined = lookup.join(joined, how, keys_of=facts if set(lookup.keys) <= set(facts.columns) else None)
     return joined
 
 
@@ -123,41 +143,36 @@ def many_to_many(
     return first.join(second.hint("merge"), [*keys, "_left", "_right"]).drop("_left", "_right")
 
 
-def _field_bytes(field: StructField) -> str:
-    kind = field.dataType
-    if isinstance(kind, (NumericType, BooleanType)):
-        return "8"
-    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
-        return f"24 + 8L * coalesce(array_size(`{field.name}`), 0)"
-    return f"16 + coalesce(octet_length(string(`{field.name}`)), 0)"
+@dataclass(frozen=True)
+class _Census:
+    """The size of the facts' keys, and into how many pieces each slot that stands out from the typical one is cut."""
 
+    n_bytes: int
+    hot_slots: dict[int, int]
 
-def _salt(
-    facts: DataFrame, table: DataFrame, renamed: dict[str, str], skew_of: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    # Equal keys hash alike only if they have the same type.
-    types = [field.dataType for field in facts.select(*renamed).union(table.select(*renamed.values())).schema]
-    fact_slot = key_slot(*(F.col(key).cast(kind) for key, kind in zip(renamed, types)))
-    table_slot = key_slot(*(F.col(key).cast(kind) for key, kind in zip(renamed.values(), types)))
-    known, keys = _HOT_SLOTS.setdefault(skew_of, {}), (*renamed, *types)
-    if keys not in known:
-        known[keys] = _hot_slots(skew_of, fact_slot)
-    entries = ", ".join(f"{slot}, {pieces}" for slot, pieces in known[keys].items())
+    @classmethod
+    def take(cls, keys: DataFrame, slot: Column) -> _Census:
+        figures = keys.groupBy(slot.alias("slot")).agg(*_size_figures(keys)).toArrow()
+        rows = np.zeros(KEY_SLOTS)
+        rows[figures["slot"].to_numpy()] = figures["n_rows"].to_numpy()
+        piece_rows = max(1, rows.sum() / (PIECES_PER_TASK * shuffle_partitions(keys.sparkSession)))
+        pieces = np.ceil((rows - np.median(rows)) / piece_rows).astype(int).tolist()
+        return cls(int(figures["n_bytes"].to_numpy().sum()), {index: n for index, n in enumerate(pieces) if n > 1})
 
-    def pieces(slot: Column) -> Column:
+    def pieces(self, slot: Column) -> Column:
+        entries = ", ".join(f"{index}, {n}" for index, n in self.hot_slots.items())
         return F.coalesce(F.try_element_at(F.expr(f"map({entries})").cast("map<int, int>"), slot), F.lit(1))
 
-    # Salting by input partition spreads even identical rows, and a retried task gives every row the same salt.
-    facts = facts.withColumn("_salt", F.spark_partition_id() % pieces(fact_slot))
-    table = table.withColumn("_lookup_salt", F.explode(F.sequence(F.lit(0), pieces(table_slot) - 1)))
-    # The hint keeps Spark from broadcasting the table after all on the strength of its compressed size.
-    return facts, table.hint("merge")
 
+def _size_figures(df: DataFrame) -> list[Column]:
+    row_bytes = " + ".join(["8L", *map(_field_bytes, df.schema)])
+    return [F.expr("count(*) AS n_rows"), F.expr(f"coalesce(sum({row_bytes}), 0) AS n_bytes")]
 
-def _hot_slots(facts: DataFrame, slot: Column) -> dict[int, int]:
-    """The slots that stand out from the typical one, and into how many pieces each must be cut."""
-    counts = facts.groupBy(slot.alias("slot")).count().toArrow().to_pydict()
-    typical = statistics.median(counts["count"] + [0] * (KEY_SLOTS - len(counts["count"])))
-    piece_rows = sum(counts["count"]) / (PIECES_PER_TASK * shuffle_partitions(facts.sparkSession))
-    pieces = (math.ceil((count - typical) / piece_rows) for count in counts["count"])
-    return {position: n for position, n in zip(counts["slot"], pieces) if n > 1}
+
+def _field_bytes(field: StructField) -> str:
+    kind = field.dataType
+    if isinstance(kind, (NumericType, BooleanType)):
+        return "8"
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return f"24 + 8L * coalesce(array_size(`{field.name}`), 0)"
+    return f"16 + coalesce(octet_length(string(`{field.name}`)), 0)"

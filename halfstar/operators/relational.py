@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 from functools import reduce
 
@@ -104,6 +105,13 @@ def attach_group_stats(df: DataFrame, key: str, value: str = "rating", groups: D
     return Lookup(materialize(stats if groups is None else stats.join(groups, key)), key).join(df, "inner")
 
 
+def content_fingerprint(df: DataFrame) -> str:
+    """A digest of the rows, repeats included, that does not depend on their order and needs no shuffle of them."""
+    row_hash = F.xxhash64(*df.columns, *map(F.isnull, df.columns)).cast("decimal(28, 0)")
+    count, total = df.agg(F.count("*"), F.sum(row_hash)).first()
+    return hashlib.sha256(f"{count}:{total}".encode()).hexdigest()[:32]
+
+
 def check_unique(df: DataFrame, key: str, what: str) -> None:
     """Raise :class:`DataCheckError` if a key occurs twice."""
     if repeated := df.groupBy(key).count().where("count > 1").first():

@@ -20,6 +20,7 @@ from halfstar.functions.values import is_finite
 from halfstar.operators.lookup import Lookup, join_all
 from halfstar.operators.lottery import Lottery
 from halfstar.operators.quantiles import QUARTILES, exact_quantiles
+from halfstar.operators.relational import content_fingerprint
 from halfstar.runtime import concurrently, materialize, stash
 
 
@@ -107,14 +108,11 @@ def check_covered(rows: DataFrame, keys: Sequence[str] = ("item_id", "user_id"))
 
 
 def check_partition(rows: DataFrame, original: DataFrame, id_column: str = "rating_id") -> None:
-    """Raise :class:`DataCheckError` unless each original row lies in exactly one set, and no other row does."""
-    both = rows.selectExpr(id_column, "1 AS placed").union(original.selectExpr(id_column, "0 AS placed"))
-    tallies = both.groupBy(id_column).agg(F.sum("placed").alias("n_sets"), F.count("*").alias("n"))
-    if stray := tallies.where("n_sets != 1 OR n != 2").first():
-        raise DataCheckError(
-            f"{id_column} = {stray[id_column]} occurs {stray.n - stray.n_sets} times before the split "
-            f"and {stray.n_sets} times after it"
-        )
+    """Raise :class:`DataCheckError` unless the sets together hold each original id exactly as often as before."""
+    steps = [partial(content_fingerprint, table.select(id_column)) for table in (original, rows)]
+    before, after = concurrently(rows.sparkSession, steps)
+    if before != after:
+        raise DataCheckError(f"The sets do not partition the input: {original.count()} rows became {rows.count()}")
 
 
 def _keys_only_in_holdout(drawn: DataFrame, key: str) -> Lookup:

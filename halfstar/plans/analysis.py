@@ -33,9 +33,9 @@ def analyse_archive_folder(
 ) -> DataFrame:
     """Load a folder of zip exports, check and split the ratings, compare and tune models, and validate the result.
 
-    The stages are published as ``unreadable_archives``, ``rejected_lines``, ``catalogue``, ``prepared``, ``split``,
-    ``year_audit``, ``data_checks``, ``model_comparison``, ``tuning_curve``, ``model`` and ``validation``, whose one
-    row is returned. Each is tagged with a digest of the input files, so a rerun does only what is missing.
+    The stages are published as ``archive_catalogue``, ``unreadable_archives``, ``archive_rejects``, ``prepared``,
+    ``split``, ``year_audit``, ``data_checks``, ``model_comparison``, ``tuning_curve``, ``model`` and ``validation``,
+    whose one row is returned. Each is tagged with a digest of the input files, so a rerun does only what is missing.
     """
     output = OutputFolder(spark, output_dir)
     run = f"{listing_fingerprint(spark, folder, overrides_path)} {layout}"
@@ -52,9 +52,10 @@ def analyse_archive_folder(
         items = Lookup(catalogue.select("item_id", "title", "genres", "release_year"), "item_id")
         return enrich_ratings(ratings.drop("archive_id", "line_no"), items)
 
-    catalogue = stage("catalogue", lambda: build_catalogue(archives().movies, read_overrides(spark, overrides_path)))
+    overrides = read_overrides(spark, overrides_path)
+    catalogue = stage("archive_catalogue", lambda: build_catalogue(archives().movies, overrides))
     stage("unreadable_archives", lambda: archives().unreadable)
-    stage("rejected_lines", lambda: archives().rejected_lines)
+    stage("archive_rejects", lambda: archives().rejected_lines)
     prepared = stage("prepared", prepare)
     split = Split(stage("split", lambda: three_way_split(prepared).rows, "split"))
     ages = catalogue.select("item_id", "item_age")

@@ -10,9 +10,10 @@ from halfstar.models.bias import DEFAULT_PENALTY, fit_bias_model
 from halfstar.models.metrics import compare_predictions, effect_gains, error_figures, ranking_quality
 from halfstar.models.recommend import top_unseen_by_effects
 from halfstar.models.tuning import backtest
-from halfstar.operators.features import add_rating_year, enrich_ratings
+from halfstar.operators.features import add_rating_lag, add_rating_year
 from halfstar.operators.graph import distinct_links
-from halfstar.operators.relational import finite_rows, rows_not_in
+from halfstar.operators.lookup import join_all
+from halfstar.operators.relational import rows_not_in
 from halfstar.plans.inputs import Inputs
 from halfstar.runtime import concurrently, materialize
 
@@ -87,17 +88,18 @@ def compare_third_predictors(spark: SparkSession, data_dir: str) -> DataFrame:
     An unseen level of the third effect adds nothing, so that all candidates are scored on the same events.
     """
     inputs, pair = Inputs(spark, data_dir), ("item_id", "user_id")
-    base, prepared = concurrently(spark, [lambda: fit_bias_model(inputs.ratings, keys=pair), lambda: inputs.prepared])
-    thirds = base.leftover_effects(prepared, THIRD_PREDICTORS)
-    levels = concurrently(spark, [lambda effect=effect: effect.size.n_rows for effect in thirds.values()])
-
-    model = base.with_effects(thirds)
-    events = enrich_ratings(finite_rows(inputs.events), inputs.descriptions)
-    predictions = {key: model.prediction([*pair, key], unseen_as_zero=True) for key in thirds}
-    scores = compare_predictions(
-        model.attach_effects(events).where("b_item + b_user IS NOT NULL"), predictions | {"none": base.prediction()}
+    base = fit_bias_model(
+        inputs.ratings, inputs.catalogue.select("item_id", "release_year", "item_age", "genres"), pair
     )
-    n_levels = F.element_at(long_array([*levels, 0]), F.col("model"))
+    history, events = (
+        add_rating_lag(add_rating_year(base.residuals(rows))) for rows in (inputs.ratings, inputs.events)
+    )
+    thirds = base.leftover_effects(history, THIRD_PREDICTORS)
+
+    scored = join_all(events.where("prediction IS NOT NULL"), list(thirds.values()))
+    predictions = {key: base.prediction([*pair, key], unseen_as_zero=True) for key in thirds}
+    scores = compare_predictions(scored, predictions | {"none": base.prediction()})
+    n_levels = F.element_at(long_array([*(effect.size.n_rows for effect in thirds.values()), 0]), F.col("model"))
     return scores.select(F.col("method").alias("predictor"), n_levels.alias("n_levels"), "rmse", "n_scored")
 
 

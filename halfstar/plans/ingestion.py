@@ -39,17 +39,17 @@ def load_movie_files(spark: SparkSession, folder: str, output_dir: str | None =
 def load_archive_folder(
     spark: SparkSession, folder: str, output_dir: str | None = None, layout: ArchiveLayout = ArchiveLayout()
 ) -> DataFrame:
-    """Load a folder of zip exports into the table ``ratings``, joined to the exports' own catalogue.
+    """Load a folder of zip exports into the table ``archive_ratings``, joined to the exports' own catalogue.
 
-    What cannot be loaded is listed in ``unreadable_archives`` and ``rejected_lines``. A rerun replaces all three.
+    What cannot be loaded is listed in ``unreadable_archives`` and ``archive_rejects``. A rerun replaces all three.
     """
     archives = unpack_archives(read_archives(spark, folder, layout), layout)
     tables = {
-        "ratings": Lookup(materialize(archives.movies), "item_id").join(archives.ratings),
+        "archive_ratings": Lookup(materialize(archives.movies), "item_id").join(archives.ratings),
         "unreadable_archives": archives.unreadable,
-        "rejected_lines": archives.rejected_lines,
+        "archive_rejects": archives.rejected_lines,
     }
-    return OutputFolder(spark, output_dir).publish(tables)["ratings"]
+    return OutputFolder(spark, output_dir).publish(tables)["archive_ratings"]
 
 
 def read_archive_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

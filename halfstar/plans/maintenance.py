@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.values import is_finite
 from halfstar.operators import relational
-from halfstar.operators.relational import latest_per_key
+from halfstar.operators.lookup import Lookup
+from halfstar.operators.relational import content_fingerprint, latest_per_key
 from halfstar.plans.inputs import Inputs
 from halfstar.runtime import concurrently, materialize
-from halfstar.sources.files import content_fingerprint
 from halfstar.sources.published import OutputFolder, PublishedTable
 from halfstar.sources.text import RATING_FIELDS, parse_item_lines, parse_rating_lines, rejected_rating_lines
 
@@ -29,7 +29,7 @@ def feed_rows_not_in_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_rating_delivery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append the delivered rating lines to the stored table ``history``; malformed ones go to ``rejected_lines``.
+    """Append the delivered rating lines to the stored table ``history``; malformed ones go to ``history_rejects``.
 
     Equal ratings are legitimate, so rows are never compared. The delivery as a whole is recognised by a digest of
     its lines, and one that the table already holds is skipped.
@@ -42,7 +42,7 @@ def append_rating_delivery(spark: SparkSession, data_dir: str, output_dir: str |
     _, delivery = concurrently(
         spark, [lambda: history.initialise(lambda: first_rows), lambda: content_fingerprint(lines)]
     )
-    output.table("rejected_lines").append_once(rejected_rating_lines(lines), delivery)
+    output.table("history_rejects").append_once(rejected_rating_lines(lines), delivery)
     return history.append_once(new_rows, delivery)
 
 
@@ -50,7 +50,7 @@ def upsert_movie_catalogue(spark: SparkSession, data_dir: str, output_dir: str |
     """Merge the delivered catalogue lines into the stored table ``catalogue``; an item's last line wins.
 
     ``outcome`` tells what the latest delivery did to each row. Lines without a usable id go to
-    ``rejected_movie_lines``, and a delivery that has been merged before is skipped.
+    ``catalogue_rejects``, and a delivery that has been merged before is skipped.
     """
     inputs, output = Inputs(spark, data_dir), OutputFolder(spark, output_dir)
     table, lines = output.table("catalogue"), inputs.table("movie_lines")
@@ -60,7 +60,7 @@ def upsert_movie_catalogue(spark: SparkSession, data_dir: str, output_dir: str |
         return stored
 
     parsed = parse_item_lines(lines)
-    output.table("rejected_movie_lines").append_once(parsed.where("item_id IS NULL").select(*lines.columns), delivery)
+    output.table("catalogue_rejects").append_once(parsed.where("item_id IS NULL").select(*lines.columns), delivery)
     usable = parsed.where("item_id IS NOT NULL").select("item_id", "line_id", "title", "genres")
     merged = stored.alias("old").join(latest_per_key(usable, ["item_id"], ["line_id"]).alias("new"), "item_id", "full")
     catalogue = merged.selectExpr(
@@ -104,7 +104,7 @@ def upsert_latest_ratings(spark: SparkSession, data_dir: str, output_dir: str |
         if (screened := unusable.note("log_version", 0)) < logged:
             unusable.append(arrivals(screened).where(~usable), log_version=logged)
         versions = arrivals(merged).where(usable).withColumn("n_versions", F.lit(1))
-        stored = current.replace(_winners(stored.unionByName(versions)), log_version=logged)
+        stored = current.replace(_merge(stored, versions), log_version=logged)
     return stored.drop("source_id")
 
 
@@ -121,6 +121,14 @@ def log_new_events(log: PublishedTable, events: DataFrame) -> int:
     return log.manifest().version
 
 
+def _merge(stored: DataFrame, versions: DataFrame) -> DataFrame:
+    """Let new versions compete with the stored winners. If they are few, the other stored rows skip the shuffle."""
+    touched = Lookup(versions.select("user_id", "item_id"), "user_id", "item_id")
+    if not touched.is_small:
+        return _winners(stored.unionByName(versions))
+    return touched.join(stored, "left_anti").union(_winners(touched.join(stored, "left_semi").unionByName(versions)))
+
+
 def _winners(versions: DataFrame) -> DataFrame:
     winner = F.expr("max(struct(ts, source = 'feed', source_id, rating, source)) AS winner")
     pairs = versions.groupBy("user_id", "item_id").agg(winner, F.sum("n_versions").alias("n_versions"))

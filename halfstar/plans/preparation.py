@@ -38,11 +38,8 @@ def preview_prepared_ratings(spark: SparkSession, data_dir: str, n: int = 6) ->
     """Show the first prepared rows as a quick check of the derived columns. Only those rows are joined."""
     inputs = Inputs(spark, data_dir)
     first = materialize(preview(inputs.ratings, ["rating_id"], n))
-    wanted = [row.item_id for row in first.collect()]
-    items = inputs.catalogue.where(F.col("item_id").isin(wanted)).select("item_id", "title", "genres", "release_year")
-    return enrich_ratings(first, Lookup(materialize(items), "item_id")).select(
-        "rating_id", "user_id", "item_id", "rating", "title", "year_rated", "item_age"
-    )
+    rows = enrich_ratings(first, inputs.descriptions)
+    return rows.select("rating_id", "user_id", "item_id", "rating", "title", "year_rated", "item_age")
 
 
 def release_year_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -175,7 +175,8 @@ def _smooth_series(spark: SparkSession, series: dict[str, tuple[DataFrame, str]]
 
 def _unpenalised_model(inputs: Inputs) -> BiasModel:
     model = fit_bias_model(inputs.ratings, inputs.ages, keys=("item_id", "user_id"), penalty=0)
-    return model.with_effects(model.leftover_effects(add_rating_year(inputs.ratings), ["year_rated", "item_age"]))
+    residuals = add_rating_year(model.residuals(inputs.ratings))
+    return model.with_effects(model.leftover_effects(residuals, ["year_rated", "item_age"]))
 
 
 def _user_effects(inputs: Inputs) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
+
+from halfstar.operators.relational import content_fingerprint
 
 
 class Folder:
@@ -18,12 +18,8 @@ class Folder:
         self._path = self._path_of(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def names(self) -> list[str]:
-        """The names of the folder's entries, without hidden ones."""
-        if not self._fs.exists(self._path):
-            return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
-        return [name for name in names if not name.startswith(".")]
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._path_of(self._path, name))
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._path_of(self._path, name))
@@ -45,13 +41,6 @@ class Folder:
             raise FileExistsError(f"{target.toString()} was created by another writer")
 
 
-def content_fingerprint(df: DataFrame) -> str:
-    """A digest of the rows that does not depend on their order, for recognising a delivery seen before."""
-    row_hash = F.xxhash64(*df.columns, *map(F.isnull, df.columns)).cast("decimal(28, 0)")
-    count, total = df.agg(F.count("*"), F.sum(row_hash)).first()
-    return hashlib.sha256(f"{count}:{total}".encode()).hexdigest()[:32]
-
-
 def listing_fingerprint(spark: SparkSession, *paths: str) -> str:
     """A digest of the names, sizes and times of the files under some paths. No file is opened."""
     files = spark.read.format("binaryFile").load(list(paths), recursiveFileLookup=True)

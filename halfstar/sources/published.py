@@ -7,6 +7,7 @@ or deleted. Each table expects one writer at a time.
 
 from __future__ import annotations
 
+import bisect
 import json
 import uuid
 from collections.abc import Callable, Sequence
@@ -43,11 +44,11 @@ class PublishedTable:
 
     def manifest(self, version: int | None = None) -> Manifest | None:
         """The given or else the newest version, or None if nothing has been published."""
-        name = _manifest_name(version) if version else max(self._manifests.names(), default=None)
-        return Manifest(**json.loads(self._manifests.read_text(name))) if name else None
+        version = version or self._newest_version()
+        return Manifest(**json.loads(self._manifests.read_text(_manifest_name(version)))) if version else None
 
-    def exists(self) -> bool:
-        return bool(self._manifests.names())
+    def exists(self, version: int = 1) -> bool:
+        return self._manifests.has(_manifest_name(version))
 
     def note(self, name: str, default: Any = None) -> Any:
         """The latest value that a writer noted under ``name``."""
@@ -101,6 +102,13 @@ class PublishedTable:
         layout = manifest.notes["parts"]
         return {name: rows.where(F.col("part") == name).select(*layout[name]) for name in layout}, manifest.notes
 
+    def _newest_version(self) -> int:
+        """Versions have no gaps, so a few probes replace a listing that would grow with every batch of a stream."""
+        beyond = 1
+        while self.exists(beyond):
+            beyond *= 2
+        return bisect.bisect_left(range(1, beyond), True, lo=beyond // 2, key=lambda version: not self.exists(version))
+
     def _published(self, version: int | None) -> Manifest:
         manifest = self.manifest(version)
         if manifest is None:
@@ -116,6 +124,10 @@ class PublishedTable:
         check: Callable[[DataFrame], None] | None = None,
     ) -> DataFrame:
         previous = self.manifest() or Manifest(0, [], {}, False, {})
+        if keep and previous.version:
+            stored, new = StructType.fromJson(previous.schema).simpleString(), df.schema.simpleString()
+            if stored != new:
+                raise ValueError(f"Cannot append {new} to {self.path}, which holds {stored}")
         version = previous.version + 1
         folder = f"v{version}-{uuid.uuid4().hex}"
         df.write.parquet(f"{self.path}/{folder}", partitionBy=list(partition_by))

@@ -49,9 +49,10 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table as a stream, picking up the files that are added to it."""
     # The file source takes a plain path to be a folder, whereas a pattern may also match a single file.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(SCHEMAS[name]).options(**stream_pacing(spark)).parquet(pattern)
+    return spark.readStream.schema(SCHEMAS[name]).options(**stream_options(spark)).parquet(pattern)
 
 
-def stream_pacing(spark: SparkSession) -> dict[str, str]:
-    """Source options that work a backlog off in micro-batches of about one task per core."""
-    return {"maxBytesPerTrigger": str(STREAM_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)}
+def stream_options(spark: SparkSession) -> dict[str, str]:
+    """Work a backlog off in micro-batches of about one task per core, and never skip a file for being old."""
+    batch_bytes = STREAM_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return {"maxBytesPerTrigger": str(batch_bytes), "maxFileAge": "36500d"}

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.fields import parse_decimal, parse_integer
-from halfstar.sources.tables import stream_pacing
+from halfstar.sources.tables import stream_options
 
 SEPARATOR = "::"
 RATING_FIELDS = ("user_id", "item_id", "rating", "ts")
@@ -23,7 +23,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Like :func:`read_lines`, as a stream of the files that land in the folder."""
-    reader = spark.readStream.schema(LINE_SCHEMA).options(**stream_pacing(spark))
+    reader = spark.readStream.schema(LINE_SCHEMA).options(**stream_options(spark))
     return _with_file_name(reader.text(folder, recursiveFileLookup=True))
 
 

@@ -41,8 +41,11 @@ class AppendSink:
         self.transform = transform
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.table.exists() or batch_id > self.table.note("batch_id"):
+        last = self.table.note("batch_id")
+        if last is None or batch_id > last:
             self._publish(self.transform(batch), batch_id)
+        elif batch_id < last:
+            raise RuntimeError(f"{self.table.path} is ahead of the stream's checkpoint, which must have been lost")
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -18,7 +18,7 @@ from halfstar.plans.splitting_sql import SPLIT_LABELS
 from halfstar.plans.training_sql import NESTED_MODEL_ERRORS, TUNING_CURVE, VALIDATION_ERROR
 from halfstar.runtime import small_frame
 from halfstar.sources import archives
-from halfstar.sources.tables import SCHEMAS, table_path
+from halfstar.sources.tables import SCHEMAS, read_overrides, table_path
 from halfstar.sources.text import read_ratings
 from tests.odd_tables import OVERRIDES, odd_tables
 from tests.support import arrow_table, assert_rows, run_sql, stop_before_publishing, write_tables, zip_bytes
@@ -27,7 +27,16 @@ ARCHIVES = odd_tables()["rating_archives"]
 RATINGS, MOVIES = "export/ratings.dat", "export/movies.dat"
 READABLE = (1, 2, 3, 4, 5)
 STAGES = (
-    "catalogue", "prepared", "unreadable_archives", "rejected_lines", "split", "year_audit", "data_checks", "model"
+    "archive_catalogue",
+    "prepared",
+    "unreadable_archives",
+    "archive_rejects",
+    "split",
+    "year_audit",
+    "data_checks",
+    "model",
+    "model_comparison",
+    "tuning_curve",
 )
 
 
@@ -78,6 +87,14 @@ def test_rating_files_are_typed_and_rejects_keep_their_file_name(spark, tmp_path
     assert_rows([(Path(name).name, line) for name, line in rejects], [("a.dat", ""), ("b.dat", "1,2,3,4")])
 
 
+def test_corrections_may_come_from_a_csv_file_without_typing_errors(spark, tmp_path):
+    (tmp_path / "good.csv").write_text("Entry,Movie,Year\n1,20,1995\n")
+    (tmp_path / "bad.csv").write_text("Entry,Movie,Year\n1,20,199S\n")
+    assert_rows(read_overrides(spark, str(tmp_path / "good.csv")), [(1, 20, 1995)])
+    with pytest.raises(DataCheckError, match="release_year"):
+        read_overrides(spark, str(tmp_path / "bad.csv"))
+
+
 def test_the_separator_is_taken_literally(spark, tmp_path):
     (tmp_path / "a.dat").write_text("1|2|3.5|4\n")
     assert_rows(read_ratings(spark, str(tmp_path), sep="|"), [(1, 2, 3.5, 4)])
@@ -128,7 +145,7 @@ def test_loading_a_folder_of_archives_twice_gives_each_rating_once(spark, inbox,
         assert_rows(ingestion.load_archive_folder(spark, inbox, output.path), expected)
     assert_rows(output.table("unreadable_archives").read().select("archive_id"), [[6], [7], [8], [9]])
     rejects = [row for row in member_lines(RATINGS) if len(row[2].split("::")) != 4]
-    assert_rows(output.table("rejected_lines").read(), rejects)
+    assert_rows(output.table("archive_rejects").read(), rejects)
 
 
 @pytest.mark.parametrize("name", ["unnumbered.zip", "copy-of-1.zip"])

@@ -38,11 +38,18 @@ def test_a_later_lookup_may_use_a_column_of_an_earlier_one(spark, either_join):
 
 def test_a_table_is_judged_by_its_size_in_memory_not_on_disk(spark):
     compressible = stash(spark.range(2000).select(F.col("id").alias("k"), F.repeat(F.lit("x"), 10_000).alias("title")))
-    facts = spark.range(100).withColumnRenamed("id", "k")
+    facts = spark.range(10**6).withColumnRenamed("id", "k")
     assert "BroadcastHashJoin" in plan_of(Lookup(compressible.select("k"), "k").join(facts, "inner"))
     assert "Broadcast" not in plan_of(Lookup(compressible, "k").join(facts))
 
 
+def test_few_facts_filter_a_large_table_before_it_is_shuffled(spark):
+    table = Lookup(spark.range(10**6).selectExpr("nullif(id, 0) AS k", "id * 2 AS v"), "k")
+    joined = table.join(small_frame(spark, FACTS, "k int, name string"))
+    assert "BroadcastHashJoin LeftSemi" in plan_of(joined) and "SortMergeJoin LeftOuter" in plan_of(joined)
+    assert_rows(joined, [(1, "a", 2), (1, "b", 2), (None, "c", 0), (0, "d", None), (3, "e", 6)])
+
+
 def test_identical_rows_of_a_hot_key_are_spread_over_tasks(spark, no_broadcasts):
     facts = spark.range(0, 90_000, numPartitions=30).selectExpr("IF(id % 3 = 0, 7, id) AS k")
     table = Lookup(spark.range(90_000).selectExpr("id AS k", "id * 2 AS v"), "k")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from halfstar.runtime import small_frame
@@ -45,7 +47,7 @@ def test_incomplete_events_are_set_aside_once(spark, odd_dir, output):
     assert len(aside) == aside.event_id.nunique() == report.n_incomplete.sum() > 0
 
 
-def test_landing_files_are_loaded_once_each(spark, odd_dir, tmp_path, output):
+def test_landing_files_are_loaded_once_each_however_old(spark, odd_dir, tmp_path, output):
     def load():
         return intake.stream_rating_folder(spark, str(tmp_path / "landing"), odd_dir, output.path)
 
@@ -54,6 +56,7 @@ def test_landing_files_are_loaded_once_each(spark, odd_dir, tmp_path, output):
     (tmp_path / "landing" / "a.dat").write_text("1::0::3.5::9\n1::0::3.5::9\nshort::line\n")
     load()
     (tmp_path / "landing" / "later" / "b.dat").write_text("2::404::NA::9\n\n")
+    os.utime(tmp_path / "landing" / "later" / "b.dat", (10**9, 10**9))
     with stop_before_publishing("landed_ratings"):
         load()
     assert_rows(load(), [(1, 0, 3.5, 9, "Zero (1990)")] * 2 + [(2, 404, None, 9, None)])
@@ -67,6 +70,8 @@ def test_running_totals_stay_right_through_compactions(spark, output, monkeypatc
         sink.write(small_frame(spark, [(None, 1), (batch_id % 2, 10), (batch_id % 2, 5)], "k int, n int"), batch_id)
     assert_rows(sink.read(), [(None, 4), (0, 30), (1, 30)])
     assert len(sink.table.manifest().folders) == 2
+    with pytest.raises(RuntimeError, match="ahead of the stream's checkpoint"):
+        sink.write(sink.read(), 0)
 
 
 def test_a_stream_leaves_the_session_settings_as_they_were(spark, odd_dir):
