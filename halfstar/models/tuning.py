@@ -1,76 +1,19 @@
-"""Fitting and scoring the item, user and age model for many penalties and folds at once.
-
-A refit per setting would repeat every join and shuffle. Here each key carries an array with one slot per setting,
-so a whole grid costs the shuffles of a single fit. Rating rows stay narrow: what they carry through a shuffle is
-their item's count and sum, from which every penalty's item effect follows.
-"""
+"""Choosing the penalty: on one test set, by cross-validation, or by replaying history."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, replace
-from itertools import batched, product
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.values import double_sql
-from halfstar.operators.lookup import Lookup
+from halfstar.models.grid import Folds, Penalties, score_grid
 from halfstar.operators.relational import finite_rows
-from halfstar.runtime import concurrently, materialize, small_frame, stash
+from halfstar.runtime import materialize, stash
 
 PENALTY_GRID = tuple(step / 4 for step in range(41))
 
-# Wider aggregates than this fall out of whole-stage code generation.
-SETTINGS_PER_PASS = 64
-
-SCORE_SCHEMA = """
-    fold int, item_penalty double, user_penalty double, age_penalty double,
-    rmse double, n_scored bigint, n_total bigint, n_train bigint
-"""
-
-
-class Penalties(NamedTuple):
-    item: float
-    user: float
-    age: float
-
-    @classmethod
-    def shared(cls, penalty: float) -> Penalties:
-        return cls(penalty, penalty, penalty)
-
-
-@dataclass(frozen=True)
-class Folds:
-    """Fold ``v`` is scored on the rows whose ``column`` is ``v``, and fitted on those where ``column <trains> v``."""
-
-    column: str
-    values: Sequence[int]
-    trains: str
-
-
-SINGLE_FOLD = Folds(column="0", values=[0], trains="=")
-
-
-def score_grid(
-    train: DataFrame, test: DataFrame, ages: DataFrame, grid: Iterable[Penalties], folds: Folds = SINGLE_FOLD
-) -> DataFrame:
-    """One row of :data:`SCORE_SCHEMA` per fold and setting. ``ages`` has (item_id, item_age), once per item."""
-    train, test = (
-        finite_rows(rows).selectExpr("user_id", "item_id", "rating", f"{folds.column} AS fold") for rows in (
-            train, test
-        )
-    )
-    passes = [
-        _GridPass(train, test, ages, settings, replace(folds, values=values))
-        for settings in batched(grid, SETTINGS_PER_PASS)
-        for values in batched(folds.values, max(1, SETTINGS_PER_PASS // (len(settings) + 1)))
-    ]
-    scores = concurrently(train.sparkSession, [grid_pass.run for grid_pass in passes])
-    return small_frame(train.sparkSession, (score for part in scores for score in part), SCORE_SCHEMA)
-
 
 def sweep_penalty(
     train: DataFrame, test: DataFrame, ages: DataFrame, penalties: Iterable[float] = PENALTY_GRID
@@ -127,120 +70,3 @@ def backtest(ratings: DataFrame, ages: DataFrame, period: str, penalty: float) -
     periods = sorted(row[period] for row in rows.select(period).distinct().collect())
     scores = score_grid(rows, rows, ages, [Penalties.shared(penalty)], Folds(period, periods[1:], "<"))
     return scores.selectExpr(f"fold AS {period}", "n_train", "n_total", "n_scored", "rmse")
-
-
-def _array(items: Iterable[str], name: str) -> str:
-    return f"array({', '.join(items)}) AS {name}"
-
-
-class _GridPass:
-    """One fit and one scoring pass for a few folds and settings.
-
-    Arrays are laid out by fold, then setting, and hold null where a fold's fit did not see the key. Settings that
-    agree on their earlier penalties share the sums that depend only on those.
-    """
-
-    def __init__(self, train: DataFrame, test: DataFrame, ages: DataFrame, grid: Sequence[Penalties], folds: Folds):
-        self.train, self.test, self.ages, self.grid, self.folds = train, test, ages, grid, folds
-        self.slots = range(len(folds.values))
-        self.pairs = list(dict.fromkeys((setting.item, setting.user) for setting in grid))
-
-    def run(self) -> list[tuple]:
-        train = self.train.where(" OR ".join(map(self._trains, self.slots)))
-        items, sizes, means = self._fit_items(train)
-        rows = items.join(train)
-        users = self._fit_users(rows, means)
-        ages = self._fit_ages(users.join(rows.select("user_id", "item_age", "fold"), keys_of=train), items.table)
-        errors = self._score(items, users, ages, means)
-        unscored = ([None] * len(self.grid), 0, 0)
-        return [
-            (fold, *map(float, setting), rmse, n_scored, n_total, size or 0)
-            for fold, size in zip(self.folds.values, sizes)
-            for rmses, n_scored, n_total in [errors.get(fold, unscored)]
-            for setting, rmse in zip(self.grid, rmses)
-        ]
-
-    def _trains(self, slot: int) -> str:
-        return f"fold {self.folds.trains} {self.folds.values[slot]}"
-
-    def _sum(self, slot: int, value: str) -> str:
-        return f"sum({value})" if len(self.slots) == 1 else f"sum(IF({self._trains(slot)}, {value}, NULL))"
-
-    @staticmethod
-    def _item_effect(slot: int, penalty: float) -> str:
-        return f"item_excess[{slot}] / (item_n[{slot}] + {double_sql(penalty)})"
-
-    def _fit_items(self, train: DataFrame) -> tuple[Lookup, list[int | None], list[float | None]]:
-        """Each item's count and its sum in excess of the mean; then the size and mean of each fold's training set."""
-        totals = train.groupBy("item_id").agg(
-            F.expr(_array((self._sum(f, "1") for f in self.slots), "item_n")),
-            F.expr(_array((self._sum(f, "rating") for f in self.slots), "total")),
-        )
-        totals = materialize(totals.join(self.ages, "item_id", "left"))
-        sizes, means = totals.selectExpr(
-            _array((f"sum(item_n[{f}])" for f in self.slots), "sizes"),
-            _array((f"sum(total[{f}]) / sum(item_n[{f}])" for f in self.slots), "means"),
-        ).first()
-        excess = _array((f"total[{f}] - item_n[{f}] * {double_sql(means[f])}" for f in self.slots), "item_excess")
-        return Lookup(totals.selectExpr("item_id", "item_age", "item_n", excess), "item_id"), sizes, means
-
-    def _fit_users(self, rows: DataFrame, means: list[float | None]) -> Lookup:
-        effects = (
-            f"({self._sum(f, 'rating')} - {self._sum(f, '1')} * {double_sql(means[f])}"
-            f" - {self._sum(f, self._item_effect(f, item))}) / ({self._sum(f, '1')} + {double_sql(user)})"
-            for f, (item, user) in product(self.slots, self.pairs)
-        )
-        return Lookup(materialize(rows.groupBy("user_id").agg(F.expr(_array(effects, "b_user")))), "user_id")
-
-    def _fit_ages(self, rows: DataFrame, items: DataFrame) -> Lookup:
-        """An item has one age, so only the user effects have to be summed over ratings; the rest comes from items."""
-        cells = list(product(self.slots, self.pairs))
-        of_users = rows.groupBy("item_age").agg(
-            F.expr(_array((self._sum(f, f"b_user[{k}]") for k, (f, _) in enumerate(cells)), "of_users"))
-        )
-        of_items = items.groupBy(F.col("item_age").alias("age")).agg(
-            F.expr(_array((f"sum(item_n[{f}])" for f in self.slots), "n")),
-            # What shrinking leaves of an item's excess is its effect times the penalty.
-            F.expr(
-                _array((f"sum({self._item_effect(f, item)}) * {double_sql(item)}" for f, (item, _) in cells), "left")
-            ),
-        )
-        effects = (
-            f"(left[{k}] - of_users[{k}]) / (n[{f}] + {double_sql(setting.age)})"
-            for f, setting in product(self.slots, self.grid)
-            for k in [cells.index((f, setting[:2]))]
-        )
-        joined = of_users.join(of_items, F.expr("item_age <=> age"))
-        return Lookup(materialize(joined.selectExpr("item_age", _array(effects, "b_age"))), "item_age")
-
-    def _score(self, items: Lookup, users: Lookup, ages: Lookup, means: list[float | None]) -> dict[int, tuple]:
-        """Per fold: the rmse of each setting, n_scored and n_total."""
-        values = ", ".join(map(str, self.folds.values))
-        slot = "0" if len(self.slots) == 1 else f"int(array_position(array({values}), fold)) - 1"
-        test = self.test.where(f"fold IN ({values})").withColumn("slot", F.expr(slot))
-        rows = items.join(test).selectExpr(
-            "fold",
-            "slot",
-            "user_id",
-            "item_age",
-            f"rating - array({', '.join(map(double_sql, means))})[slot] AS centred",
-            "item_excess[slot] AS excess",
-            "item_n[slot] AS n",
-        )
-        errors = [
-            f"centred - excess / (n + {double_sql(setting.item)})"
-            f" - b_user[slot * {len(self.pairs)} + {self.pairs.index(setting[:2])}]"
-            f" - b_age[slot * {len(self.grid)} + {k}]"
-            for k, setting in enumerate(self.grid)
-        ]
-        scores = (
-            ages.join(users.join(rows, keys_of=test), keys_of=rows)
-            .groupBy("fold")
-            .agg(
-                F.expr(_array((f"sum(pow({error}, 2))" for error in errors), "squares")),
-                F.expr(f"count({errors[0]}) AS n_scored"),
-                F.expr("count(*) AS n_total"),
-            )
-            .withColumn("squares", F.expr("transform(squares, total -> sqrt(try_divide(total, n_scored)))"))
-        )
-        return {fold: tuple(figures) for fold, *figures in scores.collect()}

@@ -16,11 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.values import long_array
-
 DIGEST_DIGITS = 32
 HEAD_DIGITS = 3
-PAST_LAST_DIGIT = "g"
 # A pass counts at most 16 to this power prefixes per stratum.
 DIGITS_PER_PASS = 5
 # The first pass looks for a cut-off within this many standard deviations of its expected place.
@@ -32,7 +29,7 @@ class Lottery:
     """Orders rows by the hexadecimal MD5 of 'seed:id'.
 
     Hashing is the main cost of a pass. Where a table is read many times, the digest's first digits can be kept in
-    the column ``stored_head``, and only the rare rows that tie on them are hashed again.
+    the column ``stored_head``, and only the rare rows close to a cut-off are hashed again.
     """
 
     id_column: str
@@ -47,39 +44,37 @@ class Lottery:
         searches = {index: _Search.around(quota, sizes[index]) for index, quota in enumerate(quotas) if quota}
         found = self._find_cutoffs(df.withColumn("_stratum", stratum), searches)
         cutoffs = [found[index].ljust(DIGEST_DIGITS, "f") if index in found else "" for index in range(len(sizes))]
-        picked = F.expr(self._digest) <= F.get(F.lit(cutoffs), stratum)
-        if self.stored_head:
-            head, limit = F.col(self.stored_head), F.get(long_array(_head(cutoff, "0") for cutoff in cutoffs), stratum)
-            picked = F.when(head == limit, picked).otherwise(head < limit)
-        return F.coalesce(picked, F.lit(False))
+        picked = F.coalesce(F.expr(self._digest) <= F.get(F.lit(cutoffs), stratum), F.lit(False))
+        if not (self.stored_head and found):
+            return picked
+        head, limits = F.col(self.stored_head), [_head(cutoff) for cutoff, size in zip(cutoffs, sizes) if size]
+        return (head <= max(limits)) & ((head < min(limits)) & stratum.isNotNull() | picked)
 
     @property
     def _digest(self) -> str:
         return f"md5(concat('{self.seed}:', string(`{self.id_column}`)))"
 
-    def _bucket(self, search: _Search) -> str:
-        """SQL for the digest's prefix, where all those below or above the searched ones count as the nearest end."""
-        prefix = f"greatest(least(left({self._digest}, {len(search.first)}), '{search.last}'), '{search.first}')"
-        if not self.stored_head:
-            return prefix
-        return (
-            f"CASE WHEN {self.stored_head} < {_head(search.first, '0')} THEN '{search.first}' "
-            f"WHEN {self.stored_head} > {_head(search.last, 'f')} THEN '{search.last}' ELSE {prefix} END"
-        )
+    def _count_prefixes(self, df: DataFrame, searches: dict[int, _Search]) -> pa.Table:
+        """Count rows per stratum and searched prefix. Lower digests count as the first; higher are left out."""
+        highest = max(search.last.ljust(DIGEST_DIGITS, "f") for search in searches.values())
+        relevant, digest = f"{self._digest} <= '{highest}'", self._digest
+        if self.stored_head:
+            lowest = min(_head(search.first) for search in searches.values())
+            relevant = f"{self.stored_head} <= {_head(highest)}"
+            digest = f"IF({self.stored_head} < {lowest}, '', {self._digest})"
+        cases = " ".join(f"WHEN {index} THEN {search.prefix_sql}" for index, search in searches.items())
+        rows = df.where(relevant).selectExpr("_stratum", f"{digest} AS digest")
+        counts = rows.groupBy("_stratum", F.expr(f"CASE _stratum {cases} END AS prefix")).count()
+        return counts.toArrow().drop_null().sort_by("prefix")
 
     def _find_cutoffs(self, df: DataFrame, searches: dict[int, _Search]) -> dict[int, str]:
         """Per stratum, a prefix that exactly the quota of digests do not exceed."""
         cutoffs = {}
         while searches:
-            cases = " ".join(f"WHEN {index} THEN {self._bucket(search)}" for index, search in searches.items())
-            buckets = df.groupBy("_stratum", F.expr(f"CASE _stratum {cases} END AS prefix")).count()
-            counts = buckets.toArrow().sort_by("prefix")
-            pending = {}
+            counts, pending = self._count_prefixes(df, searches), {}
             for index, search in searches.items():
-                prefix, n_up_to = _prefix_at(search.quota, counts.filter(pc.field("_stratum") == index))
-                if search.may_have_missed(prefix):
-                    pending[index] = search.inside("")
-                elif n_up_to == search.quota or len(prefix) == DIGEST_DIGITS:
+                prefix, n_up_to = search.locate(counts.filter(pc.field("_stratum") == index))
+                if n_up_to == search.quota or len(prefix) == DIGEST_DIGITS:
                     cutoffs[index] = prefix
                 else:
                     pending[index] = search.inside(prefix)
@@ -105,21 +100,23 @@ class _Search:
         first, last = (min(int(bound * 16**digits), 16**digits - 1) for bound in (low, high))
         return cls(quota, f"{first:0{digits}x}", f"{last:0{digits}x}", is_guess=True)
 
-    def may_have_missed(self, prefix: str) -> bool:
-        return self.is_guess and prefix in (self.first, self.last)
-
     def inside(self, prefix: str) -> _Search:
         digits = min(len(prefix) + DIGITS_PER_PASS, DIGEST_DIGITS)
-        # The ends take in everything beyond them, so the upper one lies just past the prefixes of interest.
-        return _Search(self.quota, prefix.ljust(digits, "0"), prefix.ljust(digits - 1, "f") + PAST_LAST_DIGIT)
+        return _Search(self.quota, prefix.ljust(digits, "0"), prefix.ljust(digits, "f"))
 
+    @property
+    def prefix_sql(self) -> str:
+        prefix = f"left(digest, {len(self.first)})"
+        return f"IF({prefix} <= '{self.last}', greatest({prefix}, '{self.first}'), NULL)"
 
-def _head(prefix: str, fill: str) -> int:
-    return int(prefix.replace(PAST_LAST_DIGIT, "f").ljust(HEAD_DIGITS, fill)[:HEAD_DIGITS], 16)
+    def locate(self, counts: pa.Table) -> tuple[str, int]:
+        """The prefix at which the running count reaches the quota, and that count; the empty one if a guess missed."""
+        running = np.cumsum(counts["count"].to_numpy())
+        position = int(np.searchsorted(running, self.quota))
+        if self.is_guess and (position == len(running) or counts["prefix"][position].as_py() == self.first):
+            return "", 0
+        return counts["prefix"][position].as_py(), int(running[position])
 
 
-def _prefix_at(quota: int, counts: pa.Table) -> tuple[str, int]:
-    """The prefix at which the running count of the sorted prefixes reaches the quota, and that running count."""
-    running = np.cumsum(counts["count"].to_numpy())
-    position = int(np.searchsorted(running, quota))
-    return counts["prefix"][position].as_py(), int(running[position])
+def _head(prefix: str) -> int:
+    return int(prefix.ljust(HEAD_DIGITS, "0")[:HEAD_DIGITS], 16)

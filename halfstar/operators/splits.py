@@ -26,29 +26,21 @@ from halfstar.runtime import concurrently, materialize, stash
 
 @dataclass(frozen=True)
 class Split:
-    """Rows labelled 'train', 'test' or 'validation' in a column ``split``."""
+    """``rows`` has every row, labelled in a column ``split``; the sets have the rows of each label.
 
-    rows: DataFrame
-
-    @property
-    def train(self) -> DataFrame:
-        return self._labelled("train")
-
-    @property
-    def test(self) -> DataFrame:
-        return self._labelled("test")
-
-    @property
-    def validation(self) -> DataFrame:
-        return self._labelled("validation")
+    ``development`` is train and test together: everything that may be looked at before the final validation.
+    """
 
-    @property
-    def development(self) -> DataFrame:
-        """Train and test together: everything that may be looked at before the final validation."""
-        return self._labelled("train", "test")
+    rows: DataFrame
+    train: DataFrame
+    test: DataFrame
+    development: DataFrame
+    validation: DataFrame
 
-    def _labelled(self, *labels: str) -> DataFrame:
-        return self.rows.where(F.col("split").isin(*labels)).drop("split")
+    @classmethod
+    def from_labels(cls, rows: DataFrame) -> Split:
+        sets = (["train"], ["test"], ["train", "test"], ["validation"])
+        return cls(rows, *(rows.where(F.col("split").isin(labels)).drop("split") for labels in sets))
 
 
 def stratified_split(
@@ -76,11 +68,12 @@ def covered_holdout(
     drawn = stash(stratified_split(df, target, fraction, id_column, seed))
     uncovered = concurrently(df.sparkSession, [partial(_keys_only_in_holdout, drawn, key) for key in keys])
     returned = F.coalesce(*(f"_uncovered_{key}" for key in keys), F.lit(False))
+    split = F.when(returned, "development").otherwise("validation")
     candidates = join_all(drawn.where("held_out"), uncovered).select(
-        *df.columns, "stratum", F.when(returned, "development").otherwise("validation"), returned
+        *df.columns, "stratum", split.alias("split"), returned.alias("returned")
     )
     kept = drawn.where("NOT held_out").selectExpr(*df.columns, "stratum", "'development' AS split", "false AS returned")
-    return kept.union(materialize(candidates))
+    return kept.union(stash(candidates, "split"))
 
 
 def three_way_split(
@@ -93,10 +86,12 @@ def three_way_split(
     """Hold out a covered validation set, then split the rest into train and test with the next seed."""
     lottery = Lottery(id_column, seed + 1, stored_head="_head")
     rows = covered_holdout(lottery.store_head(df), fraction=validation_fraction, id_column=id_column, seed=seed)
-    in_development = F.col("split") == "development"
-    _, in_test = _draw(rows.where(in_development), "rating", test_fraction, lottery)
-    split = F.when(~in_development, "validation").when(in_test, "test").otherwise("train")
-    return Split(rows.select(*df.columns, split.alias("split")))
+    development, validation = (rows.where(F.col("split") == name) for name in ("development", "validation"))
+    _, in_test = _draw(development, "rating", test_fraction, lottery)
+    label = F.when(F.col("split") == "validation", "validation").when(in_test, "test").otherwise("train")
+    # Filtering on the draw itself, and not on the label derived from it, lets the filter reach the scan.
+    sets = (development.where(~in_test), development.where(in_test), development, validation)
+    return Split(rows.select(*df.columns, label.alias("split")), *(part.select(*df.columns) for part in sets))
 
 
 def check_covered(rows: DataFrame, keys: Sequence[str] = ("item_id", "user_id")) -> None:

@@ -57,7 +57,7 @@ def analyse_archive_folder(
     stage("unreadable_archives", lambda: archives().unreadable)
     stage("archive_rejects", lambda: archives().rejected_lines)
     prepared = stage("prepared", prepare)
-    split = Split(stage("split", lambda: three_way_split(prepared).rows, "split"))
+    split = Split.from_labels(stage("split", lambda: three_way_split(prepared).rows, "split"))
     ages = catalogue.select("item_id", "item_age")
 
     def compare() -> DataFrame:

@@ -24,7 +24,6 @@ from halfstar.operators.profile import (
 )
 from halfstar.operators.quality import integrity_flaws, split_checks
 from halfstar.operators.relational import append_rows, filter_min_support, finite_rows, stack
-from halfstar.operators.splits import Split
 from halfstar.plans.inputs import Inputs
 from halfstar.runtime import concurrently, materialize
 from halfstar.sources.published import OutputFolder
@@ -57,10 +56,11 @@ def data_validation_report(spark: SparkSession, data_dir: str, output_dir: str |
     """
     inputs = Inputs(spark, data_dir)
     split, items = concurrently(spark, [lambda: inputs.split("ts"), lambda: inputs.descriptions])
-    rows = Split(enrich_ratings(split.rows, items))
+    in_development, in_validation = (
+        incomplete_rows(enrich_ratings(rows, items), PREPARED_COLUMNS) for rows in (split.development, split.validation)
+    )
     review = OutputFolder(spark, output_dir).table("incomplete_rows")
-    incomplete = review.replace(incomplete_rows(rows.development, PREPARED_COLUMNS))
-    return split_checks(split, incomplete, incomplete_rows(rows.validation, PREPARED_COLUMNS))
+    return split_checks(split, review.replace(in_development), in_validation)
 
 
 def incomplete_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

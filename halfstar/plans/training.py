@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from halfstar.models import bias, tuning
 from halfstar.models.bias import DEFAULT_PENALTY, BiasModel
+from halfstar.models.grid import Penalties, score_grid
 from halfstar.models.joint import fit_jointly
 from halfstar.models.metrics import compare_nested_models, rmse, validation_score
 from halfstar.operators.relational import append_rows
@@ -58,8 +59,8 @@ def refine_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
 def tune_separate_penalties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the error on the feed for every combination of four penalties for each of the three effects."""
     inputs = Inputs(spark, data_dir)
-    grid = (tuning.Penalties(*setting) for setting in product(SEPARATE_PENALTIES, repeat=3))
-    scores = tuning.score_grid(inputs.ratings, inputs.events, inputs.ages, grid)
+    grid = (Penalties(*setting) for setting in product(SEPARATE_PENALTIES, repeat=3))
+    scores = score_grid(inputs.ratings, inputs.events, inputs.ages, grid)
     return scores.select("item_penalty", "user_penalty", "age_penalty", "rmse", "n_scored")
 
 
@@ -115,7 +116,7 @@ def tune_and_publish_model(spark: SparkSession, data_dir: str, output_dir: str |
 
     @cache
     def split() -> Split:
-        return Split(output.table("split").resume(run, lambda: inputs.split().rows, ["split"]))
+        return Split.from_labels(output.table("split").resume(run, lambda: inputs.split().rows, ["split"]))
 
     if table.note("run") != run:
         curve = output.table("tuning_curve").resume(
