@@ -16,6 +16,8 @@ from halfstar.runtime import concurrently, materialize
 from halfstar.sources.published import PublishedTable
 
 PAIR = ("user_id", "item_id")
+# Movies differ far more within a decade than decades do, so it takes many of them to establish a decade's effect.
+DECADE_PENALTY = 30
 
 
 @dataclass(frozen=True)
@@ -88,7 +90,7 @@ def _per_genre(df: DataFrame) -> DataFrame:
 
 def _explain_items(items: DataFrame, penalty: float) -> tuple[DataFrame, DataFrame]:
     decades = materialize(
-        items.groupBy("decade").agg((F.sum("b_item") / (F.sum("visible") + penalty)).alias("b_decade"))
+        items.groupBy("decade").agg((F.sum("b_item") / (F.sum("visible") + DECADE_PENALTY)).alias("b_decade"))
     )
     effect = F.expr("sum(share * (b_item - visible * b_decade))") / (F.expr("sum(visible * share * share)") + penalty)
     genres = _per_genre(Lookup(decades, "decade").join(items)).groupBy("genre").agg(effect.alias("b_genre"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -11,8 +13,9 @@ from halfstar.functions.titles import genre_names
 from halfstar.models.factors import FactorModel
 from halfstar.operators.lookup import Lookup
 from halfstar.operators.ranking import RANKING_DECIMALS, top_per_group
-from halfstar.runtime import materialize, shuffle_partitions
+from halfstar.runtime import materialize
 
+USERS_PER_TASK = 100_000
 # Shrinks the lift of a genre that a segment has hardly rated.
 LIFT_PENALTY = 25
 
@@ -20,10 +23,11 @@ LIFT_PENALTY = 25
 def taste_segments(model: FactorModel, n_segments: int = 8, seed: int = 1) -> DataFrame:
     """Every fitted user's ``segment``, by k-means on the taste vectors."""
     users = model.users.where("user_id IS NOT NULL").select("user_id", "user_factors")
-    if users.isEmpty():
+    count, differ = users.selectExpr("count(*)", "min(user_factors) < max(user_factors)").first()
+    if not differ:
         return users.select("user_id", F.lit(0).alias("segment"))
     # K-means samples its starting points, so a fixed layout of the rows makes the segments repeatable.
-    laid_out = users.repartition(shuffle_partitions(users.sparkSession), "user_id").sortWithinPartitions("user_id")
+    laid_out = users.repartition(math.ceil(count / USERS_PER_TASK), "user_id").sortWithinPartitions("user_id")
     points = materialize(laid_out.select("user_id", array_to_vector(F.col("user_factors")).alias("features")))
     return KMeans(k=n_segments, seed=seed, predictionCol="segment").fit(points).transform(points).drop("features")
 

@@ -13,6 +13,8 @@ from halfstar.operators.relational import finite_rows
 from halfstar.runtime import materialize, stash
 
 PENALTY_GRID = tuple(step / 4 for step in range(41))
+# Errors that agree to this many decimals are tied; the rest depends on the order of summation.
+ERROR_DECIMALS = 13
 
 
 def sweep_penalty(
@@ -26,7 +28,7 @@ def sweep_penalty(
 
 def best_penalty(curve: DataFrame) -> DataFrame:
     """The curve's row with the lowest rmse, or no row if nothing was scored. Ties go to the smallest penalty."""
-    return curve.where("rmse IS NOT NULL").orderBy("rmse", "penalty").limit(1)
+    return curve.where("rmse IS NOT NULL").orderBy(F.round("rmse", ERROR_DECIMALS), "penalty").limit(1)
 
 
 def refine_penalty(
@@ -35,7 +37,7 @@ def refine_penalty(
     """The best (penalty, rmse, n_scored) after a second sweep, ``zoom`` times finer, around every dip of the first."""
     coarse = sweep_penalty(train, test, ages, penalties).where("rmse IS NOT NULL")
     curve = sorted(coarse.select("penalty", "rmse").collect())
-    errors = [math.inf, *(point.rmse for point in curve), math.inf]
+    errors = [math.inf, *(round(point.rmse, ERROR_DECIMALS) for point in curve), math.inf]
     dips = {index for index in range(len(curve)) if errors[index] > errors[index + 1] <= errors[index + 2]}
     finer = [
         round(low.penalty + (high.penalty - low.penalty) * step / zoom, 12)

@@ -34,7 +34,7 @@ curve AS (
     SELECT s.p1 AS penalty, {RMSE} AS rmse, count(prediction) AS n_scored
     FROM settings s LEFT JOIN scored USING (fit) GROUP BY s.p1
 ),
-best AS (SELECT * FROM curve WHERE rmse IS NOT NULL ORDER BY rmse, penalty LIMIT 1)"""
+best AS (SELECT * FROM curve WHERE rmse IS NOT NULL ORDER BY round(rmse, 13), penalty LIMIT 1)"""
 
 TUNING_CURVE = f"WITH {_CURVE} SELECT *, penalty IN (SELECT penalty FROM best) AS is_best FROM curve"
 

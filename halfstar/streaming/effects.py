@@ -10,7 +10,6 @@ from halfstar.functions.values import double_sql
 from halfstar.models.bias import DEFAULT_PENALTY, BiasModel, fit_bias_model
 from halfstar.operators.relational import finite_rows
 from halfstar.plans.inputs import Inputs
-from halfstar.runtime import materialize
 from halfstar.sources.published import OutputFolder
 from halfstar.sources.tables import stream_table
 from halfstar.streaming.runner import TotalsSink, UpsertSink, first_deliveries, run_stream
@@ -44,14 +43,17 @@ def stream_item_effects(
         added, replaced = batch.selectExpr("item_id", "1 AS n", "rating AS total"), current.stored_rows(batch)
         return added if replaced is None else added.union(replaced.selectExpr("item_id", "-1", "-rating"))
 
-    totals = TotalsSink(output.table("live_item_totals"), ["item_id"], changes)
+    def with_mean(sums: DataFrame) -> DataFrame:
+        return sums.withColumn("mean_rating", F.col("total") / F.col("n"))
+
+    totals = TotalsSink(output.table("live_item_totals"), ["item_id"], changes, with_mean)
     # The totals go first, because they need the ratings as they were before the batch.
     run_stream(latest, output, "live_ratings", [totals, current], "update", every)
 
     items = totals.read()
     mu = double_sql(items.selectExpr("sum(total) / sum(n)").first()[0])
     return items.selectExpr(
-        "item_id", "n", "total / n AS mean_rating", f"(total - n * {mu}) / (n + {double_sql(penalty)}) AS b_item"
+        "item_id", "n", "mean_rating", f"(total - n * {mu}) / (n + {double_sql(penalty)}) AS b_item"
     )
 
 
@@ -67,29 +69,23 @@ def stream_user_effects(
     if not table.exists():
         fit_bias_model(Inputs(spark, data_dir).ratings, keys=("item_id", "user_id")).save(table)
     frozen = BiasModel.load(table)
-    penalty = double_sql(frozen.penalty)
+    items, users, penalty = frozen.effects["item_id"], frozen.effects["user_id"], double_sql(frozen.penalty)
 
-    def updated_users(batch: DataFrame) -> DataFrame:
+    def residuals(batch: DataFrame) -> DataFrame:
         residual = F.col("rating") - frozen.prediction(["item_id"], unseen_as_zero=True)
-        rows = frozen.effects["item_id"].join(batch).select(
-            "user_id", F.lit(1).alias("n_new"), residual.alias("new_total")
-        )
-        sums = F.sum("n_new").alias("n_new"), F.sum("new_total").alias("new_total")
-        users = materialize(rows.groupBy("user_id").agg(*sums))
-        if stored := sink.stored_rows(users):
-            users = materialize(users.union(stored.select(*users.columns)).groupBy("user_id").agg(*sums))
-        return frozen.effects["user_id"].join(users).selectExpr(
-            "user_id",
+        return items.join(batch).select("user_id", F.lit(1).alias("n_new"), residual.alias("new_total"))
+
+    def with_history(totals: DataFrame) -> DataFrame:
+        return users.join(totals).selectExpr(
+            *totals.columns,
             "coalesce(n_user, 0) AS n_history",
-            "n_new",
             f"(coalesce(b_user * (n_user + {penalty}), 0) + new_total) / (n_history + n_new + {penalty}) AS b_user",
-            "new_total",
         )
 
     feed = finite_rows(stream_table(spark, data_dir, "rating_feed")).where("user_id IS NOT NULL")
-    sink = UpsertSink(output.table("live_user_effects"), ["user_id"], updated_users)
+    sink = TotalsSink(output.table("live_user_effects"), ["user_id"], residuals, with_history)
     run_stream(first_deliveries(feed.drop("ts", "received_ts")), output, "live_user_effects", [sink], every=every)
-    return sink.read().drop("new_total")
+    return sink.read().select("user_id", "n_history", "n_new", "b_user")
 
 
 def stream_weekly_item_activity(

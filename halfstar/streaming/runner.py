@@ -33,10 +33,14 @@ STATE_SETTINGS = {
 Transform = Callable[[DataFrame], DataFrame]
 
 
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 class AppendSink:
     """Appends ``transform`` of each micro-batch to a table. A batch that is replayed after a stop is skipped."""
 
-    def __init__(self, table: PublishedTable, transform: Transform = lambda batch: batch):
+    def __init__(self, table: PublishedTable, transform: Transform = _unchanged):
         self.table = table
         self.transform = transform
 
@@ -57,7 +61,7 @@ class AppendSink:
 class UpsertSink(AppendSink):
     """Keeps the newest row per key. A batch writes only its changed rows, and the table is compacted now and then."""
 
-    def __init__(self, table: PublishedTable, keys: Sequence[str], transform: Transform = lambda batch: batch):
+    def __init__(self, table: PublishedTable, keys: Sequence[str], transform: Transform = _unchanged):
         super().__init__(table, transform)
         self.keys = keys
 
@@ -85,15 +89,27 @@ class UpsertSink(AppendSink):
 
 
 class TotalsSink(UpsertSink):
-    """Keeps running sums per key: every column of the transformed batch that is not a key is added up."""
+    """Keeps running sums per key: every column of the transformed batch that is not a key is added up.
+
+    ``finish`` may add figures that follow from the sums, such as a mean, to the rows that are stored.
+    """
+
+    def __init__(
+        self,
+        table: PublishedTable,
+        keys: Sequence[str],
+        transform: Transform = _unchanged,
+        finish: Transform = _unchanged,
+    ):
+        super().__init__(table, keys, transform)
+        self.finish = finish
 
     def _publish(self, rows: DataFrame, batch_id: int) -> None:
         sums = [F.sum(name).alias(name) for name in rows.columns if name not in self.keys]
-        totals = rows.groupBy(*self.keys).agg(*sums)
-        if self.table.exists():
-            increments = materialize(totals)
-            totals = increments.unionByName(self.stored_rows(increments)).groupBy(*self.keys).agg(*sums)
-        super()._publish(totals, batch_id)
+        totals = materialize(rows.groupBy(*self.keys).agg(*sums))
+        if (earlier := self.stored_rows(totals)) is not None:
+            totals = materialize(totals.union(earlier.select(*totals.columns)).groupBy(*self.keys).agg(*sums))
+        super()._publish(self.finish(totals), batch_id)
 
 
 def first_deliveries(feed: DataFrame) -> DataFrame:
@@ -134,8 +150,10 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
-    if not all(sink.table.exists() for sink in sinks):
-        write(stream.sparkSession.createDataFrame([], stream.schema), -1)
+    # A stream that has had no input yet still leaves its tables, empty, for readers to find.
+    for sink in sinks:
+        if not sink.table.exists():
+            sink.write(stream.sparkSession.createDataFrame([], stream.schema), batch_id=-1)
 
 
 @contextmanager

@@ -41,7 +41,7 @@ def stream_daily_rmse(
 ) -> DataFrame:
     """Track the stored ``model``'s error and coverage on the feed, per UTC day of rating.
 
-    ``daily_errors`` holds each day's counts and sum of squared errors, so a late event still corrects its day.
+    ``daily_errors`` holds each day's score with the sums behind it, so a late event still corrects its day.
     """
     output = OutputFolder(spark, output_dir)
     model = Inputs(spark, data_dir).stored_model(output.table("model"))
@@ -54,10 +54,13 @@ def stream_daily_rmse(
             F.pow("residual", 2).alias("squares"),
         )
 
+    def with_rmse(days: DataFrame) -> DataFrame:
+        return days.withColumn("rmse", F.sqrt(F.try_divide("squares", "n_scored")))
+
     feed = finite_rows(stream_table(spark, data_dir, "rating_feed")).where("ts IS NOT NULL").drop("received_ts")
-    sink = TotalsSink(output.table("daily_errors"), ["rated_on"], errors)
+    sink = TotalsSink(output.table("daily_errors"), ["rated_on"], errors, with_rmse)
     run_stream(first_deliveries(feed), output, "daily_errors", [sink], every=every)
-    return sink.read().selectExpr("rated_on", "n_total", "n_scored", "sqrt(try_divide(squares, n_scored)) AS rmse")
+    return sink.read().drop("squares")
 
 
 def stream_request_outcomes(

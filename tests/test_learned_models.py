@@ -116,3 +116,8 @@ def test_different_tastes_get_different_lists(spark, two_camps):
 def test_segments_recover_the_camps_and_name_their_genres(spark, two_camps):
     segments = recommendation.user_taste_segments(spark, two_camps, n_segments=2).drop("segment")
     assert_rows(segments, [(user, 30, "drama" if user % 2 else "comedy") for user in range(60)])
+
+
+def test_a_single_user_forms_a_single_segment(spark, tmp_path):
+    data_dir = write_tables(tmp_path, {"ratings": [(1, 5, 9, 4.0, 0)], "movies": [(9, "Film", "Drama")]})
+    assert_rows(recommendation.user_taste_segments(spark, data_dir), [(5, 0, 1, None)])
