@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.values import double_sql
-from halfstar.operators.lookup import Lookup, join_all
+from halfstar.operators.lookup import Lookup, join_all, narrow
 from halfstar.operators.profile import global_mean
 from halfstar.operators.relational import finite_rows, stack
 from halfstar.runtime import materialize, small_frame, stash
@@ -46,7 +46,10 @@ class BiasModel:
     effects: dict[str, Lookup]
 
     def attach_effects(self, df: DataFrame) -> DataFrame:
-        """Add ``n_<term>`` and ``b_<term>`` for each effect, null where the fit did not see the row's key."""
+        """Add ``n_<term>`` and ``b_<term>`` for each effect, null where the fit did not see the row's key.
+
+        The item attributes that the model carries replace any columns of the same name.
+        """
         carried = [name for key, effect in self.effects.items() for name in effect.table.columns if name != key]
         return join_all(df.drop(*carried), list(self.effects.values()))
 
@@ -131,8 +134,10 @@ def fit_bias_model(
         raise ValueError(f"The penalty cannot be negative: {penalty}")
     if not keys:
         return mean_model(ratings)
-    attributes = [name for name in items.columns if name != "item_id"] if items else []
-    facts = finite_rows(ratings).select(*(key for key in keys if key not in attributes), "rating")
+    if items is not None and keys[0] != "item_id":
+        raise ValueError("Item attributes reach the ratings through the item effect, so item_id must be the first key")
+    attributes = [] if items is None else [name for name in items.columns if name != "item_id"]
+    facts = narrow(finite_rows(ratings), *(key for key in keys if key not in attributes), "rating")
 
     rows, effects, n, mu = facts, {}, 0, None
     for position, key in enumerate(keys):
@@ -148,7 +153,7 @@ def fit_bias_model(
             known = [name for name in later if name in joined.columns]
             rows = joined.selectExpr(*known, f"rating - b_{term_of(key)} AS rating")
             if len(later) > 1 and not effect.is_small:
-                rows = stash(rows)
+                rows = stash(rows.select(F.monotonically_increasing_id().alias("row_id"), "*"))
     return BiasModel(ratings.sparkSession, mu, n, penalty, effects)
 
 

@@ -10,7 +10,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.values import clip_to_scale
+from halfstar.functions.values import clip_to_scale, double_sql
 from halfstar.models.bias import DEFAULT_PENALTY, BiasModel, fit_bias_model, term_of
 from halfstar.operators.lookup import Lookup, join_all
 from halfstar.operators.ranking import with_global_rank
@@ -40,9 +40,8 @@ class FactorModel:
 
     def predict(self, df: DataFrame) -> DataFrame:
         """Add a ``prediction`` on the rating scale. What is unknown about a user or item counts as average."""
-        taste = F.expr(
-            "coalesce(aggregate(zip_with(user_factors, item_factors, (u, i) -> u * i), 0D, (s, x) -> s + x), 0)"
-        )
+        products = "zip_with(user_factors, item_factors, (user, item) -> user * item)"
+        taste = F.expr(f"coalesce(aggregate({products}, 0D, (total, x) -> total + x), 0)")
         prediction = clip_to_scale(self.bias.prediction(unseen_as_zero=True) + taste)
         return self.bias.attach_effects(df).select(*df.columns, prediction.alias("prediction"))
 
@@ -80,16 +79,10 @@ def fit_factor_model(
         ],
     )
     pieces = concurrently(spark, [partial(_number_pieces, pairs, bias.effects[key], pairs_per_piece) for key in SIDES])
-    firsts = [
-        Lookup(
-            table.where("piece = 0").selectExpr(key, f"b_{term}", f"index AS {term}", f"pieces AS {term}_pieces"), key
-        )
-        for key, term, table in zip(SIDES, map(term_of, SIDES), pieces)
-    ]
-    training = join_all(pairs, firsts).selectExpr(
+    training = join_all(pairs, list(map(_first_pieces, SIDES, pieces))).selectExpr(
         "int(item + pmod(hash(user_id), item_pieces)) AS item",
         "int(user + pmod(hash(item_id), user_pieces)) AS user",
-        f"float(rating - {bias.mu or 0}D - b_item - b_user) AS rating",
+        f"float(rating - {double_sql(bias.mu)} - b_item - b_user) AS rating",
     )
 
     vectors = [spark.range(0, 0).selectExpr("id", "array(0D) AS features")] * 2
@@ -115,9 +108,17 @@ def _number_pieces(pairs: DataFrame, effects: Lookup, pairs_per_piece: int) -> D
     return numbered
 
 
+def _first_pieces(key: str, pieces: DataFrame) -> Lookup:
+    """Each user's or item's effect, first index and number of pieces."""
+    term = term_of(key)
+    firsts = pieces.where("piece = 0").selectExpr(key, f"b_{term}", f"index AS {term}", f"pieces AS {term}_pieces")
+    return Lookup(firsts, key)
+
+
 def _merge_pieces(key: str, pieces: DataFrame, vectors: DataFrame, rank: int, penalty: float) -> Lookup:
+    """The effect table with each key's mean vector, which is zero for a key that ALS did not see."""
     term = term_of(key)
-    entries = (f"coalesce(avg(features[{k}] * (n_pairs / (n_pairs + {penalty}D))), 0)" for k in range(rank))
+    entries = (f"coalesce(avg(features[{k}] * (n_pairs / (n_pairs + {double_sql(penalty)}))), 0)" for k in range(rank))
     merged = (
         pieces.join(vectors.withColumnRenamed("id", "index"), "index", "left")
         .groupBy(key, f"n_{term}", f"b_{term}")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from halfstar.functions.values import double_array, double_sql, is_one_of, long_array
-from halfstar.operators.lookup import Lookup
+from halfstar.operators.lookup import Lookup, narrow
 from halfstar.operators.relational import finite_rows
 from halfstar.runtime import concurrently, materialize, small_frame
 
@@ -57,9 +57,8 @@ def score_grid(
 ) -> DataFrame:
     """One row of :data:`SCORE_SCHEMA` per fold and setting. ``ages`` has (item_id, item_age), once per item."""
     train, test = (
-        finite_rows(rows).selectExpr("user_id", "item_id", "rating", f"{folds.column} AS fold") for rows in (
-            train, test
-        )
+        narrow(finite_rows(rows).withColumn("fold", F.expr(folds.column)), "user_id", "item_id", "rating", "fold")
+        for rows in (train, test)
     )
     passes = [
         _GridPass(train, test, ages, settings, replace(folds, values=values))
@@ -146,11 +145,7 @@ class _GridPass:
             user_sums.append(self._sum(f, f"b_user[{slot}]"))
             # What shrinking leaves of an item's excess is its effect times the penalty.
             item_sums.append(f"sum({self._item_effect(f, item_penalty)}) * {double_sql(item_penalty)}")
-        by_users = (
-            users.join(rows.select("user_id", "item_age", "fold"), keys_of=self.train)
-            .groupBy("item_age")
-            .agg(_array("explained", user_sums))
-        )
+        by_users = users.join(rows, keys_of=self.train).groupBy("item_age").agg(_array("explained", user_sums))
         by_items = items.table.groupBy(F.col("item_age").alias("age")).agg(
             _array("n", (f"sum(item_n[{f}])" for f in self.positions)), _array("unexplained", item_sums)
         )

@@ -47,12 +47,11 @@ def top_unseen_by_effects(model: BiasModel, movies: DataFrame, seen: DataFrame,
     users = model.effects["user_id"].table.where("user_id IS NOT NULL").select("user_id", "b_user")
     seen = seen.select("user_id", "item_id").where("user_id IS NOT NULL")
 
-    head = Lookup(
-        materialize(top_rows(items, order, PAGE_RANKS).selectExpr(*items.columns, "place - 1 AS rank")), "item_id"
-    )
-    first_pages = materialize(users.join(_seen_pages(head.join(seen, "inner")), "user_id", "left").fillna(0))
+    head = materialize(top_rows(items, order, PAGE_RANKS).selectExpr(*items.columns, "place - 1 AS rank"))
+    seen_in_head = _seen_pages(seen.join(F.broadcast(head), "item_id"))
+    first_pages = materialize(users.join(seen_in_head, "user_id", "left").fillna(0, ["page", "mask"]))
     crowded = F.bit_count("mask") > PAGE_RANKS - top
-    lists = Lookup(head.table, "rank").join(_first_gaps(first_pages.where(~crowded), top), "inner")
+    lists = _first_gaps(first_pages.where(~crowded), top).join(F.broadcast(head), "rank")
 
     keen = Lookup(first_pages.where(crowded).select(*users.columns), "user_id")
     if keen.size.n_rows:

@@ -58,7 +58,7 @@ def cross_validate_penalty(
 ) -> DataFrame:
     """Per penalty, the mean and spread of the folds' errors: (penalty, mean_rmse, sd_rmse, n_scored)."""
     fold = f"int(bigint(conv(left(md5(concat('{seed}:', {id_column})), 8), 16, 10)) % {n_folds}) AS fold"
-    rows = stash(finite_rows(ratings).selectExpr("user_id", "item_id", "rating", fold), "fold")
+    rows = stash(finite_rows(ratings).selectExpr(id_column, "user_id", "item_id", "rating", fold), "fold")
     folds = Folds("fold", range(n_folds), trains="!=")
     scores = score_grid(rows, rows, materialize(ages), map(Penalties.shared, penalties), folds)
     return scores.groupBy(F.col("item_penalty").alias("penalty")).agg(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.dates import utc_year
 from halfstar.functions.titles import FIRST_YEAR, title_year
-from halfstar.operators.lookup import Lookup
+from halfstar.operators.lookup import Lookup, narrow
 from halfstar.operators.profile import audit_range
 from halfstar.operators.relational import filter_out_of_range, project_columns
 from halfstar.runtime import materialize
@@ -93,7 +93,7 @@ def audit_release_years(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
         "item_id", "title", "stack(2, 'before', title_year, 'after', release_year) AS (stage, release_year)"
     )
     suspects = Lookup(materialize(filter_out_of_range(stages, "release_year", *PLAUSIBLE_YEARS)), "item_id")
-    rated = suspects.join(ratings.select("item_id"), "inner")
+    rated = suspects.join(narrow(ratings, "item_id"), "inner")
     return audit_range(rated, "release_year", *PLAUSIBLE_YEARS, by=["stage", "item_id", "title"])
 
 

@@ -10,7 +10,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.lookup import Lookup
+from halfstar.operators.lookup import Lookup, narrow
 from halfstar.runtime import materialize, stash
 
 # Executors need not have this package installed.
@@ -49,7 +49,7 @@ def connected_components(ratings: DataFrame, finishing_edges: int = FINISHING_ED
     A component is named after its lowest user. Each item is first merged into its lowest user, which leaves a
     smaller graph of users only.
     """
-    links = ratings.select("user_id", "item_id").where("user_id IS NOT NULL AND item_id IS NOT NULL")
+    links = narrow(ratings, "user_id", "item_id").where("user_id IS NOT NULL AND item_id IS NOT NULL")
     anchors = materialize(links.groupBy("item_id").agg(F.min("user_id").alias("node")))
     ties = materialize(Lookup(anchors, "item_id").join(links, "inner").select("user_id", "node").distinct())
     roots = _roots(ties.where("user_id != node").toDF("a", "b"), finishing_edges)

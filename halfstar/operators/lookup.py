@@ -98,9 +98,24 @@ class Lookup:
         if census.n_bytes <= broadcast_limit(facts.sparkSession):
             wanted = F.broadcast(keys_of.select(*self.keys).distinct())
             table = table.join(wanted, F.expr(" AND ".join(conditions)), "left_semi")
-        # Salting by input partition spreads even identical rows, and a retried task gives every row the same salt.
         # The hint keeps Spark from broadcasting the table after all on the strength of its compressed size.
-        return facts.withColumn("_salt", F.spark_partition_id() % pieces), table.hint("merge")
+        return facts.withColumn("_salt", F.pmod(self._row_hash(facts), pieces)), table.hint("merge")
+
+    def _row_hash(self, facts: DataFrame) -> Column:
+        """A salt that, unlike a random one, is the same when a task is retried.
+
+        The input partition tells identical rows apart, and one further id tells apart the rows of a partition.
+        """
+        return F.hash(F.spark_partition_id(), *_other_id(facts, self.keys))
+
+
+def narrow(facts: DataFrame, *names: str) -> DataFrame:
+    """Select columns ahead of a lookup, but keep a row id to salt on. Spark reads it only if salting is needed."""
+    return facts.select(*_other_id(facts, names), *names)
+
+
+def _other_id(df: DataFrame, taken: Sequence[str]) -> list[str]:
+    return [name for name in df.columns if name.endswith("_id") and name not in taken][:1]
 
 
 def join_all(facts: DataFrame, lookups: Sequence[Lookup], how: str = "left") -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -75,7 +77,7 @@ def frequent_keys(df: DataFrame, key: str, min_share: float) -> DataFrame:
     ``1 / min_share``, so the second pass shuffles a small fraction of the keys.
     """
     counts = df.groupBy(key_slot(key).alias("slot")).count().toArrow().to_pydict()
-    threshold = min_share * sum(counts["count"])
+    threshold = math.ceil(Fraction(str(min_share)) * sum(counts["count"]))
     slots = [slot for slot, count in zip(counts["slot"], counts["count"]) if count >= threshold]
     candidates = df.select(key, key_slot(key).alias("slot")).where(is_one_of("slot", slots))
     return group_counts(candidates.dropna(), [key]).where(F.col("n") >= threshold)

@@ -92,7 +92,7 @@ def rows_not_in(df: DataFrame, other: DataFrame, on: Sequence[str] | None = None
     """
     keys = on or [name for name in df.columns if name in other.columns]
     wanted = Lookup(materialize(df.select(*keys).distinct()), *keys)
-    matches = materialize(wanted.join(other.select(*keys), "left_semi").distinct())
+    matches = materialize(wanted.join(other, "left_semi").select(*keys).distinct())
     return Lookup(matches, *keys).join(df, "left_anti")
 
 

@@ -64,7 +64,7 @@ def title_year_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
             F.col("release_year").between(*PLAUSIBLE_YEARS).alias("passes_audit"),
         ).where("bracket_year != release_year")
     )
-    affected = Lookup(conflicts.select("item_id"), "item_id").join(inputs.ratings.select("item_id"), "left_semi")
+    affected = Lookup(conflicts.select("item_id"), "item_id").join(inputs.ratings, "left_semi")
     return conflicts.join(group_counts(affected, ["item_id"]), "item_id", "left").fillna({"n": 0})
 
 

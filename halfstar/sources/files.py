@@ -44,4 +44,5 @@ class Folder:
 def listing_fingerprint(spark: SparkSession, *paths: str) -> str:
     """A digest of the names, sizes and times of the files under some paths. No file is opened."""
     files = spark.read.format("binaryFile").load(list(paths), recursiveFileLookup=True)
-    return content_fingerprint(files.select("path", "length", "modificationTime"))
+    # The scan leaves out empty files, but its listing counts them.
+    return f"{len(files.inputFiles())}-{content_fingerprint(files.select('path', 'length', 'modificationTime'))}"

@@ -2,7 +2,7 @@
 
 Rows are written to a new Parquet folder, and only then does a small numbered manifest name the folders that make
 up the table. Readers follow the newest manifest, so they never see half a result, and nothing is ever overwritten
-or deleted. Each table expects one writer at a time.
+or deleted. Each table expects one writer at a time, and all of its manifests to be kept.
 """
 
 from __future__ import annotations
@@ -102,6 +102,12 @@ class PublishedTable:
         layout = manifest.notes["parts"]
         return {name: rows.where(F.col("part") == name).select(*layout[name]) for name in layout}, manifest.notes
 
+    def superseded_folders(self, keep: int = 2) -> list[str]:
+        """The data folders that none of the newest ``keep`` versions needs, for whoever expires old data."""
+        versions = [self.manifest(version).folders for version in range(self._newest_version(), 0, -1)]
+        needed = set().union(*versions[: max(keep, 1)])
+        return sorted(f"{self.path}/{folder}" for folder in set().union(*versions) - needed)
+
     def _newest_version(self) -> int:
         """Versions have no gaps, so a few probes replace a listing that would grow with every batch of a stream."""
         beyond = 1

@@ -50,8 +50,9 @@ def test_few_facts_filter_a_large_table_before_it_is_shuffled(spark):
     assert_rows(joined, [(1, "a", 2), (1, "b", 2), (None, "c", 0), (0, "d", None), (3, "e", 6)])
 
 
-def test_identical_rows_of_a_hot_key_are_spread_over_tasks(spark, no_broadcasts):
-    facts = spark.range(0, 90_000, numPartitions=30).selectExpr("IF(id % 3 = 0, 7, id) AS k")
+@pytest.mark.parametrize(("n_splits", "others"), [(30, []), (1, ["id"])], ids=["identical rows", "one split"])
+def test_the_rows_of_a_hot_key_are_spread_over_tasks(spark, no_broadcasts, n_splits, others):
+    facts = spark.range(0, 90_000, numPartitions=n_splits).selectExpr("IF(id % 3 = 0, 7, id) AS k", *others)
     table = Lookup(spark.range(90_000).selectExpr("id AS k", "id * 2 AS v"), "k")
     settings = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}
     with session_settings(spark, settings):
