@@ -11,11 +11,10 @@ from halfstar.functions.titles import genre_names
 from halfstar.functions.values import clip_to_scale
 from halfstar.models.bias import DEFAULT_PENALTY, BiasModel, fit_bias_model
 from halfstar.operators.lookup import Lookup, join_all
-from halfstar.operators.relational import finite_rows
+from halfstar.operators.pairs import PAIR, pair_means
 from halfstar.runtime import concurrently, materialize
 from halfstar.sources.published import PublishedTable
 
-PAIR = ("user_id", "item_id")
 # Movies differ far more within a decade than decades do, so it takes many of them to establish a decade's effect.
 DECADE_PENALTY = 30
 
@@ -98,7 +97,7 @@ def _explain_items(items: DataFrame, penalty: float) -> tuple[DataFrame, DataFra
 
 
 def _fit_likings(ratings: DataFrame, bias: BiasModel, items: DataFrame, penalty: float) -> DataFrame:
-    pairs = finite_rows(ratings).where("user_id IS NOT NULL").groupBy(*PAIR).agg(F.avg("rating").alias("rating"))
+    pairs = pair_means(ratings)
     with_genres = bias.with_effects({"item_id": Lookup(items.select("item_id", "b_item", "genres"), "item_id")})
     liking = F.expr("sum(share * residual)") / (F.expr("sum(share * share)") + penalty)
     return materialize(_per_genre(with_genres.residuals(pairs)).groupBy("user_id", "genre").agg(liking.alias("liking")))

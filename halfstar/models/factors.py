@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from halfstar.functions.values import clip_to_scale, double_sql
 from halfstar.models.bias import DEFAULT_PENALTY, BiasModel, fit_bias_model, term_of
 from halfstar.operators.lookup import Lookup, join_all
+from halfstar.operators.pairs import pair_means
 from halfstar.operators.ranking import with_global_rank
-from halfstar.operators.relational import finite_rows
 from halfstar.runtime import concurrently, materialize, stash
 from halfstar.sources.published import PublishedTable
 
@@ -70,13 +70,8 @@ def fit_factor_model(
     by ``n / (n + penalty)`` like the effects, so that a movie with two ratings does not top anyone's list.
     """
     spark = ratings.sparkSession
-    usable = finite_rows(ratings).where("user_id IS NOT NULL AND item_id IS NOT NULL")
     bias, pairs = concurrently(
-        spark,
-        [
-            lambda: fit_bias_model(ratings, keys=SIDES, penalty=penalty),
-            lambda: stash(usable.groupBy(*SIDES).agg(F.avg("rating").alias("rating"))),
-        ],
+        spark, [lambda: fit_bias_model(ratings, keys=SIDES, penalty=penalty), lambda: stash(pair_means(ratings))]
     )
     pieces = concurrently(spark, [partial(_number_pieces, pairs, bias.effects[key], pairs_per_piece) for key in SIDES])
     training = join_all(pairs, list(map(_first_pieces, SIDES, pieces))).selectExpr(

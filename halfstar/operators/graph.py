@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.lookup import Lookup, narrow
+from halfstar.operators.pairs import PAIR, distinct_links, with_both_ids
 from halfstar.runtime import materialize, stash
 
 # Executors need not have this package installed.
@@ -20,11 +21,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 FINISHING_EDGES = 200_000
 
 
-def distinct_links(ratings: DataFrame) -> DataFrame:
-    """The distinct (user_id, item_id) pairs that have both ids."""
-    return ratings.select("user_id", "item_id").where("user_id IS NOT NULL AND item_id IS NOT NULL").distinct()
-
-
 def support_core(ratings: DataFrame, min_links: int = 20) -> DataFrame:
     """The largest set in which every user and item keeps ``min_links`` links, as (kind, key_value, n_links).
 
@@ -49,7 +45,7 @@ def connected_components(ratings: DataFrame, finishing_edges: int = FINISHING_ED
     A component is named after its lowest user. Each item is first merged into its lowest user, which leaves a
     smaller graph of users only.
     """
-    links = narrow(ratings, "user_id", "item_id").where("user_id IS NOT NULL AND item_id IS NOT NULL")
+    links = narrow(with_both_ids(ratings), *PAIR)
     anchors = materialize(links.groupBy("item_id").agg(F.min("user_id").alias("node")))
     ties = materialize(Lookup(anchors, "item_id").join(links, "inner").select("user_id", "node").distinct())
     roots = _roots(ties.where("user_id != node").toDF("a", "b"), finishing_edges)

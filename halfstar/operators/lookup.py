@@ -115,7 +115,8 @@ def narrow(facts: DataFrame, *names: str) -> DataFrame:
 
 
 def _other_id(df: DataFrame, taken: Sequence[str]) -> list[str]:
-    return [name for name in df.columns if name.endswith("_id") and name not in taken][:1]
+    """The first column called ``id`` or ``*_id`` that is not taken, if there is one."""
+    return [name for name in df.columns if name.split("_")[-1] == "id" and name not in taken][:1]
 
 
 def join_all(facts: DataFrame, lookups: Sequence[Lookup], how: str = "left") -> DataFrame:

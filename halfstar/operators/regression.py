@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from halfstar.functions.distributions import student_t_two_sided
-from halfstar.functions.values import finite_or_null, is_finite
+from halfstar.functions.values import finite_or_null
 from halfstar.operators.quantiles import QUARTILES, exact_quantiles
+from halfstar.operators.relational import finite_points
 from halfstar.runtime import small_frame
 
 SUMMARY_SCHEMA = """
@@ -31,7 +32,7 @@ def linear_trend(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataF
     divide by zero is null: all of them if x is constant, and r_squared if y is.
     """
     moments = (
-        _points(df, x, y, by)
+        finite_points(df, x, y, by)
         .groupBy(*by)
         .agg(
             F.expr("count(*) AS n"),
@@ -71,7 +72,7 @@ def regression_summary(df: DataFrame, x: str, y: str) -> DataFrame:
     degrees = line.n - 2
     spread = [None] * 5
     if line.slope is not None:
-        residuals = _points(df, x, y).select((F.col("y") - line.intercept - line.slope * F.col("x")).alias("e"))
+        residuals = finite_points(df, x, y).select((F.col("y") - line.intercept - line.slope * F.col("x")).alias("e"))
         spread = [float(quantile.value) for quantile in exact_quantiles(residuals, "e", [0, *QUARTILES, 1])[1]]
     adjusted = None if line.r_squared is None else 1 - (1 - line.r_squared) * (line.n - 1) / degrees
     f_value = (line.slope / line.slope_se) ** 2 if line.slope_se else None
@@ -106,7 +107,7 @@ def correlation_matrix(df: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def weighted_correlation(df: DataFrame, x: str, y: str, weight: str) -> float | None:
     """Pearson's r as if each row occurred ``weight`` times, or None if a column is constant."""
-    points = _points(df, x, y, [weight])
+    points = finite_points(df, x, y, [weight])
     mean_x, mean_y, varies = points.selectExpr(
         *(f"sum({weight} * {axis}) / sum({weight})" for axis in "xy"), "min(x) < max(x) AND min(y) < max(y)"
     ).first()
@@ -130,7 +131,3 @@ def _pooled_pearson(patterns: list[Row], i: int, j: int) -> tuple[int, float | N
         )
 
     return n, co_moment(i, j) / math.sqrt(co_moment(i, i) * co_moment(j, j))
-
-
-def _points(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
-    return df.where(is_finite(x) & is_finite(y)).selectExpr(*by, f"double(`{x}`) AS x", f"double(`{y}`) AS y")

@@ -34,6 +34,11 @@ def finite_rows(df: DataFrame, value: str = "rating") -> DataFrame:
     return df.where(is_finite(value))
 
 
+def finite_points(df: DataFrame, x: str, y: str, keep: Sequence[str] = ()) -> DataFrame:
+    """The rows where two columns are finite, with these as the doubles ``x`` and ``y``."""
+    return df.where(is_finite(x) & is_finite(y)).selectExpr(*keep, f"double(`{x}`) AS x", f"double(`{y}`) AS y")
+
+
 def filter_open_range(df: DataFrame, name: str, low: float, high: float) -> DataFrame:
     """The rows strictly between two bounds."""
     return df.where((F.col(name) > low) & (F.col(name) < high))

@@ -13,8 +13,9 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from halfstar.functions.values import double_array, double_sql, is_finite
+from halfstar.functions.values import double_array, double_sql
 from halfstar.operators.ranking import with_global_rank
+from halfstar.operators.relational import finite_points
 from halfstar.runtime import materialize, small_frame
 
 CURVE_SCHEMA = "step int, x double, fit double, lo double, hi double"
@@ -36,7 +37,7 @@ def smooth_trend(df: DataFrame, x: str, y: str, span: float = 0.75, steps: int =
     """
     if not 0 < span <= 1 or steps < 2:
         raise ValueError("The span must lie above 0 and at most at 1, and the grid needs two steps")
-    points, count = with_global_rank(_points(df, x, y), ["x"])
+    points, count = with_global_rank(finite_points(df, x, y), ["x"])
     if count < MIN_POINTS:
         return small_frame(df.sparkSession, [], CURVE_SCHEMA)
 
@@ -56,7 +57,7 @@ def spline_trend(df: DataFrame, x: str, y: str, intervals: int = 20, steps: int
     The columns are (step, x, fit, lo, hi) and ``edf``, the effective degrees of freedom: 2 means a straight line.
     Fewer than six points, or a single x, give no rows.
     """
-    points = materialize(_points(df, x, y))
+    points = materialize(finite_points(df, x, y))
     count, low, high, mean = points.selectExpr("count(*)", "min(x)", "max(x)", "avg(y)").first()
     if count < MIN_POINTS or low == high:
         return small_frame(df.sparkSession, [], f"{CURVE_SCHEMA}, edf double")
@@ -80,10 +81,6 @@ def spline_trend(df: DataFrame, x: str, y: str, intervals: int = 20, steps: int
     )
 
 
-def _points(df: DataFrame, x: str, y: str) -> DataFrame:
-    return df.where(is_finite(x) & is_finite(y)).selectExpr(f"double(`{x}`) AS x", f"double(`{y}`) AS y")
-
-
 def _curve(df: DataFrame, grid: np.ndarray, fits: np.ndarray, margins: np.ndarray | float) -> DataFrame:
     table = np.column_stack([grid, fits, fits - margins, fits + margins]).tolist()
     rows = ((step, *(None if math.isnan(value) else value for value in row)) for step, row in enumerate(table))

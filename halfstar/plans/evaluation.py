@@ -11,8 +11,8 @@ from halfstar.models.metrics import compare_predictions, effect_gains, error_fig
 from halfstar.models.recommend import top_unseen_by_effects
 from halfstar.models.tuning import backtest
 from halfstar.operators.features import add_rating_lag, add_rating_year
-from halfstar.operators.graph import distinct_links
 from halfstar.operators.lookup import join_all
+from halfstar.operators.pairs import distinct_links
 from halfstar.operators.relational import rows_not_in
 from halfstar.plans.inputs import Inputs
 from halfstar.runtime import concurrently, materialize
@@ -23,10 +23,10 @@ PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 PERCENTILE_ACCURACY = 5000
 
 
-def score_new_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_new_ratings(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Give the error of the 'mean' and the 'full' model on the feed; ``strict_rmse`` needs every event scored."""
-    inputs = Inputs(spark, data_dir)
-    model = inputs.history_model()
+    inputs = Inputs(spark, data_dir, store_dir)
+    model = inputs.model()
     scores = compare_predictions(
         model.attach_effects(inputs.events), {"mean": model.prediction([]), "full": model.prediction()}
     )
@@ -35,12 +35,12 @@ def score_new_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_by_support(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Break the error on the feed down by how many ratings, as a power of ten, the movie and the user had."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, store_dir)
     supports = (power_of_ten_below(F.col(f"n_{term}")).alias(f"{term}_support") for term in ("item", "user"))
     return (
-        inputs.history_model()
+        inputs.model()
         .residuals(inputs.events)
         .groupBy(*supports)
         .agg(F.avg("residual").alias("mean_error"), *error_figures(F.col("prediction")))
@@ -48,10 +48,10 @@ def error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_calibration(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Compare predicted and actual feed ratings per half-star band, to find where the model runs high or low."""
-    inputs = Inputs(spark, data_dir)
-    scored = inputs.history_model().residuals(inputs.events).where("prediction IS NOT NULL")
+    inputs = Inputs(spark, data_dir, store_dir)
+    scored = inputs.model().residuals(inputs.events).where("prediction IS NOT NULL")
     return (
         scored.groupBy(nearest_step(F.col("prediction")).alias("band"))
         .agg(
@@ -63,14 +63,17 @@ def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_residual_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_residual_quantiles(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Summarise the spread of the model's residuals over the whole history, in one pass with a bounded sketch."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, store_dir)
     levels = [percentile / 100 for percentile in PERCENTILES]
     summary = (
-        inputs.history_model()
+        inputs.model()
         .residuals(inputs.ratings)
-        .agg(F.percentile_approx("residual", levels, PERCENTILE_ACCURACY).alias("residuals"), F.count("*").alias("n"))
+        .agg(
+            F.percentile_approx("residual", levels, PERCENTILE_ACCURACY).alias("residuals"),
+            F.count("residual").alias("n"),
+        )
     )
     rows = summary.select(F.posexplode("residuals").alias("index", "residual"), "n")
     return rows.select(F.lit(list(PERCENTILES))[F.col("index")].alias("pct"), "residual", "n")
@@ -103,23 +106,25 @@ def compare_third_predictors(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select(F.col("method").alias("predictor"), n_levels.alias("n_levels"), "rmse", "n_scored")
 
 
-def effect_significance(spark: SparkSession, data_dir: str, penalty: float = DEFAULT_PENALTY) -> DataFrame:
+def effect_significance(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Test on the feed whether the movie, user and age effects each lower the error by more than chance would."""
-    inputs = Inputs(spark, data_dir)
-    return effect_gains(inputs.history_model(penalty), inputs.events)
+    inputs = Inputs(spark, data_dir, store_dir)
+    return effect_gains(inputs.model(), inputs.events)
 
 
-def recommendation_hit_rates(spark: SparkSession, data_dir: str, top: int = 10, liked_from: float = 4.0) -> DataFrame:
+def recommendation_hit_rates(
+    spark: SparkSession, data_dir: str, top: int = 10, liked_from: float = 4.0, store_dir: str | None = None
+) -> DataFrame:
     """Measure how often the additive model's recommendations hold movies that the user then rated highly in the feed.
 
     A low rating error does not make good lists. Movies that a user had already rated are no fair target.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, store_dir)
     praised = distinct_links(inputs.events.where(F.col("rating").between(liked_from, HIGHEST_RATING)))
     lists, liked = concurrently(
         spark,
         [
-            lambda: materialize(top_unseen_by_effects(inputs.history_model(), inputs.movies, inputs.ratings, top)),
+            lambda: materialize(top_unseen_by_effects(inputs.model(), inputs.movies, inputs.ratings, top)),
             lambda: rows_not_in(praised, inputs.ratings),
         ],
     )

@@ -13,14 +13,20 @@ from halfstar.operators.lookup import Lookup
 from halfstar.operators.splits import Split, three_way_split
 from halfstar.runtime import materialize
 from halfstar.sources.files import listing_fingerprint
-from halfstar.sources.published import PublishedTable
+from halfstar.sources.published import OutputFolder
 from halfstar.sources.tables import read_table, table_path
 
 
 @dataclass(frozen=True)
 class Inputs:
+    """The split and the model are costly, so jobs can share them through ``store_dir``, an output folder.
+
+    Without one, a job makes its own.
+    """
+
     spark: SparkSession
     data_dir: str
+    store_dir: str | None = None
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -66,16 +72,28 @@ class Inputs:
         return Lookup(materialize(self.catalogue.select("item_id", *names)), "item_id")
 
     def split(self, *extra: str) -> Split:
-        """The standard three-way split of the history, with the ids, the rating and any further columns."""
-        return three_way_split(self.ratings.select("rating_id", "user_id", "item_id", "rating", *extra))
+        """The standard three-way split of the history, with at least the ids, the rating and the ``extra`` columns.
+
+        A stored split is used for as long as the history's files stay the same.
+        """
+        if self.store_dir is None:
+            return three_way_split(self.ratings.select("rating_id", "user_id", "item_id", "rating", *extra))
+        table = OutputFolder(self.spark, self.store_dir).table("split")
+        return Split.from_labels(table.resume(self.split_tag(), lambda: three_way_split(self.ratings).rows, ["split"]))
+
+    def split_tag(self, seed: int = 1) -> str:
+        return f"{self.fingerprint('ratings')} seed {seed}"
 
-    def history_model(self, penalty: float = DEFAULT_PENALTY) -> BiasModel:
-        """The item, user and age model fitted on the whole history."""
+    def fit_history(self, penalty: float = DEFAULT_PENALTY) -> BiasModel:
+        """Fit the item, user and age model on the whole history."""
         return fit_bias_model(self.ratings, self.ages, penalty=penalty)
 
-    def stored_model(self, table: PublishedTable) -> BiasModel:
-        """The newest model in ``table``, where the history model is published first if there is none."""
-        return BiasModel.load(table) if table.exists() else self.history_model().save(table)
+    def model(self) -> BiasModel:
+        """The newest stored model. If there is none, a fit of the whole history takes its place."""
+        if self.store_dir is None:
+            return self.fit_history()
+        table = OutputFolder(self.spark, self.store_dir).table("model")
+        return BiasModel.load(table) if table.exists() else self.fit_history().save(table)
 
     def fingerprint(self, *names: str) -> str:
         """A digest that changes whenever a file of one of these tables does."""

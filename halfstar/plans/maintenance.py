@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.values import is_finite
 from halfstar.operators import relational
 from halfstar.operators.lookup import Lookup
+from halfstar.operators.pairs import PAIR
 from halfstar.operators.relational import content_fingerprint, latest_per_key
 from halfstar.plans.inputs import Inputs
 from halfstar.runtime import concurrently, materialize
@@ -123,7 +124,7 @@ def log_new_events(log: PublishedTable, events: DataFrame) -> int:
 
 def _merge(stored: DataFrame, versions: DataFrame) -> DataFrame:
     """Let new versions compete with the stored winners. If they are few, the other stored rows skip the shuffle."""
-    touched = Lookup(versions.select("user_id", "item_id"), "user_id", "item_id")
+    touched = Lookup(versions.select(*PAIR), *PAIR)
     if not touched.is_small:
         return _winners(stored.unionByName(versions))
     return touched.join(stored, "left_anti").union(_winners(touched.join(stored, "left_semi").unionByName(versions)))
@@ -131,7 +132,5 @@ def _merge(stored: DataFrame, versions: DataFrame) -> DataFrame:
 
 def _winners(versions: DataFrame) -> DataFrame:
     winner = F.expr("max(struct(ts, source = 'feed', source_id, rating, source)) AS winner")
-    pairs = versions.groupBy("user_id", "item_id").agg(winner, F.sum("n_versions").alias("n_versions"))
-    return pairs.select(
-        "user_id", "item_id", "winner.rating", "winner.ts", "winner.source", "winner.source_id", "n_versions"
-    )
+    pairs = versions.groupBy(*PAIR).agg(winner, F.sum("n_versions").alias("n_versions"))
+    return pairs.select(*PAIR, "winner.rating", "winner.ts", "winner.source", "winner.source_id", "n_versions")

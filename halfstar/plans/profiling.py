@@ -54,7 +54,7 @@ def data_validation_report(spark: SparkSession, data_dir: str, output_dir: str |
 
     The development set's incomplete rows are published for review as ``incomplete_rows``.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, output_dir)
     split, items = concurrently(spark, [lambda: inputs.split("ts"), lambda: inputs.descriptions])
     in_development, in_validation = (
         incomplete_rows(enrich_ratings(rows, items), PREPARED_COLUMNS) for rows in (split.development, split.validation)

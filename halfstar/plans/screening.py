@@ -103,7 +103,7 @@ def screen_rating_year(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     The smoothed means are published as ``year_curve``, and the spread of the effects as ``year_effect_histogram``.
     """
-    split, output = Inputs(spark, data_dir).split("ts"), OutputFolder(spark, output_dir)
+    split, output = Inputs(spark, data_dir, output_dir).split("ts"), OutputFolder(spark, output_dir)
 
     def means() -> DataFrame:
         rows = materialize(group_means(add_rating_year(split.development), ["year_rated"]))
@@ -127,7 +127,7 @@ def screen_item_age(spark: SparkSession, data_dir: str, output_dir: str | None =
     Every row also has the ``r_squared`` of the linear trend of these means, and the ``correlation`` of age with
     the movie's mean rating. Published with it are ``age_curves``, ``age_regression`` and ``age_effect_histogram``.
     """
-    inputs, output = Inputs(spark, data_dir), OutputFolder(spark, output_dir)
+    inputs, output = Inputs(spark, data_dir, output_dir), OutputFolder(spark, output_dir)
     split = inputs.split()
 
     def means() -> DataFrame:

@@ -20,10 +20,12 @@ def three_way_split(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     The sets are published as the partitions of the table ``split``, after a check that each row is in exactly one.
     """
-    ratings = Inputs(spark, data_dir).ratings
-    rows = splits.three_way_split(ratings, seed=seed).rows
-    check = partial(splits.check_partition, original=ratings)
-    return OutputFolder(spark, output_dir).table("split").replace(rows, ["split"], check).select("rating_id", "split")
+    inputs, table = Inputs(spark, data_dir), OutputFolder(spark, output_dir).table("split")
+    tag, split = concurrently(
+        spark, [lambda: inputs.split_tag(seed), lambda: splits.three_way_split(inputs.ratings, seed=seed)]
+    )
+    check = partial(splits.check_partition, original=inputs.ratings)
+    return table.replace(split.rows, ["split"], check, run=tag).select("rating_id", "split")
 
 
 def covered_holdout(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 1) -> DataFrame:
@@ -42,9 +44,9 @@ def stratified_split_by_time(spark: SparkSession, data_dir: str, fraction: float
     return rows.select("rating_id", "stratum", "held_out")
 
 
-def split_balance_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_balance_report(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Compare the three sets' rating distributions, and count the rows whose movie or user the training set lacks."""
-    rows = finite_rows(Inputs(spark, data_dir).split().rows)
+    rows = finite_rows(Inputs(spark, data_dir, store_dir).split().rows)
 
     def untrained(key: str) -> Lookup:
         flag = f"untrained_{key}"

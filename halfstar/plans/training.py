@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from functools import cache
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +13,6 @@ from halfstar.models.grid import Penalties, score_grid
 from halfstar.models.joint import fit_jointly
 from halfstar.models.metrics import compare_nested_models, rmse, validation_score
 from halfstar.operators.relational import append_rows
-from halfstar.operators.splits import Split
 from halfstar.plans.inputs import Inputs
 from halfstar.plans.maintenance import log_new_events
 from halfstar.runtime import concurrently, small_frame
@@ -23,23 +21,25 @@ from halfstar.sources.published import OutputFolder
 SEPARATE_PENALTIES = (0, 2, 4.5, 10)
 
 
-def validate_model(spark: SparkSession, data_dir: str, penalty: float = DEFAULT_PENALTY) -> DataFrame:
+def validate_model(
+    spark: SparkSession, data_dir: str, penalty: float = DEFAULT_PENALTY, store_dir: str | None = None
+) -> DataFrame:
     """Fit the movie, user and age model on the training set and report its validation error: the headline result."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, store_dir)
     split = inputs.split()
     return validation_score(bias.fit_bias_model(split.train, inputs.ages, penalty=penalty), split.validation)
 
 
-def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_models(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Compare the test error of the unpenalised mean, and of adding the movie, user and age effects in turn."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, store_dir)
     split = inputs.split()
     return compare_nested_models(bias.fit_bias_model(split.train, inputs.ages, penalty=0), split.test)
 
 
-def sweep_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
+def sweep_penalty(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Give the test error at each penalty from 0 to 10 in steps of 0.25, and mark the best."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, store_dir)
     split = inputs.split()
     return tuning.sweep_penalty(split.train, split.test, inputs.ages)
 
@@ -68,7 +68,7 @@ def fit_bias_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, penalty: float = DEFAULT_PENALTY
 ) -> DataFrame:
     """Fit the model on the whole history, publish it as ``model`` and return the stored effects."""
-    return Inputs(spark, data_dir).history_model(penalty).save(OutputFolder(spark, output_dir).table("model")).terms()
+    return Inputs(spark, data_dir).fit_history(penalty).save(OutputFolder(spark, output_dir).table("model")).terms()
 
 
 def joint_penalised_fit(
@@ -88,11 +88,10 @@ def refresh_bias_model(spark: SparkSession, data_dir: str, output_dir: str | Non
     New ratings move the mean and with it every effect, so the model is refitted, at its stored penalty. Events
     are logged once in ``feed_events``; a run that brings no new ones publishes nothing and gives the same rows.
     """
-    inputs, output = Inputs(spark, data_dir), OutputFolder(spark, output_dir)
+    output = OutputFolder(spark, output_dir)
+    inputs = Inputs(spark, data_dir, output.path)
     table, log = output.table("model"), output.table("feed_events")
-    stored, logged = concurrently(
-        spark, [lambda: inputs.stored_model(table), lambda: log_new_events(log, inputs.events)]
-    )
+    stored, logged = concurrently(spark, [inputs.model, lambda: log_new_events(log, inputs.events)])
     if table.note("log_version", 0) < logged:
         columns = ("user_id", "item_id", "rating")
         ratings = append_rows(inputs.ratings.select(*columns), log.read(logged).select(*columns))
@@ -111,20 +110,17 @@ def tune_and_publish_model(spark: SparkSession, data_dir: str, output_dir: str |
     The stages ``split``, ``tuning_curve`` and ``model`` are tagged with a digest of the input files. After a stop,
     a rerun on the same files skips the stages that are done.
     """
-    inputs, output = Inputs(spark, data_dir), OutputFolder(spark, output_dir)
+    output = OutputFolder(spark, output_dir)
+    inputs = Inputs(spark, data_dir, output.path)
     run, table = inputs.fingerprint("ratings", "movies", "year_overrides"), output.table("model")
-
-    @cache
-    def split() -> Split:
-        return Split.from_labels(output.table("split").resume(run, lambda: inputs.split().rows, ["split"]))
-
     if table.note("run") != run:
+        split = inputs.split()
         curve = output.table("tuning_curve").resume(
-            run, lambda: tuning.sweep_penalty(split().train, split().test, inputs.ages)
+            run, lambda: tuning.sweep_penalty(split.train, split.test, inputs.ages)
         )
         penalty, test_rmse = tuning.best_penalty(curve).select("penalty", "rmse").first() or (DEFAULT_PENALTY, None)
-        model = bias.fit_bias_model(split().development, inputs.ages, penalty=penalty)
-        score = rmse(model.predict(split().validation)).first()
+        model = bias.fit_bias_model(split.development, inputs.ages, penalty=penalty)
+        score = rmse(model.predict(split.validation)).first()
         model.save(table, run=run, test_rmse=test_rmse, validation_rmse=score.rmse, n_scored=score.n_scored)
 
     notes = table.manifest().notes

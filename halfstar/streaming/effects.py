@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.dates import SECONDS_PER_DAY, utc_day
 from halfstar.functions.values import double_sql
 from halfstar.models.bias import DEFAULT_PENALTY, BiasModel, fit_bias_model
+from halfstar.operators.pairs import PAIR, with_both_ids
 from halfstar.operators.relational import finite_rows
 from halfstar.plans.inputs import Inputs
 from halfstar.sources.published import OutputFolder
@@ -29,15 +30,14 @@ def stream_item_effects(
     ``live_ratings`` holds each pair's latest rating and ``live_item_totals`` each movie's count and sum, from which
     a revised rating is taken out again. The overall mean moves with every event, so effects are worked out on reading.
     """
-    output, pair = OutputFolder(spark, output_dir), ["user_id", "item_id"]
+    output = OutputFolder(spark, output_dir)
     latest = (
-        finite_rows(stream_table(spark, data_dir, "rating_feed"))
-        .dropna(subset=pair)
-        .groupBy(*pair)
+        finite_rows(with_both_ids(stream_table(spark, data_dir, "rating_feed")))
+        .groupBy(*PAIR)
         .agg(F.max(F.struct("ts", "event_id", "rating")).alias("latest"))
-        .select(*pair, "latest.*")
+        .select(*PAIR, "latest.*")
     )
-    current = UpsertSink(output.table("live_ratings"), pair)
+    current = UpsertSink(output.table("live_ratings"), PAIR)
 
     def changes(batch: DataFrame) -> DataFrame:
         added, replaced = batch.selectExpr("item_id", "1 AS n", "rating AS total"), current.stored_rows(batch)

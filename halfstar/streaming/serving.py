@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from halfstar.functions.dates import SECONDS_PER_DAY, utc_date
 from halfstar.functions.values import is_one_of
 from halfstar.operators.lookup import many_to_many
+from halfstar.operators.pairs import PAIR
 from halfstar.operators.relational import finite_rows
 from halfstar.plans.inputs import Inputs
 from halfstar.sources.published import OutputFolder
 from halfstar.sources.tables import stream_table
 from halfstar.streaming.runner import AppendSink, TotalsSink, first_deliveries, run_stream
 
-PAIR = ("user_id", "item_id")
 MAX_FILTER_DAYS = 2000
 
 
@@ -26,7 +26,7 @@ def stream_score_requests(
     The model is fitted first if there is none.
     """
     output = OutputFolder(spark, output_dir)
-    model = Inputs(spark, data_dir).stored_model(output.table("model"))
+    model = Inputs(spark, data_dir, output.path).model()
     sink = AppendSink(
         output.table("answers"), lambda batch: model.predict(batch).select(
             "request_id", "user_id", "item_id", "prediction"
@@ -44,7 +44,7 @@ def stream_daily_rmse(
     ``daily_errors`` holds each day's score with the sums behind it, so a late event still corrects its day.
     """
     output = OutputFolder(spark, output_dir)
-    model = Inputs(spark, data_dir).stored_model(output.table("model"))
+    model = Inputs(spark, data_dir, output.path).model()
 
     def errors(batch: DataFrame) -> DataFrame:
         return model.residuals(batch).select(

@@ -89,7 +89,7 @@ def test_the_refined_penalty_is_as_good_as_a_dense_grid(spark, data_dir):
     (best,) = training.refine_penalty(spark, data_dir).collect()
     dense = tuning.sweep_penalty(inputs.ratings, inputs.events, inputs.ages, [step / 20 for step in range(201)])
     assert best.rmse <= tuning.best_penalty(dense).first().rmse + 1e-12
-    refit = rmse(inputs.history_model(best.penalty).predict(inputs.events))
+    refit = rmse(inputs.fit_history(best.penalty).predict(inputs.events))
     assert_rows(refit.drop("n_total"), [(best.rmse, best.n_scored)])
 
 

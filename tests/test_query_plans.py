@@ -37,7 +37,7 @@ def test_the_test_for_finite_ratings_reaches_the_scan(spark, sample_dir):
 
 def test_scoring_with_a_small_model_does_not_shuffle_the_ratings(spark, sample_dir):
     inputs = Inputs(spark, sample_dir)
-    assert "hashpartitioning" not in plan_of(inputs.history_model().predict(inputs.ratings))
+    assert "hashpartitioning" not in plan_of(inputs.model().predict(inputs.ratings))
 
 
 def test_the_sets_of_a_split_are_plain_filtered_scans(spark, sample_dir):
