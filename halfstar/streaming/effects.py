@@ -13,7 +13,8 @@ from halfstar.operators.relational import finite_rows
 from halfstar.plans.inputs import Inputs
 from halfstar.sources.published import OutputFolder
 from halfstar.sources.tables import stream_table
-from halfstar.streaming.runner import TotalsSink, UpsertSink, first_deliveries, run_stream
+from halfstar.streaming.runner import first_deliveries, run_stream
+from halfstar.streaming.sinks import TotalsSink, UpsertSink
 
 WINDOW_DAYS = 7
 

@@ -14,7 +14,8 @@ from halfstar.plans.inputs import Inputs
 from halfstar.sources.published import OutputFolder
 from halfstar.sources.tables import stream_table
 from halfstar.sources.text import RATING_FIELDS, parse_rating_lines, rejected_rating_lines, stream_lines
-from halfstar.streaming.runner import AppendSink, TotalsSink, first_deliveries, run_stream
+from halfstar.streaming.runner import first_deliveries, run_stream
+from halfstar.streaming.sinks import AppendSink, TotalsSink
 
 LATE_AFTER_SECONDS = 3600
 

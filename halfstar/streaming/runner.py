@@ -1,26 +1,22 @@
-"""Running a stream into published tables, each micro-batch exactly once."""
+"""Starting a stream, and dropping the repeated deliveries of its events."""
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from halfstar.operators.lookup import Lookup
-from halfstar.operators.relational import latest_per_key
 from halfstar.runtime import is_local, materialize
-from halfstar.sources.published import OutputFolder, PublishedTable
+from halfstar.sources.published import OutputFolder
+from halfstar.streaming.sinks import AppendSink
 
 # Executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-COMPACT_AFTER_BATCHES = 32
-
 # An event may come again at any time, so state cannot expire and has to live on disk rather than on the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -30,87 +26,6 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-Transform = Callable[[DataFrame], DataFrame]
-
-
-def _unchanged(rows: DataFrame) -> DataFrame:
-    return rows
-
-
-class AppendSink:
-    """Appends ``transform`` of each micro-batch to a table. A batch that is replayed after a stop is skipped."""
-
-    def __init__(self, table: PublishedTable, transform: Transform = _unchanged):
-        self.table = table
-        self.transform = transform
-
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        last = self.table.note("batch_id")
-        if last is None or batch_id > last:
-            self._publish(self.transform(batch), batch_id)
-        elif batch_id < last:
-            raise RuntimeError(f"{self.table.path} is ahead of the stream's checkpoint, which must have been lost")
-
-    def read(self) -> DataFrame:
-        return self.table.read()
-
-    def _publish(self, rows: DataFrame, batch_id: int) -> None:
-        self.table.append(rows, batch_id=batch_id)
-
-
-class UpsertSink(AppendSink):
-    """Keeps the newest row per key. A batch writes only its changed rows, and the table is compacted now and then."""
-
-    def __init__(self, table: PublishedTable, keys: Sequence[str], transform: Transform = _unchanged):
-        super().__init__(table, transform)
-        self.keys = keys
-
-    def read(self) -> DataFrame:
-        manifest = self.table.manifest()
-        rows = self.table.read(manifest and manifest.version)
-        return (rows if len(manifest.folders) == 1 else self._newest(rows)).drop("batch_id")
-
-    def stored_rows(self, changes: DataFrame) -> DataFrame | None:
-        """The current rows for the keys in ``changes``, or None before the first batch."""
-        if not self.table.exists():
-            return None
-        wanted = Lookup(changes.select(*self.keys), *self.keys)
-        return self._newest(wanted.join(self.table.read(), "left_semi")).drop("batch_id")
-
-    def _publish(self, rows: DataFrame, batch_id: int) -> None:
-        changes = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        if self.table.exists() and len(self.table.manifest().folders) >= COMPACT_AFTER_BATCHES:
-            self.table.replace(self._newest(self.table.read().unionByName(changes)), batch_id=batch_id)
-        else:
-            self.table.append(changes, batch_id=batch_id)
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self.keys, ["batch_id"])
-
-
-class TotalsSink(UpsertSink):
-    """Keeps running sums per key: every column of the transformed batch that is not a key is added up.
-
-    ``finish`` may add figures that follow from the sums, such as a mean, to the rows that are stored.
-    """
-
-    def __init__(
-        self,
-        table: PublishedTable,
-        keys: Sequence[str],
-        transform: Transform = _unchanged,
-        finish: Transform = _unchanged,
-    ):
-        super().__init__(table, keys, transform)
-        self.finish = finish
-
-    def _publish(self, rows: DataFrame, batch_id: int) -> None:
-        sums = [F.sum(name).alias(name) for name in rows.columns if name not in self.keys]
-        totals = materialize(rows.groupBy(*self.keys).agg(*sums))
-        if (earlier := self.stored_rows(totals)) is not None:
-            totals = materialize(totals.union(earlier.select(*totals.columns)).groupBy(*self.keys).agg(*sums))
-        super()._publish(self.finish(totals), batch_id)
-
 
 def first_deliveries(feed: DataFrame) -> DataFrame:
     """Each event of a stream once, however late its copies arrive; for that reason there is no watermark.

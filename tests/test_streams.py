@@ -7,7 +7,7 @@ import os
 import pytest
 
 from halfstar.runtime import small_frame
-from halfstar.streaming import effects, effects_sql, intake, intake_sql, runner, serving, serving_sql
+from halfstar.streaming import effects, effects_sql, intake, intake_sql, serving, serving_sql, sinks
 from tests.odd_tables import odd_tables
 from tests.support import add_file, assert_matches_sql, assert_rows, stop_before_publishing, write_tables
 
@@ -64,11 +64,11 @@ def test_landing_files_are_loaded_once_each_however_old(spark, odd_dir, tmp_path
 
 
 def test_running_totals_stay_right_through_compactions(spark, output, monkeypatch):
-    monkeypatch.setattr(runner, "COMPACT_AFTER_BATCHES", 2)
-    sink = runner.TotalsSink(output.table("totals"), ["k"])
+    monkeypatch.setattr(sinks, "COMPACT_AFTER_BATCHES", 2)
+    sink = sinks.TotalsSink(output.table("totals"), ["k"])
     for batch_id in (0, 1, 1, 2, 3):
         sink.write(small_frame(spark, [(None, 1), (batch_id % 2, 10), (batch_id % 2, 5)], "k int, n int"), batch_id)
-    assert_rows(sink.read(), [(None, 4), (0, 30), (1, 30)])
+    assert_rows(sinks.current_rows(output.table("totals")), [(None, 4), (0, 30), (1, 30)])
     assert len(sink.table.manifest().folders) == 2
     with pytest.raises(RuntimeError, match="ahead of the stream's checkpoint"):
         sink.write(sink.read(), 0)
