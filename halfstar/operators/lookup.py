@@ -26,6 +26,8 @@ from halfstar.runtime import concurrently, materialize, shuffle_partitions
 KEY_SLOTS = 1 << 14
 PIECES_PER_TASK = 4
 ROWS_PER_PIECE = 5000
+# Up to this share of the table per task, it is held in a hash map, which spares sorting the facts.
+HASHED_BYTES_PER_TASK = 16 << 20
 
 # Iterative jobs join the same facts again and again, and need to count their keys only once.
 _CENSUSES: WeakKeyDictionary[DataFrame, dict[tuple, _Census]] = WeakKeyDictionary()
@@ -95,11 +97,14 @@ class Lookup:
 
         copies = self.table.withColumn("_lookup_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
         table = copies.withColumnsRenamed(self._renamed)
+        strategy = "merge"
         if census.n_bytes <= broadcast_limit(facts.sparkSession):
             wanted = F.broadcast(keys_of.select(*self.keys).distinct())
             table = table.join(wanted, F.expr(" AND ".join(conditions)), "left_semi")
-        # The hint keeps Spark from broadcasting the table after all on the strength of its compressed size.
-        return facts.withColumn("_salt", F.pmod(self._row_hash(facts), pieces)), table.hint("merge")
+        elif self.size.n_bytes <= HASHED_BYTES_PER_TASK * shuffle_partitions(facts.sparkSession):
+            strategy = "shuffle_hash"
+        # Either hint keeps Spark from broadcasting the table after all on the strength of its compressed size.
+        return facts.withColumn("_salt", F.pmod(self._row_hash(facts), pieces)), table.hint(strategy)
 
     def _row_hash(self, facts: DataFrame) -> Column:
         """A salt that, unlike a random one, is the same when a task is retried.

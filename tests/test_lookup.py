@@ -43,6 +43,11 @@ def test_a_table_is_judged_by_its_size_in_memory_not_on_disk(spark):
     assert "Broadcast" not in plan_of(Lookup(compressible, "k").join(facts))
 
 
+@pytest.mark.parametrize(("n_keys", "join"), [(10**6, "ShuffledHashJoin"), (10**7, "SortMergeJoin")])
+def test_facts_are_sorted_only_if_a_task_cannot_hash_its_share_of_the_table(spark, n_keys, join):
+    assert join in plan_of(Lookup(spark.range(n_keys), "id").join(spark.range(10**6)))
+
+
 def test_few_facts_filter_a_large_table_before_it_is_shuffled(spark):
     table = Lookup(spark.range(10**6).selectExpr("nullif(id, 0) AS k", "id * 2 AS v"), "k")
     joined = table.join(small_frame(spark, FACTS, "k int, name string"))
