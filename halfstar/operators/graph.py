@@ -2,24 +2,14 @@
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.operators.components import component_roots, replace_nodes
 from halfstar.operators.lookup import Lookup, narrow
 from halfstar.operators.pairs import PAIR, distinct_links, with_both_ids
 from halfstar.runtime import materialize, stash
 
-# Executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# Contraction stops at this many edges, because one task then finishes sooner than another pass would start.
-FINISHING_EDGES = 200_000
-
 
 def support_core(ratings: DataFrame, min_links: int = 20) -> DataFrame:
     """The largest set in which every user and item keeps ``min_links`` links, as (kind, key_value, n_links).
@@ -39,7 +29,7 @@ def support_core(ratings: DataFrame, min_links: int = 20) -> DataFrame:
     return members.selectExpr("IF(is_user, 'user', 'item') AS kind", "id AS key_value", "n_links")
 
 
-def connected_components(ratings: DataFrame, finishing_edges: int = FINISHING_EDGES) -> DataFrame:
+def connected_components(ratings: DataFrame) -> DataFrame:
     """Every linked user and item as (kind, key_value, component, n_users, n_items).
 
     A component is named after its lowest user. Each item is first merged into its lowest user, which leaves a
@@ -48,55 +38,14 @@ def connected_components(ratings: DataFrame, finishing_edges: int = FINISHING_ED
     links = narrow(with_both_ids(ratings), *PAIR)
     anchors = materialize(links.groupBy("item_id").agg(F.min("user_id").alias("node")))
     ties = materialize(Lookup(anchors, "item_id").join(links, "inner").select("user_id", "node").distinct())
-    roots = _roots(ties.where("user_id != node").toDF("a", "b"), finishing_edges)
+    roots = component_roots(ties.where("user_id != node"))
 
     users = ties.selectExpr("'user' AS kind", "user_id AS key_value", "user_id AS node").distinct()
     nodes = users.union(anchors.selectExpr("'item'", "item_id", "node"))
-    rooted = materialize(_replace_nodes(nodes, roots, "node"))
+    rooted = materialize(replace_nodes(nodes, roots, "node"))
     totals = rooted.groupBy("node").agg(
         F.expr("min(IF(kind = 'user', key_value, NULL)) AS component"),
         F.expr("count_if(kind = 'user') AS n_users"),
         F.expr("count_if(kind = 'item') AS n_items"),
     )
     return Lookup(materialize(totals), "node").join(rooted).drop("node")
-
-
-def _roots(edges: DataFrame, finishing_edges: int) -> DataFrame:
-    """Map the nodes of (a, b) edges to one node per component, as (source, target).
-
-    Each pass merges every node with the neighbour that comes first in a fresh random order, so even a long chain
-    takes a logarithmic number of passes (Boegeholz, Brand and Todor 2020).
-    """
-    merges = []
-    while edges.count() > finishing_edges:
-        neighbours = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (source, target)")
-        first = F.min_by("target", F.xxhash64(F.lit(len(merges)), "target"))
-        merges.append(stash(neighbours.groupBy("source").agg(first.alias("target"))))
-        merged = _replace_nodes(_replace_nodes(edges, merges[-1], "a"), merges[-1], "b")
-        edges = stash(merged.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-
-    roots = materialize(edges.repartition(1).mapInArrow(_union_find, "source bigint, target bigint"))
-    for merge in reversed(merges):
-        roots = materialize(_replace_nodes(merge, roots, "target"))
-    return roots
-
-
-def _replace_nodes(df: DataFrame, mapping: DataFrame, name: str) -> DataFrame:
-    replaced = Lookup(mapping.toDF(name, "_target"), name).join(df)
-    return replaced.withColumn(name, F.coalesce("_target", name)).drop("_target")
-
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parents: dict[int, int] = {}
-
-    def root(node: int) -> int:
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
-
-    for batch in batches:
-        for a, b in zip(*batch.to_pydict().values()):
-            parents[root(a)] = root(b)
-    nodes = list(parents)
-    yield pa.record_batch({"source": pa.array(nodes, pa.int64()), "target": pa.array(map(root, nodes), pa.int64())})

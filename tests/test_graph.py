@@ -8,7 +8,7 @@ import pytest
 from halfstar.operators.graph import connected_components, support_core
 from halfstar.plans import connectivity
 from halfstar.runtime import small_frame
-from tests.support import assert_rows, rows_of, run_sql
+from tests.support import assert_rows, rows_of, run_sql, session_settings
 
 SCHEMA = "user_id bigint, item_id bigint"
 LINKS = "SELECT DISTINCT user_id, item_id FROM ratings WHERE user_id IS NOT NULL AND item_id IS NOT NULL"
@@ -57,10 +57,14 @@ def test_components_equal_a_flood_fill(spark, data_dir):
     assert_rows(connectivity.rating_graph_components(spark, data_dir), flood(links))
 
 
-@pytest.mark.parametrize("finishing_edges", [0, 150])
-def test_contraction_joins_long_chains(spark, finishing_edges):
+@pytest.mark.parametrize("batch_rows", ["7", "10000"])
+def test_contraction_joins_long_chains_that_are_scattered_over_tasks_and_batches(spark, batch_rows):
     names = random.Random(4).sample(range(-(10**6), 10**6), 400)
-    links = [(names[n + step], names[n]) for n in range(399) if n % 150 != 149 for step in (0, 1)] + [
-        (2**63 - 1, 2**63 - 1)
-    ]
-    assert_rows(connected_components(small_frame(spark, links, SCHEMA), finishing_edges), flood(links))
+    links = [(names[n + step], names[n]) for n in range(399) if n % 150 != 149 for step in (0, 1)]
+    links += [(2**63 - 1, 2**63 - 1), *((user, 2**40) for user in range(2**40, 2**40 + 200))]
+    scattered = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows,
+    }
+    with session_settings(spark, scattered):
+        assert_rows(connected_components(small_frame(spark, links, SCHEMA)), flood(links))
