@@ -6,9 +6,11 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
+import halfstar
 from halfstar.plans import (
     analysis,
     connectivity,
@@ -46,11 +48,11 @@ JOB_MODULES = (
 OPTION_TYPES = {"str": str, "str | None": str, "int": int, "float": float}
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules that take a session first, by name."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -59,11 +61,11 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType], package: ModuleType) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of its plain parameters."""
-    parser = argparse.ArgumentParser(prog="halfstar", description="Rating analytics and prediction on Apache Spark.")
+    parser = argparse.ArgumentParser(prog=package.__name__, description=package.__doc__.splitlines()[0])
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=description.splitlines()[0].replace("%", "%%"), description=description
@@ -86,8 +88,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(argv))
+def main(
+    argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES, package: ModuleType = halfstar
+) -> None:
+    options = vars(build_parser(modules, package).parse_args(argv))
     job, destination, n_shown, master = (options.pop(name) for name in ("job", "result", "show", "master"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("halfstar").setLevel(logging.INFO)

@@ -36,7 +36,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def checkpoint_folder(spark: SparkSession) -> str:

@@ -18,6 +18,11 @@ class Folder:
         self._path = self._path_of(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The folder with its scheme spelt out, as other clients than Spark need it."""
+        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._path_of(self._path, name))
 
