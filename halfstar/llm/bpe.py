@@ -135,7 +135,7 @@ class _Codec:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         pieces = pa.concat_arrays([self._pieces(texts[part]) for part in text_slices(texts)])
         distinct = pieces.values.dictionary_encode()
-        ids = merge_pieces(distinct.dictionary, self._byte_ranks, self._pair_ranks).take(distinct.indices)
+        ids = self._tokenise(distinct.dictionary).take(distinct.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(pieces.offsets), ids.values)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
@@ -143,5 +143,11 @@ class _Codec:
         tokens = self._tokens.take(pc.if_else(known, ids.values, None))
         return pc.if_else(ids.is_valid(), pc.binary_join(pa.ListArray.from_arrays(ids.offsets, tokens), b""), None)
 
+    def _tokenise(self, pieces: pa.Array) -> pa.ListArray:
+        """A piece that is a token is taken whole, whether or not merges would lead to it."""
+        whole = pc.index_in(pieces, self._tokens)
+        merged = merge_pieces(pc.if_else(whole.is_null(), pieces, b""), self._byte_ranks, self._pair_ranks)
+        return pc.if_else(whole.is_null(), merged, pa.ListArray.from_arrays(np.arange(len(whole) + 1), whole))
+
     def _pieces(self, texts: pa.Array) -> pa.ListArray:
         return pa.array([self._split(text, concurrent=False) for text in texts.to_pylist()], pa.list_(pa.binary()))
