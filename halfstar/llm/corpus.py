@@ -63,7 +63,7 @@ def filter_documents(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
 
 
 def settle(df: DataFrame) -> DataFrame:
-    """Stash ``df`` and have Spark free its shuffle files, so that two shuffles of a corpus never lie on disk at once."""
+    """Stash ``df`` and have Spark free its shuffle files, so that shuffles of a corpus do not pile up on disk."""
     settings = df.sparkSession.conf
     before = settings.get(_FREE_SHUFFLE_FILES)
     settings.set(_FREE_SHUFFLE_FILES, "true")

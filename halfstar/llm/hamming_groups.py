@@ -46,7 +46,9 @@ def linked_groups(
 
     def links(tiles: DataFrame) -> DataFrame:
         clusters = settle(_close_clusters(tiles, radius).distinct())
-        return verify(clusters.drop("anchor")) if verify else clusters.where("label != anchor").select("label", "anchor")
+        if verify:
+            return verify(clusters.drop("anchor"))
+        return clusters.where("label != anchor").select("label", "anchor")
 
     # However large the corpus, a bucket of ordinary size is not cut.
     tile_rows = max(tile_rows, 4 * points.count() >> tables.key_bits)
@@ -105,7 +107,8 @@ def _close_clusters(tiles: DataFrame, radius: int) -> DataFrame:
             named = rows.set_column(0, "cluster", pa.array(names[roots].view(np.int64)))
             yield named.append_column("anchor", pa.array(label[roots])).filter(np.bincount(roots)[roots] > 1)
 
-    ordered = tiles.select("tile", "label", "id", "fingerprint").repartition("tile").sortWithinPartitions("tile", "label")
+    gathered = tiles.select("tile", "label", "id", "fingerprint").repartition("tile")
+    ordered = gathered.sortWithinPartitions("tile", "label")
     return ordered.mapInArrow(cluster, "cluster bigint, label bigint, id bigint, fingerprint bigint, anchor bigint")
 
 

@@ -30,8 +30,9 @@ class Rule:
 
 
 # A value assigned to a telling name, a cloud access key id, and a long hexadecimal string.
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+    Rule("assign", _ASSIGNMENT, 2, 8),
     Rule("access", r"AKIA[A-Z0-9]{12,}"),
     Rule("hex", r"[0-9a-f]{32,}"),
 )
@@ -96,4 +97,7 @@ def _running_sums(values: Column) -> Column:
         stride = F.pow(2, level).cast("int")
         return F.transform(sums, lambda total, index: total + F.coalesce(F.get(sums, index - stride), F.lit(0)))
 
-    return bind(values, lambda sums: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(sums)))), sums, add_earlier))
+    def all_levels(sums: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(sums)))), sums, add_earlier)
+
+    return bind(values, all_levels)

@@ -54,7 +54,8 @@ def assign_shards(docs: DataFrame, n_shards: int, group_by: Column | str | None
     ranked, _ = with_global_rank(sharded, ["shard", "group", "doc_id", "text_crc32"])
     counts = dict(sharded.groupBy("shard").count().collect())
     starts = long_array(accumulate((counts.get(shard, 0) for shard in range(n_shards)), initial=0))
-    return ranked.select("doc_id", "size", "text_crc32", "shard", (F.col("rank") - starts[F.col("shard")]).alias("slot"))
+    slot = F.col("rank") - starts[F.col("shard")]
+    return ranked.select("doc_id", "size", "text_crc32", "shard", slot.alias("slot"))
 
 
 def schedule_groups(groups: DataFrame, n_shards: int) -> DataFrame:

@@ -102,7 +102,7 @@ class WarcArchive:
         self._index.replace(records.mapInArrow(write, from_arrow_schema(_INDEX)))
 
     def index(self) -> DataFrame:
-        """Each record's ``record_id`` and ``page_id``, its ``bundle`` and ``frame``, and its ``offset`` and ``length``."""
+        """(record_id, page_id, bundle, frame, offset, length), where the offset is within the decompressed frame."""
         return self._index.read()
 
     def read(self, entries: DataFrame | None = None) -> DataFrame:
