@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.values import double_sql
-from halfstar.operators.lookup import Lookup, join_all, narrow
+from halfstar.operators.lookup import Lookup, join_all, narrow, size_figures
 from halfstar.operators.profile import global_mean
 from halfstar.operators.relational import finite_rows, stack
-from halfstar.runtime import materialize, small_frame, stash
+from halfstar.runtime import materialize, materialize_observing, small_frame, stash
 from halfstar.sources.published import PublishedTable
 
 DEFAULT_PENALTY = 4.5
@@ -143,10 +143,12 @@ def fit_bias_model(
     for position, key in enumerate(keys):
         totals = rows.groupBy(key).agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
         carried = attributes if key == "item_id" else []
-        totals = materialize(totals.join(items, key, "full") if carried else totals)
+        totals = totals.join(items, key, "full") if carried else totals
+        overall = F.expr("coalesce(sum(n), 0) AS n"), F.expr("sum(total) / sum(n) AS mu")
+        totals, figures = materialize_observing(totals, *overall, *size_figures(totals))
         if position == 0:
-            n, mu = totals.selectExpr("coalesce(sum(n), 0)", "sum(total) / sum(n)").first()
-        effects[key] = effect = _shrink(totals, key, mu, penalty, carried)
+            n, mu = figures.n, figures.mu
+        effects[key] = effect = _shrink(totals, key, mu, penalty, carried).sized(figures)
 
         if later := keys[position + 1 :]:
             joined = effect.join(rows, keys_of=facts if key in facts.columns else None)

@@ -41,7 +41,7 @@ class ContentModel:
             .groupBy(*PAIR)
             .agg(clip_to_scale(F.avg(estimate)).alias("prediction"))
         )
-        return Lookup(materialize(predictions), *PAIR).join(df)
+        return Lookup.of(predictions, *PAIR).join(df)
 
     def save(self, table: PublishedTable) -> ContentModel:
         """Publish the model in one atomic step and return the stored copy."""
@@ -80,7 +80,7 @@ def fit_content_model(ratings: DataFrame, catalogue: DataFrame, penalty: float =
 
 def _traits(catalogue: DataFrame) -> Lookup:
     traits = catalogue.select("item_id", genre_names().alias("genres"), F.floor(F.col("item_age") / 10).alias("decade"))
-    return Lookup(materialize(traits), "item_id")
+    return Lookup.of(traits, "item_id")
 
 
 def _per_genre(df: DataFrame) -> DataFrame:

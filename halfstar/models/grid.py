@@ -136,7 +136,7 @@ class _GridPass:
         for f, (item_penalty, user_penalty) in product(self.positions, self.pairs):
             n, total = self._sum(f, "1"), self._sum(f, f"rating - {self._item_effect(f, item_penalty)}")
             effects.append(f"({total} - {n} * {double_sql(means[f])}) / ({n} + {double_sql(user_penalty)})")
-        return Lookup(materialize(rows.groupBy("user_id").agg(_array("b_user", effects))), "user_id")
+        return Lookup.of(rows.groupBy("user_id").agg(_array("b_user", effects)), "user_id")
 
     def _fit_ages(self, rows: DataFrame, items: Lookup, users: Lookup) -> Lookup:
         """An item has one age, so only the user effects have to be summed over ratings; the rest comes from items."""
@@ -155,7 +155,7 @@ class _GridPass:
             slot = self._user_slot(f, setting)
             effects.append(f"(unexplained[{slot}] - explained[{slot}]) / (n[{f}] + {double_sql(setting.age)})")
         joined = by_users.join(by_items, F.expr("item_age <=> age"))
-        return Lookup(materialize(joined.select("item_age", _array("b_age", effects))), "item_age")
+        return Lookup.of(joined.select("item_age", _array("b_age", effects)), "item_age")
 
     def _score(self, items: Lookup, users: Lookup, ages: Lookup, means: list[float | None]) -> list[Row]:
         """Per fold with test rows: each setting's sum of squared errors, n_scored and n_total."""

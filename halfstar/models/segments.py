@@ -42,7 +42,7 @@ def genre_lifts(model: FactorModel, segments: DataFrame, ratings: DataFrame, mov
     )
     users = model.users.select("user_id", "b_user").join(segments, "user_id")
     labelled = model.bias.with_effects(
-        {"item_id": Lookup(materialize(items), "item_id"), "user_id": Lookup(materialize(users), "user_id")}
+        {"item_id": Lookup.of(items, "item_id"), "user_id": Lookup.of(users, "user_id")}
     )
     return (
         labelled.residuals(ratings)

@@ -13,7 +13,6 @@ from halfstar.functions.titles import FIRST_YEAR, title_year
 from halfstar.operators.lookup import Lookup, narrow
 from halfstar.operators.profile import audit_range
 from halfstar.operators.relational import filter_out_of_range, project_columns
-from halfstar.runtime import materialize
 
 # Ages count from a fixed year so that results do not change with the calendar.
 AS_OF_YEAR = 2020
@@ -92,7 +91,7 @@ def audit_release_years(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
     stages = catalogue.selectExpr(
         "item_id", "title", "stack(2, 'before', title_year, 'after', release_year) AS (stage, release_year)"
     )
-    suspects = Lookup(materialize(filter_out_of_range(stages, "release_year", *PLAUSIBLE_YEARS)), "item_id")
+    suspects = Lookup.of(filter_out_of_range(stages, "release_year", *PLAUSIBLE_YEARS), "item_id")
     rated = suspects.join(narrow(ratings, "item_id"), "inner")
     return audit_range(rated, "release_year", *PLAUSIBLE_YEARS, by=["stage", "item_id", "title"])
 

@@ -48,4 +48,4 @@ def connected_components(ratings: DataFrame) -> DataFrame:
         F.expr("count_if(kind = 'user') AS n_users"),
         F.expr("count_if(kind = 'item') AS n_items"),
     )
-    return Lookup(materialize(totals), "node").join(rooted).drop("node")
+    return Lookup.of(totals, "node").join(rooted).drop("node")

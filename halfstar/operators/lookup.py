@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, NumericType, StructField
 
-from halfstar.runtime import concurrently, materialize, shuffle_partitions
+from halfstar.runtime import concurrently, materialize_observing, shuffle_partitions
 
 KEY_SLOTS = 1 << 14
 PIECES_PER_TASK = 4
@@ -48,7 +48,7 @@ def key_slot(*keys: Column | str) -> Column:
 class Lookup:
     """A table to join on ``keys``, where null matches null.
 
-    The table is read once to measure it and once per join, so materialize it first if it is costly to compute.
+    The table is read once to measure it and once per join, so use :meth:`of` if it is costly to compute.
     """
 
     def __init__(self, table: DataFrame, *keys: str):
@@ -56,10 +56,21 @@ class Lookup:
         self.keys = keys
         self._renamed = {key: f"_lookup_{key}" for key in keys}
 
+    @classmethod
+    def of(cls, df: DataFrame, *keys: str) -> Lookup:
+        """Materialize the table, and measure it in the same job."""
+        table, size = materialize_observing(df, *size_figures(df))
+        return cls(table, *keys).sized(size)
+
+    def sized(self, size: Row) -> Lookup:
+        """Take :func:`size_figures` that are already known instead of measuring."""
+        self.size = size
+        return self
+
     @cached_property
     def size(self) -> Row:
         """The table's ``n_rows``, and its ``n_bytes`` once decompressed."""
-        return self.table.agg(*_size_figures(self.table)).first()
+        return self.table.agg(*size_figures(self.table)).first()
 
     @property
     def is_small(self) -> bool:
@@ -67,9 +78,7 @@ class Lookup:
 
     def with_values(self, table: DataFrame) -> Lookup:
         """A lookup on the same keys with new numbers, as in the next step of a fit. It needs no measuring."""
-        updated = Lookup(table.select(*self.table.columns), *self.keys)
-        updated.size = self.size
-        return updated
+        return Lookup(table.select(*self.table.columns), *self.keys).sized(self.size)
 
     def join(self, facts: DataFrame, how: str = "left", keys_of: DataFrame | None = None) -> DataFrame:
         """Join ``facts`` to the table; ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'.
@@ -151,7 +160,7 @@ def many_to_many(
         F.expr(f"greatest(ceil(count_if(is_left) / {piece_rows}), 1) AS _left_pieces"),
         F.expr(f"greatest(ceil(count_if(NOT is_left) / {piece_rows}), 1) AS _right_pieces"),
     )
-    hot = Lookup(materialize(pieces.where("_left_pieces > 1 OR _right_pieces > 1")), *keys)
+    hot = Lookup.of(pieces.where("_left_pieces > 1 OR _right_pieces > 1"), *keys)
 
     def cut(df: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
         return hot.join(df).selectExpr(
@@ -173,7 +182,7 @@ class _Census:
 
     @classmethod
     def take(cls, keys: DataFrame, slot: Column) -> _Census:
-        figures = keys.groupBy(slot.alias("slot")).agg(*_size_figures(keys)).toArrow()
+        figures = keys.groupBy(slot.alias("slot")).agg(*size_figures(keys)).toArrow()
         rows = np.zeros(KEY_SLOTS)
         rows[figures["slot"].to_numpy()] = figures["n_rows"].to_numpy()
         piece_rows = max(1, rows.sum() / (PIECES_PER_TASK * shuffle_partitions(keys.sparkSession)))
@@ -185,7 +194,8 @@ class _Census:
         return F.coalesce(F.try_element_at(F.expr(f"map({entries})").cast("map<int, int>"), slot), F.lit(1))
 
 
-def _size_figures(df: DataFrame) -> list[Column]:
+def size_figures(df: DataFrame) -> list[Column]:
+    """Aggregates for the ``n_rows`` and ``n_bytes`` of a table."""
     row_bytes = " + ".join(["8L", *map(_field_bytes, df.schema)])
     return [F.expr("count(*) AS n_rows"), F.expr(f"coalesce(sum({row_bytes}), 0) AS n_bytes")]
 

@@ -86,7 +86,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str])
 
 def keep_known_keys(df: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys each occur in ``known``, not necessarily in the same row. Null matches null."""
-    return join_all(df, [Lookup(materialize(known.select(key).distinct()), key) for key in keys], "left_semi")
+    return join_all(df, [Lookup.of(known.select(key).distinct(), key) for key in keys], "left_semi")
 
 
 def rows_not_in(df: DataFrame, other: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
@@ -96,7 +96,7 @@ def rows_not_in(df: DataFrame, other: DataFrame, on: Sequence[str] | None = None
     not shuffled when ``df`` is a small delivery.
     """
     keys = on or [name for name in df.columns if name in other.columns]
-    wanted = Lookup(materialize(df.select(*keys).distinct()), *keys)
+    wanted = Lookup.of(df.select(*keys).distinct(), *keys)
     matches = materialize(wanted.join(other, "left_semi").select(*keys).distinct())
     return Lookup(matches, *keys).join(df, "left_anti")
 
@@ -107,7 +107,7 @@ def attach_group_stats(df: DataFrame, key: str, value: str = "rating", groups: D
     ``groups``, with one row per key, limits the result to those keys and adds its own columns in the same join.
     """
     stats = df.groupBy(key).agg(F.count("*").alias("n"), F.avg(finite_or_null(value)).alias(f"mean_{value}"))
-    return Lookup(materialize(stats if groups is None else stats.join(groups, key)), key).join(df, "inner")
+    return Lookup.of(stats if groups is None else stats.join(groups, key), key).join(df, "inner")
 
 
 def content_fingerprint(df: DataFrame) -> str:

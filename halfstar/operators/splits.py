@@ -21,7 +21,7 @@ from halfstar.operators.lookup import Lookup, join_all
 from halfstar.operators.lottery import Lottery
 from halfstar.operators.quantiles import QUARTILES, exact_quantiles
 from halfstar.operators.relational import content_fingerprint
-from halfstar.runtime import concurrently, materialize, stash
+from halfstar.runtime import concurrently, stash
 
 
 @dataclass(frozen=True)
@@ -112,7 +112,7 @@ def check_partition(rows: DataFrame, original: DataFrame, id_column: str = "rati
 
 def _keys_only_in_holdout(drawn: DataFrame, key: str) -> Lookup:
     flag = f"_uncovered_{key}"
-    return Lookup(materialize(drawn.groupBy(key).agg(F.every("held_out").alias(flag)).where(flag)), key)
+    return Lookup.of(drawn.groupBy(key).agg(F.every("held_out").alias(flag)).where(flag), key)
 
 
 def _draw(df: DataFrame, target: str, fraction: float, lottery: Lottery) -> tuple[Column, Column]:

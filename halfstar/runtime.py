@@ -13,7 +13,7 @@ from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -72,6 +72,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_observing(df: DataFrame, *figures: Column) -> tuple[DataFrame, Row]:
+    """Like :func:`materialize`, with some aggregates of the rows that would otherwise need a pass of their own."""
+    observation = Observation()
+    return materialize(df.observe(observation, *figures)), Row(**observation.get)
+
+
 def stash(df: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``df`` once, as a scratch Parquet table.
 
