@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import argparse
+import dataclasses
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from types import ModuleType
 
 from pyspark.sql import DataFrame
@@ -71,7 +72,7 @@ def build_parser(modules: Sequence[ModuleType], package: ModuleType) -> argparse
             name, help=description.splitlines()[0].replace("%", "%%"), description=description
         )
         command.set_defaults(job=job)
-        for parameter in inspect.signature(job).parameters.values():
+        for parameter in _parameters(job):
             if parameter.annotation in OPTION_TYPES:
                 # A default output folder is scratch space, which is of no use once the command has ended.
                 required = parameter.default is parameter.empty or parameter.name == "output_dir"
@@ -88,11 +89,20 @@ def build_parser(modules: Sequence[ModuleType], package: ModuleType) -> argparse
     return parser
 
 
+def _parameters(function: Callable) -> Iterator[inspect.Parameter]:
+    """A function's parameters, where a group of settings gives way to its fields."""
+    for parameter in inspect.signature(function).parameters.values():
+        yield from _parameters(type(parameter.default)) if dataclasses.is_dataclass(parameter.default) else [parameter]
+
+
 def main(
     argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES, package: ModuleType = halfstar
 ) -> None:
     options = vars(build_parser(modules, package).parse_args(argv))
     job, destination, n_shown, master = (options.pop(name) for name in ("job", "result", "show", "master"))
+    for name, parameter in inspect.signature(job).parameters.items():
+        if dataclasses.is_dataclass(settings := parameter.default):
+            options[name] = type(settings)(**{field: options.pop(field) for field in dataclasses.asdict(settings)})
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("halfstar").setLevel(logging.INFO)
 

@@ -3,3 +3,12 @@
 
 class DataCheckError(ValueError):
     """The data breaks a rule that a job depends on, so the job stopped before publishing anything wrong."""
+
+
+class StalledFitError(ArithmeticError):
+    """An iterative fit stopped improving before it reached its tolerance."""
+
+    def __init__(self, sweeps: int, gap: float):
+        super().__init__(f"The fit stalled after {sweeps} sweeps, with an effect {gap} away from its best value")
+        self.sweeps = sweeps
+        self.gap = gap

@@ -1,4 +1,8 @@
-"""Latent tastes: alternating least squares on what the item and user effects leave unexplained."""
+"""Latent tastes: alternating least squares on what the item and user effects leave unexplained.
+
+A half-step needs of each user or item only its normal equations, which are sums over its ratings. They are a plain
+aggregate, so a hot key is reduced before the shuffle, and ids may have any size.
+"""
 
 from __future__ import annotations
 
@@ -6,27 +10,27 @@ import math
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml.recommendation import ALS
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.values import clip_to_scale, double_sql
+from halfstar.functions.values import clip_to_scale
 from halfstar.models.bias import DEFAULT_PENALTY, BiasModel, fit_bias_model, term_of
-from halfstar.operators.lookup import Lookup, join_all
+from halfstar.operators.lookup import Lookup
 from halfstar.operators.pairs import pair_means
-from halfstar.operators.ranking import with_global_rank
-from halfstar.runtime import concurrently, materialize, stash
+from halfstar.runtime import concurrently, stash
 from halfstar.sources.published import PublishedTable
 
 SIDES = ("item_id", "user_id")
-PAIRS_PER_PIECE = 100_000
-PAIRS_PER_BLOCK = 5_000_000
-MAX_INDEX = 2**31 - 1
 
 
 @dataclass(frozen=True)
 class FactorModel:
-    """An additive model whose item and user tables also hold the vectors ``item_factors`` and ``user_factors``."""
+    """An additive model whose item and user tables also hold the vectors ``item_factors`` and ``user_factors``.
+
+    ``item_pairs`` and ``user_pairs`` count the different users of an item and the different items of a user.
+    """
 
     bias: BiasModel
 
@@ -61,62 +65,48 @@ def fit_factor_model(
     iterations: int = 6,
     penalty: float = DEFAULT_PENALTY,
     seed: int = 1,
-    pairs_per_piece: int = PAIRS_PER_PIECE,
 ) -> FactorModel:
     """Fit on the finite ratings; a user's repeated ratings of an item count as one, their mean.
 
-    ALS keeps all of a user's or an item's ratings in one task. One with more than ``pairs_per_piece`` is therefore
-    trained as several, each on a share of its ratings, and gets the mean of their vectors. Vectors are then shrunk
-    by ``n / (n + penalty)`` like the effects, so that a movie with two ratings does not top anyone's list.
+    A vector's penalty grows with its number of pairs (Zhou, Wilkinson, Schreiber and Pan 2008). In the end vectors are
+    shrunk by ``n / (n + penalty)`` like the effects, so that a movie with two ratings does not top anyone's list.
     """
-    spark = ratings.sparkSession
-    bias, pairs = concurrently(
-        spark, [lambda: fit_bias_model(ratings, keys=SIDES, penalty=penalty), lambda: stash(pair_means(ratings))]
-    )
-    pieces = concurrently(spark, [partial(_number_pieces, pairs, bias.effects[key], pairs_per_piece) for key in SIDES])
-    training = join_all(pairs, list(map(_first_pieces, SIDES, pieces))).selectExpr(
-        "int(item + pmod(hash(user_id), item_pieces)) AS item",
-        "int(user + pmod(hash(item_id), user_pieces)) AS user",
-        f"float(rating - {double_sql(bias.mu)} - b_item - b_user) AS rating",
-    )
-
-    vectors = [spark.range(0, 0).selectExpr("id", "array(0D) AS features")] * 2
-    if n_pairs := pairs.count():
-        blocks = max(spark.sparkContext.defaultParallelism, math.ceil(n_pairs / PAIRS_PER_BLOCK))
-        als = ALS(rank=rank, regParam=regularisation, maxIter=iterations, seed=seed).setNumBlocks(blocks)
-        fitted = als.fit(training)
-        vectors = [fitted.itemFactors, fitted.userFactors]
-    merges = [partial(_merge_pieces, *side, rank, penalty) for side in zip(SIDES, pieces, vectors)]
-    return FactorModel(bias.with_effects(dict(zip(SIDES, concurrently(spark, merges)))))
-
-
-def _number_pieces(pairs: DataFrame, effects: Lookup, pairs_per_piece: int) -> DataFrame:
-    """One row per piece of each user or item, with the consecutive 32-bit ``index`` that ALS needs for an id."""
-    (key,) = effects.keys
-    sized = effects.table.join(pairs.groupBy(key).agg(F.count("*").alias("n_pairs")), key, "left")
-    pieces = sized.withColumn("pieces", F.expr(f"int(ceil(coalesce(n_pairs, 1) / {pairs_per_piece}))"))
-    numbered, count = with_global_rank(
-        pieces.withColumn("piece", F.expr("explode(sequence(0, pieces - 1))")), [key, "piece"], "index"
-    )
-    if count > MAX_INDEX:
-        raise ValueError(f"ALS can tell apart at most {MAX_INDEX} values of {key}, but there are {count}")
-    return numbered
-
-
-def _first_pieces(key: str, pieces: DataFrame) -> Lookup:
-    """Each user's or item's effect, first index and number of pieces."""
-    term = term_of(key)
-    firsts = pieces.where("piece = 0").selectExpr(key, f"b_{term}", f"index AS {term}", f"pieces AS {term}_pieces")
-    return Lookup(firsts, key)
-
-
-def _merge_pieces(key: str, pieces: DataFrame, vectors: DataFrame, rank: int, penalty: float) -> Lookup:
-    """The effect table with each key's mean vector, which is zero for a key that ALS did not see."""
-    term = term_of(key)
-    entries = (f"coalesce(avg(features[{k}] * (n_pairs / (n_pairs + {double_sql(penalty)}))), 0)" for k in range(rank))
-    merged = (
-        pieces.join(vectors.withColumnRenamed("id", "index"), "index", "left")
-        .groupBy(key, f"n_{term}", f"b_{term}")
-        .agg(F.expr(f"array({', '.join(entries)}) AS {term}_factors"))
-    )
-    return Lookup(materialize(merged), key)
+    bias = fit_bias_model(ratings, keys=SIDES, penalty=penalty)
+    pairs = stash(pair_means(bias.residuals(ratings).selectExpr(*SIDES, "residual AS rating")))
+
+    signs = (f"(xxhash64(item_id, {seed}, {k}) & 1) * 2 - 1" for k in range(rank))
+    start = f"array({', '.join(f'({sign}) / {math.sqrt(rank)}D' for sign in signs)})"
+    rows, vectors = pairs.withColumn("vector", F.expr(start)), {}
+    for key in SIDES[::-1] * iterations:
+        solved = stash(_least_squares(rows, key, rank, regularisation))
+        vectors[key] = vectors[key].with_values(solved) if key in vectors else Lookup(solved, key)
+        rows = vectors[key].join(pairs)
+
+    merges = [partial(_with_vectors, bias.effects[key], vectors[key].table, rank, penalty) for key in SIDES]
+    return FactorModel(bias.with_effects(dict(zip(SIDES, concurrently(ratings.sparkSession, merges)))))
+
+
+def _least_squares(rows: DataFrame, key: str, rank: int, regularisation: float) -> DataFrame:
+    """Per key, ``n_pairs`` and the ``vector`` that best turns the rows' vectors into their ratings."""
+    upper = np.triu_indices(rank)
+    products = [f"vector[{i}] * rating" for i in range(rank)] + [f"vector[{i}] * vector[{j}]" for i, j in zip(*upper)]
+
+    @F.arrow_udf("array<double>")
+    def solve(moments: pa.Array) -> pa.Array:
+        means = moments.flatten().to_numpy().reshape(-1, len(products))
+        grams = np.empty((len(means), rank, rank))
+        grams[:, *upper] = grams[:, *upper[::-1]] = means[:, rank:]
+        solutions = np.linalg.solve(grams + regularisation * np.eye(rank), means[:, :rank, None])
+        return pa.ListArray.from_arrays(rank * np.arange(len(means) + 1), solutions.ravel())
+
+    moments = F.expr(f"array({', '.join(f'sum({product}) / count(*)' for product in products)})")
+    return rows.groupBy(key).agg(F.count("*").alias("n_pairs"), solve(moments).alias("vector"))
+
+
+def _with_vectors(effects: Lookup, vectors: DataFrame, rank: int, penalty: float) -> Lookup:
+    """The effect table with each key's shrunken vector, which is zero for a key without pairs."""
+    (key,), term = effects.keys, term_of(*effects.keys)
+    weight = F.col("n_pairs") / (F.col("n_pairs") + penalty)
+    factors = F.coalesce(F.transform("vector", lambda x: x * weight), F.array_repeat(F.lit(0.0), rank))
+    added = factors.alias(f"{term}_factors"), F.expr(f"coalesce(n_pairs, 0) AS {term}_pairs")
+    return Lookup.of(effects.table.join(vectors, key, "left").select(*effects.table.columns, *added), key)

@@ -8,12 +8,15 @@ a sweep costs just two passes over the distinct (user, item) pairs.
 from __future__ import annotations
 
 import logging
+import math
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.errors import StalledFitError
 from halfstar.functions.values import double_sql
 from halfstar.models.bias import DEFAULT_PENALTY, BiasModel, mean_model, term_of
 from halfstar.operators.lookup import Lookup, join_all
@@ -22,13 +25,15 @@ from halfstar.runtime import concurrently, materialize, stash
 
 logger = logging.getLogger(__name__)
 
+# A fit has stalled once this many sweeps in a row have not narrowed its gap.
+PATIENCE = 10
+
 
 @dataclass(frozen=True)
 class JointFit:
     """``gap`` is the furthest that any effect lies from its best value given all the others."""
 
     model: BiasModel
-    converged: bool
     sweeps: int
     gap: float
 
@@ -38,11 +43,14 @@ def fit_jointly(
     ages: DataFrame,
     penalty: float = DEFAULT_PENALTY,
     tolerance: float = 0.004,
-    max_sweeps: int = 200,
+    patience: int = PATIENCE,
 ) -> JointFit:
-    """Sweep until every effect is within ``tolerance`` of its best value. ``ages`` has (item_id, item_age)."""
-    if penalty <= 0 or max_sweeps < 1:
-        raise ValueError("A joint fit needs a positive penalty and at least one sweep")
+    """Sweep until every effect is within ``tolerance`` of its best value. ``ages`` has (item_id, item_age).
+
+    There is no limit on the sweeps. A fit that stalls, as rounding can make it, raises :class:`StalledFitError`.
+    """
+    if penalty <= 0:
+        raise ValueError("A joint fit needs a positive penalty")
     mean = mean_model(ratings)
     pairs = stash(
         finite_rows(ratings)
@@ -52,17 +60,19 @@ def fit_jointly(
     effects = _zero_effects(pairs, ages)
     items = effects["item_id"].table.select("item_id", "n_item", "item_age")
 
-    for sweep in range(1, max_sweeps + 1):
+    narrowest, narrowed_at = math.inf, 0
+    for sweep in count(1):
         model = BiasModel(mean.spark, mean.mu, mean.n, penalty, effects | _item_side(pairs, items, effects, penalty))
         users = _user_side(pairs, model)
         gap, shift = _gap_and_shift(users, model.effects["item_age"].table)
         logger.info("Joint fit, sweep %d: effects are within %.6f of their best values", sweep, gap)
         if gap <= tolerance:
-            break
+            return JointFit(model, sweep, gap)
+        if gap < narrowest:
+            narrowest, narrowed_at = gap, sweep
+        if sweep - narrowed_at >= patience:
+            raise StalledFitError(sweep, gap)
         effects["user_id"] = effects["user_id"].with_values(users.withColumn("b_user", F.col("b_user") - shift))
-    else:
-        logger.warning("The joint fit did not converge in %d sweeps", max_sweeps)
-    return JointFit(model, gap <= tolerance, sweep, gap)
 
 
 def _zero_effects(pairs: DataFrame, ages: DataFrame) -> dict[str, Lookup]:

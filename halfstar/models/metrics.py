@@ -80,10 +80,10 @@ def effect_gains(model: BiasModel, test: DataFrame) -> DataFrame:
     )
 
 
-def ranking_quality(lists: DataFrame, liked: DataFrame, top: int) -> DataFrame:
+def judge_users(lists: DataFrame, liked: DataFrame, top: int) -> DataFrame:
     """Judge (user_id, place, item_id) lists by the distinct (user_id, item_id) pairs that users went on to like.
 
-    One row gives n_users, those with both a list and a liked item, and their mean hit_rate, recall and ndcg.
+    Returns (user_id, n_liked, n_hits, ndcg) for the users with both a list and a liked item.
     """
     hits = (
         liked.join(lists.select("user_id", "item_id", "place"), ["user_id", "item_id"], "left")
@@ -96,9 +96,17 @@ def ranking_quality(lists: DataFrame, liked: DataFrame, top: int) -> DataFrame:
         .join(lists.where("place = 1"), "user_id", "left_semi")
     )
     best_gains = double_array(accumulate(1 / math.log2(place + 1) for place in range(1, top + 1)))
-    return hits.agg(
-        F.expr("count(*) AS n_users"),
-        F.expr("avg(sign(n_hits)) AS hit_rate"),
-        F.expr("avg(n_hits / n_liked) AS recall"),
-        F.avg(F.col("gain") / best_gains[F.expr(f"int(least(n_liked, {top})) - 1")]).alias("ndcg"),
+    return hits.withColumn("ndcg", F.col("gain") / best_gains[F.expr(f"int(least(n_liked, {top})) - 1")]).drop("gain")
+
+
+def ranking_quality(lists: DataFrame, liked: DataFrame, top: int) -> DataFrame:
+    """One row: n_users, those that :func:`judge_users` judges, and their mean hit_rate, recall and ndcg."""
+    return judge_users(lists, liked, top).selectExpr(
+        "count(*) AS n_users", "avg(sign(n_hits)) AS hit_rate", "avg(n_hits / n_liked) AS recall", "avg(ndcg) AS ndcg"
     )
+
+
+def list_variety(lists: DataFrame) -> DataFrame:
+    """One row: ``n_items`` different items are listed, the commonest on ``top_item_share`` of the lists."""
+    counts = lists.groupBy("item_id").agg(F.expr("count(*) AS n"), F.expr("count_if(place = 1) AS n_first"))
+    return counts.selectExpr("count(*) AS n_items", "max(n) / sum(n_first) AS top_item_share")

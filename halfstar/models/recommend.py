@@ -1,49 +1,50 @@
-"""Each user's best unseen items, found exactly without scoring every user against every item."""
+"""Each user's best unseen items by a ranking that is the same for everyone."""
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.values import clip_to_scale, double_sql
 from halfstar.models.bias import BiasModel
-from halfstar.models.factors import FactorModel
 from halfstar.operators.lookup import Lookup
+from halfstar.operators.pairs import distinct_links
 from halfstar.operators.ranking import RANKING_DECIMALS, top_per_group, top_rows, with_global_rank
-from halfstar.runtime import materialize, shuffle_partitions
-
-# Executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from halfstar.runtime import materialize
 
 # The ranks that a user has seen are kept as the bits of one bigint per page.
 PAGE_RANKS = 64
-FIRST_BATCH_ITEMS = 1 << 12
-MAX_BATCH_ITEMS = 1 << 16
-SCORES_PER_SLICE = 1 << 20
-# About the length of a typical taste vector. Any positive value is exact; this one makes the bound tightest.
-EFFECT_SCALE = 0.5
-EMPTY_PLACE = double_sql(-np.inf)
 
 
 def top_unseen_by_effects(model: BiasModel, movies: DataFrame, seen: DataFrame, top: int = 10) -> DataFrame:
-    """For every fitted user, the best fitted ``movies`` not in ``seen``, as (user_id, place, item_id, prediction).
+    """For every fitted user, the best fitted ``movies`` not in ``seen``, as (user_id, place, item_id, prediction)."""
+    items = model.effects["item_age"].join(_candidates(model, movies)).select("item_id", "b_item", "b_age")
+    order = [F.round(F.col("b_item") + F.col("b_age"), RANKING_DECIMALS).desc(), F.col("item_id")]
+    lists = _top_unseen(model, items, order, seen, top)
+    return lists.select("user_id", "place", "item_id", model.prediction().alias("prediction"))
+
+
+def top_unseen_by_popularity(model: BiasModel, movies: DataFrame, seen: DataFrame, top: int = 10) -> DataFrame:
+    """The same users and candidates, ranked by how many users have seen each: (user_id, place, item_id)."""
+    audiences = distinct_links(seen).groupBy("item_id").count()
+    items = materialize(_candidates(model, movies).select("item_id").join(audiences, "item_id", "left"))
+    lists = _top_unseen(model, items, [F.desc("count"), F.col("item_id")], seen, top)
+    return lists.select("user_id", "place", "item_id")
+
+
+def _candidates(model: BiasModel, movies: DataFrame) -> DataFrame:
+    fitted = model.effects["item_id"].table.where("n_item IS NOT NULL")
+    return fitted.join(movies.select("item_id"), "item_id", "left_semi")
 
-    The additive model ranks movies alike for everyone, so a user's list is the first gaps in the ranks they have
-    seen. Nearly all lists lie within the first page of the ranking; the whole ranking is built only for the rest.
+
+def _top_unseen(model: BiasModel, items: DataFrame, order: Sequence[Column], seen: DataFrame, top: int) -> DataFrame:
+    """A user's list is the first gaps in the ranks they have seen.
+
+    Nearly all lists lie within the first page of the ranking; the whole ranking is built only for the rest.
     """
     if not 0 < top <= PAGE_RANKS:
         raise ValueError(f"top must lie from 1 to {PAGE_RANKS}, not {top}")
-    fitted = model.effects["item_id"].table.where("n_item IS NOT NULL")
-    listed = fitted.join(movies.select("item_id"), "item_id", "left_semi")
-    items = model.effects["item_age"].join(listed).select("item_id", "b_item", "b_age")
-    order = [F.round(F.col("b_item") + F.col("b_age"), RANKING_DECIMALS).desc(), F.col("item_id")]
     users = model.effects["user_id"].table.where("user_id IS NOT NULL").select("user_id", "b_user")
     seen = seen.select("user_id", "item_id").where("user_id IS NOT NULL")
 
@@ -62,7 +63,7 @@ def top_unseen_by_effects(model: BiasModel, movies: DataFrame, seen: DataFrame,
         gaps = _first_gaps(opened.groupBy("user_id", "page").agg(F.bit_or("mask").alias("mask")), top)
         deep = keen.join(top_per_group(gaps, ["user_id"], ["rank"], top))
         lists = lists.unionByName(Lookup(ranking, "rank").join(materialize(deep), "inner"))
-    return lists.select("user_id", "place", "item_id", model.prediction().alias("prediction"))
+    return lists
 
 
 def _seen_pages(hits: DataFrame) -> DataFrame:
@@ -76,94 +77,3 @@ def _first_gaps(pages: DataFrame, top: int) -> DataFrame:
     bits = f"sequence(0, least({PAGE_RANKS}, {top} + bit_count(mask)) - 1)"
     gaps = pages.selectExpr("*", f"posexplode(slice(filter({bits}, bit -> getbit(mask, bit) = 0), 1, {top}))")
     return gaps.selectExpr(*pages.columns, "pos + 1 AS place", f"page * {PAGE_RANKS} + col AS rank")
-
-
-def top_unseen_by_taste(
-    model: FactorModel, movies: DataFrame, seen: DataFrame, top: int = 10, batch_items: int = FIRST_BATCH_ITEMS
-) -> DataFrame:
-    """For every fitted user, the best fitted ``movies`` not in ``seen``, as (user_id, place, item_id, prediction).
-
-    A score cannot exceed the product of the user's and the item's vector lengths. Items are therefore scored in
-    bounded batches, longest vectors first, and a user is finished once no later item could enter their list
-    (Teflioudi, Gemulla and Mykytiuk 2015). The long tail of short vectors is never scored for most users.
-    """
-    items = materialize(
-        model.items.join(movies.select("item_id"), "item_id", "left_semi").selectExpr(
-            "item_id", "b_item", "item_factors", _length_sql("item_factors", f"greatest(b_item, 0) / {EFFECT_SCALE}")
-        )
-    )
-    waiting = model.users.where("user_id IS NOT NULL").selectExpr(
-        "user_id",
-        "b_user",
-        "user_factors",
-        _length_sql("user_factors", str(EFFECT_SCALE)),
-        f"array_repeat(0L, {top}) AS best_items",
-        f"array_repeat({EMPTY_PLACE}, {top}) AS best_scores",
-    )
-    seen = seen.select("user_id", "item_id")
-    finished = waiting.limit(0)
-    while True:
-        batch = materialize(top_rows(items, [F.desc("length"), "item_id"], batch_items))
-        vectors = batch.toArrow().sort_by("place")
-        lists = _score_batch(waiting, batch, vectors, seen, top) if len(vectors) else waiting
-        if len(vectors) < batch_items:
-            finished = finished.union(lists)
-            break
-        length, item_id = vectors["length"][-1].as_py(), vectors["item_id"][-1].as_py()
-        done = F.array_min("best_scores") >= F.col("length") * length
-        finished, waiting = finished.union(lists.where(done)), lists.where(~done)
-        still_waiting = Lookup(waiting.select("user_id"), "user_id")
-        if not still_waiting.size.n_rows:
-            break
-        seen = materialize(still_waiting.join(seen, "left_semi"))
-        items = items.where((F.col("length") < length) | ((F.col("length") == length) & (F.col("item_id") > item_id)))
-        batch_items = min(4 * batch_items, MAX_BATCH_ITEMS)
-
-    places = finished.selectExpr("user_id", "b_user", "best_items", "posexplode(best_scores) AS (index, score)")
-    return places.where(f"score > {EMPTY_PLACE}").select(
-        "user_id",
-        F.expr("index + 1 AS place"),
-        F.expr("best_items[index] AS item_id"),
-        clip_to_scale(model.bias.prediction(["user_id"]) + F.col("score")).alias("prediction"),
-    )
-
-
-def _length_sql(vector: str, extra: str) -> str:
-    return f"sqrt(aggregate({vector}, pow({extra}, 2), (total, x) -> total + x * x)) AS length"
-
-
-def _score_batch(users: DataFrame, batch: DataFrame, vectors: pa.Table, seen: DataFrame, top: int) -> DataFrame:
-    """Merge a bounded batch of items into each user's list."""
-    hits = seen.join(F.broadcast(batch.select("item_id", "place")), "item_id")
-    skips = hits.groupBy("user_id").agg(F.collect_set(F.col("place") - 1).alias("skip"))
-    spread = users.join(skips, "user_id", "left").repartition(shuffle_partitions(users.sparkSession), "user_id")
-    return materialize(spread.mapInArrow(partial(_merge_best, items=vectors, top=top), users.schema.toNullable()))
-
-
-def _matrix(lists: pa.ListArray) -> np.ndarray:
-    return lists.flatten().to_numpy().reshape(len(lists), -1)
-
-
-def _lists(matrix: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1], dtype=np.int32), matrix.ravel())
-
-
-def _merge_best(batches: Iterator[pa.RecordBatch], items: pa.Table, top: int) -> Iterator[pa.RecordBatch]:
-    item_ids, effects = items["item_id"].to_numpy(), items["b_item"].to_numpy()
-    factors = _matrix(items["item_factors"].combine_chunks()).T
-    step, kept = max(1, SCORES_PER_SLICE // len(item_ids)), min(top, len(item_ids))
-    for users in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
-        scores = _matrix(users["user_factors"]) @ factors + effects
-        skips = users["skip"]
-        rows = np.repeat(np.arange(len(users)), skips.value_lengths().fill_null(0).to_numpy())
-        scores[rows, skips.flatten().to_numpy()] = -np.inf
-
-        picks = np.argpartition(scores, -kept, axis=1)[:, -kept:]
-        ids = np.hstack([_matrix(users["best_items"]), item_ids[picks]])
-        scores = np.hstack([_matrix(users["best_scores"]), np.take_along_axis(scores, picks, axis=1)])
-        best = np.lexsort((ids, -scores))[:, :top]
-        yield (
-            users.drop_columns(["best_items", "best_scores", "skip"])
-            .append_column("best_items", _lists(np.take_along_axis(ids, best, axis=1)))
-            .append_column("best_scores", _lists(np.take_along_axis(scores, best, axis=1)))
-        )

@@ -1,4 +1,4 @@
-"""Choosing the penalty: on one test set, by cross-validation, or by replaying history."""
+"""Choosing the penalty: on one test set or by cross-validation."""
 
 from __future__ import annotations
 
@@ -64,11 +64,3 @@ def cross_validate_penalty(
     return scores.groupBy(F.col("item_penalty").alias("penalty")).agg(
         F.avg("rmse").alias("mean_rmse"), F.stddev_samp("rmse").alias("sd_rmse"), F.sum("n_scored").alias("n_scored")
     )
-
-
-def backtest(ratings: DataFrame, ages: DataFrame, period: str, penalty: float) -> DataFrame:
-    """Score each period but the first with a fit on all earlier ones: (period, n_train, n_total, n_scored, rmse)."""
-    rows = finite_rows(ratings).where(F.isnotnull(period))
-    periods = sorted(row[period] for row in rows.select(period).distinct().collect())
-    scores = score_grid(rows, rows, ages, [Penalties.shared(penalty)], Folds(period, periods[1:], "<"))
-    return scores.selectExpr(f"fold AS {period}", "n_train", "n_total", "n_scored", "rmse")

@@ -15,13 +15,18 @@ from halfstar.operators.features import PREPARED_COLUMNS, audit_release_years, b
 from halfstar.operators.lookup import Lookup
 from halfstar.operators.profile import incomplete_rows
 from halfstar.operators.quality import split_checks
+from halfstar.operators.relational import stack
 from halfstar.operators.splits import Split, three_way_split
+from halfstar.plans.screening import screen_ages, screen_years
 from halfstar.runtime import concurrently
 from halfstar.sources.archives import ArchiveLayout, UnpackedArchives, read_archives, unpack_archives
 from halfstar.sources.files import listing_fingerprint
 from halfstar.sources.published import OutputFolder
 from halfstar.sources.tables import read_overrides
 
+# The exports are other data than the input tables, so their split and model must not be mistaken for those.
+TABLE_PREFIX = "archive_"
+
 
 def analyse_archive_folder(
     spark: SparkSession,
@@ -31,34 +36,13 @@ def analyse_archive_folder(
     penalty: float = DEFAULT_PENALTY,
     layout: ArchiveLayout = ArchiveLayout(),
 ) -> DataFrame:
-    """Load a folder of zip exports, check and split the ratings, compare and tune models, and validate the result.
+    """Load one zip export or a folder of them, check, split and screen the ratings, and tune and validate the model.
 
-    The stages are published as ``archive_catalogue``, ``unreadable_archives``, ``archive_rejects``, ``prepared``,
-    ``split``, ``year_audit``, ``data_checks``, ``model_comparison``, ``tuning_curve``, ``model`` and ``validation``,
-    whose one row is returned. Each is tagged with a digest of the input files, so a rerun does only what is missing.
+    Besides what :func:`screen_archive_folder` publishes, the stages are ``year_audit``, ``data_checks``,
+    ``model_comparison``, ``tuning_curve``, ``model`` and ``validation``, whose one row is returned.
     """
-    output = OutputFolder(spark, output_dir)
-    run = f"{listing_fingerprint(spark, folder, overrides_path)} {layout}"
-
-    def stage(name: str, build: Callable[[], DataFrame], *partition_by: str) -> DataFrame:
-        return output.table(name).resume(run, build, partition_by)
-
-    @cache
-    def archives() -> UnpackedArchives:
-        return unpack_archives(read_archives(spark, folder, layout), layout)
-
-    def prepare() -> DataFrame:
-        ratings = archives().ratings.withColumn("rating_id", F.concat_ws("-", "archive_id", "line_no"))
-        items = Lookup(catalogue.select("item_id", "title", "genres", "release_year"), "item_id")
-        return enrich_ratings(ratings.drop("archive_id", "line_no"), items)
-
-    overrides = read_overrides(spark, overrides_path)
-    catalogue = stage("archive_catalogue", lambda: build_catalogue(archives().movies, overrides))
-    stage("unreadable_archives", lambda: archives().unreadable)
-    stage("archive_rejects", lambda: archives().rejected_lines)
-    prepared = stage("prepared", prepare)
-    split = Split.from_labels(stage("split", lambda: three_way_split(prepared).rows, "split"))
-    ages = catalogue.select("item_id", "item_age")
+    study = _Study(spark, folder, overrides_path, output_dir, layout)
+    split, ages = study.split, study.ages
 
     def compare() -> DataFrame:
         return compare_nested_models(fit_bias_model(split.train, ages, penalty=0), split.test)
@@ -70,24 +54,83 @@ def analyse_archive_folder(
     result, *_ = concurrently(
         spark,
         [
-            partial(_validate, output, f"{run} {penalty}", split, ages, penalty),
-            partial(stage, "tuning_curve", lambda: sweep_penalty(split.train, split.test, ages)),
-            partial(stage, "model_comparison", compare),
-            partial(stage, "data_checks", check),
-            partial(stage, "year_audit", lambda: audit_release_years(prepared, catalogue)),
+            partial(study.validate, penalty),
+            study.screen,
+            partial(study.stage, "tuning_curve", lambda: sweep_penalty(split.train, split.test, ages)),
+            partial(study.stage, "model_comparison", compare),
+            partial(study.stage, "data_checks", check),
+            partial(study.stage, "year_audit", lambda: audit_release_years(split.rows, study.catalogue)),
         ],
     )
     return result
 
 
-def _validate(output: OutputFolder, run: str, split: Split, ages: DataFrame, penalty: float) -> DataFrame:
-    table = output.table("model")
-    if table.note("run") != run:
-        fit_bias_model(split.train, ages, penalty=penalty).save(table, run=run)
-
-    def score() -> DataFrame:
-        counts = dict(split.rows.groupBy("split").count().collect())
-        sizes = (f"{counts.get(name, 0)}L AS n_{name}" for name in ("train", "test", "validation"))
-        return validation_score(BiasModel.load(table), split.validation).selectExpr(*sizes, "mu", "n_scored", "rmse")
+def screen_archive_folder(
+    spark: SparkSession,
+    folder: str,
+    overrides_path: str,
+    output_dir: str | None = None,
+    layout: ArchiveLayout = ArchiveLayout(),
+) -> DataFrame:
+    """Load one zip export or a folder of them, split the ratings, and screen rating year and movie age as predictors.
 
-    return output.table("validation").resume(run, score)
+    Broken files go to ``unreadable_archives``. The other tables' names start with ``archive_``: ``rejects``,
+    ``catalogue``, ``prepared``, ``split``, the curves, regression and histograms of the two screening jobs, and the
+    result, ``screening``. Stages are tagged with a digest of the input files, so a rerun does only what is missing.
+    """
+    return _Study(spark, folder, overrides_path, output_dir, layout).screen()
+
+
+class _Study:
+    """The exports, loaded and split, and the stages that follow from them."""
+
+    def __init__(self, spark: SparkSession, folder: str, overrides: str, output_dir: str | None, layout: ArchiveLayout):
+        self.output = OutputFolder(spark, output_dir, TABLE_PREFIX)
+        self.run = f"{listing_fingerprint(spark, folder, overrides)} {layout}"
+
+        @cache
+        def archives() -> UnpackedArchives:
+            return unpack_archives(read_archives(spark, folder, layout), layout)
+
+        def prepare() -> DataFrame:
+            ratings = archives().ratings.withColumn("rating_id", F.concat_ws("-", "archive_id", "line_no"))
+            items = Lookup(self.catalogue.select("item_id", "title", "genres", "release_year"), "item_id")
+            return enrich_ratings(ratings.drop("archive_id", "line_no"), items)
+
+        corrections = read_overrides(spark, overrides)
+        self.catalogue = self.stage("catalogue", lambda: build_catalogue(archives().movies, corrections))
+        self.ages = self.catalogue.select("item_id", "item_age")
+        unreadable = OutputFolder(spark, self.output.path).table("unreadable_archives")
+        unreadable.resume(self.run, lambda: archives().unreadable)
+        self.stage("rejects", lambda: archives().rejected_lines)
+        prepared = self.stage("prepared", prepare)
+        self.split = Split.from_labels(self.stage("split", lambda: three_way_split(prepared).rows, "split"))
+
+    def stage(self, name: str, build: Callable[[], DataFrame], *partition_by: str) -> DataFrame:
+        return self.output.table(name).resume(self.run, build, partition_by)
+
+    def screen(self) -> DataFrame:
+        def by_year() -> DataFrame:
+            years = screen_years(self.split, self.output).drop("n_train")
+            return years.selectExpr("*", "double(NULL) AS r_squared", "double(NULL) AS correlation")
+
+        def both() -> DataFrame:
+            steps = {"year_rated": by_year, "item_age": partial(screen_ages, self.split, self.ages, self.output)}
+            names = ("key_value", "n", "mean_rating", "effect", "r_squared", "correlation")
+            tables = (table.toDF(*names) for table in concurrently(self.output.spark, steps.values()))
+            return stack("predictor", dict(zip(steps, tables)))
+
+        return self.stage("screening", both)
+
+    def validate(self, penalty: float) -> DataFrame:
+        run, table = f"{self.run} {penalty}", self.output.table("model")
+        if table.note("run") != run:
+            fit_bias_model(self.split.train, self.ages, penalty=penalty).save(table, run=run)
+
+        def score() -> DataFrame:
+            counts = dict(self.split.rows.groupBy("split").count().collect())
+            sizes = (f"{counts.get(name, 0)}L AS n_{name}" for name in ("train", "test", "validation"))
+            scores = validation_score(BiasModel.load(table), self.split.validation)
+            return scores.selectExpr(*sizes, "mu", "n_scored", "rmse")
+
+        return self.output.table("validation").resume(run, score)

@@ -6,16 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.values import HIGHEST_RATING, long_array, nearest_step, power_of_ten_below
+from halfstar.models.backtest import backtest
 from halfstar.models.bias import DEFAULT_PENALTY, fit_bias_model
-from halfstar.models.metrics import compare_predictions, effect_gains, error_figures, ranking_quality
-from halfstar.models.recommend import top_unseen_by_effects
-from halfstar.models.tuning import backtest
+from halfstar.models.metrics import (
+    compare_predictions,
+    effect_gains,
+    error_figures,
+    judge_users,
+    list_variety,
+    ranking_quality,
+)
+from halfstar.models.personal import top_unseen_by_taste
+from halfstar.models.recommend import top_unseen_by_effects, top_unseen_by_popularity
 from halfstar.operators.features import add_rating_lag, add_rating_year
 from halfstar.operators.lookup import join_all
 from halfstar.operators.pairs import distinct_links
-from halfstar.operators.relational import rows_not_in
+from halfstar.operators.relational import rows_not_in, stack
 from halfstar.plans.inputs import Inputs
-from halfstar.runtime import concurrently, materialize
+from halfstar.runtime import concurrently, stash
+from halfstar.sources.published import OutputFolder
 
 THIRD_PREDICTORS = ("year_rated", "item_age", "rating_lag", "genres")
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
@@ -115,17 +124,47 @@ def effect_significance(spark: SparkSession, data_dir: str, store_dir: str | Non
 def recommendation_hit_rates(
     spark: SparkSession, data_dir: str, top: int = 10, liked_from: float = 4.0, store_dir: str | None = None
 ) -> DataFrame:
-    """Measure how often the additive model's recommendations hold movies that the user then rated highly in the feed.
+    """Measure how often the 'additive' and the 'popular' lists hold movies that the user then rated highly in the feed.
 
-    A low rating error does not make good lists. Movies that a user had already rated are no fair target.
+    A low rating error does not make good lists. Movies that a user had already rated are no fair target. If a
+    ``factor_model`` is stored, its 'personal' lists are judged too.
     """
     inputs = Inputs(spark, data_dir, store_dir)
-    praised = distinct_links(inputs.events.where(F.col("rating").between(liked_from, HIGHEST_RATING)))
-    lists, liked = concurrently(
-        spark,
-        [
-            lambda: materialize(top_unseen_by_effects(inputs.model(), inputs.movies, inputs.ratings, top)),
-            lambda: rows_not_in(praised, inputs.ratings),
-        ],
+    stored = bool(store_dir) and OutputFolder(spark, store_dir).table("factor_model").exists()
+    lists, liked = concurrently(spark, [lambda: _rival_lists(inputs, top, stored), lambda: _liked(inputs, liked_from)])
+    return stack("method", {method: ranking_quality(rows, liked, top) for method, rows in lists.items()})
+
+
+def personal_list_quality(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, top: int = 10, liked_from: float = 4.0
+) -> DataFrame:
+    """Show for each entry of the personal lists whether the user went on to like it, with the NDCG of their list.
+
+    ``list_quality`` and ``list_variety`` are published, which set these lists beside the additive and popular ones.
+    """
+    inputs = Inputs(spark, data_dir, output_dir, may_publish=True)
+    lists, liked = concurrently(spark, [lambda: _rival_lists(inputs, top, True), lambda: _liked(inputs, liked_from)])
+    measures = {"list_quality": lambda rows: ranking_quality(rows, liked, top), "list_variety": list_variety}
+    OutputFolder(spark, output_dir).publish(
+        {name: stack("method", dict(zip(lists, map(measure, lists.values())))) for name, measure in measures.items()}
+    )
+    marked = lists["personal"].join(liked.withColumn("hit", F.lit(True)), ["user_id", "item_id"], "left")
+    return marked.join(judge_users(lists["personal"], liked, top), "user_id", "left").selectExpr(
+        "user_id", "place", "item_id", "hit IS NOT NULL AS hit", "coalesce(n_liked, 0) AS n_liked", "ndcg"
     )
-    return ranking_quality(lists, liked, top)
+
+
+def _liked(inputs: Inputs, liked_from: float) -> DataFrame:
+    praised = distinct_links(inputs.events.where(F.col("rating").between(liked_from, HIGHEST_RATING)))
+    return stash(rows_not_in(praised, inputs.ratings))
+
+
+def _rival_lists(inputs: Inputs, top: int, personal: bool) -> dict[str, DataFrame]:
+    model, arguments = inputs.model(), (inputs.movies, inputs.ratings, top)
+    steps = {
+        "additive": lambda: stash(top_unseen_by_effects(model, *arguments)),
+        "popular": lambda: stash(top_unseen_by_popularity(model, *arguments)),
+    }
+    if personal:
+        steps["personal"] = lambda: stash(top_unseen_by_taste(inputs.factor_model(), *arguments))
+    return dict(zip(steps, concurrently(inputs.spark, steps.values())))

@@ -70,8 +70,19 @@ SELECT term, CAST(sum(n) AS BIGINT) AS n_scored, sum(total) / n_scored AS mse_ga
 FROM clusters GROUP BY term
 """
 
-RECOMMENDATION_HIT_RATES = f"""
-WITH lists AS ({BEST_UNSEEN_MOVIES}), liked AS (
+_MOST_SEEN_MOVIES = """
+WITH offers AS (
+    SELECT item_id, count(DISTINCT user_id) AS audience FROM ratings SEMI JOIN movies USING (item_id)
+    GROUP BY item_id HAVING bool_or(isfinite(rating))
+), users AS (SELECT DISTINCT user_id FROM ratings WHERE user_id IS NOT NULL AND isfinite(rating))
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY audience DESC, item_id) AS place, item_id
+FROM (FROM users, offers) ANTI JOIN ratings USING (user_id, item_id) QUALIFY place <= 10
+"""
+
+
+def _hit_rates(method: str, lists: str) -> str:
+    return f"""(
+WITH lists AS ({lists}), liked AS (
     SELECT user_id, item_id FROM rating_feed WHERE rating BETWEEN 4 AND 5 AND item_id IS NOT NULL
     EXCEPT SELECT user_id, item_id FROM ratings
 ), judged AS (
@@ -82,6 +93,12 @@ WITH lists AS ({BEST_UNSEEN_MOVIES}), liked AS (
            coalesce(sum(1 / log2(place + 1)), 0) / sum(1 / log2(best_place + 1)) FILTER (best_place <= 10) AS ndcg
     FROM judged GROUP BY user_id
 )
-SELECT count(*) AS n_users, avg(if(recall > 0, 1, 0)) AS hit_rate, avg(recall) AS recall, avg(ndcg) AS ndcg
+SELECT '{method}' AS method, count(*) AS n_users, avg(if(recall > 0, 1, 0)) AS hit_rate, avg(recall) AS recall,
+       avg(ndcg) AS ndcg
 FROM per_user
+)"""
+
+
+RECOMMENDATION_HIT_RATES = f"""
+{_hit_rates("additive", BEST_UNSEEN_MOVIES)} UNION ALL {_hit_rates("popular", _MOST_SEEN_MOVIES)}
 """

@@ -9,7 +9,6 @@ from halfstar.functions.values import any_missing
 from halfstar.operators.lookup import Lookup
 from halfstar.operators.quality import flag_unknown_items, listed_items
 from halfstar.plans.inputs import Inputs
-from halfstar.runtime import materialize
 from halfstar.sources.archives import ArchiveLayout, read_archives, unpack_archives
 from halfstar.sources.published import OutputFolder
 from halfstar.sources.text import (
@@ -39,13 +38,13 @@ def load_movie_files(spark: SparkSession, folder: str, output_dir: str | None =
 def load_archive_folder(
     spark: SparkSession, folder: str, output_dir: str | None = None, layout: ArchiveLayout = ArchiveLayout()
 ) -> DataFrame:
-    """Load a folder of zip exports into the table ``archive_ratings``, joined to the exports' own catalogue.
+    """Load one zip export or a folder of them into ``archive_ratings``, joined to the exports' own catalogue.
 
     What cannot be loaded is listed in ``unreadable_archives`` and ``archive_rejects``. A rerun replaces all three.
     """
     archives = unpack_archives(read_archives(spark, folder, layout), layout)
     tables = {
-        "archive_ratings": Lookup(materialize(archives.movies), "item_id").join(archives.ratings),
+        "archive_ratings": Lookup.of(archives.movies, "item_id").join(archives.ratings),
         "unreadable_archives": archives.unreadable,
         "archive_rejects": archives.rejected_lines,
     }

@@ -2,31 +2,41 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.models.bias import DEFAULT_PENALTY, BiasModel, fit_bias_model
+from halfstar.models.factors import FactorModel, fit_factor_model
 from halfstar.operators.features import build_catalogue, enrich_ratings
 from halfstar.operators.lookup import Lookup
 from halfstar.operators.splits import Split, three_way_split
-from halfstar.runtime import materialize
 from halfstar.sources.files import listing_fingerprint
-from halfstar.sources.published import OutputFolder
+from halfstar.sources.published import OutputFolder, PublishedTable
 from halfstar.sources.tables import read_table, table_path
 
+logger = logging.getLogger(__name__)
+
+# The tables that the additive model is fitted on.
+MODEL_TABLES = ("ratings", "movies", "year_overrides")
+SUBSETS = ("all", "development", "train")
+
 
 @dataclass(frozen=True)
 class Inputs:
-    """The split and the model are costly, so jobs can share them through ``store_dir``, an output folder.
+    """Splits and models are costly, so jobs can share them through ``store_dir``, an output folder.
 
-    Without one, a job makes its own.
+    Each notes a digest of the files that it was made from as its ``inputs``, and is used only while these are the same.
+    Otherwise a job makes its own, which it stores only if it ``may_publish``.
     """
 
     spark: SparkSession
     data_dir: str
     store_dir: str | None = None
+    may_publish: bool = False
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -69,32 +79,64 @@ class Inputs:
 
     def item_lookup(self, *names: str) -> Lookup:
         """Some columns of the catalogue, ready to be joined to ratings."""
-        return Lookup(materialize(self.catalogue.select("item_id", *names)), "item_id")
+        return Lookup.of(self.catalogue.select("item_id", *names), "item_id")
 
     def split(self, *extra: str) -> Split:
-        """The standard three-way split of the history, with at least the ids, the rating and the ``extra`` columns.
+        """A three-way split of the history, with at least the ids, the rating and the ``extra`` columns.
 
-        A stored split is used for as long as the history's files stay the same.
+        It is the stored one, whatever its seed, or else the standard one.
         """
-        if self.store_dir is None:
+        if table := self._stored("split", "ratings"):
+            return Split.from_labels(table.read())
+        if not (self.store_dir and self.may_publish):
             return three_way_split(self.ratings.select("rating_id", "user_id", "item_id", "rating", *extra))
-        table = OutputFolder(self.spark, self.store_dir).table("split")
-        return Split.from_labels(table.resume(self.split_tag(), lambda: three_way_split(self.ratings).rows, ["split"]))
+        origin, rows = self.fingerprint("ratings"), three_way_split(self.ratings).rows
+        return Split.from_labels(self._store.table("split").replace(rows, ["split"], inputs=origin))
 
-    def split_tag(self, seed: int = 1) -> str:
-        return f"{self.fingerprint('ratings')} seed {seed}"
+    def subset(self, name: str, *extra: str) -> DataFrame:
+        """The whole history ('all'), or only its 'development' or 'train' set, to leave held-out rows unseen."""
+        if name not in SUBSETS:
+            raise ValueError(f"subset must be one of {SUBSETS}, not {name!r}")
+        return self.ratings if name == "all" else getattr(self.split(*extra), name)
 
     def fit_history(self, penalty: float = DEFAULT_PENALTY) -> BiasModel:
         """Fit the item, user and age model on the whole history."""
         return fit_bias_model(self.ratings, self.ages, penalty=penalty)
 
     def model(self) -> BiasModel:
-        """The newest stored model. If there is none, a fit of the whole history takes its place."""
-        if self.store_dir is None:
-            return self.fit_history()
-        table = OutputFolder(self.spark, self.store_dir).table("model")
-        return BiasModel.load(table) if table.exists() else self.fit_history().save(table)
+        """The newest stored ``model``, or else a fit of the whole history, at the penalty of any outdated one."""
+        return self._shared_model("model", MODEL_TABLES, self.fit_history)
+
+    def factor_model(self) -> FactorModel:
+        """The newest stored ``factor_model``, or else a fit of the whole history."""
+
+        def fit(penalty: float) -> BiasModel:
+            return fit_factor_model(self.ratings, penalty=penalty).bias
+
+        return FactorModel(self._shared_model("factor_model", ("ratings",), fit))
 
     def fingerprint(self, *names: str) -> str:
         """A digest that changes whenever a file of one of these tables does."""
         return listing_fingerprint(self.spark, *(table_path(self.data_dir, name) for name in names))
+
+    @property
+    def _store(self) -> OutputFolder:
+        return OutputFolder(self.spark, self.store_dir)
+
+    def _stored(self, name: str, *sources: str) -> PublishedTable | None:
+        """The stored table, if it was made from the source tables as they are now."""
+        if not (self.store_dir and (table := self._store.table(name)).exists()):
+            return None
+        if table.note("inputs") != self.fingerprint(*sources):
+            logger.warning("%s is not used, because it was made from other input files", table.path)
+            return None
+        return table
+
+    def _shared_model(self, name: str, sources: tuple[str, ...], fit: Callable[[float], BiasModel]) -> BiasModel:
+        if stored := self._stored(name, *sources):
+            return BiasModel.load(stored)
+        if not self.store_dir:
+            return fit(DEFAULT_PENALTY)
+        table, origin = self._store.table(name), self.fingerprint(*sources)
+        model = fit(table.note("penalty", DEFAULT_PENALTY))
+        return model.save(table, inputs=origin) if self.may_publish else model

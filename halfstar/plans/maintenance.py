@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,19 +34,26 @@ def feed_rows_not_in_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_rating_delivery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the delivered rating lines to the stored table ``history``; malformed ones go to ``history_rejects``.
 
-    Equal ratings are legitimate, so rows are never compared. The delivery as a whole is recognised by a digest of
-    its lines, and one that the table already holds is skipped.
+    Equal ratings are legitimate, so rows are never compared. A line is recognised by its file and id in the log
+    ``delivered_lines``, and is loaded once however the delivery's files are spread over runs.
     """
     inputs, output = Inputs(spark, data_dir), OutputFolder(spark, output_dir)
-    history, lines = output.table("history"), inputs.table("rating_lines")
+    history, log = output.table("history"), output.table("delivered_lines")
     first_rows = inputs.ratings.selectExpr("'history' AS source", "rating_id AS source_id", *RATING_FIELDS)
-    new_rows = parse_rating_lines(lines).selectExpr("'delivery' AS source", "line_id AS source_id", *RATING_FIELDS)
 
-    _, delivery = concurrently(
-        spark, [lambda: history.initialise(lambda: first_rows), lambda: content_fingerprint(lines)]
+    def accepted(lines: DataFrame) -> DataFrame:
+        return parse_rating_lines(lines).selectExpr("'delivery' AS source", "line_id AS source_id", *RATING_FIELDS)
+
+    concurrently(
+        spark,
+        [
+            lambda: history.initialise(lambda: first_rows),
+            lambda: log_new_rows(log, inputs.table("rating_lines"), "line_id", "file_name"),
+        ],
     )
-    output.table("history_rejects").append_once(rejected_rating_lines(lines), delivery)
-    return history.append_once(new_rows, delivery)
+    _catch_up(output.table("history_rejects"), log, rejected_rating_lines)
+    _catch_up(history, log, accepted)
+    return history.read()
 
 
 def upsert_movie_catalogue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -92,36 +101,40 @@ def upsert_latest_ratings(spark: SparkSession, data_dir: str, output_dir: str |
         spark,
         [
             lambda: current.initialise(lambda: _winners(history.where(usable))),
-            lambda: log_new_events(log, inputs.events),
+            lambda: log_new_rows(log, inputs.events, "event_id"),
             lambda: unusable.append_once(history.where(~usable).drop("n_versions"), "history"),
         ],
     )
-    if (merged := current.note("log_version", 0)) < logged:
 
-        def arrivals(after: int) -> DataFrame:
-            events = log.read(logged, after)
-            return events.selectExpr(*RATING_FIELDS, "'feed' AS source", "event_id AS source_id")
+    def as_versions(events: DataFrame) -> DataFrame:
+        return events.selectExpr(*RATING_FIELDS, "'feed' AS source", "event_id AS source_id")
 
-        if (screened := unusable.note("log_version", 0)) < logged:
-            unusable.append(arrivals(screened).where(~usable), log_version=logged)
-        versions = arrivals(merged).where(usable).withColumn("n_versions", F.lit(1))
+    _catch_up(unusable, log, lambda events: as_versions(events).where(~usable))
+    if (merged := current.note("log_version", 0)) < logged:
+        versions = as_versions(log.read(logged, merged)).where(usable).withColumn("n_versions", F.lit(1))
         stored = current.replace(_merge(stored, versions), log_version=logged)
     return stored.drop("source_id")
 
 
-def log_new_events(log: PublishedTable, events: DataFrame) -> int:
-    """Append the events that the log does not hold yet, and return its version.
+def log_new_rows(log: PublishedTable, rows: DataFrame, *key: str) -> int:
+    """Append the rows whose key the log does not hold yet, and return its version.
 
-    A table derived from the log notes the version it reflects, so each event reaches it exactly once however the
+    A table derived from the log notes the version it reflects, so each row reaches it exactly once however the
     deliveries overlap and wherever a run stops.
     """
     if not log.exists():
-        log.append(events)
-    elif not (fresh := materialize(events.join(log.read().select("event_id"), "event_id", "left_anti"))).isEmpty():
-        log.append(fresh)
+        log.append(rows)
+    elif not (fresh := materialize(rows.join(log.read().select(*key), list(key), "left_anti"))).isEmpty():
+        log.append(fresh.select(*rows.columns))
     return log.manifest().version
 
 
+def _catch_up(table: PublishedTable, log: PublishedTable, derive: Callable[[DataFrame], DataFrame]) -> None:
+    """Append what follows from the logged rows that the table does not reflect yet."""
+    if (seen := table.note("log_version", 0)) < (logged := log.manifest().version):
+        table.append(derive(log.read(logged, seen)), log_version=logged)
+
+
 def _merge(stored: DataFrame, versions: DataFrame) -> DataFrame:
     """Let new versions compete with the stored winners. If they are few, the other stored rows skip the shuffle."""
     touched = Lookup(versions.select(*PAIR), *PAIR)

@@ -20,7 +20,7 @@ from halfstar.operators.profile import group_counts
 from halfstar.operators.ranking import with_global_rank
 from halfstar.operators.relational import check_unique, preview
 from halfstar.plans.inputs import Inputs
-from halfstar.runtime import materialize
+from halfstar.runtime import materialize, stash
 from halfstar.sources.published import OutputFolder
 
 
@@ -87,7 +87,7 @@ def backfill_year_overrides(spark: SparkSession, data_dir: str, output_dir: str
     """Apply the hand corrections to the stored table ``prepared`` and return the rows that change.
 
     The table is first built without corrections if it does not exist. The changes are published as
-    ``year_changes``; when there are none, as on a second run, the table is left as it is.
+    ``year_changes``; when there are none, as on a second run, both tables are left as they are.
     """
     inputs, output = Inputs(spark, data_dir), OutputFolder(spark, output_dir)
     table = output.table("prepared")
@@ -95,13 +95,14 @@ def backfill_year_overrides(spark: SparkSession, data_dir: str, output_dir: str
         lambda: enrich_ratings(inputs.ratings, Lookup(add_release_year(inputs.movies), "item_id"))
     )
 
-    corrections = Lookup(materialize(latest_overrides(inputs.table("year_overrides"))), "item_id")
+    corrections = Lookup.of(latest_overrides(inputs.table("year_overrides")), "item_id")
     joined = corrections.join(stored.withColumnRenamed("release_year", "old_release_year"))
     changed = joined.where("release_year IS NOT NULL AND release_year IS DISTINCT FROM old_release_year")
-    changes = output.table("year_changes").replace(
+    changes = stash(
         _with_ages(changed).select("rating_id", "item_id", "old_release_year", "release_year", "item_age", "rating_lag")
     )
     if not changes.isEmpty():
+        output.table("year_changes").replace(changes)
         corrected = joined.withColumn("release_year", F.coalesce("release_year", "old_release_year"))
         table.replace(_with_ages(corrected).select(*stored.columns))
     return changes

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.titles import genre_names
 from halfstar.functions.values import finite_or_null
+from halfstar.models.bias import term_of
 from halfstar.operators.features import PREPARED_COLUMNS, TREND_AGES, add_rating_year, enrich_ratings
 from halfstar.operators.histograms import activity_histogram, histogram
 from halfstar.operators.lookup import Lookup
@@ -24,12 +25,16 @@ from halfstar.operators.profile import (
 )
 from halfstar.operators.quality import integrity_flaws, split_checks
 from halfstar.operators.relational import append_rows, filter_min_support, finite_rows, stack
+from halfstar.operators.smoothing import smooth_trend
 from halfstar.plans.inputs import Inputs
+from halfstar.plans.screening import effect_histogram, unpenalised_model
 from halfstar.runtime import concurrently, materialize
 from halfstar.sources.published import OutputFolder
 from halfstar.sources.text import RATING_FIELDS, parse_rating_lines
 
 KINDS = {"item": "item_id", "user": "user_id"}
+BINS = 30
+MIN_USERS = 100
 
 
 def rating_source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +59,7 @@ def data_validation_report(spark: SparkSession, data_dir: str, output_dir: str |
 
     The development set's incomplete rows are published for review as ``incomplete_rows``.
     """
-    inputs = Inputs(spark, data_dir, output_dir)
+    inputs = Inputs(spark, data_dir, output_dir, may_publish=True)
     split, items = concurrently(spark, [lambda: inputs.split("ts"), lambda: inputs.descriptions])
     in_development, in_validation = (
         incomplete_rows(enrich_ratings(rows, items), PREPARED_COLUMNS) for rows in (split.development, split.validation)
@@ -93,19 +98,52 @@ def active_user_means(spark: SparkSession, data_dir: str, min_ratings: int = 100
     return filter_min_support(group_means(Inputs(spark, data_dir).ratings, ["user_id"]), min_ratings, scope="group")
 
 
-def user_mean_histogram(spark: SparkSession, data_dir: str, bins: int = 30, min_users: int = 100) -> DataFrame:
+def user_mean_histogram(
+    spark: SparkSession,
+    data_dir: str,
+    bins: int = BINS,
+    min_users: int = MIN_USERS,
+    subset: str = "all",
+    store_dir: str | None = None,
+) -> DataFrame:
     """Show how users differ in their mean rating. Fewer than ``min_users`` users give no rows."""
-    means = materialize(group_means(Inputs(spark, data_dir).ratings, ["user_id"]))
+    return _user_mean_histogram(Inputs(spark, data_dir, store_dir).subset(subset), bins, min_users)
+
+
+def _user_mean_histogram(ratings: DataFrame, bins: int, min_users: int) -> DataFrame:
+    means = materialize(group_means(ratings, ["user_id"]))
     return histogram(filter_min_support(means, min_users, scope="table"), "mean_rating", bins)
 
 
-def activity_histograms(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
+def activity_histograms(
+    spark: SparkSession, data_dir: str, bins: int = BINS, subset: str = "all", store_dir: str | None = None
+) -> DataFrame:
     """Show how unevenly ratings are spread over movies and over users, on a logarithmic scale."""
-    ratings = Inputs(spark, data_dir).ratings
+    ratings = Inputs(spark, data_dir, store_dir).subset(subset)
     histograms = concurrently(spark, [partial(activity_histogram, ratings, key, bins) for key in KINDS.values()])
     return stack("kind", dict(zip(KINDS, histograms)))
 
 
+def explore_development_set(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Draw all exploratory histograms from one split, without a look at the rows that will judge the model.
+
+    Activity is counted in the development set; user means and effects come from the training set alone. The charts
+    are published as ``exploration_histograms``, and the smoothed user effects as ``user_effect_curve``.
+    """
+    inputs, output = Inputs(spark, data_dir, output_dir, may_publish=True), OutputFolder(spark, output_dir)
+    split = inputs.split("ts")
+    effects = unpenalised_model(split.train, inputs.ages).effects
+    charts = {f"{kind}_activity": partial(activity_histogram, split.development, KINDS[kind], BINS) for kind in KINDS}
+    charts["user_mean"] = partial(_user_mean_histogram, split.train, BINS, MIN_USERS)
+    charts |= {f"{term_of(key)}_effect": partial(effect_histogram, effect) for key, effect in effects.items()}
+
+    def curve() -> None:
+        output.table("user_effect_curve").replace(smooth_trend(effects["user_id"].table, "user_id", "b_user"))
+
+    _, *histograms = concurrently(spark, [curve, *charts.values()])
+    return output.table("exploration_histograms").replace(stack("chart", dict(zip(charts, histograms))))
+
+
 def dominant_users_and_movies(spark: SparkSession, data_dir: str, min_share: float = 0.002) -> DataFrame:
     """Find the accounts and movies that hold at least ``min_share`` of all rows."""
     ratings = Inputs(spark, data_dir).ratings

@@ -1,6 +1,7 @@
 """The results of :mod:`halfstar.plans.profiling` in DuckDB SQL."""
 
 from halfstar.plans.inputs_sql import PREPARED, RATING_FIELDS, SPLIT, binned
+from halfstar.plans.screening_sql import EFFECT_HISTOGRAMS
 
 _MISSING_COLUMNS = """concat_ws(',',
     if(user_id IS NULL, 'user_id', NULL), if(item_id IS NULL, 'item_id', NULL),
@@ -83,6 +84,19 @@ WITH points AS (
 SELECT series AS kind, bin, 10 ^ lo AS lo, 10 ^ hi AS hi, n FROM bars
 """
 
+
+def _over_set(rows: str, sql: str) -> str:
+    """The statement's result if the history held only the given rows."""
+    history = f"SELECT rating_id, user_id, item_id, rating, ts FROM (WITH {SPLIT} SELECT * FROM {rows})"
+    return f"(WITH chosen AS ({history}) SELECT * FROM (WITH ratings AS (FROM chosen) SELECT * FROM ({sql})))"
+
+
+EXPLORATION_HISTOGRAMS = f"""
+SELECT kind || '_activity' AS chart, bin, lo, hi, n FROM {_over_set("development", ACTIVITY_HISTOGRAMS)}
+UNION ALL SELECT 'user_mean', * FROM {_over_set("train", USER_MEAN_HISTOGRAM)}
+UNION ALL SELECT term || '_effect', bin, lo, hi, n FROM {_over_set("train", EFFECT_HISTOGRAMS)}
+"""
+
 DOMINANT_KEYS = """
 SELECT * FROM (
     SELECT 'item' AS kind, item_id AS key_value, count(*) AS n FROM ratings GROUP BY item_id

@@ -54,6 +54,21 @@ neighbours AS (
 
 SIMILAR_MOVIES = f"WITH {NEIGHBOURS} SELECT * FROM neighbours"
 
+MOVIES_LIKE_FAVOURITES = f"""
+WITH {NEIGHBOURS}, favourites AS (
+    SELECT user_id, item_id AS liked FROM ratings WHERE user_id IS NOT NULL AND isfinite(rating)
+    GROUP BY user_id, item_id HAVING avg(rating) >= 4
+), candidates AS (
+    SELECT user_id, similar_item_id AS item_id, sum(similarity) AS strength, count(*) AS n_supporters,
+           first(liked ORDER BY round(similarity, 9) DESC, liked) AS because_item_id
+    FROM favourites JOIN neighbours ON liked = neighbours.item_id GROUP BY user_id, similar_item_id
+)
+SELECT user_id,
+       CAST(row_number() OVER (PARTITION BY user_id ORDER BY round(strength, 9) DESC, item_id) AS INTEGER) AS place,
+       item_id, strength, n_supporters, because_item_id
+FROM candidates SEMI JOIN movies USING (item_id) ANTI JOIN ratings USING (user_id, item_id) QUALIFY place <= 10
+"""
+
 SIMILAR_USERS = """
 WITH links AS (
     SELECT user_id, item_id, count(*) OVER (PARTITION BY user_id) AS size

@@ -15,6 +15,7 @@ from halfstar.operators.profile import group_means, pool_means
 from halfstar.operators.regression import correlation_matrix, linear_trend, regression_summary, weighted_correlation
 from halfstar.operators.relational import attach_group_stats, filter_min_support, filter_open_range, finite_rows, stack
 from halfstar.operators.smoothing import smooth_trend, spline_trend
+from halfstar.operators.splits import Split
 from halfstar.plans.inputs import Inputs
 from halfstar.runtime import concurrently, materialize
 from halfstar.sources.published import OutputFolder
@@ -78,24 +79,32 @@ def item_rating_drift(spark: SparkSession, data_dir: str, min_ratings: int = 100
 
 def unpenalised_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the mean and the plain movie and user effects, and the year and age effects of what these two leave."""
-    return _unpenalised_model(Inputs(spark, data_dir)).terms()
+    inputs = Inputs(spark, data_dir)
+    return unpenalised_model(inputs.ratings, inputs.ages).terms()
 
 
-def effect_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+def effect_histograms(
+    spark: SparkSession, data_dir: str, subset: str = "all", store_dir: str | None = None
+) -> DataFrame:
     """Show how widely the unpenalised movie, user, year and age effects are spread."""
-    model = _unpenalised_model(Inputs(spark, data_dir))
-    histograms = concurrently(spark, [partial(_effect_histogram, effect) for effect in model.effects.values()])
+    inputs = Inputs(spark, data_dir, store_dir)
+    model = unpenalised_model(inputs.subset(subset, "ts"), inputs.ages)
+    histograms = concurrently(spark, [partial(effect_histogram, effect) for effect in model.effects.values()])
     return stack("term", dict(zip(map(term_of, model.effects), histograms)))
 
 
-def smooth_user_effect_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def smooth_user_effect_trend(
+    spark: SparkSession, data_dir: str, subset: str = "all", store_dir: str | None = None
+) -> DataFrame:
     """Smooth all users' effects against their ids by local regression, to reveal any drift across accounts."""
-    return smooth_trend(_user_effects(Inputs(spark, data_dir)), "user_id", "b_user")
+    return smooth_trend(_user_effects(Inputs(spark, data_dir, store_dir).subset(subset)), "user_id", "b_user")
 
 
-def spline_user_effect_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def spline_user_effect_trend(
+    spark: SparkSession, data_dir: str, subset: str = "all", store_dir: str | None = None
+) -> DataFrame:
     """Smooth all users' effects against their ids with a spline that chooses its own smoothness."""
-    return spline_trend(_user_effects(Inputs(spark, data_dir)), "user_id", "b_user")
+    return spline_trend(_user_effects(Inputs(spark, data_dir, store_dir).subset(subset)), "user_id", "b_user")
 
 
 def screen_rating_year(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -103,19 +112,27 @@ def screen_rating_year(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     The smoothed means are published as ``year_curve``, and the spread of the effects as ``year_effect_histogram``.
     """
-    split, output = Inputs(spark, data_dir, output_dir).split("ts"), OutputFolder(spark, output_dir)
+    split = Inputs(spark, data_dir, output_dir, may_publish=True).split("ts")
+    return screen_years(split, OutputFolder(spark, output_dir))
+
+
+def screen_years(split: Split, output: OutputFolder) -> DataFrame:
+    """:func:`screen_rating_year` for any split whose rows have ``ts`` or ``year_rated``."""
+
+    def dated(rows: DataFrame) -> DataFrame:
+        return rows if "year_rated" in rows.columns else add_rating_year(rows)
 
     def means() -> DataFrame:
-        rows = materialize(group_means(add_rating_year(split.development), ["year_rated"]))
+        rows = materialize(group_means(dated(split.development), ["year_rated"]))
         output.table("year_curve").replace(smooth_trend(rows, "year_rated", "mean_rating"))
         return rows
 
     def effects() -> Lookup:
-        model = fit_bias_model(add_rating_year(split.train), keys=("item_id", "user_id", "year_rated"), penalty=0)
-        output.table("year_effect_histogram").replace(_effect_histogram(model.effects["year_rated"]))
+        model = fit_bias_model(dated(split.train), keys=("item_id", "user_id", "year_rated"), penalty=0)
+        output.table("year_effect_histogram").replace(effect_histogram(model.effects["year_rated"]))
         return model.effects["year_rated"]
 
-    by_year, leftover = concurrently(spark, [means, effects])
+    by_year, leftover = concurrently(output.spark, [means, effects])
     return leftover.join(by_year).selectExpr(
         "year_rated", "n", "mean_rating", "coalesce(n_year, 0) AS n_train", "b_year"
     )
@@ -127,11 +144,16 @@ def screen_item_age(spark: SparkSession, data_dir: str, output_dir: str | None =
     Every row also has the ``r_squared`` of the linear trend of these means, and the ``correlation`` of age with
     the movie's mean rating. Published with it are ``age_curves``, ``age_regression`` and ``age_effect_histogram``.
     """
-    inputs, output = Inputs(spark, data_dir, output_dir), OutputFolder(spark, output_dir)
-    split = inputs.split()
+    inputs = Inputs(spark, data_dir, output_dir, may_publish=True)
+    return screen_ages(inputs.split(), inputs.ages, OutputFolder(spark, output_dir))
+
+
+def screen_ages(split: Split, ages: DataFrame, output: OutputFolder) -> DataFrame:
+    """:func:`screen_item_age` for any split, given (item_id, item_age)."""
+    spark = output.spark
 
     def means() -> DataFrame:
-        items = materialize(group_means(split.development, ["item_id"]).join(inputs.ages, "item_id", "left"))
+        items = materialize(group_means(split.development, ["item_id"]).join(ages, "item_id", "left"))
         rows = materialize(pool_means(items, ["item_age"]))
         band = filter_open_range(rows, "item_age", *TREND_AGES)
         r_squared, correlation, _, _ = concurrently(
@@ -149,8 +171,8 @@ def screen_item_age(spark: SparkSession, data_dir: str, output_dir: str | None =
         return rows.withColumns({name: F.lit(value).cast("double") for name, value in figures.items()})
 
     def effects() -> Lookup:
-        leftover = fit_bias_model(split.train, inputs.ages, penalty=0).effects["item_age"]
-        output.table("age_effect_histogram").replace(_effect_histogram(leftover))
+        leftover = fit_bias_model(split.train, ages, penalty=0).effects["item_age"]
+        output.table("age_effect_histogram").replace(effect_histogram(leftover))
         return leftover
 
     by_age, leftover = concurrently(spark, [means, effects])
@@ -173,15 +195,16 @@ def _smooth_series(spark: SparkSession, series: dict[str, tuple[DataFrame, str]]
     return stack("series", dict(zip(series, curves)))
 
 
-def _unpenalised_model(inputs: Inputs) -> BiasModel:
-    model = fit_bias_model(inputs.ratings, inputs.ages, keys=("item_id", "user_id"), penalty=0)
-    residuals = add_rating_year(model.residuals(inputs.ratings))
-    return model.with_effects(model.leftover_effects(residuals, ["year_rated", "item_age"]))
+def _user_effects(ratings: DataFrame) -> DataFrame:
+    return fit_bias_model(ratings, keys=("item_id", "user_id"), penalty=0).effects["user_id"].table
 
 
-def _user_effects(inputs: Inputs) -> DataFrame:
-    return fit_bias_model(inputs.ratings, keys=("item_id", "user_id"), penalty=0).effects["user_id"].table
+def unpenalised_model(ratings: DataFrame, ages: DataFrame) -> BiasModel:
+    """The plain movie and user effects, and the year and age effects of what these two leave."""
+    model = fit_bias_model(ratings, ages, keys=("item_id", "user_id"), penalty=0)
+    residuals = add_rating_year(model.residuals(ratings))
+    return model.with_effects(model.leftover_effects(residuals, ["year_rated", "item_age"]))
 
 
-def _effect_histogram(effect: Lookup) -> DataFrame:
+def effect_histogram(effect: Lookup) -> DataFrame:
     return histogram(effect.table, f"b_{term_of(*effect.keys)}", EFFECT_BINS, MIN_EFFECT_SPREAD)

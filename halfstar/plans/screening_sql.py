@@ -73,3 +73,9 @@ SELECT a.*, b_third AS b_age,
        (SELECT nullif(corr(item_mean, item_age), 'NaN') FROM points WHERE item_age BETWEEN 26 AND 69) AS correlation
 FROM by_age a LEFT JOIN thirds ON third IS NOT DISTINCT FROM item_age
 """
+
+PREDICTOR_MEANS_AND_EFFECTS = f"""
+SELECT 'item_age' AS predictor, item_age AS key_value, n, mean_rating, b_age AS effect, r_squared, correlation
+FROM ({AGE_MEANS_AND_EFFECTS})
+UNION ALL SELECT 'year_rated', year_rated, n, mean_rating, b_year, NULL, NULL FROM ({YEARLY_MEANS_AND_EFFECTS})
+"""

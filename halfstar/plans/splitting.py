@@ -21,11 +21,11 @@ def three_way_split(spark: SparkSession, data_dir: str, output_dir: str | None =
     The sets are published as the partitions of the table ``split``, after a check that each row is in exactly one.
     """
     inputs, table = Inputs(spark, data_dir), OutputFolder(spark, output_dir).table("split")
-    tag, split = concurrently(
-        spark, [lambda: inputs.split_tag(seed), lambda: splits.three_way_split(inputs.ratings, seed=seed)]
+    origin, split = concurrently(
+        spark, [lambda: inputs.fingerprint("ratings"), lambda: splits.three_way_split(inputs.ratings, seed=seed)]
     )
     check = partial(splits.check_partition, original=inputs.ratings)
-    return table.replace(split.rows, ["split"], check, run=tag).select("rating_id", "split")
+    return table.replace(split.rows, ["split"], check, inputs=origin, seed=seed).select("rating_id", "split")
 
 
 def covered_holdout(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 1) -> DataFrame:
@@ -50,7 +50,7 @@ def split_balance_report(spark: SparkSession, data_dir: str, store_dir: str | No
 
     def untrained(key: str) -> Lookup:
         flag = f"untrained_{key}"
-        return Lookup(materialize(rows.groupBy(key).agg(F.expr(f"every(split != 'train') AS {flag}")).where(flag)), key)
+        return Lookup.of(rows.groupBy(key).agg(F.expr(f"every(split != 'train') AS {flag}")).where(flag), key)
 
     flagged = join_all(rows, concurrently(spark, [partial(untrained, key) for key in ("item_id", "user_id")]))
     counts = materialize(

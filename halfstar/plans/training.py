@@ -7,14 +7,15 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.errors import StalledFitError
 from halfstar.models import bias, tuning
 from halfstar.models.bias import DEFAULT_PENALTY, BiasModel
 from halfstar.models.grid import Penalties, score_grid
 from halfstar.models.joint import fit_jointly
 from halfstar.models.metrics import compare_nested_models, rmse, validation_score
 from halfstar.operators.relational import append_rows
-from halfstar.plans.inputs import Inputs
-from halfstar.plans.maintenance import log_new_events
+from halfstar.plans.inputs import MODEL_TABLES, Inputs
+from halfstar.plans.maintenance import log_new_rows
 from halfstar.runtime import concurrently, small_frame
 from halfstar.sources.published import OutputFolder
 
@@ -68,35 +69,55 @@ def fit_bias_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, penalty: float = DEFAULT_PENALTY
 ) -> DataFrame:
     """Fit the model on the whole history, publish it as ``model`` and return the stored effects."""
-    return Inputs(spark, data_dir).fit_history(penalty).save(OutputFolder(spark, output_dir).table("model")).terms()
+    inputs = Inputs(spark, data_dir)
+    origin = inputs.fingerprint(*MODEL_TABLES)
+    return inputs.fit_history(penalty).save(OutputFolder(spark, output_dir).table("model"), inputs=origin).terms()
 
 
 def joint_penalised_fit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, penalty: float = DEFAULT_PENALTY
 ) -> DataFrame:
-    """Solve for the movie, user and age effects together; ``joint_fit_report`` tells whether the fit converged."""
-    inputs = Inputs(spark, data_dir)
-    fit = fit_jointly(inputs.ratings, inputs.ages, penalty)
-    report = small_frame(spark, [(fit.converged, fit.sweeps, fit.gap)], "converged boolean, sweeps int, gap double")
-    OutputFolder(spark, output_dir).table("joint_fit_report").replace(report)
+    """Solve for the movie, user and age effects together.
+
+    ``joint_fit_report`` tells whether the fit converged. If it did not, the job fails rather than return its effects.
+    """
+    inputs, table = Inputs(spark, data_dir), OutputFolder(spark, output_dir).table("joint_fit_report")
+
+    def report(converged: bool, sweeps: int, gap: float) -> None:
+        table.replace(small_frame(spark, [(converged, sweeps, gap)], "converged boolean, sweeps int, gap double"))
+
+    try:
+        fit = fit_jointly(inputs.ratings, inputs.ages, penalty)
+    except StalledFitError as stall:
+        report(False, stall.sweeps, stall.gap)
+        raise
+    report(True, fit.sweeps, fit.gap)
     return fit.model.terms().where("term != 'mu'")
 
 
 def refresh_bias_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish a next version of ``model`` that includes the feed, and show each effect next to its old value.
 
-    New ratings move the mean and with it every effect, so the model is refitted, at its stored penalty. Events
-    are logged once in ``feed_events``; a run that brings no new ones publishes nothing and gives the same rows.
+    New ratings move the mean and with it every effect, so the model is refitted, at its stored penalty. Events are
+    logged once in ``feed_events``. A run without new ones, and with the history, the catalogue and the corrections
+    unchanged, publishes nothing and gives the same rows.
     """
     output = OutputFolder(spark, output_dir)
-    inputs = Inputs(spark, data_dir, output.path)
+    inputs = Inputs(spark, data_dir, output.path, may_publish=True)
     table, log = output.table("model"), output.table("feed_events")
-    stored, logged = concurrently(spark, [inputs.model, lambda: log_new_events(log, inputs.events)])
-    if table.note("log_version", 0) < logged:
+    origin, logged, _ = concurrently(
+        spark,
+        [
+            lambda: inputs.fingerprint(*MODEL_TABLES),
+            lambda: log_new_rows(log, inputs.events, "event_id"),
+            lambda: table.exists() or inputs.model(),
+        ],
+    )
+    if (table.note("inputs"), table.note("log_version")) != (origin, logged):
         columns = ("user_id", "item_id", "rating")
         ratings = append_rows(inputs.ratings.select(*columns), log.read(logged).select(*columns))
-        refitted = bias.fit_bias_model(ratings, inputs.ages, penalty=stored.penalty)
-        refitted.save(table, log_version=logged)
+        refitted = bias.fit_bias_model(ratings, inputs.ages, penalty=table.note("penalty"))
+        refitted.save(table, inputs=origin, log_version=logged)
 
     version = table.manifest().version
     new, old = (BiasModel.load(table, number).terms() for number in (version, version - 1))
@@ -111,8 +132,8 @@ def tune_and_publish_model(spark: SparkSession, data_dir: str, output_dir: str |
     a rerun on the same files skips the stages that are done.
     """
     output = OutputFolder(spark, output_dir)
-    inputs = Inputs(spark, data_dir, output.path)
-    run, table = inputs.fingerprint("ratings", "movies", "year_overrides"), output.table("model")
+    inputs = Inputs(spark, data_dir, output.path, may_publish=True)
+    run, table = inputs.fingerprint(*MODEL_TABLES), output.table("model")
     if table.note("run") != run:
         split = inputs.split()
         curve = output.table("tuning_curve").resume(
@@ -121,7 +142,8 @@ def tune_and_publish_model(spark: SparkSession, data_dir: str, output_dir: str |
         penalty, test_rmse = tuning.best_penalty(curve).select("penalty", "rmse").first() or (DEFAULT_PENALTY, None)
         model = bias.fit_bias_model(split.development, inputs.ages, penalty=penalty)
         score = rmse(model.predict(split.validation)).first()
-        model.save(table, run=run, test_rmse=test_rmse, validation_rmse=score.rmse, n_scored=score.n_scored)
+        figures = {"test_rmse": test_rmse, "validation_rmse": score.rmse, "n_scored": score.n_scored}
+        model.save(table, run=run, inputs=run, **figures)
 
     notes = table.manifest().notes
     row = [notes[name] for name in ("penalty", "test_rmse", "validation_rmse", "n_scored")]

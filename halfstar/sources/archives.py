@@ -15,16 +15,17 @@ import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.errors import DataCheckError
+from halfstar.operators.lookup import Lookup
+from halfstar.operators.ranking import with_global_rank
 from halfstar.operators.relational import latest_per_key
-from halfstar.runtime import materialize, small_frame
+from halfstar.runtime import materialize
+from halfstar.sources.files import Folder, listed_paths
 from halfstar.sources.text import ITEM_FIELDS, parse_item_lines, parse_rating_lines, rejected_rating_lines
 
 # Executors need not have this package installed.
@@ -92,19 +93,23 @@ class UnpackedArchives:
 
 
 def read_archives(spark: SparkSession, folder: str, layout: ArchiveLayout = ArchiveLayout()) -> DataFrame:
-    """The ``*.zip`` files under a folder as (archive_id, path, content). Each name must carry its own number."""
-    files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.zip", recursiveFileLookup=True)
-    archive_id = F.regexp_extract("path", layout.id_pattern, 1).try_cast("bigint").alias("archive_id")
-    paths = small_frame(spark, ([unquote(path)] for path in files.inputFiles()), "path string")
-    listed = paths.select(archive_id, "path")
-    numbers = listed.groupBy("archive_id").agg(F.count("*").alias("n"), F.min("path").alias("path"))
-    if clash := numbers.where("n > 1 OR archive_id IS NULL").first():
-        raise DataCheckError(f"{clash.path} has no arrival number of its own in its name")
+    """One zip file, or the ``*.zip`` files under a folder, as (archive_id, path, content).
+
+    An archive's id is the number in its name. Unless all have one of their own, they are numbered from 1 instead, by
+    such numbers as there are and then by path.
+    """
+    pattern = "*" if Folder(spark, folder).is_file else "*.[zZ][iI][pP]"
+    files = spark.read.format("binaryFile").load(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
+    number = F.regexp_extract("path", layout.id_pattern, 1).try_cast("bigint")
+    listed = listed_paths(files).select(number.alias("archive_id"), "path")
+    if listed.selectExpr("count(DISTINCT archive_id) < count(*)").first()[0]:
+        ranked, _ = with_global_rank(listed, [F.asc_nulls_last("archive_id"), "path"])
+        listed = ranked.selectExpr("rank + 1 AS archive_id", "path")
 
     # The scan skips empty files, which must be reported all the same, so they are taken from its listing.
-    filled = files.select(archive_id, "path", "content")
-    empty = listed.join(filled.select("archive_id"), "archive_id", "left_anti")
-    return filled.unionByName(empty.withColumn("content", F.lit(b"")))
+    filled = Lookup(listed, "path").join(files.select("path", "content"))
+    empty = listed.join(files.select("path"), "path", "left_anti").withColumn("content", F.lit(b""))
+    return filled.unionByName(empty).select("archive_id", "path", "content")
 
 
 def unpack_archives(archives: DataFrame, layout: ArchiveLayout = ArchiveLayout()) -> UnpackedArchives:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.operators.relational import content_fingerprint
 
@@ -23,6 +23,11 @@ class Folder:
         """The folder with its scheme spelt out, as other clients than Spark need it."""
         return self._fs.makeQualified(self._path).toUri().toASCIIString()
 
+    @property
+    def is_file(self) -> bool:
+        """Whether the path names a single file after all."""
+        return self._fs.isFile(self._path)
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._path_of(self._path, name))
 
@@ -50,4 +55,12 @@ def listing_fingerprint(spark: SparkSession, *paths: str) -> str:
     """A digest of the names, sizes and times of the files under some paths. No file is opened."""
     files = spark.read.format("binaryFile").load(list(paths), recursiveFileLookup=True)
     # The scan leaves out empty files, but its listing counts them.
-    return f"{len(files.inputFiles())}-{content_fingerprint(files.select('path', 'length', 'modificationTime'))}"
+    return f"{len(files._jdf.inputFiles())}-{content_fingerprint(files.select('path', 'length', 'modificationTime'))}"
+
+
+def listed_paths(files: DataFrame) -> DataFrame:
+    """The ``path`` of every file in a scan's listing, even an empty one. The listing stays where Spark keeps it."""
+    spark = files.sparkSession
+    listing = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    addresses = spark._jsparkSession.createDataset(listing, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(addresses.toDF(), spark).selectExpr("url_decode(replace(value, '+', '%2B')) AS path")

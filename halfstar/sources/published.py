@@ -12,7 +12,7 @@ import json
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
-from functools import partial, reduce
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,16 +67,28 @@ class PublishedTable:
         **notes: Any,
     ) -> DataFrame:
         """Publish ``df`` as the whole table and return it. ``check`` sees the written rows first and may raise."""
-        return self._publish(df, notes, keep=False, partition_by=partition_by, check=check)
+        manifest = self._write(df, self._newest_version() + 1, [], notes, partition_by)
+        rows = self._scan(manifest)
+        if check:
+            check(rows)
+        self._commit(manifest)
+        return rows
 
-    def append(self, df: DataFrame, **notes: Any) -> DataFrame:
-        """Add rows to the table and return all of it."""
-        return self._publish(df, notes, keep=True)
+    def append(self, df: DataFrame, after: int | None = None, **notes: Any) -> None:
+        """Add rows to the table. With ``after``, they take the place of those appended since that version."""
+        previous = self.manifest() or Manifest(0, [], df.schema.jsonValue(), False, {})
+        stored, new = StructType.fromJson(previous.schema).simpleString(), df.schema.simpleString()
+        if stored != new or previous.partitioned:
+            raise ValueError(f"Cannot append {new} to {self.path}, which is partitioned or holds {stored}")
+        kept = previous.folders if after is None else self.manifest(after).folders if after else []
+        self._commit(self._write(df, previous.version + 1, kept, previous.notes | notes))
 
     def append_once(self, df: DataFrame, delivery: str) -> DataFrame:
         """Add the rows of a named delivery, unless the table already holds it, and return the table."""
         deliveries = self.note("deliveries", [])
-        return self.read() if delivery in deliveries else self.append(df, deliveries=[*deliveries, delivery])
+        if delivery not in deliveries:
+            self.append(df, deliveries=[*deliveries, delivery])
+        return self.read()
 
     def initialise(self, build: Callable[[], DataFrame]) -> DataFrame:
         """Return the table, building its first version if there is none."""
@@ -121,42 +133,20 @@ class PublishedTable:
             raise FileNotFoundError(f"Nothing has been published at {self.path}")
         return manifest
 
-    def _publish(
-        self,
-        df: DataFrame,
-        notes: dict[str, Any],
-        keep: bool,
-        partition_by: Sequence[str] = (),
-        check: Callable[[DataFrame], None] | None = None,
-    ) -> DataFrame:
-        previous = self.manifest() or Manifest(0, [], {}, False, {})
-        if keep and previous.version:
-            stored, new = StructType.fromJson(previous.schema).simpleString(), df.schema.simpleString()
-            if stored != new:
-                raise ValueError(f"Cannot append {new} to {self.path}, which holds {stored}")
-        version = previous.version + 1
+    def _write(
+        self, df: DataFrame, version: int, kept: list[str], notes: dict[str, Any], partition_by: Sequence[str] = ()
+    ) -> Manifest:
         folder = f"v{version}-{uuid.uuid4().hex}"
         df.write.parquet(f"{self.path}/{folder}", partitionBy=list(partition_by))
-        manifest = Manifest(
-            version=version,
-            folders=[*previous.folders, folder] if keep else [folder],
-            schema=df.schema.jsonValue(),
-            partitioned=previous.partitioned if keep else bool(partition_by),
-            notes=previous.notes | notes if keep else notes,
-        )
-        rows = self._scan(manifest)
-        if check:
-            check(rows)
-        self._manifests.create_text(_manifest_name(version), json.dumps(asdict(manifest)))
-        return rows
+        return Manifest(version, [*kept, folder], df.schema.jsonValue(), bool(partition_by), notes)
+
+    def _commit(self, manifest: Manifest) -> None:
+        self._manifests.create_text(_manifest_name(manifest.version), json.dumps(asdict(manifest)))
 
     def _scan(self, manifest: Manifest, skip: Sequence[str] = ()) -> DataFrame:
         schema = StructType.fromJson(manifest.schema)
         paths = [f"{self.path}/{folder}" for folder in sorted(set(manifest.folders) - set(skip))]
-        # Spark discovers partition columns below one root at a time.
-        roots = [[path] for path in paths] if manifest.partitioned and paths else [paths]
-        scans = (self.spark.read.schema(schema).parquet(*root) for root in roots)
-        return reduce(DataFrame.unionByName, scans).select(*schema.names)
+        return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
 
 
 def _manifest_name(version: int) -> str:
@@ -164,14 +154,18 @@ def _manifest_name(version: int) -> str:
 
 
 class OutputFolder:
-    """The folder a job publishes its tables to. Without a path, a new one is taken in shared scratch space."""
+    """The folder a job publishes its tables to. Without a path, a new one is taken in shared scratch space.
+
+    A ``prefix`` on the tables' names keeps them apart from those that other jobs make from other data.
+    """
 
-    def __init__(self, spark: SparkSession, path: str | None = None):
+    def __init__(self, spark: SparkSession, path: str | None = None, prefix: str = ""):
         self.spark = spark
         self.path = path or scratch_folder(spark, "output")
+        self.prefix = prefix
 
     def table(self, name: str) -> PublishedTable:
-        return PublishedTable(self.spark, f"{self.path}/{name}")
+        return PublishedTable(self.spark, f"{self.path}/{self.prefix}{name}")
 
     def publish(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several tables at the same time and return their stored rows."""

@@ -14,7 +14,7 @@ from halfstar.plans.inputs import Inputs
 from halfstar.sources.published import OutputFolder
 from halfstar.sources.tables import stream_table
 from halfstar.streaming.runner import first_deliveries, run_stream
-from halfstar.streaming.sinks import TotalsSink, UpsertSink
+from halfstar.streaming.sinks import TotalsSink, UpsertSink, current_rows
 
 WINDOW_DAYS = 7
 
@@ -29,7 +29,8 @@ def stream_item_effects(
     """Keep each movie's count, mean and shrunken effect current while users rate and revise.
 
     ``live_ratings`` holds each pair's latest rating and ``live_item_totals`` each movie's count and sum, from which
-    a revised rating is taken out again. The overall mean moves with every event, so effects are worked out on reading.
+    a revised rating is taken out again. The overall mean moves with every event, and every effect with it, so
+    :func:`live_item_effects` works the effects out on reading.
     """
     output = OutputFolder(spark, output_dir)
     latest = (
@@ -44,14 +45,15 @@ def stream_item_effects(
         added, replaced = batch.selectExpr("item_id", "1 AS n", "rating AS total"), current.stored_rows(batch)
         return added if replaced is None else added.union(replaced.selectExpr("item_id", "-1", "-rating"))
 
-    def with_mean(sums: DataFrame) -> DataFrame:
-        return sums.withColumn("mean_rating", F.col("total") / F.col("n"))
-
-    totals = TotalsSink(output.table("live_item_totals"), ["item_id"], changes, with_mean)
+    totals = TotalsSink(output.table("live_item_totals"), ["item_id"], changes, _with_mean)
     # The totals go first, because they need the ratings as they were before the batch.
-    run_stream(latest, output, "live_ratings", [totals, current], "update", every)
+    run_stream(latest, output, "live_ratings", [totals, current], every)
+    return live_item_effects(spark, output.path, penalty)
+
 
-    items = totals.read()
+def live_item_effects(spark: SparkSession, store_dir: str, penalty: float = DEFAULT_PENALTY) -> DataFrame:
+    """Read each movie's count, mean and shrunken effect as of the latest batch, while the stream runs or after."""
+    items = current_rows(OutputFolder(spark, store_dir).table("live_item_totals"))
     mu = double_sql(items.selectExpr("sum(total) / sum(n)").first()[0])
     return items.selectExpr(
         "item_id", "n", "mean_rating", f"(total - n * {mu}) / (n + {double_sql(penalty)}) AS b_item"
@@ -103,12 +105,17 @@ def stream_weekly_item_activity(
         .where(f"item_id IS NOT NULL AND ts >= received_ts - {WINDOW_DAYS * SECONDS_PER_DAY}")
         .select("event_id", "item_id", "rating", utc_day("ts").alias("day"))
     )
-    windows = (
-        first_deliveries(timely)
-        .selectExpr("item_id", "rating", f"explode(sequence(day - {WINDOW_DAYS - 1}, day)) AS first_day")
-        .groupBy(F.date_from_unix_date("first_day").alias("window_start"), "item_id")
-        .agg(F.count("*").alias("n"), F.avg("rating").alias("mean_rating"))
-    )
-    sink = UpsertSink(output.table("weekly_item_activity"), ["window_start", "item_id"])
-    run_stream(windows, output, "weekly_item_activity", [sink], "update", every)
-    return sink.read()
+
+    def windows(batch: DataFrame) -> DataFrame:
+        spread = batch.withColumn("first_day", F.expr(f"explode(sequence(day - {WINDOW_DAYS - 1}, day))"))
+        start = "date_from_unix_date(first_day) AS window_start"
+        return spread.selectExpr(start, "item_id", "1 AS n", "rating AS total")
+
+    table = output.table("weekly_item_activity")
+    sink = TotalsSink(table, ["window_start", "item_id"], windows, _with_mean, slot_key="window_start")
+    run_stream(first_deliveries(timely), output, "weekly_item_activity", [sink], every)
+    return sink.read().drop("total")
+
+
+def _with_mean(sums: DataFrame) -> DataFrame:
+    return sums.withColumn("mean_rating", F.col("total") / F.col("n"))

@@ -2,21 +2,16 @@
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from halfstar.runtime import is_local, materialize
 from halfstar.sources.published import OutputFolder
 from halfstar.streaming.sinks import AppendSink
 
-# Executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # An event may come again at any time, so state cannot expire and has to live on disk rather than on the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -30,26 +25,17 @@ STATE_SETTINGS = {
 def first_deliveries(feed: DataFrame) -> DataFrame:
     """Each event of a stream once, however late its copies arrive; for that reason there is no watermark.
 
-    A streaming de-duplication has no map-side step, so copies are thinned before the shuffle. Otherwise a sender
-    stuck in a retry loop would load a single task.
+    Unlike ``dropDuplicates``, an aggregate merges copies before the shuffle, so a sender stuck in a retry loop does
+    not load a single task. It passes an event on while all its deliveries bear the time of one and the same batch.
     """
-    return feed.mapInArrow(_drop_copies, feed.schema).dropDuplicates(["event_id"])
-
-
-def _drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield batch.filter(~batch["event_id"].to_pandas().duplicated().to_numpy())
+    deliveries = feed.withColumn("_batch_time", F.current_timestamp()).groupBy(*feed.columns)
+    return deliveries.agg(F.expr("min(_batch_time) = max(_batch_time) AS _is_new")).where("_is_new").drop("_is_new")
 
 
 def run_stream(
-    stream: DataFrame,
-    output: OutputFolder,
-    name: str,
-    sinks: Sequence[AppendSink],
-    mode: str = "append",
-    every: str | None = None,
+    stream: DataFrame, output: OutputFolder, name: str, sinks: Sequence[AppendSink], every: str | None = None
 ) -> None:
-    """Feed each micro-batch to the sinks in order, until the input is used up or, with ``every``, for good."""
+    """Feed each batch's changed rows to the sinks in order, until the input ends or, with ``every``, for good."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # Computing the batch in full, once, also commits its state when every sink has already seen it.
@@ -57,7 +43,7 @@ def run_stream(
         for sink in sinks:
             sink.write(rows, batch_id)
 
-    writer = stream.writeStream.outputMode(mode).foreachBatch(write)
+    writer = stream.writeStream.outputMode("update").foreachBatch(write)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with _stream_defaults(stream.sparkSession):
         query = writer.start(checkpointLocation=f"{output.path}/_checkpoints/{name}")

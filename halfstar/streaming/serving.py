@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.dates import SECONDS_PER_DAY, utc_date
 from halfstar.functions.values import is_one_of
+from halfstar.models.bias import BiasModel
 from halfstar.operators.lookup import many_to_many
 from halfstar.operators.pairs import PAIR
 from halfstar.operators.relational import finite_rows
@@ -24,10 +25,10 @@ def stream_score_requests(
 ) -> DataFrame:
     """Answer each request once from the stored ``model`` and append the answer to ``answers``.
 
-    The model is fitted first if there is none.
+    The model is fitted first if there is none. The stream keeps to it for good, in a copy called ``answers_model``.
     """
     output = OutputFolder(spark, output_dir)
-    model = Inputs(spark, data_dir, output.path).model()
+    model = _fixed_model(data_dir, output, "answers")
     sink = AppendSink(
         output.table("answers"), lambda batch: model.predict(batch).select(
             "request_id", "user_id", "item_id", "prediction"
@@ -42,10 +43,11 @@ def stream_daily_rmse(
 ) -> DataFrame:
     """Track the stored ``model``'s error and coverage on the feed, per UTC day of rating.
 
-    ``daily_errors`` holds each day's score with the sums behind it, so a late event still corrects its day.
+    ``daily_errors`` holds each day's score with the sums behind it, so a late event still corrects its day. All
+    days are scored by the model of the first start, which is kept as ``daily_errors_model``.
     """
     output = OutputFolder(spark, output_dir)
-    model = Inputs(spark, data_dir, output.path).model()
+    model = _fixed_model(data_dir, output, "daily_errors")
 
     def errors(batch: DataFrame) -> DataFrame:
         return model.residuals(batch).select(
@@ -81,7 +83,7 @@ def stream_request_outcomes(
         .dropna(subset=[*PAIR, "ts"])
         .withColumn("day", F.floor(F.col("ts") / SECONDS_PER_DAY))
     )
-    log = AppendSink(output.table("requests_and_events"), lambda batch: batch.sortWithinPartitions("day"))
+    log = AppendSink(output.table("requests_and_events"), order_by="day")
 
     def new_outcomes(batch: DataFrame) -> DataFrame:
         if not log.table.exists():
@@ -95,6 +97,15 @@ def stream_request_outcomes(
     return sink.read()
 
 
+def _fixed_model(data_dir: str, output: OutputFolder, stream: str) -> BiasModel:
+    """The model that a stream first started with. As a copy, it outlasts the expiry of old versions of ``model``."""
+    table = output.table(f"{stream}_model")
+    if not table.exists():
+        model = Inputs(output.spark, data_dir, output.path, may_publish=True).model()
+        model.save(table, model_version=output.table("model").manifest().version)
+    return BiasModel.load(table)
+
+
 def _days_around(log: DataFrame, batch: DataFrame) -> DataFrame:
     """The log's rows within a day of the batch's days, as a filter on the scan, unless these are too many."""
     days = batch.select("day").distinct().take(MAX_FILTER_DAYS + 1)

@@ -7,12 +7,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.lookup import Lookup
+from halfstar.functions.values import is_one_of
+from halfstar.operators.lookup import Lookup, key_slot
 from halfstar.operators.relational import latest_per_key
 from halfstar.runtime import materialize
 from halfstar.sources.published import PublishedTable
 
-COMPACT_AFTER_BATCHES = 32
+COMPACT_AFTER_BATCHES = 8
+
+_BOOKKEEPING = ("batch_id", "key_slot")
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -24,7 +27,7 @@ def current_rows(table: PublishedTable) -> DataFrame:
     if "keys" not in manifest.notes:
         return rows
     newest = rows if len(manifest.folders) == 1 else latest_per_key(rows, manifest.notes["keys"], ["batch_id"])
-    return newest.drop("batch_id")
+    return newest.drop(*_BOOKKEEPING)
 
 
 def _unchanged(rows: DataFrame) -> DataFrame:
@@ -32,11 +35,17 @@ def _unchanged(rows: DataFrame) -> DataFrame:
 
 
 class AppendSink:
-    """Appends ``transform`` of each micro-batch to a table. A batch that is replayed after a stop is skipped."""
+    """Appends ``transform`` of each micro-batch to a table. A batch that is replayed after a stop is skipped.
+
+    Every few batches are merged into one folder, every few such folders into a larger one, and so on. The number of
+    folders, and of times that a row is rewritten, thus grows only with the logarithm of the stream's age. Files are
+    sorted by ``order_by``, so that a filter on that column skips most of them.
+    """
 
-    def __init__(self, table: PublishedTable, transform: Transform = _unchanged):
+    def __init__(self, table: PublishedTable, transform: Transform = _unchanged, order_by: str | None = None):
         self.table = table
         self.transform = transform
+        self.order_by = order_by
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         last = self.table.note("batch_id")
@@ -49,32 +58,52 @@ class AppendSink:
         return current_rows(self.table)
 
     def _publish(self, rows: DataFrame, batch_id: int) -> None:
-        self.table.append(rows, batch_id=batch_id)
+        self._append(rows, batch_id=batch_id)
+
+    def _append(self, rows: DataFrame, **notes: object) -> None:
+        version = manifest.version + 1 if (manifest := self.table.manifest()) else 1
+        n_batches = 1
+        while version % (n_batches * COMPACT_AFTER_BATCHES) == 0:
+            n_batches *= COMPACT_AFTER_BATCHES
+        if n_batches > 1:
+            rows = self._merged(self.table.read(after=version - n_batches).unionByName(rows))
+            rows = rows.orderBy(self.order_by) if self.order_by else rows
+        elif self.order_by:
+            rows = rows.sortWithinPartitions(self.order_by)
+        self.table.append(rows, after=version - n_batches, **notes)
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return rows
 
 
 class UpsertSink(AppendSink):
-    """Keeps the newest row per key. A batch writes only its changed rows, and the table is compacted now and then."""
+    """Keeps the newest row per key. A batch writes only its changed rows.
 
-    def __init__(self, table: PublishedTable, keys: Sequence[str], transform: Transform = _unchanged):
-        super().__init__(table, transform)
+    Rows are stored in the order of a hash slot of their keys, and a batch reads only the slots that it touches. If
+    batches are confined to few values of one key, such as the latest days, name that one as ``slot_key``.
+    """
+
+    def __init__(
+        self, table: PublishedTable, keys: Sequence[str], transform: Transform = _unchanged, slot_key: str | None = None
+    ):
+        super().__init__(table, transform, order_by="key_slot")
         self.keys = keys
+        self._slot = key_slot(slot_key) if slot_key else key_slot(*keys)
 
     def stored_rows(self, changes: DataFrame) -> DataFrame | None:
         """The current rows for the keys in ``changes``, or None before the first batch."""
         if not self.table.exists():
             return None
+        slots = changes.select(self._slot).distinct().toArrow()[0].to_pylist()
+        nearby = self.table.read().where(is_one_of("key_slot", slots))
         wanted = Lookup(changes.select(*self.keys), *self.keys)
-        return self._newest(wanted.join(self.table.read(), "left_semi")).drop("batch_id")
+        return self._merged(wanted.join(nearby, "left_semi")).drop(*_BOOKKEEPING)
 
     def _publish(self, rows: DataFrame, batch_id: int) -> None:
-        changes = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        notes = {"batch_id": batch_id, "keys": list(self.keys)}
-        if self.table.exists() and len(self.table.manifest().folders) >= COMPACT_AFTER_BATCHES:
-            self.table.replace(self._newest(self.table.read().unionByName(changes)), **notes)
-        else:
-            self.table.append(changes, **notes)
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
+        changes = rows.withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "key_slot": self._slot})
+        self._append(changes, batch_id=batch_id, keys=list(self.keys))
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.keys, ["batch_id"])
 
 
@@ -90,8 +119,9 @@ class TotalsSink(UpsertSink):
         keys: Sequence[str],
         transform: Transform = _unchanged,
         finish: Transform = _unchanged,
+        slot_key: str | None = None,
     ):
-        super().__init__(table, keys, transform)
+        super().__init__(table, keys, transform, slot_key)
         self.finish = finish
 
     def _publish(self, rows: DataFrame, batch_id: int) -> None:

@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pytest
 
-from halfstar.models import tuning
+from halfstar.errors import StalledFitError
+from halfstar.models import joint, tuning
+from halfstar.models.backtest import PERIODS_PER_SPAN
 from halfstar.models.bias import BiasModel, fit_bias_model, mean_model
 from halfstar.models.joint import fit_jointly
 from halfstar.models.metrics import compare_nested_models, rmse
-from halfstar.plans import training
+from halfstar.plans import evaluation, training
+from halfstar.plans.evaluation_sql import YEARLY_BACKTEST_ERRORS
 from halfstar.plans.inputs import Inputs
 from halfstar.plans.inputs_sql import PREPARED
 from halfstar.runtime import small_frame
 from halfstar.sources.published import OutputFolder, PublishedTable
-from tests.support import NAN, assert_rows, run_sql
+from tests.support import NAN, assert_matches_sql, assert_rows, run_sql, write_tables
 
 SCHEMA = "user_id bigint, item_id bigint, rating double"
 TRAIN = [(1, 1, 5.0), (1, 2, 4.0), (2, 1, 3.0), (2, 3, 3.5), (3, 2, 1.0), (3, 3, 3.0), (4, 1, 4.0), (4, 3, 4.5)]
@@ -93,6 +98,17 @@ def test_the_refined_penalty_is_as_good_as_a_dense_grid(spark, data_dir):
     assert_rows(refit.drop("n_total"), [(best.rmse, best.n_scored)])
 
 
+def test_a_backtest_copes_with_the_many_years_of_times_in_milliseconds(spark, tmp_path, either_join):
+    rng = np.random.default_rng(3)
+    times = rng.integers(10**9, 11 * 10**8, 900) * np.where(np.arange(900) % 10, 1, 1000)
+    rows = [(n, *rng.integers(0, 25, 2).tolist(), float(rng.integers(1, 6)), int(ts)) for n, ts in enumerate(times)]
+    movies = [(item, f"Film ({1990 + item % 4})", None) for item in range(20)]
+    data_dir = write_tables(tmp_path, {"ratings": rows, "movies": movies})
+    errors = evaluation.yearly_backtest(spark, data_dir)
+    assert errors.count() > 2 * PERIODS_PER_SPAN
+    assert_matches_sql(errors, YEARLY_BACKTEST_ERRORS, data_dir)
+
+
 def test_a_joint_fit_converges_to_the_ridge_solution(train, ages):
     levels = [
         ("item", 1), ("item", 2), ("item", 3), *(("user", user) for user in range(1, 5)), ("age", 25), ("age", 60)
@@ -104,10 +120,18 @@ def test_a_joint_fit_converges_to_the_ridge_solution(train, ages):
     solution = np.linalg.solve(design.T @ design + 4.5 * np.eye(len(levels)), design.T @ target)
 
     fit = fit_jointly(train, ages, tolerance=1e-6)
-    assert fit.converged
+    assert fit.gap <= 1e-6
     effects = fit.model.terms().where("term != 'mu'").drop("n")
     assert_rows(effects, [(*level, value) for level, value in zip(levels, solution.tolist())], tolerance=1e-5)
-    assert not fit_jointly(train, ages, tolerance=1e-6, max_sweeps=1).converged
+
+
+def test_a_joint_fit_that_stalls_is_reported_and_returns_no_effects(spark, odd_dir, output, monkeypatch):
+    gaps = iter([0.5, 0.6, 0.4, 0.4, NAN])
+    monkeypatch.setattr(joint, "_gap_and_shift", lambda users, ages: (next(gaps), 0.0))
+    monkeypatch.setattr(training, "fit_jointly", partial(fit_jointly, patience=2))
+    with pytest.raises(StalledFitError, match="after 5 sweeps"):
+        training.joint_penalised_fit(spark, odd_dir, output.path)
+    assert_rows(output.table("joint_fit_report").read(), [(False, 5, NAN)])
 
 
 def test_no_jointly_fitted_effect_can_be_improved_alone(spark, data_dir, tmp_path):

@@ -9,11 +9,13 @@ from pathlib import Path
 
 import pytest
 
+from halfstar import cli
 from halfstar.errors import DataCheckError
 from halfstar.plans import ingestion
 from halfstar.plans.analysis import analyse_archive_folder
 from halfstar.plans.preparation_sql import IMPLAUSIBLE_RELEASE_YEARS
 from halfstar.plans.profiling_sql import DATASET_CHECKS
+from halfstar.plans.screening_sql import PREDICTOR_MEANS_AND_EFFECTS
 from halfstar.plans.splitting_sql import SPLIT_LABELS
 from halfstar.plans.training_sql import NESTED_MODEL_ERRORS, TUNING_CURVE, VALIDATION_ERROR
 from halfstar.runtime import small_frame
@@ -27,16 +29,21 @@ ARCHIVES = odd_tables()["rating_archives"]
 RATINGS, MOVIES = "export/ratings.dat", "export/movies.dat"
 READABLE = (1, 2, 3, 4, 5)
 STAGES = (
-    "archive_catalogue",
+    "catalogue",
     "prepared",
-    "unreadable_archives",
-    "archive_rejects",
+    "rejects",
     "split",
     "year_audit",
     "data_checks",
     "model",
     "model_comparison",
     "tuning_curve",
+    "screening",
+    "year_curve",
+    "year_effect_histogram",
+    "age_curves",
+    "age_regression",
+    "age_effect_histogram",
 )
 
 
@@ -148,22 +155,35 @@ def test_loading_a_folder_of_archives_twice_gives_each_rating_once(spark, inbox,
     assert_rows(output.table("archive_rejects").read(), rejects)
 
 
-@pytest.mark.parametrize("name", ["unnumbered.zip", "copy-of-1.zip"])
-def test_each_archive_needs_a_number_of_its_own(spark, inbox, name):
-    (Path(inbox) / name).write_bytes(ARCHIVES[0][2])
-    with pytest.raises(DataCheckError, match="arrival number"):
-        archives.read_archives(spark, inbox)
+@pytest.mark.parametrize("names", [["b-2.zip", "a-10.zip", "é + 100%.x y.ZIP", "plain.zip"], ["a-7.zip", "b-7.zip"]])
+def test_archives_without_numbers_of_their_own_are_numbered_in_order(spark, tmp_path, names):
+    for size, name in enumerate(names):
+        (tmp_path / name).write_bytes(bytes(size))
+    found = archives.read_archives(spark, str(tmp_path)).collect()
+    expected = [(size + 1, name, size) for size, name in enumerate(names)]
+    assert_rows([(archive_id, Path(path).name, len(content)) for archive_id, path, content in found], expected)
+
+
+@pytest.mark.parametrize("name", ["export.zip", "download"])
+def test_one_plainly_named_file_loads_from_the_command_line_with_chosen_members(spark, tmp_path, output, name):
+    (tmp_path / name).write_bytes(zip_bytes({"data/r.txt": b"1::2::3.5::4\n", "data/m.txt": b"2::Title::Genre\n"}))
+    members = ["--ratings-member", "data/r.txt", "--movies-member", "data/m.txt"]
+    cli.main(["load_archive_folder", "--folder", str(tmp_path / name), "--output-dir", output.path, *members])
+    loaded = output.table("archive_ratings").read()
+    assert_rows(loaded, [(1, 1, 1, 2, 3.5, 4, "Title", "Genre")])
 
 
 def test_the_whole_analysis_resumes_after_a_stop_and_agrees_with_sql(spark, odd_dir, inbox, output, tmp_path):
     def analyse():
         return analyse_archive_folder(spark, inbox, table_path(odd_dir, "year_overrides"), output.path)
 
-    with stop_before_publishing("validation"):
+    with stop_before_publishing("archive_validation"):
         analyse()
-    finished = [output.table(name).manifest() for name in STAGES]
+    tables = [output.table("unreadable_archives"), *(output.table(f"archive_{name}") for name in STAGES)]
+    finished = [table.manifest() for table in tables]
     result = analyse().first()
-    assert all(finished) and finished == [output.table(name).manifest() for name in STAGES]
+    assert all(finished) and finished == [table.manifest() for table in tables]
+    assert not any(output.table(name).exists() for name in STAGES)
 
     movies = [(item, *text) for item, text in expected_catalogue().items()]
     loaded = write_tables(tmp_path / "loaded", {"movies": movies, "year_overrides": OVERRIDES})
@@ -176,9 +196,10 @@ def test_the_whole_analysis_resumes_after_a_stop_and_agrees_with_sql(spark, odd_
         "data_checks": DATASET_CHECKS,
         "model_comparison": NESTED_MODEL_ERRORS,
         "tuning_curve": TUNING_CURVE,
+        "screening": PREDICTOR_MEANS_AND_EFFECTS,
     }
     for name, sql in statements.items():
-        assert_rows(output.table(name).read(), run_sql(sql, loaded, ratings=ratings))
+        assert_rows(output.table(f"archive_{name}").read(), run_sql(sql, loaded, ratings=ratings))
     labels = run_sql(SPLIT_LABELS, loaded, ratings=ratings)["split"].to_pylist()
     (score,) = run_sql(VALIDATION_ERROR, loaded, ratings=ratings).to_pylist()
     sizes = [labels.count(name) for name in ("train", "test", "validation")]

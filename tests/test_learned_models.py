@@ -5,12 +5,14 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from halfstar.models import personal
 from halfstar.models.bias import fit_bias_model
 from halfstar.models.content import ContentModel
 from halfstar.models.factors import FactorModel, fit_factor_model
 from halfstar.models.metrics import rmse
-from halfstar.models.recommend import top_unseen_by_effects, top_unseen_by_taste
-from halfstar.plans import prediction, recommendation
+from halfstar.models.personal import POPULARITY_WEIGHT, top_unseen_by_taste
+from halfstar.models.recommend import top_unseen_by_effects
+from halfstar.plans import evaluation, prediction, recommendation
 from halfstar.plans.inputs import Inputs
 from halfstar.plans.inputs_sql import EVENTS, HISTORY_MODEL, one_fit, score
 from halfstar.runtime import small_frame
@@ -35,10 +37,22 @@ def test_factors_beat_the_additive_model_on_the_feed(spark, tmp_path):
     assert_rows(stored.predict(predictions.drop("prediction")), predictions, tolerance=0)
 
 
-def test_factors_stay_accurate_when_hot_users_and_items_are_trained_in_pieces(spark):
-    inputs = Inputs(spark, sample_data("sf0.01"))
-    model = fit_factor_model(inputs.ratings, pairs_per_piece=200)
-    assert rmse(model.predict(inputs.events)).first().rmse < 0.95 * baseline_error(inputs.data_dir, "true")
+def test_every_item_vector_solves_its_own_least_squares_problem_whatever_its_size(spark):
+    rng, base = np.random.default_rng(1), 2**62
+    pairs = [(base + user, -base - item) for user in range(300) for item in range(12) if rng.random() < 0.7**item]
+    rows = [(*pair, float(rng.integers(1, 6))) for pair in pairs]
+    model = fit_factor_model(small_frame(spark, rows, "user_id bigint, item_id bigint, rating double"), 3, iterations=2)
+    users = {user.user_id: user for user in model.users.collect()}
+
+    def unshrunk(vector, n):
+        return np.array(vector) * (n + 4.5) / n
+
+    for item in model.items.collect():
+        raters = [(users[user], rating) for user, rated, rating in rows if rated == item.item_id]
+        x = np.array([unshrunk(user.user_factors, user.user_pairs) for user, _ in raters])
+        y = np.array([rating - model.bias.mu - item.b_item - user.b_user for user, rating in raters])
+        expected = np.linalg.solve(x.T @ x + 0.1 * len(y) * np.eye(3), x.T @ y)
+        assert unshrunk(item.item_factors, len(y)) == pytest.approx(expected, abs=1e-9)
 
 
 def test_genres_and_age_beat_the_user_effect_on_unrated_movies(spark, tmp_path):
@@ -64,23 +78,47 @@ def test_every_odd_event_gets_one_prediction_on_the_scale(spark, odd_dir, no_bro
     assert len({(row.user_id, row.item_id, row.prediction) for row in rows}) == len({row[1:3] for row in rows})
 
 
-def test_personal_lists_equal_an_exhaustive_search(spark, sample_dir):
+def test_personal_lists_equal_an_exhaustive_search(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(personal, "USERS_PER_TILE", 70)
     inputs = Inputs(spark, sample_dir)
     model = fit_factor_model(inputs.ratings)
     seen = set(rows_of(inputs.ratings.select("user_id", "item_id")))
     items = model.items.join(inputs.movies, "item_id", "left_semi").collect()
-    expected = []
-    for user in model.users.where("user_id IS NOT NULL").collect():
-        unseen = (item for item in items if (user.user_id, item.item_id) not in seen)
-        best = sorted((item.b_item + np.dot(user.user_factors, item.item_factors) for item in unseen), reverse=True)[
-            :10
-        ]
-        predictions = np.clip(model.bias.mu + user.b_user + np.array(best), 0.5, 5).tolist()
-        expected += [(user.user_id, place, value) for place, value in enumerate(predictions, start=1)]
-
-    lists = top_unseen_by_taste(model, inputs.movies, inputs.ratings, batch_items=8).collect()
-    assert_rows([(row.user_id, row.place, row.prediction) for row in lists], expected)
-    assert len({(row.user_id, row.item_id) for row in lists} - seen) == len(lists)
+    for weight in (0, POPULARITY_WEIGHT):
+        expected = []
+        for user in model.users.where("user_id IS NOT NULL").collect():
+            unseen = [item for item in items if (user.user_id, item.item_id) not in seen]
+            tastes = np.array([item.b_item + np.dot(user.user_factors, item.item_factors) for item in unseen])
+            best = np.argsort(-tastes - weight * np.log1p([item.item_pairs for item in unseen]))[:10]
+            predictions = np.clip(model.bias.mu + user.b_user + tastes[best], 0.5, 5).tolist()
+            expected += [(user.user_id, place, value) for place, value in enumerate(predictions, start=1)]
+
+        lists = top_unseen_by_taste(model, inputs.movies, inputs.ratings, 10, weight, block_items=8).collect()
+        assert_rows([(row.user_id, row.place, row.prediction) for row in lists], expected)
+        assert len({(row.user_id, row.item_id) for row in lists} - seen) == len(lists)
+
+
+def test_personal_lists_beat_the_additive_and_the_popular_ones_on_the_feed(spark, output):
+    data_dir = sample_data("sf0.01")
+    lists = evaluation.personal_list_quality(spark, data_dir, output.path).toPandas()
+    liked = sql_frame(
+        """SELECT user_id, item_id FROM rating_feed WHERE rating BETWEEN 4 AND 5 AND user_id + item_id IS NOT NULL
+           EXCEPT SELECT user_id, item_id FROM ratings""",
+        data_dir,
+    )
+    pairs, discounts = set(zip(liked.user_id, liked.item_id)), 1 / np.log2(np.arange(2, 12))
+    assert lists.hit.tolist() == [pair in pairs for pair in zip(lists.user_id, lists.item_id)]
+    assert lists.n_liked.tolist() == lists.user_id.map(liked.user_id.value_counts()).fillna(0).tolist()
+    gains = (lists.hit * discounts[lists.place - 1]).groupby(lists.user_id).transform("sum")
+    np.testing.assert_allclose(lists.ndcg, gains / np.append(np.nan, discounts.cumsum())[lists.n_liked.clip(upper=10)])
+
+    quality = output.table("list_quality").read()
+    ndcg = dict(quality.select("method", "ndcg").collect())
+    assert ndcg["personal"] == pytest.approx(lists.groupby("user_id").ndcg.first().mean())
+    assert ndcg["personal"] > ndcg["popular"] > ndcg["additive"]
+    variety = (lists.item_id.nunique(), lists.item_id.value_counts().max() / lists.user_id.nunique())
+    assert_rows(output.table("list_variety").read().where("method = 'personal'").drop("method"), [variety])
+    assert_rows(evaluation.recommendation_hit_rates(spark, data_dir, store_dir=output.path), quality)
 
 
 def test_a_user_who_has_seen_the_top_of_the_ranking_gets_what_lies_below(spark):

@@ -6,10 +6,11 @@ import os
 
 import pytest
 
+from halfstar.plans import training
 from halfstar.runtime import small_frame
 from halfstar.streaming import effects, effects_sql, intake, intake_sql, serving, serving_sql, sinks
 from tests.odd_tables import odd_tables
-from tests.support import add_file, assert_matches_sql, assert_rows, stop_before_publishing, write_tables
+from tests.support import add_file, assert_matches_sql, assert_rows, plan_of, stop_before_publishing, write_tables
 
 TABLES = odd_tables()
 STREAMED = ("rating_feed", "score_requests")
@@ -66,14 +67,48 @@ def test_landing_files_are_loaded_once_each_however_old(spark, odd_dir, tmp_path
 def test_running_totals_stay_right_through_compactions(spark, output, monkeypatch):
     monkeypatch.setattr(sinks, "COMPACT_AFTER_BATCHES", 2)
     sink = sinks.TotalsSink(output.table("totals"), ["k"])
-    for batch_id in (0, 1, 1, 2, 3):
+    for batch_id in (0, 1, 1, 2, 3, 4, 5):
         sink.write(small_frame(spark, [(None, 1), (batch_id % 2, 10), (batch_id % 2, 5)], "k int, n int"), batch_id)
-    assert_rows(sinks.current_rows(output.table("totals")), [(None, 4), (0, 30), (1, 30)])
+    assert_rows(sinks.current_rows(output.table("totals")), [(None, 6), (0, 45), (1, 45)])
     assert len(sink.table.manifest().folders) == 2
     with pytest.raises(RuntimeError, match="ahead of the stream's checkpoint"):
         sink.write(sink.read(), 0)
 
 
+def test_the_folders_of_an_appended_table_stay_few(spark, output, monkeypatch):
+    monkeypatch.setattr(sinks, "COMPACT_AFTER_BATCHES", 3)
+    sink, n_folders = sinks.AppendSink(output.table("log"), order_by="id"), []
+    for batch_id in range(13):
+        sink.write(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+        n_folders.append(len(sink.table.manifest().folders))
+    assert n_folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2, 3, 2, 3]
+    assert_rows(sink.read(), spark.range(13))
+
+
+def test_an_upsert_asks_the_scan_only_for_the_slots_of_its_keys(spark, output):
+    sink = sinks.UpsertSink(output.table("squares"), ["id"])
+    sink.write(spark.range(1000).selectExpr("id", "id * id AS square"), 0)
+    stored = sink.stored_rows(spark.range(3, 5))
+    assert_rows(stored, [(3, 9), (4, 16)])
+    assert "PushedFilters: [In(key_slot" in plan_of(stored)
+
+
+@pytest.mark.parametrize(("job", "sql"), [case[:2] for case in CASES if case[2] in ("answers", "daily_errors")])
+def test_a_model_published_between_two_starts_does_not_reach_a_stream(spark, tmp_path, output, job, sql):
+    data_dir = write_tables(tmp_path / "data", TABLES | {name: TABLES[name][::2] for name in STREAMED})
+    job(spark, data_dir, output.path)
+    training.fit_bias_model(spark, data_dir, output.path, penalty=100)
+    for name in STREAMED:
+        add_file(data_dir, name, TABLES[name][1::2])
+    assert_matches_sql(job(spark, data_dir, output.path), sql, data_dir)
+
+
+def test_item_effects_can_be_read_before_the_stream_has_ended(spark, odd_dir, output):
+    with stop_before_publishing("live_ratings"):
+        effects.stream_item_effects(spark, odd_dir, output.path, every="1 second")
+    assert_matches_sql(effects.live_item_effects(spark, output.path), effects_sql.CURRENT_ITEM_EFFECTS, odd_dir)
+
+
 def test_a_stream_leaves_the_session_settings_as_they_were(spark, odd_dir):
     before = spark.conf.getAll
     intake.stream_prepare_ratings(spark, odd_dir)
