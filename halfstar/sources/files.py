@@ -63,4 +63,5 @@ def listed_paths(files: DataFrame) -> DataFrame:
     spark = files.sparkSession
     listing = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
     addresses = spark._jsparkSession.createDataset(listing, spark._jvm.org.apache.spark.sql.Encoders.STRING())
-    return DataFrame(addresses.toDF(), spark).selectExpr("url_decode(replace(value, '+', '%2B')) AS path")
+    as_scanned = "url_decode(replace(replace(value, ':///', ':/'), '+', '%2B')) AS path"
+    return DataFrame(addresses.toDF(), spark).selectExpr(as_scanned)
