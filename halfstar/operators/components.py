@@ -59,7 +59,8 @@ def _contract(edges: DataFrame, seed: int) -> DataFrame:
     order_a, order_b = (F.xxhash64(F.lit(seed), end) for end in "ab")
     oriented = edges.select(F.when(order_a > order_b, F.array("a", "b")).otherwise(F.array("b", "a")).alias("ends"))
     # Edges merge best next to those of the same node, but need not meet them, so Spark may split a hub's partition.
-    grouped = oriented.selectExpr("ends[0] AS a", "ends[1] AS b").hint("rebalance", "a").sortWithinPartitions("a")
+    # The order is a full one, so that a repeated task cuts the same batches and names the same pieces.
+    grouped = oriented.selectExpr("ends[0] AS a", "ends[1] AS b").hint("rebalance", "a").sortWithinPartitions("a", "b")
     ordered = grouped.select("a", "b", order_a.alias("order_a"), order_b.alias("order_b"))
     by_node = Window.partitionBy("node").orderBy(F.xxhash64(F.lit(seed), "piece"))
     return ordered.mapInArrow(_pieces, "node bigint, piece bigint").withColumns(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import posixpath
 import tempfile
+import time
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -18,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 MAX_CONCURRENT_STEPS = 8
+OBSERVATION_WAIT_SECONDS = 1
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -73,9 +75,16 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def materialize_observing(df: DataFrame, *figures: Column) -> tuple[DataFrame, Row]:
-    """Like :func:`materialize`, with some aggregates of the rows that would otherwise need a pass of their own."""
+    """Like :func:`materialize`, with some aggregates of the rows that would otherwise need a pass of their own.
+
+    They arrive as an event, which a busy application may delay or drop. In that case the pass is made after all.
+    """
     observation = Observation()
-    return materialize(df.observe(observation, *figures)), Row(**observation.get)
+    rows = materialize(df.observe(observation, *figures))
+    report, deadline = observation._jo.future(), time.monotonic() + OBSERVATION_WAIT_SECONDS
+    while not report.isCompleted() and time.monotonic() < deadline:
+        time.sleep(0.001)
+    return rows, Row(**observation.get) if report.isCompleted() else rows.agg(*figures).first()
 
 
 def stash(df: DataFrame, *partition_by: str) -> DataFrame:

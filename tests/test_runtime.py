@@ -3,8 +3,9 @@ from __future__ import annotations
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
-from halfstar import cli
+from halfstar import cli, runtime
 from halfstar.plans import (
     connectivity,
     evaluation,
@@ -15,7 +16,7 @@ from halfstar.plans import (
     screening,
     training,
 )
-from halfstar.runtime import checkpoint_folder, concurrently, stash
+from halfstar.runtime import checkpoint_folder, concurrently, materialize_observing, stash
 
 
 def test_scratch_tables_lie_in_the_configured_folder(spark):
@@ -29,6 +30,13 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         checkpoint_folder(cluster)
 
 
+@pytest.mark.parametrize("seconds", [0, 10])
+def test_observed_figures_are_the_same_whether_or_not_their_event_is_awaited(spark, monkeypatch, seconds):
+    monkeypatch.setattr(runtime, "OBSERVATION_WAIT_SECONDS", seconds)
+    rows, figures = materialize_observing(spark.range(5), F.sum("id").alias("total"))
+    assert (rows.count(), figures.total) == (5, 10)
+
+
 def test_concurrent_steps_keep_their_order_and_raise_their_errors(spark):
     assert concurrently(spark, [spark.range(3).count, spark.range(5).count]) == [3, 5]
     with pytest.raises(ZeroDivisionError):
