@@ -124,7 +124,8 @@ def _verified_links(clusters: DataFrame, lines: DataFrame, rows: DataFrame, matc
         lambda texts: F.transform("wanted", lambda w: F.struct(w.id.alias("id"), texts[w.line_no].alias("text"))),
     )
     texts = settle(Lookup(wanted, *DOC_KEY).join(rows, "inner").select(F.inline(picked)).distinct())
-    ordered = Lookup(texts, "id").join(clusters, "inner").repartition("cluster").sortWithinPartitions("cluster")
+    # In a full order, a repeated task picks the same links, so it is harmless if later steps see some of each attempt.
+    ordered = Lookup(texts, "id").join(clusters, "inner").repartition("cluster").sortWithinPartitions("cluster", "id")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(text_batches(batches), "cluster"):

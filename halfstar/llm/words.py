@@ -29,6 +29,7 @@ class Words:
     """Words as ranges of the UTF-8 ``data``. Text ``i`` has the words from ``offsets[i]`` up to ``offsets[i + 1]``."""
 
     data: bytes
+    in_word: np.ndarray
     starts: np.ndarray
     lengths: np.ndarray
     offsets: np.ndarray
@@ -51,9 +52,9 @@ class Words:
         is_edge = np.zeros(len(data) + 1, bool)
         is_edge[1:-1] = kinds[1:] != kinds[:-1]
         is_edge[bounds] = True
-        wanted = kinds >= lowest_kind
-        starts, lasts = np.flatnonzero(is_edge[:-1] & wanted), np.flatnonzero(is_edge[1:] & wanted)
-        return cls(data, starts, lasts + 1 - starts, np.searchsorted(starts, bounds))
+        in_word = kinds >= lowest_kind
+        starts, lasts = np.flatnonzero(is_edge[:-1] & in_word), np.flatnonzero(is_edge[1:] & in_word)
+        return cls(data, in_word, starts, lasts + 1 - starts, np.searchsorted(starts, bounds))
 
     def hashes(self) -> np.ndarray:
         """An unsigned 64-bit hash of each whole word."""
@@ -67,8 +68,7 @@ class Words:
 
     def joined(self) -> pa.Array:
         """Each text's words, separated by single spaces."""
-        owners, steps = ragged_range(self.lengths)
-        letters = np.frombuffer(self.data, np.uint8)[self.starts[owners] + steps]
+        letters = np.frombuffer(self.data, np.uint8)[self.in_word]
         buffers = pa.py_buffer(offsets_of(self.lengths).astype(np.int32)), pa.py_buffer(letters)
         words = pa.StringArray.from_buffers(len(self.starts), *buffers)
         return pc.binary_join(pa.ListArray.from_arrays(self.offsets, words), " ")
