@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.operators.lookup import Lookup
@@ -28,7 +28,9 @@ def component_roots(edges: DataFrame) -> DataFrame:
     """Map each end of the edges, given as two non-null integer columns, to one node of its component: (node, root)."""
     edges, merges = edges.toDF("a", "b").selectExpr("bigint(a) AS a", "bigint(b) AS b"), []
     while not merges or not edges.isEmpty():
-        pieces = stash(_contract(edges, seed=len(merges)))
+        # The first pass takes the edges where they lie, so that they are thinned before they are ever shuffled.
+        seed = len(merges)
+        pieces = stash(_contract(_gather(edges, seed) if merges else edges, seed))
         merges.append(pieces.where("is_first").select("node", "root"))
         edges = pieces.where("piece != root").selectExpr("piece AS a", "root AS b")
 
@@ -54,15 +56,21 @@ def merge_roots(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return roots
 
 
+def _order(node: str, seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), node)
+
+
+def _gather(edges: DataFrame, seed: int) -> DataFrame:
+    """Bring together the edges of the same later end. They need not meet, so Spark may split a hub's partition."""
+    ends = F.when(_order("a", seed) > _order("b", seed), F.array("a", "b")).otherwise(F.array("b", "a"))
+    return edges.select(ends[0].alias("a"), ends[1].alias("b")).hint("rebalance", "a")
+
+
 def _contract(edges: DataFrame, seed: int) -> DataFrame:
     """Each node with every piece that it lies in, and the first of these pieces as its ``root``."""
-    order_a, order_b = (F.xxhash64(F.lit(seed), end) for end in "ab")
-    oriented = edges.select(F.when(order_a > order_b, F.array("a", "b")).otherwise(F.array("b", "a")).alias("ends"))
-    # Edges merge best next to those of the same node, but need not meet them, so Spark may split a hub's partition.
     # The order is a full one, so that a repeated task cuts the same batches and names the same pieces.
-    grouped = oriented.selectExpr("ends[0] AS a", "ends[1] AS b").hint("rebalance", "a").sortWithinPartitions("a", "b")
-    ordered = grouped.select("a", "b", order_a.alias("order_a"), order_b.alias("order_b"))
-    by_node = Window.partitionBy("node").orderBy(F.xxhash64(F.lit(seed), "piece"))
+    ordered = edges.sortWithinPartitions("a", "b").withColumns({f"order_{end}": _order(end, seed) for end in "ab"})
+    by_node = Window.partitionBy("node").orderBy(_order("piece", seed))
     return ordered.mapInArrow(_pieces, "node bigint, piece bigint").withColumns(
         {"root": F.first("piece").over(by_node), "is_first": F.row_number().over(by_node) == 1}
     )
