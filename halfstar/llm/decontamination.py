@@ -39,7 +39,6 @@ COMMON_ITEMS = 16
 
 _SIGNATURE = "text string, n_shingles bigint, hashes array<bigint>, depths array<bigint>"
 _SLOTS = "inline(arrays_zip(hashes, depths))"
-_DOC_SALT = "xxhash64(doc_id, text_hash)"
 _POWERS_OF_TWO = np.uint64(1) << np.arange(64, dtype=np.uint64)
 
 
@@ -78,7 +77,7 @@ def find_leaks(
     n_shingles = F.size(F.array_distinct(_shingles("item_text"))).alias("n_shingles")
     verified = stash(pairs.select(*DOC_KEY, "item", n_shared, n_shingles)).where(f"n_shared >= {_needed(threshold)}")
 
-    leaks = many_to_many(verified, named.select("item", "item_id").distinct(), ["item"], _DOC_SALT, "item_id")
+    leaks = Lookup(named.select("item", "item_id"), "item").join(verified, "inner").distinct()
     return leaks.selectExpr(*DOC_KEY, "item_id", "n_shared", "n_shingles", "n_shared / n_shingles AS containment")
 
 
@@ -114,7 +113,7 @@ def _candidates(suspects: DataFrame, item_slots: DataFrame, miss_rate: float) ->
     """
     doc_slots = suspects.selectExpr(*DOC_KEY, "ceil(log2(n_shingles)) AS size_partition", f"{_SLOTS} AS (hash, depth)")
     n_slots = f"(pow(2, size_partition) + item_size) * expm1(-ln({float(miss_rate)}D) / n_sure)"
-    met = many_to_many(doc_slots, item_slots, ["hash"], _DOC_SALT, "item")
+    met = many_to_many(doc_slots, item_slots, ["hash"], "xxhash64(doc_id, text_hash)", "item")
     agreed = met.where(f"greatest(depth, item_depth) <= ceil(log2({n_slots}))")
     return agreed.select(*DOC_KEY, "item").distinct()
 

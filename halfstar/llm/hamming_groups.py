@@ -40,12 +40,12 @@ def linked_groups(
     """(node, root) for those of the ``points``, with a unique ``id`` and a ``fingerprint``, that have a link.
 
     Two points link if they share a bucket and are within ``radius`` bits. ``verify`` may impose a further test. It
-    gets clusters of bounded size as (cluster, label, id, fingerprint), in which rows with equal labels are known to be
-    connected, and returns enough pairs of labels to connect all rows that pass.
+    gets clusters of bounded size as (cluster, label, id, fingerprint), some of them repeatedly, in which rows with
+    equal labels are known to be connected. It returns enough pairs of labels to connect all rows that pass.
     """
 
     def links(tiles: DataFrame) -> DataFrame:
-        clusters = settle(_close_clusters(tiles, radius).distinct())
+        clusters = settle(_close_clusters(tiles, radius))
         if verify:
             return verify(clusters.drop("anchor"))
         return clusters.where("label != anchor").select("label", "anchor")

@@ -34,7 +34,6 @@ from halfstar.llm.edit_distance import is_similar
 from halfstar.llm.hamming_groups import TILE_ROWS, linked_groups
 from halfstar.llm.words import Words
 from halfstar.operators.lookup import Lookup
-from halfstar.runtime import stash
 
 # A slice has fewer lines than bytes, so a line's number in it leaves this many bits for the hash of a word.
 _WORD_BITS = 64 - SLICE_BYTES.bit_length()
@@ -75,7 +74,7 @@ def dedup_lines(docs: DataFrame, match: LineMatch = LineMatch(), tile_rows: int
     verify = partial(_verified_links, lines=lines, rows=rows, match=match)
     groups = linked_groups(points, match.tables, match.max_distance, verify, tile_rows)
 
-    rooted = Lookup(groups.toDF("id", "root"), "id").join(lines)
+    rooted = lines.join(groups.toDF("id", "root"), "id", "left")
     leaders = rooted.where("root IS NOT NULL").groupBy("root").agg(F.min(doc_order("line_no")).alias("first"))
     staying = rooted.where("root IS NULL").select(doc_order("line_no").alias("first")).union(leaders.select("first"))
     kept = staying.select("first.*").groupBy(*DOC_KEY).agg(F.sort_array(F.collect_list("line_no")).alias("kept"))
@@ -117,15 +116,15 @@ def _split_lines(docs: pa.RecordBatch) -> pa.RecordBatch:
 
 def _verified_links(clusters: DataFrame, lines: DataFrame, rows: DataFrame, match: LineMatch) -> DataFrame:
     """Fetch the texts of the clusters' lines, and connect the labels of those that are similar."""
-    candidates = Lookup(stash(clusters.select("id").distinct()), "id").join(lines, "left_semi")
-    wanted = settle(candidates.groupBy(*DOC_KEY).agg(F.collect_list(F.struct("id", "line_no")).alias("wanted")))
+    member = F.struct("line_no", F.struct(*clusters.columns).alias("member"))
+    wanted = settle(clusters.join(lines.drop("fingerprint"), "id").groupBy(*DOC_KEY).agg(F.collect_set(member)))
     picked = bind(
         F.split(whole_text("row.text"), "\n"),
-        lambda texts: F.transform("wanted", lambda w: F.struct(w.id.alias("id"), texts[w.line_no].alias("text"))),
+        lambda texts: F.transform("wanted", lambda line: line.member.withField("text", texts[line.line_no])),
     )
-    texts = settle(Lookup(wanted, *DOC_KEY).join(rows, "inner").select(F.inline(picked)).distinct())
+    fetched = Lookup(wanted.toDF(*DOC_KEY, "wanted"), *DOC_KEY).join(rows, "inner").select(F.inline(picked)).distinct()
     # In a full order, a repeated task picks the same links, so it is harmless if later steps see some of each attempt.
-    ordered = Lookup(texts, "id").join(clusters, "inner").repartition("cluster").sortWithinPartitions("cluster", "id")
+    ordered = fetched.repartition("cluster").sortWithinPartitions("cluster", "id")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(text_batches(batches), "cluster"):
@@ -139,7 +138,7 @@ def _verified_links(clusters: DataFrame, lines: DataFrame, rows: DataFrame, matc
             a, b = labels[np.array(links, np.int64).reshape(-1, 2).T]
             yield pa.record_batch({"a": a[a != b], "b": b[a != b]})
 
-    return ordered.mapInArrow(compare, "a bigint, b bigint")
+    return settle(ordered.mapInArrow(compare, "a bigint, b bigint"))
 
 
 def _spanning_links(
