@@ -32,7 +32,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 MAX_VOCABULARY_BYTES = 32 << 20
 # Equal pieces are merged only once within this much text.
-SHARED_PIECE_BYTES = 12 << 20
+SHARED_PIECE_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
