@@ -23,21 +23,23 @@ def fingerprint_documents(docs: DataFrame, *carry: str) -> DataFrame:
     hash and subtracts it from the others, and the bits with a positive sum form the fingerprint. A tie gives 0, as do
     all bits of a text without terms. Votes are summed before the shuffle, which moves one row per document.
     """
-    terms = F.sort_array(F.split(F.lower(whole_text()), r"[^\p{L}\p{M}\p{N}]+"))
+    terms = F.sort_array(F.regexp_extract_all(F.lower(whole_text()), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
     voters = bind(terms, lambda ts: F.filter(ts, lambda t, i: ~t.eqNullSafe(F.get(ts, i - FULL_WEIGHT_FREQUENCY))))
-    votes = docs.select(*doc_key(), F.struct(F.lit(0), *carry).alias("carried"), F.explode(voters).alias("term"))
-    weighted = votes.selectExpr("*", "xxhash64(term) AS hash", f"least(length(term), {FULL_WEIGHT_LENGTH}) AS weight")
+    keys = [*DOC_KEY, *(f"carried_{place}" for place in range(len(carry)))]
+    # Selected next to the explode, the key would be computed from the whole text again for every term.
+    votes = docs.select(*doc_key(), *carry, voters).toDF(*keys, "terms").select(*keys, F.explode_outer("terms"))
+    weight = f"least(coalesce(length(col), 0), {FULL_WEIGHT_LENGTH}) AS weight"
+    weighted = votes.selectExpr(*keys, "xxhash64(col) AS hash", weight)
 
     # The two halves of a sum count bits i and i + 32. Neither overflows, as a text has fewer than 2^31 characters.
     ayes = [F.expr(f"sum((shiftrightunsigned(hash, {i}) & {1 << 32 | 1}L) * weight) AS ayes_{i}") for i in range(32)]
-    tallies = weighted.groupBy(*DOC_KEY, "carried").agg(F.sum("weight").alias("total"), *ayes)
+    tallies = weighted.groupBy(*keys).agg(F.sum("weight").alias("total"), *ayes)
     bits = (
         f"shiftleft(bigint(2 * (ayes_{i} & {(1 << 32) - 1}L) > total)"
         f" | shiftleft(bigint(2 * shiftright(ayes_{i}, 32) > total), 32), {i})"
         for i in range(32)
     )
-    carried = (F.col("carried")[name].alias(name) for name in carry)
-    return tallies.select(*DOC_KEY, *carried, F.expr(" | ".join(bits)).alias("fingerprint"))
+    return tallies.select(*keys, F.expr(" | ".join(bits))).toDF(*DOC_KEY, *carry, "fingerprint")
 
 
 def likeness(one: str, other: str) -> Column:

@@ -8,6 +8,7 @@ import pytest
 import xxhash
 
 from halfstar.llm import jobs
+from halfstar.llm.corpus import read_table
 from halfstar.llm.fingerprints import (
     FULL_WEIGHT_FREQUENCY,
     FULL_WEIGHT_LENGTH,
@@ -57,6 +58,11 @@ def test_odd_documents_and_tied_votes_get_one_fingerprint_each_without_python(sp
     assert not re.search("Python|Arrow|Pandas", plan_of(result))
 
 
+def test_the_text_is_hashed_once_and_not_carried_along_with_each_term(spark, sample_dir):
+    plan = plan_of(fingerprint_documents(read_table(spark, sample_dir, "documents")))
+    assert "text#" not in re.search(r"Generate.*\nInput.*", plan)[0]
+
+
 @pytest.mark.parametrize(("radius", "key_blocks"), [(0, 1), (3, 3), (6, 1)])
 def test_the_search_equals_a_comparison_of_all_pairs(spark, radius, key_blocks):
     stored = clouds(radius, 6, 60, 5)
