@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from itertools import product
 from os.path import commonprefix
 
+# How many words of either line to skip, fewest first, in order to line them up again after a difference.
+_SKIPS = sorted(product(range(5), repeat=2), key=max)[1:]
+
 
 def is_similar(one: str, other: str, min_similarity: float) -> bool:
     """Whether 1 - (Levenshtein distance / the longer length) reaches ``min_similarity``."""
     allowed = int(round((1 - min_similarity) * max(len(one), len(other)), 6))
     if abs(len(one) - len(other)) > allowed:
         return False
+    if _retyping_cost(one.split(" "), other.split(" ")) <= allowed:
+        return True
     for _ in range(2):
         shared = len(commonprefix([one, other]))
         one, other = one[shared:][::-1], other[shared:][::-1]
@@ -29,3 +35,19 @@ def levenshtein(one: str, other: str) -> int:
         gains, losses = (falls | ~(level | rises)) << 1 | 1, (rises & level) << 1
         rises, falls = (losses | ~(level | gains)) & column, gains & level & column
     return len(other) + rises.bit_count() - falls.bit_count()
+
+
+def _retyping_cost(one: list[str], other: list[str]) -> int:
+    """An upper bound on the distance, in linear time: that of retyping the words between those that line up."""
+    cost = i = j = 0
+    while i < len(one) and j < len(other):
+        a = b = 1
+        if one[i] != other[j]:
+            a, b = next(((a, b) for a, b in _SKIPS if one[i + a : i + a + 2] == other[j + b : j + b + 2]), (1, 1))
+            cost += max(_width(one[i : i + a]), _width(other[j : j + b]))
+        i, j = i + a, j + b
+    return cost + _width(one[i:]) + _width(other[j:])
+
+
+def _width(words: list[str]) -> int:
+    return sum(map(len, words)) + len(words)
