@@ -29,11 +29,22 @@ from halfstar.llm.merge_trees import PairRanks, merge_pieces
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # Cuts a text into the pieces that are merged separately: contractions, words, numbers, symbols and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The letters and digits that Unicode has added since version 16. To tiktoken they are unassigned, and end a word.
+NEWER_CHARACTERS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
 
 MAX_VOCABULARY_BYTES = 32 << 20
 # Equal pieces are merged only once within this much text.
 SHARED_PIECE_BYTES = 4 << 20
 
+_NEWER_CHARACTER = "[" + regex.sub(r"\s*(\w+)\s*", r"\\x{\1}", NEWER_CHARACTERS) + "]"
+_UNASSIGNED = "\uffff"
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -127,7 +138,7 @@ def round_trip_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 class _Codec:
     def __init__(self, pattern: str, tokens: pa.Array, byte_ranks: np.ndarray, pairs: np.ndarray, ranks: np.ndarray):
-        self._split = regex.compile(pattern).findall
+        self._pattern = regex.compile(pattern)
         self._tokens = tokens
         self._byte_ranks = byte_ranks
         self._pair_ranks = PairRanks(pairs, ranks)
@@ -150,4 +161,10 @@ class _Codec:
         return pc.if_else(whole.is_null(), merged, pa.ListArray.from_arrays(np.arange(len(whole) + 1), whole))
 
     def _pieces(self, texts: pa.Array) -> pa.ListArray:
-        return pa.array([self._split(text, concurrent=False) for text in texts.to_pylist()], pa.list_(pa.binary()))
+        """A text with ``NEWER_CHARACTERS`` is cut where it would be if they were still unassigned."""
+        masked = pc.replace_substring_regex(texts, _NEWER_CHARACTER, _UNASSIGNED)
+        pieces = [self._pattern.findall(text, concurrent=False) for text in masked.to_pylist()]
+        for row in pc.indices_nonzero(pc.not_equal(masked, texts)).to_pylist():
+            text = texts[row].as_py()
+            pieces[row] = [text[piece.start() : piece.end()] for piece in self._pattern.finditer(masked[row].as_py())]
+        return pa.array(pieces, pa.list_(pa.binary()))

@@ -3,8 +3,11 @@ from __future__ import annotations
 import hashlib
 import random
 import struct
+import sys
+import unicodedata
 
 import pytest
+import regex
 import tiktoken
 from pyspark.sql import functions as F
 
@@ -47,6 +50,14 @@ def test_odd_and_random_texts_encode_as_in_the_library_and_decode_to_themselves(
     assert "Exchange" not in plan_of(encoded)
 
 
+def test_recently_assigned_letters_and_digits_are_split_as_in_the_library(spark, vocabulary):
+    known = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    words = [f"a{character}'s" for character in known if unicodedata.category(character) == "Cn"]
+    texts = [(start, " ".join(words[start : start + 200])) for start in range(0, len(words), 200)]
+    encode = library_encoder(vocabulary)
+    assert_rows(encode_documents(documents(spark, texts), vocabulary), [(n, encode(text)) for n, text in texts])
+
+
 def test_the_lowest_rank_merges_first_and_the_leftmost_among_equals(spark):
     tiny = Vocabulary("tiny", SINGLE_BYTES | {b"bc": 256, b"aa": 257, b"ab": 258, b"aaaa": 259})
     encoded = encode_documents(documents(spark, enumerate(["abc", "aaa", "aaaaa", "aab"])), tiny)
