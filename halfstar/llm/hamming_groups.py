@@ -97,7 +97,7 @@ def _close_clusters(tiles: DataFrame, radius: int) -> DataFrame:
     def cluster(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "tile"):
             sizes = np.diff(run_offsets(batch["tile"].to_numpy()))
-            rows = batch.filter(np.repeat(sizes > 1, sizes))
+            rows = batch.filter(np.repeat(sizes > 1, sizes)).sort_by([("tile", "ascending"), ("label", "ascending")])
             tile, label, ids, fingerprints = (column.to_numpy() for column in rows.columns)
             roots = np.arange(len(rows))
             for pairs in close_pairs(fingerprints.view(np.uint64), _run_ends(tile, label), _run_ends(tile), radius):
@@ -108,7 +108,8 @@ def _close_clusters(tiles: DataFrame, radius: int) -> DataFrame:
             yield named.append_column("anchor", pa.array(label[roots])).filter(np.bincount(roots)[roots] > 1)
 
     gathered = tiles.select("tile", "label", "id", "fingerprint").repartition("tile")
-    ordered = gathered.sortWithinPartitions("tile", "label")
+    # On a single integer Spark sorts by radix, which is much faster, so the labels are put in order afterwards.
+    ordered = gathered.sortWithinPartitions("tile")
     return ordered.mapInArrow(cluster, "cluster bigint, label bigint, id bigint, fingerprint bigint, anchor bigint")
 
 
