@@ -57,9 +57,12 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(*doc_key(), F.struct("*").alias("row"))
 
 
-def filter_documents(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """The rows whose ``DOC_KEY`` is ('left_semi') or is not ('left_anti') among ``keys``."""
-    return Lookup(keys.select(*DOC_KEY), *DOC_KEY).join(keyed_rows(docs), how).select("row.*")
+def filter_documents(docs: DataFrame, keys: DataFrame, how: str, keys_of: DataFrame | None = None) -> DataFrame:
+    """The rows whose ``DOC_KEY`` is ('left_semi') or is not ('left_anti') among ``keys``.
+
+    ``keys_of`` may be a stored table with the key of every row. Hot keys are then found without reading the texts.
+    """
+    return Lookup(keys.select(*DOC_KEY), *DOC_KEY).join(keyed_rows(docs), how, keys_of).select("row.*")
 
 
 def settle(df: DataFrame) -> DataFrame:

@@ -62,11 +62,12 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """Exactly one row of each group, unchanged: that with the lowest id, and just one of them if it is repeated."""
-    documents = _grouped(docs, shingle_words, max_distance).groupBy("root", *DOC_KEY).count()
+    grouped = _grouped(docs, shingle_words, max_distance)
+    documents = grouped.groupBy("root", *DOC_KEY).count()
     keepers = stash(documents.groupBy("root").agg(F.min(doc_order("count")).alias("first")).select("first.*"))
     rows = keyed_rows(docs)
     single, repeated = (
-        Lookup(keepers.where(condition).select(*DOC_KEY), *DOC_KEY).join(rows, "left_semi")
+        Lookup(keepers.where(condition).select(*DOC_KEY), *DOC_KEY).join(rows, "left_semi", keys_of=grouped)
         for condition in ("count = 1", "count > 1")
     )
     return single.union(repeated.dropDuplicates(DOC_KEY)).select("row.*")

@@ -124,7 +124,8 @@ def resample_documents(docs: DataFrame, labels: DataFrame, share: float | None =
 
 def keep_resampled(docs: DataFrame, labels: DataFrame, share: float | None = None, seed: int = 1) -> DataFrame:
     """The rows, unchanged, that :func:`resample_documents` keeps."""
-    return filter_documents(docs, resample_documents(docs, labels, share, seed).where("NOT keep"), "left_anti")
+    decisions = resample_documents(docs, labels, share, seed)
+    return filter_documents(docs, decisions.where("NOT keep"), "left_anti", keys_of=decisions)
 
 
 def _ngram_buckets(texts: pa.Array, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
