@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from itertools import combinations
+from math import comb
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Shuffling a fingerprint to a bucket costs roughly as much as comparing it, bit-sliced, with this many others.
+COMPARISONS_PER_SHUFFLE = 1024
+
 
 @dataclass(frozen=True)
 class BlockTables:
@@ -25,6 +29,20 @@ class BlockTables:
         if self.radius < 0 or self.key_blocks < 1 or self.radius + self.key_blocks > 64:
             raise ValueError(f"64 bits cannot be cut as {self}")
 
+    @classmethod
+    def cheapest(cls, radius: int, n_fingerprints: int) -> BlockTables:
+        """The tables that find all close pairs among so many fingerprints with the least work.
+
+        With a fixed number of tables, buckets would grow with the corpus and the comparisons with its square.
+        """
+
+        def cost(key_blocks: int) -> float:
+            bucket_rows = n_fingerprints / 2 ** (64 * key_blocks / (radius + key_blocks))
+            return comb(radius + key_blocks, radius) * (COMPARISONS_PER_SHUFFLE + bucket_rows)
+
+        fewest = cls(radius).key_blocks
+        return cls(radius, min(range(fewest, 65 - radius), key=cost))
+
     @property
     def masks(self) -> list[int]:
         """The bits that make up the key of each table."""

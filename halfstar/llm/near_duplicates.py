@@ -77,7 +77,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     """Every row's key and fingerprint, with one fingerprint of its group as ``root``."""
     fingerprints = stash(shingle_fingerprints(docs, shingle_words))
     points = stash(fingerprints.select("fingerprint").distinct()).selectExpr("fingerprint AS id", "fingerprint")
-    groups = linked_groups(points, BlockTables(max_distance), max_distance)
+    groups = linked_groups(points, BlockTables.cheapest(max_distance, points.count()), max_distance)
     return stash(replace_nodes(fingerprints.withColumn("root", F.col("fingerprint")), groups, "root"))
 
 

@@ -67,12 +67,20 @@ def test_no_documents_give_no_rows(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 
 
-def test_crowded_buckets_and_long_chains_lose_no_link(spark):
+@pytest.mark.parametrize(("n_fingerprints", "n_tables"), [(0, 10), (10**9, 10), (10**12, 20), (10**14, 56)])
+def test_a_larger_corpus_gets_more_tables_and_keeps_small_buckets(n_fingerprints, n_tables):
+    tables = BlockTables.cheapest(3, n_fingerprints)
+    assert len(tables.masks) == n_tables
+    assert n_fingerprints >> tables.key_bits < 2000
+
+
+@pytest.mark.parametrize("key_blocks", [2, 3])
+def test_crowded_buckets_and_long_chains_lose_no_link(spark, key_blocks):
     chain = accumulate((7 << 3 * step for step in range(21)), xor, initial=0x5A5A5A5A5A5A5A5A)
     fingerprints = {*clouds(1, 3, 300, 5), *chain}
     points = small_frame(spark, [(signed(bits),) * 2 for bits in fingerprints], "id bigint, fingerprint bigint")
     with session_settings(spark, SCATTERED):
-        roots = linked_groups(points, BlockTables(3), 3, tile_rows=8).collect()
+        roots = linked_groups(points, BlockTables(3, key_blocks), 3, tile_rows=8).collect()
     found = groups_of(fingerprints, ((node % 2**64, root % 2**64) for node, root in roots))
     assert found == close_groups(fingerprints)
     assert len({root for _, root in roots}) == len({min(group) for group in found.values() if len(group) > 1})
