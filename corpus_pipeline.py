@@ -22,27 +22,42 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def select_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep a sample of the documents that resemble those labelled good."""
+    """Keep a sample of the documents that resemble those labelled good, or all of them if there are no labels.
+
+    Null, empty and blank texts go. Repeated rows stay or go together, and all that tie for the last place stay.
+    """
     return keep_resampled(docs.select(*COLUMNS), read_table(spark, sf_dir, "labels"))
 
 
 def remove_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one occurrence of each group of equal or similar lines."""
+    """Keep one occurrence of each group of equal or similar lines: the first in the document with the lowest id.
+
+    Every row stays, if need be with an empty text. Null and blank texts are unchanged, and repeated rows stay equal.
+    """
     return recount_chars(dedup_lines(docs.select(*COLUMNS))).select(*COLUMNS)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of close SimHash fingerprints."""
+    """Keep one document of each group of close SimHash fingerprints: that with the lowest id, where null is last.
+
+    Texts that are null, empty or all ASCII white space form one group, and of repeated rows only one stays.
+    """
     return drop_near_duplicates(docs.select(*COLUMNS), shingle_words=3, max_distance=3)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item."""
+    """Drop the documents that contain a benchmark item, anywhere in their text.
+
+    Null, empty and blank texts stay, and such items match nothing. Repeated rows stay or go together.
+    """
     return drop_contaminated(docs.select(*COLUMNS), read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the documents, and decode them again to give a digest that proves the encoding lossless."""
+    """Encode the documents, and decode them again to give a digest that proves the encoding lossless.
+
+    Every row gives one, repeated or not. A null or empty text has no tokens.
+    """
     return token_report(round_trip_documents(docs, Vocabulary.load()))
 
 

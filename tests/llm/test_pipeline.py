@@ -3,6 +3,8 @@ from __future__ import annotations
 import hashlib
 import textwrap
 
+import pytest
+
 import corpus_pipeline
 from halfstar import cli, llm
 from halfstar.llm import jobs
@@ -11,6 +13,9 @@ from halfstar.runtime import stash
 from tests.llm.support import ODD_TEXTS, prose, with_clashing_columns, write_corpus
 from tests.support import assert_rows
 
+LONG_TEXT = dict(ODD_TEXTS)[6]
+LATER_COPIES = [(8, prose(7, 60)), (None, prose(9, 60))]
+
 
 def full_rows(texts):
     return [(doc_id, text, None, None, text and len(text) or None) for doc_id, text in texts]
@@ -43,6 +48,26 @@ def test_each_stage_removes_what_it_is_there_for_and_leaves_clean_documents_alon
         assert_rows(docs, full_rows((clean | left).items()))
 
 
+@pytest.mark.parametrize(
+    ("stage", "dropped", "emptied"),
+    [
+        (corpus_pipeline.select_by_quality, ODD_TEXTS[:3], []),
+        (corpus_pipeline.remove_recurring_lines, [], LATER_COPIES),
+        # The blank text stays here, because its no-break space is a word to the shingles.
+        (corpus_pipeline.remove_near_duplicates, [(2, ""), *LATER_COPIES, (9, prose(9, 60))], []),
+        (corpus_pipeline.remove_benchmark_leaks, [(6, LONG_TEXT), *((n, prose(9, 60)) for n in (9, 9, None))], []),
+    ],
+)
+def test_each_stage_has_its_stated_result_on_odd_rows(spark, tmp_path, no_broadcasts, stage, dropped, emptied):
+    items = [(1, None), (2, " "), (3, " ".join(LONG_TEXT.split()[-20:])), (None, prose(9, 60))]
+    data_dir = write_corpus(spark, tmp_path, documents=full_rows(ODD_TEXTS), labels=[(None, None)], benchmark=items)
+    unchanged = list(ODD_TEXTS)
+    for row in [*dropped, *emptied]:
+        unchanged.remove(row)
+    result = stage(spark, with_clashing_columns(read_table(spark, data_dir, "documents")), data_dir)
+    assert_rows(result, [*full_rows(unchanged), *((doc_id, "", None, None, 0) for doc_id, _ in emptied)])
+
+
 def test_odd_documents_end_as_the_tokens_of_each_distinct_text(spark, tmp_path):
     data_dir = write_corpus(spark, tmp_path, documents=full_rows(ODD_TEXTS), labels=[], benchmark=[(None, None)])
     texts = {"", *(text for _, text in ODD_TEXTS if text and text.strip())}
