@@ -29,13 +29,16 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Stars added per logarithm of an item's audience. People mostly go on to like well-known movies, so lists by predicted
 # rating alone are seldom hit. The value was chosen on the latest tenth of a rating history.
 POPULARITY_WEIGHT = 1.5
+# How many times the match of taste and traits counts. At 1, popularity puts the same few movies on nearly all lists.
+# On the same ratings, this value more than doubled the number of movies listed, without a loss in NDCG.
+TASTE_WEIGHT = 4.0
 # About the length of a typical taste vector. Any value is exact; a realistic one prunes best.
 TYPICAL_TASTE = 0.5
 BLOCK_ITEMS = 1 << 10
 USERS_PER_TILE = 1 << 12
 SCORES_PER_SLICE = 1 << 20
 
-_PICK_DDL = "user_id bigint, item_id bigint, score double, lift double"
+_PICK_DDL = "user_id bigint, item_id bigint, score double, effects double, taste double"
 
 
 def top_unseen_by_taste(
@@ -44,14 +47,19 @@ def top_unseen_by_taste(
     seen: DataFrame,
     top: int = 10,
     popularity_weight: float = POPULARITY_WEIGHT,
+    taste_weight: float = TASTE_WEIGHT,
     block_items: int = BLOCK_ITEMS,
 ) -> DataFrame:
     """For every fitted user, the best fitted ``movies`` not in ``seen``, as (user_id, place, item_id, prediction).
 
-    The order is that of the unclipped prediction plus ``popularity_weight * ln(1 + the item's number of users)``.
+    The order is that of ``b_item + taste_weight * (user . item) + popularity_weight * ln(1 + the item's users)``.
+    The weights do not enter the ``prediction``.
     """
+    if taste_weight <= 0:
+        raise ValueError(f"taste_weight must be positive, not {taste_weight}")
     appeal = f"b_item + {double_sql(popularity_weight)} * log1p(item_pairs) AS appeal"
-    listed = model.items.join(movies.select("item_id"), "item_id", "left_semi")
+    weighted = model.items.withColumn("item_factors", F.transform("item_factors", lambda x: x * taste_weight))
+    listed = weighted.join(movies.select("item_id"), "item_id", "left_semi")
     promise = F.col("appeal") + TYPICAL_TASTE * F.col("length")
     ranked, _ = with_global_rank(_with_vector(listed, "item", appeal), [promise.desc(), "item_id"])
     items = ranked.withColumn("block", F.expr(f"rank DIV {block_items}"))
@@ -66,7 +74,7 @@ def top_unseen_by_taste(
         picks = picks.union(_best_in_blocks(visits, items.where("block > 0"), seen, top))
 
     lists = top_per_group(picks, ["user_id"], [F.desc("score"), "item_id"], top)
-    prediction = clip_to_scale(model.bias.prediction([]) + F.col("lift"))
+    prediction = clip_to_scale(model.bias.prediction([]) + F.col("effects") + F.col("taste") / taste_weight)
     return lists.select("user_id", "place", "item_id", prediction.alias("prediction"))
 
 
@@ -121,7 +129,6 @@ def _score_tile(users: pa.Table, items: pa.Table, top: int) -> pa.Table:
 
     unseen = scores > -np.inf
     user, item, score = np.nonzero(unseen)[0], picks[unseen], scores[unseen]
-    lift = score - appeal[item] + items["effect"].to_numpy()[item] + users["effect"].to_numpy()[user]
-    return pa.table(
-        {"user_id": users["user_id"].take(user), "item_id": items["item_id"].take(item), "score": score, "lift": lift}
-    )
+    ids = {"user_id": users["user_id"].take(user), "item_id": items["item_id"].take(item)}
+    effects = items["effect"].to_numpy()[item] + users["effect"].to_numpy()[user]
+    return pa.table(ids | {"score": score, "effects": effects, "taste": score - appeal[item]})

@@ -10,7 +10,7 @@ from halfstar.models.bias import fit_bias_model
 from halfstar.models.content import ContentModel
 from halfstar.models.factors import FactorModel, fit_factor_model
 from halfstar.models.metrics import rmse
-from halfstar.models.personal import POPULARITY_WEIGHT, top_unseen_by_taste
+from halfstar.models.personal import POPULARITY_WEIGHT, TASTE_WEIGHT, top_unseen_by_taste
 from halfstar.models.recommend import top_unseen_by_effects
 from halfstar.plans import evaluation, prediction, recommendation
 from halfstar.plans.inputs import Inputs
@@ -84,18 +84,23 @@ def test_personal_lists_equal_an_exhaustive_search(spark, sample_dir, monkeypatc
     model = fit_factor_model(inputs.ratings)
     seen = set(rows_of(inputs.ratings.select("user_id", "item_id")))
     items = model.items.join(inputs.movies, "item_id", "left_semi").collect()
-    for weight in (0, POPULARITY_WEIGHT):
+    n_listed = {}
+    for weight, taste_weight in ((0, 1), (POPULARITY_WEIGHT, 1), (POPULARITY_WEIGHT, TASTE_WEIGHT)):
         expected = []
         for user in model.users.where("user_id IS NOT NULL").collect():
             unseen = [item for item in items if (user.user_id, item.item_id) not in seen]
-            tastes = np.array([item.b_item + np.dot(user.user_factors, item.item_factors) for item in unseen])
-            best = np.argsort(-tastes - weight * np.log1p([item.item_pairs for item in unseen]))[:10]
-            predictions = np.clip(model.bias.mu + user.b_user + tastes[best], 0.5, 5).tolist()
+            effects = np.array([item.b_item for item in unseen])
+            tastes = np.array([np.dot(user.user_factors, item.item_factors) for item in unseen])
+            scores = effects + taste_weight * tastes + weight * np.log1p([item.item_pairs for item in unseen])
+            best = np.argsort(-scores)[:10]
+            predictions = np.clip(model.bias.mu + user.b_user + effects[best] + tastes[best], 0.5, 5).tolist()
             expected += [(user.user_id, place, value) for place, value in enumerate(predictions, start=1)]
 
-        lists = top_unseen_by_taste(model, inputs.movies, inputs.ratings, 10, weight, block_items=8).collect()
+        lists = top_unseen_by_taste(model, inputs.movies, inputs.ratings, 10, weight, taste_weight, 8).collect()
         assert_rows([(row.user_id, row.place, row.prediction) for row in lists], expected)
         assert len({(row.user_id, row.item_id) for row in lists} - seen) == len(lists)
+        n_listed[weight, taste_weight] = len({row.item_id for row in lists})
+    assert n_listed[POPULARITY_WEIGHT, TASTE_WEIGHT] > n_listed[POPULARITY_WEIGHT, 1]
 
 
 def test_personal_lists_beat_the_additive_and_the_popular_ones_on_the_feed(spark, output):
