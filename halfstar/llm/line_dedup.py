@@ -41,13 +41,8 @@ _WORD_BITS = 64 - SLICE_BYTES.bit_length()
 
 @dataclass(frozen=True)
 class LineMatch:
-    """When two different normalised lines link: they share a bucket, are within ``max_distance`` bits and are similar.
+    """When two different normalised lines link: they are within ``max_distance`` bits and are similar."""
 
-    Lines within the tables' radius always share a bucket, and those a little further apart often do. One changed word
-    moves the fingerprint of a short line by more than that, so short lines link mostly by being equal once normalised.
-    """
-
-    tables: BlockTables = BlockTables(radius=3, key_blocks=2)
     max_distance: int = 6
     min_similarity: float = 0.8
 
@@ -72,7 +67,8 @@ def dedup_lines(docs: DataFrame, match: LineMatch = LineMatch(), tile_rows: int
 
     points = lines.where("fingerprint IS NOT NULL").select("id", "fingerprint")
     verify = partial(_verified_links, lines=lines, rows=rows, match=match)
-    groups = linked_groups(points, match.tables, match.max_distance, verify, tile_rows)
+    tables = BlockTables.cheapest(match.max_distance, points.count())
+    groups = linked_groups(points, tables, match.max_distance, verify, tile_rows)
 
     rooted = lines.join(groups.toDF("id", "root"), "id", "left")
     leaders = rooted.where("root IS NOT NULL").groupBy("root").agg(F.min(doc_order("line_no")).alias("first"))
