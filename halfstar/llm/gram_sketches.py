@@ -1,0 +1,106 @@
+"""MinHash sketches of character n-grams, which bring together lines that are a share of their length apart in edits.
+
+A sketch is a signature, with two bits of each MinHash, followed by the key of each band of MinHashes. Lines meet if
+they agree on a band, and their signatures then estimate their overlap: the Jaccard similarity of their n-grams. Two
+lines with overlap J fail to meet with probability (1 - J ** 3) ** 64, which is 0.02% at 0.5 and 1.5% at 0.4.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from math import inf
+
+import numpy as np
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from halfstar.llm.arrays import bounded_slices, mix, offsets_of, ragged_range
+
+N_BANDS = 64
+HASHES_PER_BAND = 3
+N_HASHES = N_BANDS * HASHES_PER_BAND
+KEY_BITS = 32
+SIGNATURE_BYTES = 2 * N_HASHES // 8
+
+# The line lengths that each n serves. One edit spoils n grams, but long lines share many short grams by chance.
+_LINE_LENGTHS = {2: (1, 16), 3: (16, 64), 4: (64, 256), 5: (256, inf)}
+_SEEDS = mix(np.arange(1, N_HASHES + 1, dtype=np.uint64))
+_GRAMS_PER_STEP = 1 << 16
+_WINDOW = 16
+_WINDOWS_PER_STEP = 1 << 10
+
+
+def gram_sketches(lines: list[str], min_similarity: float) -> pa.ListArray:
+    """The sketches of each line; an empty line has none.
+
+    A line has one for its own n, and one for that of any shorter line that it could be similar to.
+    """
+    lengths = np.array(list(map(len, lines)), np.int64)
+    sketches = [[] for _ in lines]
+    for n, (shortest, too_long) in _LINE_LENGTHS.items():
+        chosen = np.flatnonzero((lengths >= shortest) & (lengths * min_similarity < too_long))
+        for part in bounded_slices(lengths[chosen] + N_HASHES, _GRAMS_PER_STEP):
+            numbers = chosen[part].tolist()
+            for number, sketch in zip(numbers, _packed(_min_hashes([lines[number] for number in numbers], n))):
+                sketches[number].append(sketch.tobytes())
+    return pa.array(sketches, pa.list_(pa.binary()))
+
+
+def signature(sketch: str) -> Column:
+    return F.substring(sketch, 1, SIGNATURE_BYTES)
+
+
+def band_buckets(sketch: str, bands: Sequence[int]) -> Column:
+    """The array of a sketch's bucket in each of some bands."""
+    width = KEY_BITS // 8
+    keys = (f"xxhash64({band}, substring({sketch}, {SIGNATURE_BYTES + width * band + 1}, {width}))" for band in bands)
+    return F.expr(f"array({', '.join(keys)})")
+
+
+def signature_words(signatures: pa.Array) -> np.ndarray:
+    """Signatures as columns of 64-bit words."""
+    return np.frombuffer(b"".join(signatures.to_pylist()), np.uint64).reshape(-1, SIGNATURE_BYTES // 8).T.copy()
+
+
+def overlap_enough(one: Sequence[np.ndarray], other: Sequence[np.ndarray], min_overlap: float) -> np.ndarray:
+    """Whether signatures, given word by word, suggest that overlap. Unequal MinHashes show as such 3 times in 4."""
+    half = N_HASHES // 64
+    n_differing = sum(np.bitwise_count(one[w] ^ other[w] | one[half + w] ^ other[half + w]) for w in range(half))
+    return n_differing <= round(0.75 * N_HASHES * (1 - min_overlap))
+
+
+def overlapping_pairs(
+    signatures: pa.Array, starts: np.ndarray, ends: np.ndarray, min_overlap: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """In portions of bounded size, all (i, j) with ``starts[i] <= j < ends[i]`` that overlap enough."""
+    words = np.pad(signature_words(signatures), ((0, 0), (0, _WINDOW)))
+    windows = sliding_window_view(words, _WINDOW, axis=1)
+    n_windows = (ends - starts + _WINDOW - 1) // _WINDOW
+    for part in bounded_slices(n_windows, _WINDOWS_PER_STEP):
+        owners, steps = ragged_range(n_windows[part])
+        probes = part.start + owners
+        firsts = starts[probes] + _WINDOW * steps
+        close = overlap_enough([word[probes, None] for word in words], [word[firsts] for word in windows], min_overlap)
+        rows, places = np.divmod(np.flatnonzero(close), _WINDOW)
+        one, other = probes[rows], firsts[rows] + places
+        inside = other < ends[one]
+        yield one[inside], other[inside]
+
+
+def _min_hashes(lines: list[str], n: int) -> np.ndarray:
+    """A row of MinHashes per line. Lines are padded, so that every character is in n grams."""
+    padding = "\n" * (n - 1)
+    codes = np.frombuffer(padding.join(["", *lines, ""]).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    offsets = offsets_of(np.array(list(map(len, lines))) + n - 1)
+    grams = mix(sum(codes[place : place + offsets[-1]] * _SEEDS[place] for place in range(n))).astype(np.uint32) | 1
+    return np.stack([np.minimum.reduceat(grams * odd, offsets[:-1]) for odd in _SEEDS.astype(np.uint32) | 1], axis=1)
+
+
+def _packed(min_hashes: np.ndarray) -> np.ndarray:
+    """The bytes of each row's sketch."""
+    hashes = mix(min_hashes + _SEEDS)
+    bits = [np.packbits(hashes.astype(np.uint8) & bit, axis=1) for bit in (1, 2)]
+    keys = hashes.reshape(-1, HASHES_PER_BAND, N_BANDS).sum(axis=1) >> 64 - KEY_BITS
+    return np.hstack([*bits, keys.astype(np.uint32).view(np.uint8)])

@@ -1,16 +1,17 @@
 """Removing lines that recur, exactly or nearly, anywhere in a corpus.
 
-A line is normalised to its lower-cased words and gets the SimHash of its distinct words. Equal lines are reduced to
-their first occurrence before anything is shuffled. Different lines become candidates if their fingerprints share the
-key blocks of a pigeonhole table and are close, and only the candidates' texts are fetched and compared.
+A line is normalised to its lower-cased words. Equal lines are reduced to their first occurrence before anything is
+shuffled. Different lines become candidates in two searches, and only the candidates' texts are fetched and compared.
+Pigeonhole tables find all lines whose SimHashes of distinct words are close. A few edits can move a SimHash much
+further than that, so a second search finds the lines that share character n-grams (see ``gram_sketches``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,26 +32,62 @@ from halfstar.llm.arrays import (
 from halfstar.llm.block_tables import BlockTables
 from halfstar.llm.corpus import DOC_KEY, bind, doc_order, keyed_rows, keyed_texts, settle, whole_text
 from halfstar.llm.edit_distance import is_similar
-from halfstar.llm.hamming_groups import TILE_ROWS, linked_groups
+from halfstar.llm.gram_sketches import (
+    KEY_BITS,
+    N_BANDS,
+    band_buckets,
+    gram_sketches,
+    overlap_enough,
+    overlapping_pairs,
+    signature,
+    signature_words,
+)
+from halfstar.llm.hamming_groups import TILE_ROWS, Search, searched_groups
 from halfstar.llm.words import Words
 from halfstar.operators.lookup import Lookup
 
 # A slice has fewer lines than bytes, so a line's number in it leaves this many bits for the hash of a word.
 _WORD_BITS = 64 - SLICE_BYTES.bit_length()
+# A pass shuffles so many buckets per line, or all that fit in so many rows. That bounds disk, and changes no result.
+_TABLES_PER_PASS = 10
+_BANDS_PER_PASS = 4
+_ROWS_PER_PASS = 1 << 21
+# A few bands already link most near copies. They go first, so that the others need not compare those again.
+_BAND_STAGES = range(_BANDS_PER_PASS), range(_BANDS_PER_PASS, N_BANDS)
+
+# Given a row of a batch and some other rows, which of these are candidates for a link with it.
+_Closeness = Callable[[int, np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
 class LineMatch:
-    """When two different normalised lines link: they are within ``max_distance`` bits and are similar."""
+    """When two different normalised lines link: they are candidates, and their edit similarity is high enough.
+
+    Lines whose SimHashes are within ``max_distance`` bits are always candidates. Others are if their n-gram sketches
+    meet and suggest an overlap of ``min_overlap``. Retyping a fifth of a line's words leaves an overlap of about 0.5,
+    but as many edits scattered over single letters can leave too little. Lower both thresholds together.
+    """
 
     max_distance: int = 6
     min_similarity: float = 0.8
+    min_overlap: float = 0.3
+
+    def close_fingerprints(self, fingerprints: pa.Array) -> _Closeness:
+        bits = fingerprints.to_numpy().view(np.uint64)
+        return lambda row, others: np.bitwise_count(bits[others] ^ bits[row]) <= self.max_distance
+
+    def close_signatures(self, signatures: pa.Array) -> _Closeness:
+        words = signature_words(signatures)
+        return lambda row, others: overlap_enough(words[:, row], words[:, others], self.min_overlap)
+
 
+def sketch_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
+    """``DOC_KEY``, ``line_no`` from 0, and the normalised line's ``digest``, ``fingerprint`` and n-gram ``sketches``.
 
-def sketch_lines(docs: DataFrame) -> DataFrame:
-    """``DOC_KEY``, ``line_no`` from 0, and the normalised line's ``digest`` and ``fingerprint``; null without words."""
-    schema = "doc_id bigint, text_hash bigint, line_no int, digest bigint, fingerprint bigint"
-    return keyed_texts(docs).mapInArrow(_sketch, schema)
+    A line without words has no sketches, and null for the other two.
+    """
+    schema = "doc_id bigint, text_hash bigint, line_no int, digest bigint, fingerprint bigint, sketches array<binary>"
+    return keyed_texts(docs).mapInArrow(partial(_sketch, match), schema)
 
 
 def dedup_lines(docs: DataFrame, match: LineMatch = LineMatch(), tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -62,15 +99,13 @@ def dedup_lines(docs: DataFrame, match: LineMatch = LineMatch(), tile_rows: int
     """
     rows = keyed_rows(docs)
     identity = F.coalesce("digest", F.xxhash64(*DOC_KEY, "line_no"))
-    firsts = sketch_lines(docs).groupBy(identity, "fingerprint").agg(F.min(doc_order("line_no")).alias("first"))
-    lines = settle(firsts.select(F.monotonically_increasing_id().alias("id"), "fingerprint", "first.*"))
-
-    points = lines.where("fingerprint IS NOT NULL").select("id", "fingerprint")
-    verify = partial(_verified_links, lines=lines, rows=rows, match=match)
-    tables = BlockTables.cheapest(match.max_distance, points.count())
-    groups = linked_groups(points, tables, match.max_distance, verify, tile_rows)
+    firsts = sketch_lines(docs, match).groupBy(identity, "fingerprint").agg(
+        F.min(doc_order("line_no")).alias("first"), F.any_value("sketches").alias("sketches")
+    )
+    sketched = settle(firsts.select(F.monotonically_increasing_id().alias("id"), "fingerprint", "sketches", "first.*"))
+    groups = _similar_groups(sketched, rows, match, tile_rows)
 
-    rooted = lines.join(groups.toDF("id", "root"), "id", "left")
+    rooted = sketched.drop("sketches").join(groups.toDF("id", "root"), "id", "left")
     leaders = rooted.where("root IS NOT NULL").groupBy("root").agg(F.min(doc_order("line_no")).alias("first"))
     staying = rooted.where("root IS NULL").select(doc_order("line_no").alias("first")).union(leaders.select("first"))
     kept = staying.select("first.*").groupBy(*DOC_KEY).agg(F.sort_array(F.collect_list("line_no")).alias("kept"))
@@ -85,7 +120,25 @@ def dedup_lines(docs: DataFrame, match: LineMatch = LineMatch(), tile_rows: int
     return Lookup(settle(kept), *DOC_KEY).join(rows).select(F.inline(F.array(rewritten)))
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _similar_groups(sketched: DataFrame, rows: DataFrame, match: LineMatch, tile_rows: int) -> DataFrame:
+    """(node, root) for the ids of the lines that either search links."""
+    verify = partial(_verified_links, lines=sketched.select("id", *DOC_KEY, "line_no"), rows=rows, match=match)
+
+    points = sketched.where("fingerprint IS NOT NULL").select("id", "fingerprint")
+    n_lines = points.count()
+    tables, n_fitting = BlockTables.cheapest(match.max_distance, n_lines), _ROWS_PER_PASS // max(n_lines, 1)
+    search = Search.within(tables, match.max_distance, max(_TABLES_PER_PASS, n_fitting))
+    groups = searched_groups(points, search, partial(verify, closeness=match.close_fingerprints), tile_rows)
+
+    points = sketched.selectExpr("id", "explode(sketches) AS sketch").withColumn("fingerprint", signature("sketch"))
+    for stage in _BAND_STAGES:
+        passes = [band_buckets("sketch", bands) for bands in batched(stage, max(_BANDS_PER_PASS, n_fitting))]
+        search = Search(passes, KEY_BITS, partial(overlapping_pairs, min_overlap=match.min_overlap))
+        groups = searched_groups(points, search, partial(verify, closeness=match.close_signatures), tile_rows, groups)
+    return groups
+
+
+def _sketch(match: LineMatch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for lines in text_batches(map(_split_lines, text_batches(batches, 8 * SLICE_BYTES))):
         words = Words.normalised(lines["text"])
         hashes, n_words = words.hashes(), np.diff(words.offsets)
@@ -100,7 +153,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketches = lines.drop_columns("text")
         for name, values in (("digest", digests), ("fingerprint", fingerprints)):
             sketches = sketches.append_column(name, pa.array(values.view(np.int64), mask=n_words == 0))
-        yield sketches
+        yield sketches.append_column("sketches", gram_sketches(words.joined().to_pylist(), match.min_similarity))
 
 
 def _split_lines(docs: pa.RecordBatch) -> pa.RecordBatch:
@@ -110,10 +163,12 @@ def _split_lines(docs: pa.RecordBatch) -> pa.RecordBatch:
     return numbered.append_column("text", lines.flatten())
 
 
-def _verified_links(clusters: DataFrame, lines: DataFrame, rows: DataFrame, match: LineMatch) -> DataFrame:
+def _verified_links(
+    clusters: DataFrame, lines: DataFrame, rows: DataFrame, match: LineMatch, closeness: Callable[..., _Closeness]
+) -> DataFrame:
     """Fetch the texts of the clusters' lines, and connect the labels of those that are similar."""
     member = F.struct("line_no", F.struct(*clusters.columns).alias("member"))
-    wanted = settle(clusters.join(lines.drop("fingerprint"), "id").groupBy(*DOC_KEY).agg(F.collect_set(member)))
+    wanted = settle(clusters.join(lines, "id").groupBy(*DOC_KEY).agg(F.collect_set(member)))
     picked = bind(
         F.split(whole_text("row.text"), "\n"),
         lambda texts: F.transform("wanted", lambda line: line.member.withField("text", texts[line.line_no])),
@@ -124,12 +179,12 @@ def _verified_links(clusters: DataFrame, lines: DataFrame, rows: DataFrame, matc
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(text_batches(batches), "cluster"):
-            labels, fingerprints = batch["label"].to_numpy(), batch["fingerprint"].to_numpy().view(np.uint64)
+            labels, is_close = batch["label"].to_numpy(), closeness(batch["fingerprint"])
             normalised = Words.normalised(batch["text"]).joined().to_pylist()
             links = [
                 link
                 for start, end in pairwise(run_offsets(batch["cluster"].to_numpy()))
-                for link in _spanning_links(np.arange(start, end), labels, fingerprints, normalised, match)
+                for link in _spanning_links(np.arange(start, end), labels, is_close, normalised, match)
             ]
             a, b = labels[np.array(links, np.int64).reshape(-1, 2).T]
             yield pa.record_batch({"a": a[a != b], "b": b[a != b]})
@@ -138,7 +193,7 @@ def _verified_links(clusters: DataFrame, lines: DataFrame, rows: DataFrame, matc
 
 
 def _spanning_links(
-    waiting: np.ndarray, labels: np.ndarray, fingerprints: np.ndarray, texts: list[str], match: LineMatch
+    waiting: np.ndarray, labels: np.ndarray, is_close: _Closeness, texts: list[str], match: LineMatch
 ) -> Iterator[tuple[int, int]]:
     """Flood a cluster. A row that has been reached is not tested again, so near copies cost about one test each."""
     while len(waiting) > 1:
@@ -146,8 +201,7 @@ def _spanning_links(
         while reached and len(waiting):
             row = reached.pop()
             linked = labels[waiting] == labels[row]
-            close = np.bitwise_count(fingerprints[waiting] ^ fingerprints[row]) <= match.max_distance
-            for place in np.flatnonzero(close & ~linked):
+            for place in np.flatnonzero(is_close(row, waiting) & ~linked):
                 linked[place] = is_similar(texts[row], texts[waiting[place]], match.min_similarity)
             yield from ((first, other) for other in waiting[linked])
             reached.extend(waiting[linked])
