@@ -85,3 +85,35 @@ def majority_bits(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         won = (2 * votes > sizes[filled, None]).reshape(-1, 8, 8).transpose(0, 2, 1)
         fingerprints[filled] = np.packbits(won.ravel(), bitorder="little").view(np.uint64)
     return fingerprints
+
+
+def run_ends(*keys: np.ndarray) -> np.ndarray:
+    """For each row, the end of its run of rows that are equal in all keys."""
+    offsets = run_offsets(*keys)
+    return np.repeat(offsets[1:], np.diff(offsets))
+
+
+def spans(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """So many consecutive numbers from each start, all in one array."""
+    offsets = offsets_of(counts)
+    return np.repeat(starts - offsets[:-1], counts) + np.arange(offsets[-1])
+
+
+def code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
+
+
+def binary_rows(records: np.ndarray, offsets: np.ndarray | None = None) -> pa.BinaryArray:
+    """The bytes of each record, or of each run of records, without a copy."""
+    offsets = np.arange(len(records) + 1) if offsets is None else offsets
+    bounds = pa.array(offsets * records[:1].nbytes, pa.int32())
+    data = pa.py_buffer(np.ascontiguousarray(records).reshape(-1).view(np.uint8))
+    return pa.BinaryArray.from_buffers(pa.binary(), len(offsets) - 1, [None, bounds.buffers()[1], data])
+
+
+def binary_records(rows: pa.Array, dtype: np.typing.DTypeLike) -> tuple[np.ndarray, np.ndarray]:
+    """The records in a binary or string column without nulls, and the offsets of each row's."""
+    rows, size = rows.cast(pa.large_binary()), np.dtype(dtype).itemsize
+    _, bounds, data = rows.buffers()
+    bounds = np.frombuffer(bounds, np.int64, len(rows) + 1, 8 * rows.offset)
+    return np.frombuffer(data or b"", dtype, (bounds[-1] - bounds[0]) // size, bounds[0]), (bounds - bounds[0]) // size

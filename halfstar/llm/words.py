@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +22,7 @@ def _kind(character: str) -> int:
 
 
 _BYTE_KINDS = bytes(_kind(chr(code)) for code in range(256))
+_SPACED = bytes(_SPACE if bytes([code]).isspace() else _LETTER for code in range(256))
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
@@ -37,18 +39,23 @@ class Words:
     @classmethod
     def normalised(cls, texts: pa.Array) -> Words:
         """The lower-cased runs of letters, marks and digits."""
-        return cls._split(pc.utf8_lower(texts), _LETTER)
+        return cls._split(pc.utf8_lower(texts), _byte_kinds, _LETTER)
 
     @classmethod
     def with_symbols(cls, texts: pa.Array) -> Words:
         """The runs of letters, marks and digits as they are written, and the runs of other visible characters."""
-        return cls._split(texts, _SYMBOL)
+        return cls._split(texts, _byte_kinds, _SYMBOL)
 
     @classmethod
-    def _split(cls, texts: pa.Array, lowest_kind: int) -> Words:
+    def spaced(cls, texts: pa.Array) -> Words:
+        """The runs of anything but ASCII white space, with A to Z lower-cased."""
+        return cls._split(pc.ascii_lower(texts), lambda data: np.frombuffer(data.translate(_SPACED), np.uint8), _LETTER)
+
+    @classmethod
+    def _split(cls, texts: pa.Array, kinds_of: Callable[[bytes], np.ndarray], lowest_kind: int) -> Words:
         bounds = offsets_of(pc.binary_length(texts).to_numpy())
         data = b"".join(texts.cast(pa.large_binary()).to_pylist())
-        kinds = _byte_kinds(data)
+        kinds = kinds_of(data)
         is_edge = np.zeros(len(data) + 1, bool)
         is_edge[1:-1] = kinds[1:] != kinds[:-1]
         is_edge[bounds] = True
