@@ -5,17 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.llm.alignment import COUNTS, PairIndex
 from halfstar.llm.block_tables import hex_digits
 from halfstar.llm.bpe import Vocabulary, round_trip_documents
 from halfstar.llm.corpus import read_table
 from halfstar.llm.decontamination import THRESHOLD, find_leaks
+from halfstar.llm.fill_in_middle import Infilling, fill_in_middle, restored_text
 from halfstar.llm.fingerprints import fingerprint_documents
+from halfstar.llm.jaccard_join import jaccard_components
 from halfstar.llm.line_dedup import dedup_lines
 from halfstar.llm.near_duplicates import MAX_DISTANCE, near_duplicate_groups
 from halfstar.llm.quality import resample_documents
 from halfstar.llm.secret_scan import BASE_RULES, scan_secrets
 from halfstar.llm.sharding import assign_shards
 from halfstar.llm.token_counts import TokenRollup, count_tokens, inserts
+from halfstar.llm.tokenizer_pair import TokenizerPair
 from halfstar.llm.warc import WarcArchive
 from halfstar.sources.published import OutputFolder
 
@@ -111,3 +115,30 @@ def group_near_duplicates(spark: SparkSession, data_dir: str, max_distance: int
     """Give every document the SimHash of its shingles and the lowest id among its near duplicates."""
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents"), max_distance=max_distance)
     return groups.withColumn("fingerprint", hex_digits("fingerprint"))
+
+
+def make_infilling_examples(spark: SparkSession, data_dir: str, seed: int = Infilling.seed) -> DataFrame:
+    """Move a run of every document's lines to its end, and give digests of the example and of the text it restores."""
+    return fill_in_middle(read_table(spark, data_dir, "documents"), Infilling(seed=seed)).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored_text(), 256).alias("restored_sha256"),
+    )
+
+
+def join_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its number of shingles and the lowest id that a chain of similar documents leads to."""
+    return jaccard_components(read_table(spark, data_dir, "documents"))
+
+
+def align_tokenizers(
+    spark: SparkSession, data_dir: str, a_path: str | None = None, b_path: str | None = None
+) -> DataFrame:
+    """Align two tokenizers on every document, and tell how usual its links between their tokens are in the corpus."""
+    digest = F.expr("IF(groups = '', '', sha2(groups, 256)) AS groups_sha256")
+    index = PairIndex.build(read_table(spark, data_dir, "documents"), TokenizerPair.load(a_path, b_path), digest)
+    return index.agreement().select("doc_id", *COUNTS, "n_best", "count_sum", "groups_sha256")
