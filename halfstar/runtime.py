@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import posixpath
 import tempfile
-import time
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -81,10 +81,11 @@ def materialize_observing(df: DataFrame, *figures: Column) -> tuple[DataFrame, R
     """
     observation = Observation()
     rows = materialize(df.observe(observation, *figures))
-    report, deadline = observation._jo.future(), time.monotonic() + OBSERVATION_WAIT_SECONDS
-    while not report.isCompleted() and time.monotonic() < deadline:
-        time.sleep(0.001)
-    return rows, Row(**observation.get) if report.isCompleted() else rows.agg(*figures).first()
+    reports = []
+    waiter = threading.Thread(target=lambda: reports.append(observation.get), daemon=True)
+    waiter.start()
+    waiter.join(OBSERVATION_WAIT_SECONDS)
+    return rows, Row(**reports[0]) if reports else rows.agg(*figures).first()
 
 
 def stash(df: DataFrame, *partition_by: str) -> DataFrame:
