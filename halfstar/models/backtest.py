@@ -1,69 +1,79 @@
 """Replaying history: every period is scored by the item, user and age model of all earlier ones.
 
-Periods are ranked and cut into spans. Within a span, each key carries an array with one effect per period, and the
-span is one more join key. The plan therefore has the same few steps however many periods there are, as faulty clocks
-can make them many, and the periods never leave the cluster.
+No model is fitted twice. An effect is linear in the overall mean, ``level - weight * mean``, and its level and weight
+change only in *steps*: in the periods in which its key is rated, or in which an earlier effect of one of its ratings
+takes a step. Each key's steps are prefix sums over these changes. The work therefore follows what a period changes, so
+the many thin periods that faulty clocks make cost little, and the plan is the same however many periods there are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.functions.values import double_sql
 from halfstar.models.bias import DEFAULT_KEYS
-from halfstar.operators.lookup import Lookup
-from halfstar.operators.ranking import with_global_rank
+from halfstar.operators.lookup import Lookup, join_all
 from halfstar.operators.relational import finite_rows
 from halfstar.runtime import stash
 
-# With two sums per period, a longer span would fall out of whole-stage code generation.
-PERIODS_PER_SPAN = 32
-
 
 def backtest(ratings: DataFrame, ages: DataFrame, period: str, penalty: float) -> DataFrame:
     """Score each period but the first with a fit on all earlier ones: (period, n_train, n_total, n_scored, rmse)."""
     rows = finite_rows(ratings).where(F.isnotnull(period))
-    periods, n_periods = with_global_rank(rows.select(period).distinct(), [period])
-    width = min(max(n_periods, 1), PERIODS_PER_SPAN)
-    places = Lookup(periods.selectExpr(period, "rank", f"rank DIV {width} AS span"), period)
     sums = rows.groupBy("user_id", "item_id", period).agg(
         F.expr("count(*) AS n"), F.expr("sum(rating) AS total"), F.expr("var_pop(rating) AS variance")
     )
-    cells = stash(places.join(Lookup.of(ages, "item_id").join(sums, keys_of=rows), keys_of=rows))
-
-    def per_period(entry: Callable[[int], str]) -> Column:
-        return F.expr(f"array({', '.join(map(entry, range(width)))})")
-
-    def earlier(k: int, value: str) -> str:
-        return f"sum(IF(slot < {k}, {value}, NULL))"
+    cells = stash(Lookup.of(ages, "item_id").join(sums, keys_of=rows))
 
-    def add_effects(df: DataFrame, effects: Lookup, keys_of: DataFrame) -> DataFrame:
-        joined = effects.join(df, keys_of=keys_of)
-        return joined.withColumn("fit", per_period(lambda k: f"fit[{k}] + effect[{k}]")).drop("effect")
-
-    slot = F.expr(f"int(rank - span * {width})")
-    later_spans = F.explode(F.sequence("span", F.lit((n_periods - 1) // width)))
-    past, own = cells.withColumn("span", later_spans).withColumn("slot", slot), cells.withColumn("slot", slot)
-    overall = past.groupBy("span").agg(
-        per_period(lambda k: earlier(k, "n")).alias("sizes"),
-        per_period(lambda k: f"{earlier(k, 'total')} / {earlier(k, 'n')}").alias("fit"),
-    )
-    means = Lookup.of(overall, "span")
-    train, test = means.join(past).drop("sizes"), means.join(own).withColumn("n_train", F.expr("sizes[slot]"))
+    steps: dict[str, DataFrame] = {}
     for key in DEFAULT_KEYS:
-        effect = per_period(
-            lambda k: f"{earlier(k, f'total - n * fit[{k}]')} / ({earlier(k, 'n')} + {double_sql(penalty)})"
-        )
-        effects = Lookup.of(train.groupBy("span", key).agg(effect.alias("effect")), "span", key)
-        train, test = add_effects(train, effects, past), add_effects(test, effects, own)
-
-    errors = test.where("rank > 0").withColumn("squares", F.expr("n * (variance + pow(total / n - fit[slot], 2))"))
-    scored = "IF(squares IS NULL, 0, n)"
+        steps[key] = stash(effect_steps(cells, key, period, penalty, steps))
+
+    # A cell's own period is always a step of its keys, and that step knows the effect as it was before.
+    before = [
+        Lookup(table.selectExpr(key, period, f"old_level AS level_{key}", f"old_weight AS weight_{key}"), key, period)
+        for key, table in steps.items()
+    ]
+    fit = " + ".join(["mean", *(f"level_{key} - weight_{key} * mean" for key in steps)])
+    scored = join_all(cells, [Lookup.of(_earlier_means(cells, period), period), *before]).where("n_train > 0")
+    errors = scored.withColumn("squares", F.expr(f"n * (variance + pow(total / n - ({fit}), 2))"))
+    n_scored = "sum(IF(squares IS NULL, 0, n))"
     return errors.groupBy(period, "n_train").agg(
         F.expr("sum(n) AS n_total"),
-        F.expr(f"sum({scored}) AS n_scored"),
-        F.expr(f"sqrt(try_divide(sum(squares), sum({scored}))) AS rmse"),
+        F.expr(f"{n_scored} AS n_scored"),
+        F.expr(f"sqrt(try_divide(sum(squares), {n_scored})) AS rmse"),
+    )
+
+
+def effect_steps(cells: DataFrame, key: str, period: str, penalty: float, earlier: dict[str, DataFrame]) -> DataFrame:
+    """Per key and period in which its effect moves: ``old_level``, ``old_weight``, ``level_step`` and ``weight_step``.
+
+    ``cells`` have all keys, the period, and the ``n`` and ``total`` of their ratings. ``earlier`` has the steps of the
+    effects that are fitted first. The old values are null in a key's first period.
+    """
+    changes = cells.selectExpr(key, period, "n", "total AS level", "double(n) AS weight")
+    for other, steps in earlier.items():
+        moves = Lookup(steps.selectExpr(other, f"{period} AS moved_in", "level_step", "weight_step"), other)
+        # A cell gives up the steps before its time when it arrives, and each later one as it is taken.
+        given_up = f"greatest({period}, moved_in)", "0L", "-n * level_step", "-n * weight_step"
+        changes = changes.union(moves.join(cells).selectExpr(key, *given_up))
+
+    history = Window.partitionBy(key).orderBy(period)
+    per_period = changes.groupBy(key, period).agg(*(F.sum(name).alias(name) for name in ("n", "level", "weight")))
+
+    def shrunken(name: str) -> Column:
+        return F.sum(name).over(history) / (F.sum("n").over(history) + penalty)
+
+    return (
+        per_period.select(key, period, shrunken("level").alias("level"), shrunken("weight").alias("weight"))
+        .withColumns({f"old_{name}": F.lag(name).over(history) for name in ("level", "weight")})
+        .withColumns({f"{name}_step": F.expr(f"{name} - coalesce(old_{name}, 0)") for name in ("level", "weight")})
+        .drop("level", "weight")
     )
+
+
+def _earlier_means(cells: DataFrame, period: str) -> DataFrame:
+    """The number and the mean of the ratings before each period. The window holds one row per period."""
+    past = Window.orderBy(period).rowsBetween(Window.unboundedPreceding, -1)
+    n_train, total = (F.sum(F.sum(name)).over(past) for name in ("n", "total"))
+    return cells.groupBy(period).agg(n_train.alias("n_train"), (total / n_train).alias("mean"))

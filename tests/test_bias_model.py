@@ -10,7 +10,7 @@ import pytest
 
 from halfstar.errors import StalledFitError
 from halfstar.models import joint, tuning
-from halfstar.models.backtest import PERIODS_PER_SPAN
+from halfstar.models.backtest import effect_steps
 from halfstar.models.bias import BiasModel, fit_bias_model, mean_model
 from halfstar.models.joint import fit_jointly
 from halfstar.models.metrics import compare_nested_models, rmse
@@ -105,10 +105,21 @@ def test_a_backtest_copes_with_the_many_years_of_times_in_milliseconds(spark, tm
     movies = [(item, f"Film ({1990 + item % 4})", None) for item in range(20)]
     data_dir = write_tables(tmp_path, {"ratings": rows, "movies": movies})
     errors = evaluation.yearly_backtest(spark, data_dir)
-    assert errors.count() > 2 * PERIODS_PER_SPAN
+    assert errors.count() > 64
     assert_matches_sql(errors, YEARLY_BACKTEST_ERRORS, data_dir)
 
 
+def test_stray_years_add_steps_only_to_the_effects_that_they_move(spark):
+    cell = "1L AS n", "3D AS total"
+    ordinary = spark.range(6000).selectExpr("id DIV 6 AS user_id", "id % 500 AS item_id", "id % 3 AS year", *cell)
+    stray = spark.range(800).selectExpr("5000 + id AS user_id", "id AS item_id", "40000 + id AS year", *cell)
+    cells = ordinary.union(stray)
+    items = effect_steps(cells, "item_id", "year", 4.5, {})
+    users = effect_steps(cells, "user_id", "year", 4.5, {"item_id": items})
+    # A stray rating moves its movie and its user. In 500 cases the movie has twelve other raters, who move with it.
+    assert (items.count(), users.count()) == (500 * 3 + 800, 1000 * 3 + 800 + 500 * 12)
+
+
 def test_a_joint_fit_converges_to_the_ridge_solution(train, ages):
     levels = [
         ("item", 1), ("item", 2), ("item", 3), *(("user", user) for user in range(1, 5)), ("age", 25), ("age", 60)
