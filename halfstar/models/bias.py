@@ -45,13 +45,14 @@ class BiasModel:
     penalty: float
     effects: dict[str, Lookup]
 
-    def attach_effects(self, df: DataFrame) -> DataFrame:
+    def attach_effects(self, df: DataFrame, keys_of: DataFrame | None = None) -> DataFrame:
         """Add ``n_<term>`` and ``b_<term>`` for each effect, null where the fit did not see the row's key.
 
-        The item attributes that the model carries replace any columns of the same name.
+        The item attributes that the model carries replace any columns of the same name. A stream needs ``keys_of``, as
+        :meth:`~halfstar.operators.lookup.Lookup.join` explains.
         """
         carried = [name for key, effect in self.effects.items() for name in effect.table.columns if name != key]
-        return join_all(df.drop(*carried), list(self.effects.values()))
+        return join_all(df.drop(*carried), list(self.effects.values()), keys_of=keys_of)
 
     def prediction(self, keys: Sequence[str] | None = None, unseen_as_zero: bool = False) -> Column:
         """The mean plus the attached effects of the given or all keys; null if one is unseen, unless it counts as 0."""

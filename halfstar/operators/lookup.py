@@ -83,7 +83,8 @@ class Lookup:
     def join(self, facts: DataFrame, how: str = "left", keys_of: DataFrame | None = None) -> DataFrame:
         """Join ``facts`` to the table; ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'.
 
-        ``keys_of`` may name a frame that is cheaper to compute than ``facts`` and has the same keys, row for row.
+        ``keys_of`` may name a frame that is cheaper to compute than ``facts`` and has the same keys, row for row. A
+        stream cannot be counted, and needs it: there it may be any frame with the same hot keys, such as the past.
         """
         conditions = [f"`{key}` <=> `{other}`" for key, other in self._renamed.items()]
         if self.is_small:
@@ -107,7 +108,7 @@ class Lookup:
         copies = self.table.withColumn("_lookup_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
         table = copies.withColumnsRenamed(self._renamed)
         strategy = "merge"
-        if census.n_bytes <= broadcast_limit(facts.sparkSession):
+        if census.n_bytes <= broadcast_limit(facts.sparkSession) and not facts.isStreaming:
             wanted = F.broadcast(keys_of.select(*self.keys).distinct())
             table = table.join(wanted, F.expr(" AND ".join(conditions)), "left_semi")
         elif self.size.n_bytes <= HASHED_BYTES_PER_TASK * shuffle_partitions(facts.sparkSession):
@@ -133,12 +134,17 @@ def _other_id(df: DataFrame, taken: Sequence[str]) -> list[str]:
     return [name for name in df.columns if name.split("_")[-1] == "id" and name not in taken][:1]
 
 
-def join_all(facts: DataFrame, lookups: Sequence[Lookup], how: str = "left") -> DataFrame:
+def join_all(
+    facts: DataFrame, lookups: Sequence[Lookup], how: str = "left", keys_of: DataFrame | None = None
+) -> DataFrame:
     """Join several tables in turn. Hot keys are counted on the plain facts, so that no join runs twice."""
     concurrently(facts.sparkSession, [partial(getattr, lookup, "size") for lookup in lookups])
-    joined = facts
-    for lookup in lookups:
-        joined = lookup.join(joined, how, keys_of=facts if set(lookup.keys) <= set(facts.columns) else None)
+    joined, plain = facts, facts if keys_of is None else keys_of
+    for number, lookup in enumerate(lookups):
+        if set(lookup.keys) <= set(plain.columns) or lookup.is_small:
+            joined = lookup.join(joined, how, plain)
+        else:
+            joined = lookup.join(joined, how, join_all(plain, lookups[:number], how))
     return joined
 
 

@@ -21,11 +21,10 @@ def listed_items(movies: DataFrame) -> Lookup:
     return Lookup(movies.selectExpr("item_id", "true AS listed"), "item_id")
 
 
-def flag_unknown_items(df: DataFrame, items: Lookup) -> DataFrame:
+def flag_unknown_items(df: DataFrame, items: Lookup, keys_of: DataFrame | None = None) -> DataFrame:
     """Add ``unknown_item``: the row names an item, and that item is not ``listed``."""
-    return items.join(df).withColumn("unknown_item", F.expr("item_id IS NOT NULL AND listed IS NOT TRUE")).drop(
-        "listed"
-    )
+    is_unknown = F.expr("item_id IS NOT NULL AND listed IS NOT TRUE")
+    return items.join(df, keys_of=keys_of).withColumn("unknown_item", is_unknown).drop("listed")
 
 
 def split_checks(split: Split, *incomplete: DataFrame) -> DataFrame:

@@ -59,6 +59,12 @@ class PublishedTable:
         """The rows of the given or newest version; with ``after``, only those appended since that version."""
         return self._scan(self._published(version), skip=self.manifest(after).folders if after else ())
 
+    def read_stream(self, version: int) -> DataFrame:
+        """The rows of a version that :meth:`replace` wrote, as a stream that delivers them once."""
+        manifest = self._published(version)
+        (folder,) = manifest.folders
+        return self.spark.readStream.schema(StructType.fromJson(manifest.schema)).parquet(f"{self.path}/{folder}")
+
     def replace(
         self,
         df: DataFrame,
@@ -74,14 +80,13 @@ class PublishedTable:
         self._commit(manifest)
         return rows
 
-    def append(self, df: DataFrame, after: int | None = None, **notes: Any) -> None:
-        """Add rows to the table. With ``after``, they take the place of those appended since that version."""
+    def append(self, df: DataFrame, **notes: Any) -> None:
+        """Add rows to the table."""
         previous = self.manifest() or Manifest(0, [], df.schema.jsonValue(), False, {})
         stored, new = StructType.fromJson(previous.schema).simpleString(), df.schema.simpleString()
         if stored != new or previous.partitioned:
             raise ValueError(f"Cannot append {new} to {self.path}, which is partitioned or holds {stored}")
-        kept = previous.folders if after is None else self.manifest(after).folders if after else []
-        self._commit(self._write(df, previous.version + 1, kept, previous.notes | notes))
+        self._commit(self._write(df, previous.version + 1, previous.folders, previous.notes | notes))
 
     def append_once(self, df: DataFrame, delivery: str) -> DataFrame:
         """Add the rows of a named delivery, unless the table already holds it, and return the table."""

@@ -13,8 +13,9 @@ from halfstar.operators.relational import finite_rows
 from halfstar.plans.inputs import Inputs
 from halfstar.sources.published import OutputFolder
 from halfstar.sources.tables import stream_table
-from halfstar.streaming.runner import first_deliveries, run_stream
-from halfstar.streaming.sinks import TotalsSink, UpsertSink, current_rows
+from halfstar.streaming.revisions import rating_changes
+from halfstar.streaming.runner import first_deliveries, run_stream, run_together
+from halfstar.streaming.sinks import AppendSink, current_rows
 
 WINDOW_DAYS = 7
 
@@ -28,26 +29,21 @@ def stream_item_effects(
 ) -> DataFrame:
     """Keep each movie's count, mean and shrunken effect current while users rate and revise.
 
-    ``live_ratings`` holds each pair's latest rating and ``live_item_totals`` each movie's count and sum, from which
-    a revised rating is taken out again. The overall mean moves with every event, and every effect with it, so
-    :func:`live_item_effects` works the effects out on reading.
+    The stream's state holds each pair's latest rating and each movie's count and sum, from which a revised rating is
+    taken out again. What a batch changes goes to ``live_ratings`` and ``live_item_totals``. The overall mean moves with
+    every event, and every effect with it, so :func:`live_item_effects` works the effects out on reading.
     """
     output = OutputFolder(spark, output_dir)
-    latest = (
-        finite_rows(with_both_ids(stream_table(spark, data_dir, "rating_feed")))
-        .groupBy(*PAIR)
-        .agg(F.max(F.struct("ts", "event_id", "rating")).alias("latest"))
-        .select(*PAIR, "latest.*")
+    events = finite_rows(with_both_ids(stream_table(spark, data_dir, "rating_feed")))
+    latest = events.groupBy(*PAIR).agg(F.max(F.struct("ts", "event_id", "rating")).alias("latest"))
+    totals = rating_changes(events).groupBy("item_id").agg(
+        F.expr("sum(n) AS n"), F.expr("sum(total) AS total"), F.expr("sum(total) / sum(n) AS mean_rating")
     )
-    current = UpsertSink(output.table("live_ratings"), PAIR)
-
-    def changes(batch: DataFrame) -> DataFrame:
-        added, replaced = batch.selectExpr("item_id", "1 AS n", "rating AS total"), current.stored_rows(batch)
-        return added if replaced is None else added.union(replaced.selectExpr("item_id", "-1", "-rating"))
-
-    totals = TotalsSink(output.table("live_item_totals"), ["item_id"], changes, _with_mean)
-    # The totals go first, because they need the ratings as they were before the batch.
-    run_stream(latest, output, "live_ratings", [totals, current], every)
+    flows = [
+        (totals, AppendSink(output.table("live_item_totals"), keys=["item_id"])),
+        (latest.select(*PAIR, "latest.*"), AppendSink(output.table("live_ratings"), keys=PAIR)),
+    ]
+    run_together(flows, output, "live_ratings", every)
     return live_item_effects(spark, output.path, penalty)
 
 
@@ -65,30 +61,31 @@ def stream_user_effects(
 ) -> DataFrame:
     """Update ``live_user_effects`` from the feed against frozen movie effects, so that new users need no refit.
 
-    The mean, the movie effects and each user's starting point are stored once as ``frozen_model``.
+    The mean, the movie effects and each user's starting point are stored once as ``frozen_model``. The starting points
+    enter the stream's sums with its first batch, so later batches read no table of users.
     """
-    output = OutputFolder(spark, output_dir)
+    inputs, output = Inputs(spark, data_dir), OutputFolder(spark, output_dir)
     table = output.table("frozen_model")
     if not table.exists():
-        fit_bias_model(Inputs(spark, data_dir).ratings, keys=("item_id", "user_id")).save(table)
-    frozen = BiasModel.load(table)
-    items, users, penalty = frozen.effects["item_id"], frozen.effects["user_id"], double_sql(frozen.penalty)
-
-    def residuals(batch: DataFrame) -> DataFrame:
-        residual = F.col("rating") - frozen.prediction(["item_id"], unseen_as_zero=True)
-        return items.join(batch).select("user_id", F.lit(1).alias("n_new"), residual.alias("new_total"))
-
-    def with_history(totals: DataFrame) -> DataFrame:
-        return users.join(totals).selectExpr(
-            *totals.columns,
-            "coalesce(n_user, 0) AS n_history",
-            f"(coalesce(b_user * (n_user + {penalty}), 0) + new_total) / (n_history + n_new + {penalty}) AS b_user",
-        )
+        fit_bias_model(inputs.ratings, keys=("item_id", "user_id")).save(table)
+    frozen = BiasModel.load(table, version=1)
+    penalty = double_sql(frozen.penalty)
+    starts = table.read_stream(version=1).selectExpr(
+        "user_id", "n_user AS n_history", "0 AS n_new", f"b_user * (n_user + {penalty}) AS residual"
+    )
 
-    feed = finite_rows(stream_table(spark, data_dir, "rating_feed")).where("user_id IS NOT NULL")
-    sink = TotalsSink(output.table("live_user_effects"), ["user_id"], residuals, with_history)
-    run_stream(first_deliveries(feed.drop("ts", "received_ts")), output, "live_user_effects", [sink], every=every)
-    return sink.read().select("user_id", "n_history", "n_new", "b_user")
+    events = first_deliveries(finite_rows(stream_table(spark, data_dir, "rating_feed")).drop("ts", "received_ts"))
+    residual = F.col("rating") - frozen.prediction(["item_id"], unseen_as_zero=True)
+    with_items = frozen.effects["item_id"].join(events, keys_of=inputs.table("rating_feed"))
+    terms = starts.union(with_items.select("user_id", F.lit(0), F.lit(1), residual)).where("user_id IS NOT NULL")
+    users = terms.groupBy("user_id").agg(
+        F.expr("sum(n_history) AS n_history"),
+        F.expr("sum(n_new) AS n_new"),
+        F.expr(f"sum(residual) / (sum(n_history) + sum(n_new) + {penalty}) AS b_user"),
+    )
+    sink = AppendSink(output.table("live_user_effects"), keys=["user_id"])
+    run_stream(users.where("n_new > 0"), output, "live_user_effects", [sink], every=every)
+    return sink.read()
 
 
 def stream_weekly_item_activity(
@@ -105,17 +102,12 @@ def stream_weekly_item_activity(
         .where(f"item_id IS NOT NULL AND ts >= received_ts - {WINDOW_DAYS * SECONDS_PER_DAY}")
         .select("event_id", "item_id", "rating", utc_day("ts").alias("day"))
     )
-
-    def windows(batch: DataFrame) -> DataFrame:
-        spread = batch.withColumn("first_day", F.expr(f"explode(sequence(day - {WINDOW_DAYS - 1}, day))"))
-        start = "date_from_unix_date(first_day) AS window_start"
-        return spread.selectExpr(start, "item_id", "1 AS n", "rating AS total")
-
-    table = output.table("weekly_item_activity")
-    sink = TotalsSink(table, ["window_start", "item_id"], windows, _with_mean, slot_key="window_start")
-    run_stream(first_deliveries(timely), output, "weekly_item_activity", [sink], every)
-    return sink.read().drop("total")
-
-
-def _with_mean(sums: DataFrame) -> DataFrame:
-    return sums.withColumn("mean_rating", F.col("total") / F.col("n"))
+    windows = (
+        first_deliveries(timely)
+        .withColumn("first_day", F.expr(f"explode(sequence(day - {WINDOW_DAYS - 1}, day))"))
+        .groupBy(F.date_from_unix_date("first_day").alias("window_start"), "item_id")
+        .agg(F.count("*").alias("n"), F.avg("rating").alias("mean_rating"))
+    )
+    sink = AppendSink(output.table("weekly_item_activity"), keys=["window_start", "item_id"])
+    run_stream(windows, output, "weekly_item_activity", [sink], every)
+    return sink.read()

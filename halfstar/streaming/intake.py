@@ -14,8 +14,8 @@ from halfstar.plans.inputs import Inputs
 from halfstar.sources.published import OutputFolder
 from halfstar.sources.tables import stream_table
 from halfstar.sources.text import RATING_FIELDS, parse_rating_lines, rejected_rating_lines, stream_lines
-from halfstar.streaming.runner import first_deliveries, run_stream
-from halfstar.streaming.sinks import AppendSink, TotalsSink
+from halfstar.streaming.runner import first_deliveries, run_stream, run_together
+from halfstar.streaming.sinks import AppendSink
 
 LATE_AFTER_SECONDS = 3600
 
@@ -54,30 +54,23 @@ def stream_feed_quality(
 
     Incomplete events are set aside in ``incomplete_events``.
     """
-    known, output = listed_items(Inputs(spark, data_dir).movies), OutputFolder(spark, output_dir)
+    inputs, output = Inputs(spark, data_dir), OutputFolder(spark, output_dir)
     feed = stream_table(spark, data_dir, "rating_feed")
-    # One stream carries every delivery and, marked, every event once, so that both counts advance together.
-    marked = feed.withColumn("is_event", F.lit(False)).union(first_deliveries(feed).withColumn("is_event", F.lit(True)))
-
-    def tallies(batch: DataFrame) -> DataFrame:
-        event = F.col("is_event")
-        counted = {
-            "n_deliveries": ~event,
-            "n_events": event,
-            "n_late": event & (F.col("ts") < F.col("received_ts") - LATE_AFTER_SECONDS),
-            "n_incomplete": event & any_missing(batch, RATING_FIELDS),
-            "n_zero_ratings": event & (F.col("rating") == 0),
-            "n_unknown_items": event & F.col("unknown_item"),
-        }
-        return flag_unknown_items(batch, known).select(
-            utc_date("received_ts").alias("received_on"),
-            *(F.when(test, 1).otherwise(0).alias(name) for name, test in counted.items()),
-        )
-
-    def incomplete(batch: DataFrame) -> DataFrame:
-        return incomplete_rows(batch.where("is_event").drop("is_event"), RATING_FIELDS)
+    events = flag_unknown_items(first_deliveries(feed), listed_items(inputs.movies), inputs.table("rating_feed"))
+    flaws = {
+        "n_late": F.col("ts") < F.col("received_ts") - LATE_AFTER_SECONDS,
+        "n_incomplete": any_missing(feed, RATING_FIELDS),
+        "n_zero_ratings": F.col("rating") == 0,
+        "n_unknown_items": F.col("unknown_item"),
+    }
+    flagged = events.select("received_ts", F.lit(True).alias("n_events"), *(flaws[name].alias(name) for name in flaws))
+    counted = feed.selectExpr("received_ts", "true AS n_deliveries").unionByName(flagged, allowMissingColumns=True)
+    days = counted.groupBy(utc_date("received_ts").alias("received_on")).agg(
+        *(F.count_if(name).alias(name) for name in counted.columns[1:])
+    )
+    incomplete = first_deliveries(incomplete_rows(feed, RATING_FIELDS))
 
-    report = TotalsSink(output.table("feed_quality"), ["received_on"], tallies)
-    aside = AppendSink(output.table("incomplete_events"), incomplete)
-    run_stream(marked, output, "feed_quality", [aside, report], every=every)
+    report = AppendSink(output.table("feed_quality"), keys=["received_on"])
+    aside = AppendSink(output.table("incomplete_events"))
+    run_together([(incomplete, aside), (days, report)], output, "feed_quality", every)
     return report.read()

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import replace
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,9 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Spark otherwise refuses one stateful step after another, lest the second drop rows that are behind the watermark.
+    # These streams have no watermark, and their first steps pass on changes, each once, rather than revised results.
+    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }
 
 
@@ -57,6 +62,19 @@ def run_stream(
             sink.write(stream.sparkSession.createDataFrame([], stream.schema), batch_id=-1)
 
 
+def run_together(
+    flows: Sequence[tuple[DataFrame, AppendSink]], output: OutputFolder, name: str, every: str | None = None
+) -> None:
+    """Run several streams, each into its sink, as one query, so that their tables advance batch by batch together."""
+
+    def own_rows(number: int, sink: AppendSink, batch: DataFrame) -> DataFrame:
+        return sink.transform(batch.where(f"flow_{number} IS NOT NULL").select(f"flow_{number}.*"))
+
+    tagged = (stream.select(F.struct("*").alias(f"flow_{number}")) for number, (stream, _) in enumerate(flows))
+    sinks = [replace(sink, transform=partial(own_rows, number, sink)) for number, (_, sink) in enumerate(flows)]
+    run_stream(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged), output, name, sinks, every)
+
+
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the settings that the session leaves open. A stream copies them when it starts."""

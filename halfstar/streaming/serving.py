@@ -13,9 +13,9 @@ from halfstar.operators.pairs import PAIR
 from halfstar.operators.relational import finite_rows
 from halfstar.plans.inputs import Inputs
 from halfstar.sources.published import OutputFolder
-from halfstar.sources.tables import stream_table
+from halfstar.sources.tables import read_table, stream_table
 from halfstar.streaming.runner import first_deliveries, run_stream
-from halfstar.streaming.sinks import AppendSink, TotalsSink
+from halfstar.streaming.sinks import AppendSink
 
 MAX_FILTER_DAYS = 2000
 
@@ -43,27 +43,20 @@ def stream_daily_rmse(
 ) -> DataFrame:
     """Track the stored ``model``'s error and coverage on the feed, per UTC day of rating.
 
-    ``daily_errors`` holds each day's score with the sums behind it, so a late event still corrects its day. All
+    Each day's sums stay in the stream's state, so a late event still corrects its day's score in ``daily_errors``. All
     days are scored by the model of the first start, which is kept as ``daily_errors_model``.
     """
     output = OutputFolder(spark, output_dir)
     model = _fixed_model(data_dir, output, "daily_errors")
-
-    def errors(batch: DataFrame) -> DataFrame:
-        return model.residuals(batch).select(
-            utc_date("ts").alias("rated_on"),
-            F.lit(1).alias("n_total"),
-            F.isnotnull("residual").cast("int").alias("n_scored"),
-            F.pow("residual", 2).alias("squares"),
-        )
-
-    def with_rmse(days: DataFrame) -> DataFrame:
-        return days.withColumn("rmse", F.sqrt(F.try_divide("squares", "n_scored")))
-
     feed = finite_rows(stream_table(spark, data_dir, "rating_feed")).where("ts IS NOT NULL").drop("received_ts")
-    sink = TotalsSink(output.table("daily_errors"), ["rated_on"], errors, with_rmse)
-    run_stream(first_deliveries(feed), output, "daily_errors", [sink], every=every)
-    return sink.read().drop("squares")
+    scored = model.attach_effects(first_deliveries(feed), keys_of=read_table(spark, data_dir, "rating_feed"))
+    squares = F.pow(F.col("rating") - model.prediction(), 2)
+    days = scored.groupBy(utc_date("ts").alias("rated_on")).agg(
+        F.count("*").alias("n_total"), F.count(squares).alias("n_scored"), F.sqrt(F.avg(squares)).alias("rmse")
+    )
+    sink = AppendSink(output.table("daily_errors"), keys=["rated_on"])
+    run_stream(days, output, "daily_errors", [sink], every=every)
+    return sink.read()
 
 
 def stream_request_outcomes(
@@ -83,7 +76,7 @@ def stream_request_outcomes(
         .dropna(subset=[*PAIR, "ts"])
         .withColumn("day", F.floor(F.col("ts") / SECONDS_PER_DAY))
     )
-    log = AppendSink(output.table("requests_and_events"), order_by="day")
+    log = AppendSink(output.table("requests_and_events"), lambda batch: batch.sortWithinPartitions("day"))
 
     def new_outcomes(batch: DataFrame) -> DataFrame:
         if not log.table.exists():

@@ -1,132 +1,57 @@
-"""Writing micro-batches to published tables, each exactly once: a table notes the last batch that it holds."""
+"""Writing micro-batches to published tables, each exactly once: a table notes the last batch that it holds.
+
+A sink only appends, and never reads its table. Whatever a stream has to remember lives in Spark's state store.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.values import is_one_of
-from halfstar.operators.lookup import Lookup, key_slot
 from halfstar.operators.relational import latest_per_key
-from halfstar.runtime import materialize
 from halfstar.sources.published import PublishedTable
 
-COMPACT_AFTER_BATCHES = 8
-
-_BOOKKEEPING = ("batch_id", "key_slot")
-
-Transform = Callable[[DataFrame], DataFrame]
-
-
-def current_rows(table: PublishedTable) -> DataFrame:
-    """Read a table that a stream maintains. Of an upserted key, only the newest row counts."""
-    manifest = table.manifest()
-    rows = table.read(manifest and manifest.version)
-    if "keys" not in manifest.notes:
-        return rows
-    newest = rows if len(manifest.folders) == 1 else latest_per_key(rows, manifest.notes["keys"], ["batch_id"])
-    return newest.drop(*_BOOKKEEPING)
-
 
 def _unchanged(rows: DataFrame) -> DataFrame:
     return rows
 
 
+@dataclass(frozen=True)
 class AppendSink:
     """Appends ``transform`` of each micro-batch to a table. A batch that is replayed after a stop is skipped.
 
-    Every few batches are merged into one folder, every few such folders into a larger one, and so on. The number of
-    folders, and of times that a row is rewritten, thus grows only with the logarithm of the stream's age. Files are
-    sorted by ``order_by``, so that a filter on that column skips most of them.
+    With ``keys``, the rows are the new values of an aggregate, and each is stored with its ``batch_id``.
     """
 
-    def __init__(self, table: PublishedTable, transform: Transform = _unchanged, order_by: str | None = None):
-        self.table = table
-        self.transform = transform
-        self.order_by = order_by
+    table: PublishedTable
+    transform: Callable[[DataFrame], DataFrame] = _unchanged
+    keys: Sequence[str] = ()
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         last = self.table.note("batch_id")
         if last is None or batch_id > last:
-            self._publish(self.transform(batch), batch_id)
+            stamp = {"batch_id": F.lit(batch_id).cast("bigint")} if self.keys else {}
+            self.table.append(self.transform(batch).withColumns(stamp), batch_id=batch_id, keys=list(self.keys))
         elif batch_id < last:
             raise RuntimeError(f"{self.table.path} is ahead of the stream's checkpoint, which must have been lost")
 
     def read(self) -> DataFrame:
         return current_rows(self.table)
 
-    def _publish(self, rows: DataFrame, batch_id: int) -> None:
-        self._append(rows, batch_id=batch_id)
-
-    def _append(self, rows: DataFrame, **notes: object) -> None:
-        version = manifest.version + 1 if (manifest := self.table.manifest()) else 1
-        n_batches = 1
-        while version % (n_batches * COMPACT_AFTER_BATCHES) == 0:
-            n_batches *= COMPACT_AFTER_BATCHES
-        if n_batches > 1:
-            rows = self._merged(self.table.read(after=version - n_batches).unionByName(rows))
-            rows = rows.orderBy(self.order_by) if self.order_by else rows
-        elif self.order_by:
-            rows = rows.sortWithinPartitions(self.order_by)
-        self.table.append(rows, after=version - n_batches, **notes)
-
-    def _merged(self, rows: DataFrame) -> DataFrame:
-        return rows
 
-
-class UpsertSink(AppendSink):
-    """Keeps the newest row per key. A batch writes only its changed rows.
-
-    Rows are stored in the order of a hash slot of their keys, and a batch reads only the slots that it touches. If
-    batches are confined to few values of one key, such as the latest days, name that one as ``slot_key``.
-    """
-
-    def __init__(
-        self, table: PublishedTable, keys: Sequence[str], transform: Transform = _unchanged, slot_key: str | None = None
-    ):
-        super().__init__(table, transform, order_by="key_slot")
-        self.keys = keys
-        self._slot = key_slot(slot_key) if slot_key else key_slot(*keys)
-
-    def stored_rows(self, changes: DataFrame) -> DataFrame | None:
-        """The current rows for the keys in ``changes``, or None before the first batch."""
-        if not self.table.exists():
-            return None
-        slots = changes.select(self._slot).distinct().toArrow()[0].to_pylist()
-        nearby = self.table.read().where(is_one_of("key_slot", slots))
-        wanted = Lookup(changes.select(*self.keys), *self.keys)
-        return self._merged(wanted.join(nearby, "left_semi")).drop(*_BOOKKEEPING)
-
-    def _publish(self, rows: DataFrame, batch_id: int) -> None:
-        changes = rows.withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "key_slot": self._slot})
-        self._append(changes, batch_id=batch_id, keys=list(self.keys))
-
-    def _merged(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self.keys, ["batch_id"])
+def current_rows(table: PublishedTable) -> DataFrame:
+    """Read a table that a stream appends to. Of an aggregate, that is the newest value of each key."""
+    return _newest(table).drop("batch_id")
 
 
-class TotalsSink(UpsertSink):
-    """Keeps running sums per key: every column of the transformed batch that is not a key is added up.
+def compact(table: PublishedTable) -> None:
+    """Rewrite a stream's table as one folder of its current rows. Run it now and then, while the stream is stopped."""
+    table.replace(_newest(table), **table.manifest().notes)
 
-    ``finish`` may add figures that follow from the sums, such as a mean, to the rows that are stored.
-    """
 
-    def __init__(
-        self,
-        table: PublishedTable,
-        keys: Sequence[str],
-        transform: Transform = _unchanged,
-        finish: Transform = _unchanged,
-        slot_key: str | None = None,
-    ):
-        super().__init__(table, keys, transform, slot_key)
-        self.finish = finish
-
-    def _publish(self, rows: DataFrame, batch_id: int) -> None:
-        sums = [F.sum(name).alias(name) for name in rows.columns if name not in self.keys]
-        totals = materialize(rows.groupBy(*self.keys).agg(*sums))
-        if (earlier := self.stored_rows(totals)) is not None:
-            totals = materialize(totals.union(earlier.select(*totals.columns)).groupBy(*self.keys).agg(*sums))
-        super()._publish(self.finish(totals), batch_id)
+def _newest(table: PublishedTable) -> DataFrame:
+    keys = table.note("keys")
+    return latest_per_key(table.read(), keys, ["batch_id"]) if keys else table.read()

@@ -10,7 +10,7 @@ from halfstar.plans import training
 from halfstar.runtime import small_frame
 from halfstar.streaming import effects, effects_sql, intake, intake_sql, serving, serving_sql, sinks
 from tests.odd_tables import odd_tables
-from tests.support import add_file, assert_matches_sql, assert_rows, plan_of, stop_before_publishing, write_tables
+from tests.support import add_file, assert_matches_sql, assert_rows, stop_before_publishing, write_tables
 
 TABLES = odd_tables()
 STREAMED = ("rating_feed", "score_requests")
@@ -64,33 +64,38 @@ def test_landing_files_are_loaded_once_each_however_old(spark, odd_dir, tmp_path
     assert_rows(output.table("landed_rejects").read().select("line"), [["short::line"], [""]])
 
 
-def test_running_totals_stay_right_through_compactions(spark, output, monkeypatch):
-    monkeypatch.setattr(sinks, "COMPACT_AFTER_BATCHES", 2)
-    sink = sinks.TotalsSink(output.table("totals"), ["k"])
-    for batch_id in (0, 1, 1, 2, 3, 4, 5):
-        sink.write(small_frame(spark, [(None, 1), (batch_id % 2, 10), (batch_id % 2, 5)], "k int, n int"), batch_id)
-    assert_rows(sinks.current_rows(output.table("totals")), [(None, 6), (0, 45), (1, 45)])
-    assert len(sink.table.manifest().folders) == 2
+def test_a_sink_skips_a_replayed_batch_and_readers_see_the_newest_value_of_each_key(spark, output):
+    sink = sinks.AppendSink(output.table("totals"), keys=["k"])
+    for batch_id in (0, 1, 1, 2, 3):
+        sink.write(small_frame(spark, [(None, batch_id), (batch_id % 2, 10 * batch_id)], "k int, n int"), batch_id)
+    assert sink.table.read().count() == 8
+    assert_rows(sinks.current_rows(output.table("totals")), [(None, 3), (0, 20), (1, 30)])
     with pytest.raises(RuntimeError, match="ahead of the stream's checkpoint"):
         sink.write(sink.read(), 0)
 
 
-def test_the_folders_of_an_appended_table_stay_few(spark, output, monkeypatch):
-    monkeypatch.setattr(sinks, "COMPACT_AFTER_BATCHES", 3)
-    sink, n_folders = sinks.AppendSink(output.table("log"), order_by="id"), []
-    for batch_id in range(13):
-        sink.write(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
-        n_folders.append(len(sink.table.manifest().folders))
-    assert n_folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2, 3, 2, 3]
-    assert_rows(sink.read(), spark.range(13))
-
-
-def test_an_upsert_asks_the_scan_only_for_the_slots_of_its_keys(spark, output):
-    sink = sinks.UpsertSink(output.table("squares"), ["id"])
-    sink.write(spark.range(1000).selectExpr("id", "id * id AS square"), 0)
-    stored = sink.stored_rows(spark.range(3, 5))
-    assert_rows(stored, [(3, 9), (4, 16)])
-    assert "PushedFilters: [In(key_slot" in plan_of(stored)
+def test_revisions_over_many_batches_write_only_the_movies_they_change_and_survive_compaction(spark, tmp_path, output):
+    # (event_id, user_id, item_id, rating, ts, received_ts). The large ids and times differ only beyond 53 bits.
+    large = 2**60
+    batches = [
+        [(1, 1, 10, 1.0, None, 0), (2, 2, 10, 2.0, large, 0), (3, 1, 20, 3.0, 5, 0), (large, 1, 30, 1.0, 5, 0)],
+        [(4, 1, 10, 4.0, -9, 0), (5, 1, 20, 0.5, 4, 0), (3, 1, 20, 3.0, 5, 0), (6, 1, 10, 0.5, None, 0)],
+        [(0, 2, 10, 5.0, large + 1, 0), (large + 1, 1, 30, 2.5, 5, 0)],
+    ]
+    batches[2] += [(9 + n, 3, 30, n / 100, n, 0) for n in range(51)]
+    data_dir, totals = write_tables(tmp_path / "data", {"rating_feed": batches[0]}), output.table("live_item_totals")
+    effects.stream_item_effects(spark, data_dir, output.path)
+    add_file(data_dir, "rating_feed", batches[1])
+    effects.stream_item_effects(spark, data_dir, output.path)
+    assert_rows(totals.read(after=1), [(10, 2, 6.0, 3.0, 1)])
+
+    sinks.compact(totals)
+    assert len(totals.manifest().folders) == 1 and totals.read().count() == 3
+    add_file(data_dir, "rating_feed", batches[2])
+    result = effects.stream_item_effects(spark, data_dir, output.path)
+    assert_rows(result.drop("b_item"), [(10, 2, 4.5), (20, 1, 3.0), (30, 2, 1.5)])
+    current = sinks.current_rows(output.table("live_ratings"))
+    assert_rows(current.select("event_id"), [[4], [0], [3], [large + 1], [59]])
 
 
 @pytest.mark.parametrize(("job", "sql"), [case[:2] for case in CASES if case[2] in ("answers", "daily_errors")])
