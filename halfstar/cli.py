@@ -25,6 +25,7 @@ from halfstar.plans import (
     screening,
     splitting,
     training,
+    updates,
 )
 from halfstar.runtime import build_session
 from halfstar.streaming import effects, intake, serving
@@ -41,6 +42,7 @@ JOB_MODULES = (
     analysis,
     evaluation,
     prediction,
+    updates,
     recommendation,
     intake,
     effects,
