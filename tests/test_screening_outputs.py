@@ -1,29 +1,94 @@
-"""The tables that the screening and exploration jobs publish beside their results, worked out again with NumPy."""
+"""The tables that the screening and exploration jobs return and publish, worked out again with NumPy."""
 
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 
-from halfstar.plans import profiling, screening
+from halfstar.plans import analysis, profiling, screening
 from halfstar.plans.inputs_sql import SPLIT
-from tests.support import assert_rows, sql_frame
+from tests.support import assert_rows, sql_frame, write_tables, zip_bytes
 from tests.test_statistics import direct_local_regression
 
 
 def development_and_train(data_dir):
     """The two sets, the second with its user effects and what is left after them."""
     development = sql_frame(f"WITH {SPLIT} FROM labelled WHERE split <> 'validation' AND isfinite(rating)", data_dir)
-    train = development[development.split == "train"].copy()
+    return development, with_effects(development[development.split == "train"].copy())
+
+
+def with_effects(train):
     left = train.rating - train.groupby("item_id", dropna=False).rating.transform("mean")
     train["b_user"] = left.groupby(train.user_id, dropna=False).transform("mean")
-    return development, train.assign(left=left - train.b_user)
+    return train.assign(left=left - train.b_user)
+
+
+def bins_of(values, n_bins):
+    width = np.ptp(values) / (n_bins - 1)
+    edges = ((np.ceil(values.min() / width - 0.5) - 0.5 + np.arange(n_bins + 1)) * width).tolist()
+    return zip(range(n_bins), edges, edges[1:], np.histogram(values, edges)[0].tolist())
 
 
 def effect_bins(train, key):
-    effects = train.groupby(key, dropna=False).left.mean().to_numpy()
-    width = np.ptp(effects) / 9
-    edges = ((np.ceil(effects.min() / width - 0.5) - 0.5 + np.arange(11)) * width).tolist()
-    return zip(range(10), edges, edges[1:], np.histogram(effects, edges)[0].tolist())
+    return bins_of(train.groupby(key, dropna=False).left.mean().to_numpy(), 10)
+
+
+def made_up_ratings():
+    """Random ratings whose movie ages and rating years are known without deriving them."""
+    rng, n = np.random.default_rng(11), 3000
+    rows = pd.DataFrame({"user_id": rng.integers(130, size=n), "item_id": (80 * rng.random(n) ** 2).astype(int)})
+    rows = rows.assign(rating=rng.uniform(0.5, 5, n).round(3), year_rated=rng.integers(2000, 2012, n))
+    return rows.assign(item_age=10 + rows.item_id, ts=(rows.year_rated - 1970) * 31_557_600 + 10**7)
+
+
+def test_the_exploration_equals_histograms_of_its_own_sets(spark, tmp_path, output):
+    rows = made_up_ratings()
+    movies = [(item, f"Film ({2010 - item})", None) for item in range(80)]
+    ratings = rows[["user_id", "item_id", "rating", "ts"]].itertuples()
+    data_dir = write_tables(tmp_path / "data", {"ratings": ratings, "movies": movies})
+    result = profiling.explore_development_set(spark, data_dir, output.path)
+
+    rows["split"] = output.table("split").read().toPandas().set_index("rating_id").split
+    development, train = rows[rows.split != "validation"], with_effects(rows[rows.split == "train"].copy())
+    charts = {
+        "user_mean": bins_of(train.groupby("user_id").rating.mean().to_numpy(), 30),
+        "item_effect": bins_of(train.groupby("item_id").rating.mean().to_numpy() - train.rating.mean(), 10),
+        "user_effect": bins_of(train.groupby("user_id").b_user.first().to_numpy(), 10),
+        "year_effect": effect_bins(train, "year_rated"),
+        "age_effect": effect_bins(train, "item_age"),
+    }
+    for kind in ("item", "user"):
+        bins = bins_of(np.log10(development[f"{kind}_id"].value_counts().to_numpy()), 30)
+        charts[f"{kind}_activity"] = [(number, 10**low, 10**high, n) for number, low, high, n in bins]
+    assert_rows(result, [(chart, *bar) for chart, bars in charts.items() for bar in bars])
+
+
+def test_the_screening_of_an_archive_equals_means_and_fits_of_its_own_sets(spark, tmp_path, output):
+    rows = made_up_ratings()
+    lines = {
+        "export/ratings.dat": [f"{row.user_id}::{row.item_id}::{row.rating}::{row.ts}" for row in rows.itertuples()],
+        "export/movies.dat": [f"{item}::Film ({2010 - item})::Drama" for item in range(80)],
+    }
+    archive, overrides = tmp_path / "export.zip", tmp_path / "overrides.csv"
+    archive.write_bytes(zip_bytes({member: "\n".join(lines[member]).encode() for member in lines}))
+    overrides.write_text("entry,item,year\n1,0,1970\n")
+    rows.loc[rows.item_id == 0, "item_age"] = 50
+    result = analysis.screen_archive_folder(spark, str(archive), str(overrides), output.path)
+
+    labels = output.table("archive_split").read().select("user_id", "item_id", "rating", "year_rated", "split")
+    rows = rows.merge(labels.toPandas(), validate="one_to_one")
+    assert len(rows) == 3000
+    development, train = rows[rows.split != "validation"], with_effects(rows[rows.split == "train"].copy())
+    band = development.groupby("item_age").rating.mean().loc[26:74]
+    older = development[development.item_age.between(26, 69)]
+    item_means = older.groupby("item_id").rating.transform("mean")
+    trend = float(np.corrcoef(band.index, band)[0, 1] ** 2), float(np.corrcoef(older.item_age, item_means)[0, 1])
+    expected = [
+        (key, int(value), len(group), float(group.mean()), float(train.left[train[key] == value].mean()), *figures)
+        for key, figures in (("year_rated", (None, None)), ("item_age", trend))
+        for value, group in development.groupby(key).rating
+    ]
+    assert_rows(result, expected)
 
 
 def test_the_year_screening_publishes_its_curve_and_histogram(spark, sample_dir, output):
