@@ -80,7 +80,7 @@ class PairIndex:
 
     @cached_property
     def pairs(self) -> DataFrame:
-        """Per linked pair of ids (a, b): ``n_documents``, ``n_links``, and ``is_best`` if no A has more links with B."""
+        """Per linked pair (a, b): ``n_documents``, ``n_links``, and ``is_best`` if no A has more links with B."""
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in filter(len, batches):
@@ -113,8 +113,8 @@ class PairIndex:
     def agreement(self) -> DataFrame:
         """The documents, with how usual their links are.
 
-        ``n_best`` counts the links whose pair is the most frequent of its B id, ties included, and ``count_sum`` adds up
-        the corpus-wide counts of all links.
+        ``n_best`` counts the links whose pair is the most frequent of its B id, ties included, and ``count_sum`` adds
+        up the corpus-wide counts of all links.
         """
         return self.score(self.pairs.selectExpr("a", "b", "int(is_best) AS n_best", "n_links AS count_sum"))
 

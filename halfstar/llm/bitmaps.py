@@ -10,7 +10,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from halfstar.llm.arrays import binary_records, binary_rows, offsets_of, ragged_range, run_offsets, spans
+from halfstar.llm.arrays import binary_records, binary_rows, offsets_of, ragged_range, run_offsets
 
 BLOCK_DOCUMENTS = 1 << 12
 

@@ -12,7 +12,7 @@ UNITS, CODE_POINTS = range(2)
 
 
 class FenwickTree:
-    """Prefix sums of some columns of counts. Node ``i`` holds the sum of the ``i & -i`` rows that end with row ``i``."""
+    """Prefix sums of columns of counts. Node ``i`` holds the sum of the ``i & -i`` rows that end with row ``i``."""
 
     def __init__(self, counts: np.ndarray):
         self._nodes = np.pad(counts.astype(np.int64), ((1, 0), (0, 0)))

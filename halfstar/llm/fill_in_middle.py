@@ -34,7 +34,7 @@ _EXAMPLES = "doc_id bigint, n_units bigint, form string, prefix_chars bigint, mi
 
 @dataclass(frozen=True)
 class Infilling:
-    """How examples are made. ``percent`` of the texts are rearranged, and ``spm_percent`` of those begin with the suffix.
+    """How examples are made. ``percent`` of the texts are rearranged, ``spm_percent`` of those with the suffix first.
 
     A line keeps its line feed and a word the ASCII white space after it; a character is a code point. ``markers``
     announce the prefix, the middle and the suffix.

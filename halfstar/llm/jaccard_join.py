@@ -103,7 +103,7 @@ def _remaining_tiles(rows: DataFrame, bound: Fraction, block_rows: int) -> DataF
     probes = entries.where("label != main")
     reach = Lookup(stash(probes.select("column", "block").distinct()), "column")
     touched = settle(reach.join(entries.select("column", "id", "weight"), "inner").drop("column").distinct())
-    right = stash(_cut(touched, "block", block_rows).select("block", "id", F.xxhash64("block", _piece(0)).alias("tile")))
+    right = stash(_cut(touched, "block", block_rows).withColumn("tile", F.xxhash64("block", _piece(0))))
     tiles = Lookup(stash(right.select("block", "tile").distinct()), "block")
     left = tiles.join(stash(probes.select("block", "id").distinct()), "inner")
     sides = left.selectExpr("id", "tile", "true AS is_left").union(right.selectExpr("id", "tile", "false"))

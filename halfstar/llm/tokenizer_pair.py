@@ -94,8 +94,8 @@ class _SentencePieces:
         return [self._processor.encode(string[1:]) or space for string in strings]
 
     def _bytes_of(self, number: int) -> bytes:
-        piece = self._processor.id_to_piece(number)
-        return bytes.fromhex(piece[3:5]) if self._processor.is_byte(number) else piece.replace(_SPACE_MARK, " ").encode()
+        piece, is_byte = self._processor.id_to_piece(number), self._processor.is_byte(number)
+        return bytes.fromhex(piece[3:5]) if is_byte else piece.replace(_SPACE_MARK, " ").encode()
 
 
 class ChunkEncoder:

@@ -40,8 +40,8 @@ def whole_tokens(text):
     """The (id, end) of A's and of B's tokens, from encoding the whole text at once."""
     a, b, _ = libraries()
     encoded, b_ids = a.encode(f" {text}", add_special_tokens=False), b.encode(text or "")
-    pieces = zip(b_ids, map(b.id_to_piece, b_ids))
-    spelled = [bytes([int(piece[1:-1], 16)]) if b.is_byte(n) else piece.replace("▁", " ").encode() for n, piece in pieces]
+    pieces = [(b.id_to_piece(n).replace("▁", " "), b.is_byte(n)) for n in b_ids]
+    spelled = [bytes([int(piece[1:-1], 16)]) if is_byte else piece.encode() for piece, is_byte in pieces]
     if not text or b"".join(spelled) != f" {text}".encode():
         return [], []
     return list(zip(encoded.ids, accumulate(map(len, encoded.tokens)))), list(zip(b_ids, accumulate(map(len, spelled))))
@@ -95,8 +95,8 @@ def test_odd_rows_are_indexed_alike_in_many_small_blocks(spark, monkeypatch):
 
 
 def test_postings_return_any_scores_to_more_documents_than_a_block_holds(spark):
-    docs = spark.range(9000, numPartitions=1).selectExpr("id AS doc_id", "concat('cat', repeat(' the', id % 7)) AS text")
-    (_, the) = walk("cat the")[2]
+    docs = spark.range(9000, numPartitions=1).selectExpr("id AS doc_id", "'cat' || repeat(' the', id % 7) AS text")
+    _, the = walk("cat the")[2]
     scores = small_frame(spark, [(*the, -3)], "a int, b int, score bigint")
     scored = PairIndex.build(docs, TokenizerPair.load()).score(scores)
     assert_rows(scored.select("doc_id", "score"), [(n, -3 * (n % 7)) for n in range(9000)])

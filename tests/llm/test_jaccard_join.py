@@ -5,7 +5,6 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-import pytest
 
 from halfstar.llm import incidence, jaccard_join, jobs
 from halfstar.llm.jaccard_join import jaccard_components, overlap_counts
@@ -22,7 +21,8 @@ def compare_all(texts, width=5, percent=80):
 
     def link(one, other):
         smaller, larger = sorted([len(one), len(other)])
-        return 0 < percent * larger <= 100 * smaller and (100 + percent) * len(one & other) >= percent * (smaller + larger)
+        shared = 100 * smaller >= percent * larger and len(one & other)
+        return shared and 100 * shared >= percent * (smaller + larger - shared)
 
     rows = range(len(texts))
     groups = groups_of(rows, [(i, j) for i, j in combinations(rows, 2) if link(sets[i], sets[j])])
@@ -59,7 +59,7 @@ def test_crowds_chains_and_common_passages_lose_no_link_when_cut_into_blocks(spa
 def test_odd_rows_short_texts_and_ties_at_the_threshold(spark):
     words = prose(30, 104).split()
     exactly_four_fifths, just_less = " ".join(words[:84]), " ".join(words[21:])
-    short = ["one two", "ONE\ttwo\x0b", "two one", "one two\x00", "one\xa0two", "É", "é", "a a a a a", "a " * 9, "a a a a"]
+    short = ["one two", "ONE\ttwo\x0b", "two one", "one two\x00", "one\xa0two", "É", "é", "a " * 5, "a " * 9, "a a"]
     texts = [*ODD_TEXTS, *enumerate([" ".join(words), exactly_four_fifths, just_less, *short, prose(6, 39_000)], 30)]
     expected = compare_all(texts)
     assert {(31, 80, 30), (32, 79, 32), (34, 1, 33), (2, 0, 2), (43, 38_996, 6)} <= set(expected)
