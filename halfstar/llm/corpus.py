@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+from collections import Counter
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +23,9 @@ SCHEMAS = {
 DOC_KEY = ("doc_id", "text_hash")
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Per session, the calls of ``settle`` that are under way while the setting is on only for their sake.
+_SETTLING: Counter[SparkSession] = Counter()
+_SETTLING_LOCK = threading.Lock()
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -66,14 +71,25 @@ def filter_documents(docs: DataFrame, keys: DataFrame, how: str, keys_of: DataFr
 
 
 def settle(df: DataFrame) -> DataFrame:
-    """Stash ``df`` and have Spark free its shuffle files, so that shuffles of a corpus do not pile up on disk."""
-    settings = df.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLE_FILES)
-    settings.set(_FREE_SHUFFLE_FILES, "true")
+    """Stash ``df`` and have Spark free its shuffle files, so that shuffles of a corpus do not pile up on disk.
+
+    That takes a setting of the whole session. Of concurrent calls, the last one to end puts it back.
+    """
+    spark = df.sparkSession
+    with _SETTLING_LOCK:
+        borrowed = spark in _SETTLING or spark.conf.get(_FREE_SHUFFLE_FILES).lower() != "true"
+        if borrowed:
+            _SETTLING[spark] += 1
+            spark.conf.set(_FREE_SHUFFLE_FILES, "true")
     try:
         return stash(df)
     finally:
-        settings.set(_FREE_SHUFFLE_FILES, before)
+        with _SETTLING_LOCK:
+            if borrowed:
+                _SETTLING[spark] -= 1
+                if not _SETTLING[spark]:
+                    del _SETTLING[spark]
+                    spark.conf.set(_FREE_SHUFFLE_FILES, "false")
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
