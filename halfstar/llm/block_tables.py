@@ -43,12 +43,16 @@ class BlockTables:
         fewest = cls(radius).key_blocks
         return cls(radius, min(range(fewest, 65 - radius), key=cost))
 
+    @property
+    def blocks(self) -> list[int]:
+        """The bits of each block."""
+        n = self.radius + self.key_blocks
+        return [(1 << 64 * (block + 1) // n) - (1 << 64 * block // n) for block in range(n)]
+
     @property
     def masks(self) -> list[int]:
         """The bits that make up the key of each table."""
-        n = self.radius + self.key_blocks
-        blocks = [(1 << 64 * (block + 1) // n) - (1 << 64 * block // n) for block in range(n)]
-        return [sum(chosen) for chosen in combinations(blocks, self.key_blocks)]
+        return [sum(chosen) for chosen in combinations(self.blocks, self.key_blocks)]
 
     @property
     def key_bits(self) -> int:

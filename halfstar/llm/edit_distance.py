@@ -1,52 +1,156 @@
-"""The edit similarity of two lines."""
+"""Deciding whether two lines reach an edit similarity, with as little of the distance's table as it takes."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import product
-from os.path import commonprefix
+
+import numpy as np
+
+from halfstar.llm.arrays import code_points
+
+# The table is filled in strips of this many columns. After each, the rows that can no longer succeed are dropped.
+STRIP_COLUMNS = 256
+HEAD_CHARACTERS = 64
+HEAD_BYTES = HEAD_CHARACTERS // 2
 
 # How many words of either line to skip, fewest first, in order to line them up again after a difference.
 _SKIPS = sorted(product(range(5), repeat=2), key=max)[1:]
+_PIECE_LENGTHS = (3, 4)
 
 
 def is_similar(one: str, other: str, min_similarity: float) -> bool:
-    """Whether 1 - (Levenshtein distance / the longer length) reaches ``min_similarity``."""
+    """Whether 1 - (Levenshtein distance / the longer length) reaches ``min_similarity``.
+
+    Bounds from above and below settle most pairs in about linear time. The rest take a band of the table.
+    """
     allowed = int(round((1 - min_similarity) * max(len(one), len(other)), 6))
     if abs(len(one) - len(other)) > allowed:
         return False
-    if _retyping_cost(one.split(" "), other.split(" ")) <= allowed:
+    if _can_retype(one.split(" "), other.split(" "), allowed):
         return True
-    for _ in range(2):
-        shared = len(commonprefix([one, other]))
-        one, other = one[shared:][::-1], other[shared:][::-1]
-    return max(len(one), len(other)) <= allowed or levenshtein(one, other) <= allowed
+    if len(other) <= STRIP_COLUMNS:
+        return levenshtein(one, other) <= allowed
+    return lost_pieces(one, other, allowed) <= allowed and within_distance(one, other, allowed)
 
 
 def levenshtein(one: str, other: str) -> int:
-    """The edit distance, with the steps down each column of its table held as the bits of integers (Myers 1999)."""
+    """The edit distance, from the whole table."""
     places: dict[str, int] = {}
     for place, character in enumerate(one):
         places[character] = places.get(character, 0) | 1 << place
-    column = (1 << len(one)) - 1
-    rises, falls = column, 0
-    for character in other:
-        matches = places.get(character, 0) | falls
+    rises, falls = _advance((1 << len(one)) - 1, 0, len(one), places, other)
+    return len(other) + rises.bit_count() - falls.bit_count()
+
+
+def lost_pieces(one: str, other: str, allowed: int) -> int:
+    """A lower bound on the distance, if that is at most ``allowed``.
+
+    It is the number of disjoint n-grams of one line that the other lacks within that many places, as each of them
+    takes an edit of its own. N-grams are hashed, which can only lower the bound.
+    """
+    bound = 0
+    for length in _PIECE_LENGTHS:
+        sought, present = _placed_grams(one, length), np.sort(_placed_grams(other, length))
+        is_lost = np.searchsorted(present, sought - allowed) == np.searchsorted(present, sought + allowed, "right")
+        bound = max(bound, *(np.count_nonzero(is_lost[first::length]) for first in range(length)))
+    return bound
+
+
+def within_distance(one: str, other: str, allowed: int) -> bool:
+    """Whether the edit distance is at most ``allowed`` (Ukkonen 1985).
+
+    A cell is live if its distance, plus the difference of the lengths that remain, is still allowed. Only the band
+    of rows that live cells can reach is filled, and the search stops when none is left.
+    """
+    codes, surplus = code_points(one), len(one) - len(other)
+    top, distances = 0, np.zeros(1, np.int64)
+    for column in range(0, len(other), STRIP_COLUMNS):
+        diagonals = np.arange(top - column, top - column + len(distances))
+        live = np.flatnonzero(distances + np.abs(surplus - diagonals) <= allowed)
+        if not len(live):
+            return False
+        strip = other[column : column + STRIP_COLUMNS]
+        lowest_diagonal = int((diagonals - distances)[live].max() + surplus + allowed) // 2
+        top, first, steps = top + int(live[0]), distances[live[0]], np.diff(distances[live[0] : live[-1] + 1])
+        band = codes[top : column + len(strip) + lowest_diagonal]
+
+        places = {character: _as_bits(band == ord(character)) for character in set(strip)}
+        new_rows = (1 << len(band)) - (1 << len(steps))
+        rises, falls = _advance(_as_bits(steps > 0) | new_rows, _as_bits(steps < 0), len(band), places, strip)
+        steps = _as_flags(rises, len(band)) - _as_flags(falls, len(band))
+        distances = np.cumsum(np.append(first + len(strip), steps))
+    return bool(np.min(distances + len(one) - np.arange(top, top + len(distances))) <= allowed)
+
+
+def heads_of(lines: Sequence[str]) -> np.ndarray:
+    """The first characters of each line, hashed to four bits and stored as four words of one bit per character."""
+    codes = code_points("".join(line[:HEAD_CHARACTERS].ljust(HEAD_CHARACTERS, "\0") for line in lines))
+    hashes = (codes * 0x9E3779B1 >> 28).astype(np.uint8).reshape(-1, 1, HEAD_CHARACTERS)
+    planes = hashes & np.array([[1], [2], [4], [8]], np.uint8)
+    return np.packbits(planes.reshape(-1, 4 * HEAD_CHARACTERS), axis=1, bitorder="little")
+
+
+def head_distances(longer: np.ndarray, shorter: np.ndarray, lengths: np.ndarray, surpluses: np.ndarray) -> np.ndarray:
+    """Lower bounds on the distances of many pairs, from their heads, the longer lengths and the length differences.
+
+    Distances never fall along a diagonal of the table, so this is the last cell that the heads cover on the diagonal
+    of the result.
+    """
+    n_rows = np.minimum(lengths, HEAD_CHARACTERS)
+    n_columns, bounds = n_rows - surpluses, surpluses.copy()
+    planes, text = (np.ascontiguousarray(heads).view(np.int64).T.copy() for heads in (longer, shorter))
+    rises, falls = np.full(len(lengths), -1), np.zeros(len(lengths), np.int64)
+    for column in range(n_columns.max(initial=0)):
+        matches = ~np.bitwise_or.reduce(planes ^ -(text >> column & 1)) | falls
         level = ((matches & rises) + rises ^ rises) | matches
         gains, losses = (falls | ~(level | rises)) << 1 | 1, (rises & level) << 1
-        rises, falls = (losses | ~(level | gains)) & column, gains & level & column
-    return len(other) + rises.bit_count() - falls.bit_count()
+        rises, falls = losses | ~(level | gains), gains & level
+        done = np.flatnonzero(n_columns == column + 1)
+        up, down = (np.bitwise_count((steps[done] << 64 - n_rows[done]).view(np.uint64)) for steps in (rises, falls))
+        bounds[done] = column + 1 + up.astype(np.int64) - down
+    return bounds
+
+
+def _advance(rises: int, falls: int, n_rows: int, places: dict[str, int], characters: str) -> tuple[int, int]:
+    """Move on by a column per character. The steps down a column are held as the bits of integers (Myers 1999)."""
+    rows = (1 << n_rows) - 1
+    for character in characters:
+        matches = places.get(character, 0) | falls
+        level = ((matches & rises) + rises ^ rises) | matches
+        gains, losses = (falls | rows ^ (level | rises)) << 1 | 1, (rises & level) << 1
+        rises, falls = (losses | rows ^ (level | gains)) & rows, gains & level & rows
+    return rises, falls
+
+
+def _as_bits(flags: np.ndarray) -> int:
+    return int.from_bytes(np.packbits(flags, bitorder="little"), "little")
+
+
+def _as_flags(bits: int, n: int) -> np.ndarray:
+    packed = np.frombuffer(bits.to_bytes(n // 8 + 1, "little"), np.uint8)
+    return np.unpackbits(packed, count=n, bitorder="little").view(np.int8)
+
+
+def _placed_grams(line: str, length: int) -> np.ndarray:
+    """For each n-gram a number with its hash in the high half and its place in the low half."""
+    codes, places = code_points(line), np.arange(max(len(line) - length + 1, 0))
+    hashes = np.zeros(len(places), np.uint32)
+    for shift in range(length):
+        hashes = (hashes + codes[shift : shift + len(places)]) * 0x9E3779B1
+    return (hashes >> 2).astype(np.int64) << 32 | places
 
 
-def _retyping_cost(one: list[str], other: list[str]) -> int:
-    """An upper bound on the distance, in linear time: that of retyping the words between those that line up."""
+def _can_retype(one: list[str], other: list[str], allowed: int) -> bool:
+    """Whether it takes at most ``allowed`` edits to retype the words between those that line up."""
     cost = i = j = 0
-    while i < len(one) and j < len(other):
+    while i < len(one) and j < len(other) and cost <= allowed:
         a = b = 1
         if one[i] != other[j]:
             a, b = next(((a, b) for a, b in _SKIPS if one[i + a : i + a + 2] == other[j + b : j + b + 2]), (1, 1))
             cost += max(_width(one[i : i + a]), _width(other[j : j + b]))
         i, j = i + a, j + b
-    return cost + _width(one[i:]) + _width(other[j:])
+    return cost + _width(one[i:]) + _width(other[j:]) <= allowed
 
 
 def _width(words: list[str]) -> int:

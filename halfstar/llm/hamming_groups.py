@@ -10,16 +10,14 @@ their bucket's main group with all rows of that bucket, which leaves no link uns
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
-from functools import partial, reduce
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import mix, run_offsets, whole_groups
+from halfstar.llm.arrays import run_ends, run_offsets, whole_groups
 from halfstar.llm.bit_slices import close_pairs
 from halfstar.llm.block_tables import BlockTables
 from halfstar.llm.corpus import settle
@@ -31,95 +29,38 @@ TILE_ROWS = 1024
 # Bucket sizes are estimated from about this many rows per tile. They decide only how the work is cut.
 SAMPLED_ROWS_PER_TILE = 32
 
-PairFinder = Callable[[pa.Array, np.ndarray, np.ndarray], Iterator[tuple[np.ndarray, np.ndarray]]]
-
-
-@dataclass(frozen=True)
-class Search:
-    """Where points meet, and which of their fingerprints are close.
-
-    Each of the ``passes`` is an array of buckets. They are shuffled in turn, so only one lies on disk at a time.
-    """
-
-    passes: Sequence[Column]
-    key_bits: int
-    find_pairs: PairFinder
-
-    @classmethod
-    def within(cls, tables: BlockTables, radius: int, tables_per_pass: int | None = None) -> Search:
-        """The search for 64-bit fingerprints that share a bucket and are within ``radius`` bits."""
-        passes = [tables.buckets("fingerprint")]
-        if tables_per_pass:
-            starts = range(0, len(tables.masks), tables_per_pass)
-            passes = [F.slice(passes[0], start + 1, tables_per_pass) for start in starts]
-        return cls(passes, tables.key_bits, partial(_pairs_within, radius))
-
 
 def linked_groups(points: DataFrame, tables: BlockTables, radius: int, tile_rows: int = TILE_ROWS) -> DataFrame:
-    """The :func:`searched_groups` of points that link if they share a bucket and are within ``radius`` bits."""
-    return searched_groups(points, Search.within(tables, radius), tile_rows=tile_rows)
-
-
-def searched_groups(
-    points: DataFrame,
-    search: Search,
-    verify: Callable[[DataFrame], DataFrame] | None = None,
-    tile_rows: int = TILE_ROWS,
-    known: DataFrame | None = None,
-) -> DataFrame:
     """(node, root) for those of the ``points``, with an ``id`` and a ``fingerprint``, that have a link.
 
-    Two points link if they share a bucket and are close. ``verify`` may impose a further test. It gets clusters of
-    bounded size as (cluster, label, id, fingerprint), some of them repeatedly, in which rows with equal labels are
-    known to be connected. It returns enough pairs of labels to connect all rows that pass. The ``known`` groups of an
-    earlier search are part of the result, and their links are not sought again.
+    Two points link if they share a bucket and are within ``radius`` bits.
     """
-
-    def links(passes: list[DataFrame]) -> DataFrame:
-        found = (_close_clusters(tiles, search.find_pairs) for tiles in passes)
-        if verify:
-            return verify(reduce(DataFrame.union, (settle(part.drop("anchor").distinct()) for part in found)))
-        return reduce(DataFrame.union, map(settle, found)).where("label != anchor").select("label", "anchor")
-
-    def entries(labelled: DataFrame, buckets: Column) -> DataFrame:
-        spread = labelled.select("id", "label", "fingerprint", F.explode(buckets).alias("bucket"))
-        return crowded.join(spread).selectExpr("*", "pmod(xxhash64(bucket, id), coalesce(n_pieces, 1)) AS piece")
-
     # However large the corpus, a bucket of ordinary size is not cut.
-    tile_rows = max(tile_rows, 4 * points.count() >> search.key_bits)
-    all_buckets = F.concat(*search.passes)
-    crowded = Lookup(stash(_crowded_buckets(points, all_buckets, tile_rows)), "bucket")
-    points = points.withColumn("label", F.col("id"))
-    start = points if known is None else replace_nodes(points, known, "label")
-    edges = links([entries(start, part).withColumn("tile", F.xxhash64("bucket", "piece")) for part in search.passes])
-    groups = component_roots(edges if known is None else known.union(edges))
+    tile_rows = max(tile_rows, 4 * points.count() >> tables.key_bits)
+    buckets = tables.buckets("fingerprint")
+    crowded = Lookup(stash(_crowded_buckets(points, buckets, tile_rows)), "bucket")
+    spread = points.select("id", F.col("id").alias("label"), "fingerprint", F.explode(buckets).alias("bucket"))
+    entries = crowded.join(spread).selectExpr("*", "pmod(xxhash64(bucket, id), coalesce(n_pieces, 1)) AS piece")
+
+    groups = component_roots(_links(entries.withColumn("tile", F.xxhash64("bucket", "piece")), radius))
     if not crowded.size.n_rows:
         return groups
-    members = stash(replace_nodes(entries(points, all_buckets).where("n_pieces IS NOT NULL"), groups, "label"))
-    return component_roots(groups.union(links([_stray_tiles(members, tile_rows)])))
-
+    members = stash(replace_nodes(entries.where("n_pieces IS NOT NULL"), groups, "label"))
+    return component_roots(groups.union(_links(stray_tiles(members, tile_rows), radius)))
 
-def _pairs_within(
-    radius: int, fingerprints: pa.Array, starts: np.ndarray, ends: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    return close_pairs(fingerprints.to_numpy().view(np.uint64), starts, ends, radius)
 
+def stray_tiles(members: DataFrame, tile_rows: int) -> DataFrame:
+    """Copies of the members of cut buckets, with a ``tile`` in which a piece meets a lot of the bucket's strays.
 
-def _crowded_buckets(points: DataFrame, buckets: Column, tile_rows: int) -> DataFrame:
-    one_in = max(tile_rows // SAMPLED_ROWS_PER_TILE, 1)
-    sampled = points.where(f"pmod(hash(id), {one_in}) = 0")
-    counts = sampled.select(F.explode(buckets).alias("bucket")).groupBy("bucket").count()
-    return counts.selectExpr("bucket", f"ceil(count * {one_in} / {tile_rows}) AS n_pieces").where("n_pieces > 1")
-
-
-def _stray_tiles(members: DataFrame, tile_rows: int) -> DataFrame:
-    """Tiles in which every piece of a bucket meets every lot of the rows outside the bucket's main group."""
+    Members have a ``bucket``, an ``id``, their group as ``label`` and one ``piece`` of ``n_pieces``. The strays are
+    those outside their bucket's main group.
+    """
     per_group = members.groupBy("bucket", "label").count()
     per_bucket = per_group.groupBy("bucket").agg(
         F.max_by("label", "count").alias("main"), F.expr(f"ceil((sum(count) - max(count)) / {tile_rows}) AS n_lots")
     )
     mixed = Lookup(stash(per_bucket.where("n_lots > 0")), "bucket").join(members, "inner")
-    row = ("bucket", "label", "id", "fingerprint")
+    row = [name for name in members.columns if name != "piece"]
     everyone = mixed.selectExpr(*row, "piece", "explode(sequence(0L, n_lots - 1)) AS lot")
     strays = mixed.where("label != main").selectExpr(
         *row, "explode(sequence(0L, n_pieces - 1)) AS piece", "pmod(xxhash64(id), n_lots) AS lot"
@@ -127,32 +68,26 @@ def _stray_tiles(members: DataFrame, tile_rows: int) -> DataFrame:
     return everyone.union(strays).withColumn("tile", F.xxhash64("bucket", "piece", "lot"))
 
 
-def _close_clusters(tiles: DataFrame, find_pairs: PairFinder) -> DataFrame:
-    """The rows that are close to a row of another label in their tile, with the lowest label they reach as ``anchor``.
+def _crowded_buckets(points: DataFrame, buckets: Column, tile_rows: int) -> DataFrame:
+    one_in = max(tile_rows // SAMPLED_ROWS_PER_TILE, 1)
+    sampled = points.where(f"pmod(hash(id), {one_in}) = 0")
+    counts = sampled.select(F.explode(buckets).alias("bucket")).groupBy("bucket").count()
+    return counts.selectExpr("bucket", f"ceil(count * {one_in} / {tile_rows}) AS n_pieces").where("n_pieces > 1")
 
-    A cluster is named after its members, so that one that turns up in several tables gives equal rows.
-    """
 
-    def cluster(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _links(tiles: DataFrame, radius: int) -> DataFrame:
+    """Each label that close rows connect to a lower one in some tile, with the lowest such label."""
+
+    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "tile"):
             sizes = np.diff(run_offsets(batch["tile"].to_numpy()))
             rows = batch.filter(np.repeat(sizes > 1, sizes)).sort_by([("tile", "ascending"), ("label", "ascending")])
-            tile, label, ids = (rows[name].to_numpy() for name in ("tile", "label", "id"))
+            tile, label, bits = (column.to_numpy() for column in rows.columns)
             roots = np.arange(len(rows))
-            for pairs in find_pairs(rows["fingerprint"], _run_ends(tile, label), _run_ends(tile)):
+            for pairs in close_pairs(bits.view(np.uint64), run_ends(tile, label), run_ends(tile), radius):
                 roots = merge_roots(roots, *pairs)
-            names = np.zeros(len(rows), np.uint64)
-            np.add.at(names, roots, mix(~ids.view(np.uint64)))
-            named = rows.set_column(0, "cluster", pa.array(names[roots].view(np.int64)))
-            yield named.append_column("anchor", pa.array(label[roots])).filter(np.bincount(roots)[roots] > 1)
+            yield pa.record_batch({"label": label, "anchor": label[roots]}).filter(label != label[roots])
 
-    gathered = tiles.select("tile", "label", "id", "fingerprint").repartition("tile")
+    gathered = tiles.select("tile", "label", "fingerprint").repartition("tile")
     # On a single integer Spark sorts by radix, which is much faster, so the labels are put in order afterwards.
-    ordered = gathered.sortWithinPartitions("tile")
-    kind = tiles.schema["fingerprint"].dataType.simpleString()
-    return ordered.mapInArrow(cluster, f"cluster bigint, label bigint, id bigint, fingerprint {kind}, anchor bigint")
-
-
-def _run_ends(*keys: np.ndarray) -> np.ndarray:
-    offsets = run_offsets(*keys)
-    return np.repeat(offsets[1:], np.diff(offsets))
+    return settle(gathered.sortWithinPartitions("tile").mapInArrow(connect, "label bigint, anchor bigint"))

@@ -1,93 +1,48 @@
 """Removing lines that recur, exactly or nearly, anywhere in a corpus.
 
 A line is normalised to its lower-cased words. Equal lines are reduced to their first occurrence before anything is
-shuffled. Different lines become candidates in two searches, and only the candidates' texts are fetched and compared.
-Pigeonhole tables find all lines whose SimHashes of distinct words are close. A few edits can move a SimHash much
-further than that, so a second search finds the lines that share character n-grams (see ``gram_sketches``).
+shuffled. Different lines become candidates by the SimHashes of their character n-grams (see ``line_sketches``), which
+are joined on pigeonhole blocks (see ``line_search``). Only the candidates' texts are fetched, once, and their edit
+similarity decides which of them link.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator
 from functools import partial
-from itertools import batched, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import (
-    SLICE_BYTES,
-    majority_bits,
-    mix,
-    ragged_range,
-    run_offsets,
-    run_sums,
-    text_batches,
-    whole_groups,
-)
-from halfstar.llm.block_tables import BlockTables
+from halfstar.llm.arrays import binary_records, ragged_range, run_offsets, text_batches, whole_groups
 from halfstar.llm.corpus import DOC_KEY, bind, doc_order, keyed_rows, keyed_texts, settle, whole_text
 from halfstar.llm.edit_distance import is_similar
-from halfstar.llm.gram_sketches import (
-    KEY_BITS,
-    N_BANDS,
-    band_buckets,
-    gram_sketches,
-    overlap_enough,
-    overlapping_pairs,
-    signature,
-    signature_words,
-)
-from halfstar.llm.hamming_groups import TILE_ROWS, Search, searched_groups
-from halfstar.llm.words import Words
+from halfstar.llm.line_search import TILE_ROWS, LineMatch, LineSearch
+from halfstar.llm.line_sketches import SKETCH, Normaliser, Sketcher, band_of, differing_bits, may_be_similar
+from halfstar.operators.components import component_roots, replace_nodes
 from halfstar.operators.lookup import Lookup
 
-# A slice has fewer lines than bytes, so a line's number in it leaves this many bits for the hash of a word.
-_WORD_BITS = 64 - SLICE_BYTES.bit_length()
-# A pass shuffles so many buckets per line, or all that fit in so many rows. That bounds disk, and changes no result.
-_TABLES_PER_PASS = 10
-_BANDS_PER_PASS = 4
-_ROWS_PER_PASS = 1 << 21
-# A few bands already link most near copies. They go first, so that the others need not compare those again.
-_BAND_STAGES = range(_BANDS_PER_PASS), range(_BANDS_PER_PASS, N_BANDS)
-
-# Given a row of a batch and some other rows, which of these are candidates for a link with it.
-_Closeness = Callable[[int, np.ndarray], np.ndarray]
-
-
-@dataclass(frozen=True)
-class LineMatch:
-    """When two different normalised lines link: they are candidates, and their edit similarity is high enough.
-
-    Lines whose SimHashes are within ``max_distance`` bits are always candidates. Others are if their n-gram sketches
-    meet and suggest an overlap of ``min_overlap``. Retyping a fifth of a line's words leaves an overlap of about 0.5,
-    but as many edits scattered over single letters can leave too little. Lower both thresholds together.
-    """
-
-    max_distance: int = 6
-    min_similarity: float = 0.8
-    min_overlap: float = 0.3
-
-    def close_fingerprints(self, fingerprints: pa.Array) -> _Closeness:
-        bits = fingerprints.to_numpy().view(np.uint64)
-        return lambda row, others: np.bitwise_count(bits[others] ^ bits[row]) <= self.max_distance
-
-    def close_signatures(self, signatures: pa.Array) -> _Closeness:
-        words = signature_words(signatures)
-        return lambda row, others: overlap_enough(words[:, row], words[:, others], self.min_overlap)
+_LINES_PER_BATCH = 1 << 14
+# Up to so many edit distances are cheaper one by one than a comparison of heads that may spare them.
+_FEW_TESTS = 32
+_SKETCHED = (
+    "doc_id bigint, text_hash bigint, line_no int, length int, band int, digest bigint, fingerprint bigint,"
+    " sketches array<binary>"
+)
 
 
 def sketch_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
-    """``DOC_KEY``, ``line_no`` from 0, and the normalised line's ``digest``, ``fingerprint`` and n-gram ``sketches``.
+    """``DOC_KEY``, ``line_no`` from 0, and the normalised line's ``length``, ``band``, ``digest`` and ``sketches``.
 
-    A line without words has no sketches, and null for the other two.
+    ``fingerprint`` is the first 64 bits of the first sketch. A line without words has no sketches, and null for its
+    digest and fingerprint.
     """
-    schema = "doc_id bigint, text_hash bigint, line_no int, digest bigint, fingerprint bigint, sketches array<binary>"
-    return keyed_texts(docs).mapInArrow(partial(_sketch, match), schema)
+    return keyed_texts(docs).mapInArrow(partial(_sketch, match), _SKETCHED)
 
 
 def dedup_lines(docs: DataFrame, match: LineMatch = LineMatch(), tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -95,17 +50,17 @@ def dedup_lines(docs: DataFrame, match: LineMatch = LineMatch(), tile_rows: int
 
     Of each connected group of lines, the occurrence with the lowest id, and then the lowest line number, stays as it
     was written. Lines end at a line feed, and those without words always stay. A document that loses all its lines
-    gets an empty text, a null text stays null, and repeated rows all keep the same lines.
+    gets an empty text, a null text stays null, and repeated rows all keep the same lines. Very long lines are
+    compared whole; unlike ones are nearly always told apart by their sketches, and otherwise given up early.
     """
     rows = keyed_rows(docs)
     identity = F.coalesce("digest", F.xxhash64(*DOC_KEY, "line_no"))
-    firsts = sketch_lines(docs, match).groupBy(identity, "fingerprint").agg(
-        F.min(doc_order("line_no")).alias("first"), F.any_value("sketches").alias("sketches")
-    )
-    sketched = settle(firsts.select(F.monotonically_increasing_id().alias("id"), "fingerprint", "sketches", "first.*"))
-    groups = _similar_groups(sketched, rows, match, tile_rows)
+    first = F.min(doc_order("line_no", "length", "band", "sketches")).alias("first")
+    firsts = sketch_lines(docs, match).groupBy(identity).agg(first)
+    lines = settle(firsts.select(F.monotonically_increasing_id().alias("id"), "first.*"))
+    groups = _similar_groups(lines, rows, match, tile_rows)
 
-    rooted = sketched.drop("sketches").join(groups.toDF("id", "root"), "id", "left")
+    rooted = lines.join(groups.toDF("id", "root").hint("shuffle_hash"), "id", "left")
     leaders = rooted.where("root IS NOT NULL").groupBy("root").agg(F.min(doc_order("line_no")).alias("first"))
     staying = rooted.where("root IS NULL").select(doc_order("line_no").alias("first")).union(leaders.select("first"))
     kept = staying.select("first.*").groupBy(*DOC_KEY).agg(F.sort_array(F.collect_list("line_no")).alias("kept"))
@@ -120,89 +75,115 @@ def dedup_lines(docs: DataFrame, match: LineMatch = LineMatch(), tile_rows: int
     return Lookup(settle(kept), *DOC_KEY).join(rows).select(F.inline(F.array(rewritten)))
 
 
-def _similar_groups(sketched: DataFrame, rows: DataFrame, match: LineMatch, tile_rows: int) -> DataFrame:
-    """(node, root) for the ids of the lines that either search links."""
-    verify = partial(_verified_links, lines=sketched.select("id", *DOC_KEY, "line_no"), rows=rows, match=match)
-
-    points = sketched.where("fingerprint IS NOT NULL").select("id", "fingerprint")
-    n_lines = points.count()
-    tables, n_fitting = BlockTables.cheapest(match.max_distance, n_lines), _ROWS_PER_PASS // max(n_lines, 1)
-    search = Search.within(tables, match.max_distance, max(_TABLES_PER_PASS, n_fitting))
-    groups = searched_groups(points, search, partial(verify, closeness=match.close_fingerprints), tile_rows)
-
-    points = sketched.selectExpr("id", "explode(sketches) AS sketch").withColumn("fingerprint", signature("sketch"))
-    for stage in _BAND_STAGES:
-        passes = [band_buckets("sketch", bands) for bands in batched(stage, max(_BANDS_PER_PASS, n_fitting))]
-        search = Search(passes, KEY_BITS, partial(overlapping_pairs, min_overlap=match.min_overlap))
-        groups = searched_groups(points, search, partial(verify, closeness=match.close_signatures), tile_rows, groups)
-    return groups
-
-
 def _sketch(match: LineMatch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for lines in text_batches(map(_split_lines, text_batches(batches, 8 * SLICE_BYTES))):
-        words = Words.normalised(lines["text"])
-        hashes, n_words = words.hashes(), np.diff(words.offsets)
-        owners, places = (numbers.view(np.uint64) for numbers in ragged_range(n_words))
-        digests = run_sums(mix(hashes + places), words.offsets)
-
-        ordered = np.sort(owners << _WORD_BITS | hashes >> 64 - _WORD_BITS)
-        distinct = ordered[run_offsets(ordered)[:-1]]
-        offsets = np.searchsorted(distinct >> _WORD_BITS, np.arange(len(lines) + 1, dtype=np.uint64))
-        fingerprints = majority_bits(mix(distinct & (1 << _WORD_BITS) - 1), offsets)
-
-        sketches = lines.drop_columns("text")
-        for name, values in (("digest", digests), ("fingerprint", fingerprints)):
-            sketches = sketches.append_column(name, pa.array(values.view(np.int64), mask=n_words == 0))
-        yield sketches.append_column("sketches", gram_sketches(words.joined().to_pylist(), match.min_similarity))
-
-
-def _split_lines(docs: pa.RecordBatch) -> pa.RecordBatch:
-    lines = pc.split_pattern(docs["text"], "\n")
-    owners, numbers = ragged_range(lines.value_lengths().to_numpy())
-    numbered = docs.select(DOC_KEY).take(owners).append_column("line_no", pa.array(numbers, pa.int32()))
-    return numbered.append_column("text", lines.flatten())
-
-
-def _verified_links(
-    clusters: DataFrame, lines: DataFrame, rows: DataFrame, match: LineMatch, closeness: Callable[..., _Closeness]
-) -> DataFrame:
-    """Fetch the texts of the clusters' lines, and connect the labels of those that are similar."""
-    member = F.struct("line_no", F.struct(*clusters.columns).alias("member"))
-    wanted = settle(clusters.join(lines, "id").groupBy(*DOC_KEY).agg(F.collect_set(member)))
+    normaliser, sketcher = Normaliser(), Sketcher(match.min_similarity)
+    for docs in text_batches(batches):
+        normalised = normaliser.lines(docs["text"].to_pylist())
+        owners, numbers = ragged_range(pc.count_substring(docs["text"], "\n").to_numpy() + 1)
+        for start in range(0, len(normalised), _LINES_PER_BATCH):
+            part = slice(start, start + _LINES_PER_BATCH)
+            lines = normalised[part]
+            lengths, sketches = np.fromiter(map(len, lines), np.int32), sketcher.sketches(lines)
+            digests = np.fromiter((xxhash.xxh3_64_intdigest(line.encode()) for line in lines), np.uint64)
+            words = np.append(binary_records(sketches.values, SKETCH)[0]["words"][:, 0].view(np.int64), 0)
+            figures = {
+                "line_no": numbers[part].astype(np.int32),
+                "length": lengths,
+                "band": band_of(lengths).astype(np.int32),
+                "digest": pa.array(digests.view(np.int64), mask=lengths == 0),
+                "fingerprint": pa.array(words[sketches.offsets.to_numpy()[:-1]], mask=lengths == 0),
+                "sketches": sketches,
+            }
+            yield pa.record_batch({name: docs[name].take(owners[part]) for name in DOC_KEY} | figures)
+
+
+def _similar_groups(lines: DataFrame, rows: DataFrame, match: LineMatch, tile_rows: int) -> DataFrame:
+    """(node, root) for the ids of the lines that have a link."""
+    sketches = lines.selectExpr("id", "length", "band", "posexplode(sketches) AS (step, sketch)")
+    search = LineSearch(sketches.selectExpr("id", "length", "band - step AS band", "sketch"), match, tile_rows)
+    members = search.clusters()
+
+    # Near copies turn up together on most routes. So each line is first compared in its largest cluster alone, and
+    # the other clusters only have to connect the groups that this leaves.
+    largest = members.groupBy("id").agg(F.max(F.struct("size", "cluster", "sketch")).alias("home"))
+    texts = _with_texts(largest.select("id", "home.cluster", "home.sketch"), lines, rows)
+    homes = _compared(texts.withColumn("label", F.col("id")), match)
+    labelled = members.join(homes.selectExpr("id", "root AS label", "cluster AS home", "sketch AS home_sketch"), "id")
+    unsettled = _mixed_clusters(labelled, "label", "IF(sketch = home_sketch, home, id)")
+    rest = _compared(unsettled.join(texts.select("id", "text").hint("merge"), "id"), match)
+    groups = component_roots(_links(homes.union(rest)))
+    if not search.cuts_buckets:
+        return groups
+
+    strays = replace_nodes(search.stray_clusters(groups).withColumn("label", F.col("id")), groups, "label")
+    unsettled = settle(_mixed_clusters(strays, "label"))
+    texts = _with_texts(unsettled.select("id").distinct(), lines, rows)
+    return component_roots(groups.union(_links(_compared(unsettled.join(texts.hint("merge"), "id"), match))))
+
+
+def _mixed_clusters(members: DataFrame, *values: str) -> DataFrame:
+    """The members of the clusters in which each of some expressions has more than one value."""
+    over = "OVER (PARTITION BY cluster)"
+    is_mixed = F.expr(" AND ".join(f"min({value}) {over} != max({value}) {over}" for value in values))
+    return members.withColumn("is_mixed", is_mixed).where("is_mixed").select("cluster", "id", "label", "sketch")
+
+
+def _links(compared: DataFrame) -> DataFrame:
+    return compared.where("label != root").select("label", "root")
+
+
+def _with_texts(wanted: DataFrame, lines: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add the ``text`` of the line to rows with distinct ids, in one pass over the corpus."""
+    request = F.struct("line_no", F.struct(*wanted.columns).alias("line"))
+    places = wanted.join(lines.select("id", *DOC_KEY, "line_no"), "id")
+    per_document = settle(places.groupBy(*DOC_KEY).agg(F.collect_list(request).alias("requests")))
     picked = bind(
         F.split(whole_text("row.text"), "\n"),
-        lambda texts: F.transform("wanted", lambda line: line.member.withField("text", texts[line.line_no])),
+        lambda texts: F.transform("requests", lambda asked: asked.line.withField("text", texts[asked.line_no])),
     )
-    fetched = Lookup(wanted.toDF(*DOC_KEY, "wanted"), *DOC_KEY).join(rows, "inner").select(F.inline(picked)).distinct()
-    # In a full order, a repeated task picks the same links, so it is harmless if later steps see some of each attempt.
-    ordered = fetched.repartition("cluster").sortWithinPartitions("cluster", "id")
+    return settle(Lookup(per_document, *DOC_KEY).join(rows, "inner").select(F.inline(picked)).distinct())
+
+
+def _compared(members: DataFrame, match: LineMatch) -> DataFrame:
+    """The members without their ``text``, but with a ``root``: one label of those that similar lines connect."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        normaliser = Normaliser()
         for batch in whole_groups(text_batches(batches), "cluster"):
-            labels, is_close = batch["label"].to_numpy(), closeness(batch["fingerprint"])
-            normalised = Words.normalised(batch["text"]).joined().to_pylist()
-            links = [
-                link
-                for start, end in pairwise(run_offsets(batch["cluster"].to_numpy()))
-                for link in _spanning_links(np.arange(start, end), labels, is_close, normalised, match)
-            ]
-            a, b = labels[np.array(links, np.int64).reshape(-1, 2).T]
-            yield pa.record_batch({"a": a[a != b], "b": b[a != b]})
-
-    return settle(ordered.mapInArrow(compare, "a bigint, b bigint"))
-
-
-def _spanning_links(
-    waiting: np.ndarray, labels: np.ndarray, is_close: _Closeness, texts: list[str], match: LineMatch
-) -> Iterator[tuple[int, int]]:
-    """Flood a cluster. A row that has been reached is not tested again, so near copies cost about one test each."""
+            labels, sketches = batch["label"].to_numpy(), binary_records(batch["sketch"], SKETCH)[0]
+            texts = [line for part in text_batches([batch]) for line in normaliser.lines(part["text"].to_pylist())]
+            roots = labels.copy()
+            for start, end in pairwise(run_offsets(batch["cluster"].to_numpy()).tolist()):
+                _flood(roots[start:end], sketches[start:end], texts[start:end], match)
+            yield batch.drop_columns("text").append_column("root", pa.array(roots))
+
+    # In a full order, a repeated task picks the same roots.
+    gathered = members.select("cluster", "id", "label", "sketch", "text").repartition("cluster")
+    ordered = gathered.sortWithinPartitions("cluster", "id")
+    return settle(ordered.mapInArrow(compare, "cluster bigint, id bigint, label bigint, sketch binary, root bigint"))
+
+
+def _flood(labels: np.ndarray, sketches: np.ndarray, texts: list[str], match: LineMatch) -> None:
+    """Give connected lines equal labels. A line that has been reached is not tested again, so a copy costs one test."""
+    if len(labels) <= 2:
+        if labels[0] != labels[-1] and is_similar(*texts, match.min_similarity):
+            labels[1] = labels[0]
+        return
+
+    waiting, lengths, words = np.arange(len(labels)), np.fromiter(map(len, texts), np.int64), sketches["words"].copy()
+    max_bits = match.candidate_bits(lengths)
     while len(waiting) > 1:
-        first, reached, waiting = waiting[0], [waiting[0]], waiting[1:]
+        root, reached, waiting = labels[waiting[0]], [waiting[0]], waiting[1:]
         while reached and len(waiting):
-            row = reached.pop()
-            linked = labels[waiting] == labels[row]
-            for place in np.flatnonzero(is_close(row, waiting) & ~linked):
-                linked[place] = is_similar(texts[row], texts[waiting[place]], match.min_similarity)
-            yield from ((first, other) for other in waiting[linked])
-            reached.extend(waiting[linked])
-            waiting = waiting[~linked]
+            row, linked = reached.pop(), {root}
+            close = waiting[differing_bits(words.take(waiting, axis=0), words[row]) <= max_bits[row]]
+            if len(close) > _FEW_TESTS:
+                pairs = np.stack([close, np.full_like(close, row)])
+                close = close[may_be_similar(pairs, lengths, sketches["head"], match.min_similarity)]
+            for other, label in zip(close.tolist(), labels[close].tolist()):
+                if label not in linked and is_similar(texts[row], texts[other], match.min_similarity):
+                    linked.add(label)
+            is_linked = np.isin(labels[waiting], list(linked), kind="sort")
+            labels[waiting[is_linked]] = root
+            reached.extend(waiting[is_linked].tolist())
+            waiting = waiting[~is_linked]
