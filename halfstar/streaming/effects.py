@@ -13,7 +13,7 @@ from halfstar.operators.relational import finite_rows
 from halfstar.plans.inputs import Inputs
 from halfstar.sources.published import OutputFolder
 from halfstar.sources.tables import stream_table
-from halfstar.streaming.revisions import rating_changes
+from halfstar.streaming.revisions import current_ratings, rating_changes
 from halfstar.streaming.runner import first_deliveries, run_stream, run_together
 from halfstar.streaming.sinks import AppendSink, current_rows
 
@@ -35,13 +35,12 @@ def stream_item_effects(
     """
     output = OutputFolder(spark, output_dir)
     events = finite_rows(with_both_ids(stream_table(spark, data_dir, "rating_feed")))
-    latest = events.groupBy(*PAIR).agg(F.max(F.struct("ts", "event_id", "rating")).alias("latest"))
     totals = rating_changes(events).groupBy("item_id").agg(
         F.expr("sum(n) AS n"), F.expr("sum(total) AS total"), F.expr("sum(total) / sum(n) AS mean_rating")
     )
     flows = [
         (totals, AppendSink(output.table("live_item_totals"), keys=["item_id"])),
-        (latest.select(*PAIR, "latest.*"), AppendSink(output.table("live_ratings"), keys=PAIR)),
+        (current_ratings(events), AppendSink(output.table("live_ratings"), keys=PAIR)),
     ]
     run_together(flows, output, "live_ratings", every)
     return live_item_effects(spark, output.path, penalty)

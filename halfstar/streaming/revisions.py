@@ -1,54 +1,39 @@
 """Turning a stream of ratings that revise each other into changes that can simply be added up.
 
-Spark's keyed state holds each pair's current rating, so a batch reads and writes only the pairs that it touches.
+Spark's state holds a few fixed fields per pair, so a batch reads and writes only the pairs that it touches. All steps
+are aggregates by the same key. They share one shuffle, before which the events of a hot pair are already merged.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import functions as F
 
 from halfstar.operators.pairs import PAIR
 
-# Executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Versions of a rating compare in the order of these fields, so one without a time is the oldest.
-_VERSION = ("has_ts", "ts", "event_id", "rating")
-_STATE = "has_ts boolean, ts bigint, event_id bigint, rating double"
-_CHANGE = "item_id bigint, n bigint, total double"
+def current_ratings(events: DataFrame) -> DataFrame:
+    """Once in each batch that touches a pair, its ``rating`` with the latest ``ts``, and then the highest ``event_id``.
+
+    A rating without a time is the oldest.
+    """
+    latest = events.groupBy(*PAIR).agg(F.max(F.struct("ts", "event_id", "rating")).alias("latest"))
+    return latest.select(*PAIR, "latest.*")
 
 
 def rating_changes(events: DataFrame) -> DataFrame:
     """What the events of each batch add to a movie's number ``n`` of current ratings and to their ``total``.
 
-    Events need both ids and a finite rating. A pair's first rating adds 1 and itself. One with a later ``ts``, or else
-    a higher ``event_id``, adds its difference from the one before. Older events and repeated ones add nothing.
+    Events need both ids and a finite rating. A pair's first rating adds 1 and itself, and a revision adds its
+    difference from the rating before. Older events and repeated ones add nothing.
     """
-    versions = events.selectExpr(*PAIR, "ts IS NOT NULL AS has_ts", "coalesce(ts, 0) AS ts", "event_id", "rating")
-    pairs = versions.mapInArrow(_latest_of_each_pair, versions.schema).groupBy(*PAIR)
-    return pairs.applyInPandasWithState(_revise, _CHANGE, _STATE, "append", GroupStateTimeout.NoTimeout)
-
-
-def _latest_of_each_pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs before the shuffle, so that an account that rates one movie again and again loads no single task."""
-    for batch in batches:
-        ordered = pa.table(batch).sort_by([(name, "ascending") for name in _VERSION])
-        latest = ordered.group_by(list(PAIR), use_threads=False).aggregate([(name, "last") for name in _VERSION])
-        renamed = latest.rename_columns({f"{name}_last": name for name in _VERSION})
-        yield from renamed.select(batch.schema.names).to_batches()
-
-
-def _revise(pair: tuple[int, int], parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    latest = max(version for part in parts for version in zip(*(part[name].tolist() for name in _VERSION)))
-    if state.exists and latest <= state.get:
-        return
-    n, replaced = (0, state.get[-1]) if state.exists else (1, 0.0)
-    state.update(latest)
-    yield pd.DataFrame({"item_id": [pair[1]], "n": [n], "total": [latest[-1] - replaced]})
+    updates = current_ratings(events).groupBy(*PAIR).agg(
+        F.count("*").alias("update"), F.expr("max(struct(ts, event_id, rating)).rating AS rating")
+    )
+    # Updates are numbered from 1, so the last odd one and the last even one are the current rating and the one before.
+    odd, even = (F.expr(f"max_by(rating, IF(update % 2 = {rest}, update, NULL))") for rest in (1, 0))
+    last_two = updates.groupBy(*PAIR).agg(F.max("update").alias("update"), odd.alias("odd"), even.alias("even"))
+    changes = last_two.selectExpr(
+        "item_id", "int(update = 1) AS n", "IF(update % 2 = 1, odd - coalesce(even, 0), even - odd) AS total"
+    )
+    return changes.where("n != 0 OR total != 0")

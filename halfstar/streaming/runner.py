@@ -22,7 +22,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Spark otherwise refuses one stateful step after another, lest the second drop rows that are behind the watermark.
-    # These streams have no watermark, and their first steps pass on changes, each once, rather than revised results.
+    # These streams have no watermark, and they add up only changes, which are passed on once each.
     "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }
 
