@@ -20,7 +20,16 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import binary_records, mix, offsets_of, run_offsets, spans, text_batches
+from halfstar.llm.arrays import (
+    binary_records,
+    binary_rows,
+    mix,
+    offsets_of,
+    run_offsets,
+    spans,
+    text_batches,
+    text_slices,
+)
 from halfstar.llm.corpus import settle
 from halfstar.llm.parcels import map_groups, pack
 from halfstar.llm.words import Words
@@ -37,7 +46,9 @@ MAX_COMMON_COLUMNS = 1 << 20
 
 _CLASS_SHIFT = 57
 _PARCEL_TEXT_BYTES = 8 << 20
+_STORED_PARCEL_ENTRIES = 256
 _ENTRY = np.dtype([("column", np.uint64), ("id", np.int64)])
+_SETS = "id bigint, size bigint, common array<bigint>"
 _PARCELS = "bucket bigint, entries binary"
 
 
@@ -48,7 +59,7 @@ def incidence_matrix(texts: DataFrame, shingle_words: int, threshold: Fraction)
     """
     spark = texts.sparkSession
     common = spark.sparkContext.broadcast(_common_columns(texts, shingle_words))
-    sets = stash(texts.mapInArrow(partial(_sets, shingle_words, common), "id bigint, size bigint, common array<bigint>"))
+    sets = stash(texts.mapInArrow(partial(_sets, shingle_words, common), _SETS))
 
     n_entries = sets.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
     n_passes = min(n_entries // ENTRIES_PER_PASS + 1, MAX_PASSES)
@@ -56,9 +67,9 @@ def incidence_matrix(texts: DataFrame, shingle_words: int, threshold: Fraction)
     passes = []
     for number in range(n_passes):
         scatter = partial(_by_column, shingle_words, common, number, n_passes, n_buckets)
-        counted = map_groups(texts.mapInArrow(scatter, _PARCELS), "bucket", partial(_by_row, n_buckets), _PARCELS)
-        passes.append(settle(counted))
-    others = map_groups(reduce(DataFrame.union, passes), "bucket", _rows, "id bigint, others array<bigint>")
+        passes.append(settle(map_groups(texts.mapInArrow(scatter, _PARCELS), "bucket", _shared, "entries binary")))
+    by_row = reduce(DataFrame.union, passes).mapInArrow(partial(_by_row, n_buckets), _PARCELS)
+    others = map_groups(by_row, "bucket", _rows, "id bigint, others array<bigint>")
 
     columns = F.concat(F.coalesce("others", F.array()), "common").alias("columns")
     rows = sets.join(others.hint("merge"), "id", "left").select("id", "size", columns)
@@ -88,8 +99,10 @@ def _common_columns(texts: DataFrame, shingle_words: int) -> tuple[np.ndarray, n
             yield pa.record_batch({"hash": _distinct(*shingle_hashes(batch["text"], shingle_words))[0].view(np.int64)})
 
     sampled = texts.where(f"pmod(hash(id), {SAMPLE_ONE_IN}) = 0").mapInArrow(listed, "hash bigint")
-    counted = sampled.groupBy("hash").count().where(f"count >= {COMMON_IN_SAMPLE}")
-    commonest = counted.orderBy(F.desc("count"), "hash").limit(MAX_COMMON_COLUMNS).toArrow()
+    counted = stash(sampled.groupBy("hash").count().where(f"count >= {COMMON_IN_SAMPLE}"))
+    # Fewer than n counts can exceed an n-th of their sum.
+    total = counted.selectExpr("coalesce(sum(count), 0)").first()[0]
+    commonest = counted.where(F.col("count") > total // MAX_COMMON_COLUMNS).toArrow()
     hashes, order = np.unique(commonest["hash"].to_numpy().view(np.uint64), return_index=True)
     return hashes, _columns(hashes, commonest["count"].to_numpy()[order]) | 32 << _CLASS_SHIFT
 
@@ -149,7 +162,8 @@ def _by_column(
         yield _parcels(_share(hashes, max(n_buckets // n_passes, 1)), hashes, ids)
 
 
-def _by_row(n_buckets: int, bucket: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def _shared(bucket: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The entries of the shingles that more than one text has, now under the names of their columns."""
     entries = binary_records(bucket["entries"], _ENTRY)[0]
     entries = entries.take(np.argsort(entries["column"]))
     offsets = run_offsets(entries["column"])
@@ -157,7 +171,15 @@ def _by_row(n_buckets: int, bucket: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     is_shared = np.minimum.reduceat(entries["id"], heads) != np.maximum.reduceat(entries["id"], heads)
     heads, counts = heads[is_shared], counts[is_shared]
     ids, columns = entries["id"][spans(heads, counts)], np.repeat(_columns(entries["column"][heads], counts), counts)
-    yield _parcels(_share(mix(ids.view(np.uint64)), n_buckets), columns, ids)
+    cuts = np.append(np.arange(0, len(ids), _STORED_PARCEL_ENTRIES), len(ids))
+    yield pa.record_batch({"entries": binary_rows(np.rec.fromarrays([columns, ids], _ENTRY), cuts)})
+
+
+def _by_row(n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in text_slices(batch["entries"], BUCKET_ENTRIES * _ENTRY.itemsize):
+            entries = binary_records(batch["entries"][part], _ENTRY)[0]
+            yield _parcels(_share(mix(entries["id"].view(np.uint64)), n_buckets), entries["column"], entries["id"])
 
 
 def _rows(bucket: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

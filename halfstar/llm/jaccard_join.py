@@ -83,7 +83,7 @@ def _linked_rows(rows: DataFrame, bound: Fraction, block_rows: int) -> DataFrame
     diagonal = placed.selectExpr("id", "explode(blocks) AS tile", "true AS is_left", "true AS is_right")
     groups = component_roots(_tile_links(diagonal, rows, bound))
     labelled = replace_nodes(placed.selectExpr("id", "weight", "blocks[0] AS block", "id AS label"), groups, "label")
-    remaining = _remaining_tiles(rows.join(labelled.hint("shuffle_hash"), "id"), bound, block_rows)
+    remaining = _remaining_tiles(rows.join(labelled.hint("merge"), "id"), bound, block_rows)
     return component_roots(groups.union(_tile_links(remaining, rows, bound)))
 
 

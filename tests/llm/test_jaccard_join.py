@@ -39,7 +39,7 @@ def test_the_job_equals_a_comparison_of_all_pairs(spark):
 def test_crowds_chains_and_common_passages_lose_no_link_when_cut_into_blocks(spark, monkeypatch):
     monkeypatch.setattr(incidence, "ENTRIES_PER_PASS", 10_000)
     monkeypatch.setattr(incidence, "SAMPLE_ONE_IN", 4)
-    monkeypatch.setattr(incidence, "MAX_COMMON_COLUMNS", 60)
+    monkeypatch.setattr(incidence, "MAX_COMMON_COLUMNS", 130)
     rng, template, ribbon = random.Random(4), prose(1, 100).split(), prose(2, 400).split()
 
     def variant(n):
