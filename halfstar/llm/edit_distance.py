@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import product
+from itertools import count
 
 import numpy as np
 
@@ -14,9 +14,10 @@ STRIP_COLUMNS = 256
 HEAD_CHARACTERS = 64
 HEAD_BYTES = HEAD_CHARACTERS // 2
 
-# How many words of either line to skip, fewest first, in order to line them up again after a difference.
-_SKIPS = sorted(product(range(5), repeat=2), key=max)[1:]
 _PIECE_LENGTHS = (3, 4)
+# Fewer or longer pairs than this are better compared one by one, where an unlike one is given up early.
+_MIN_LANES = 6
+_MAX_LANE_COLUMNS = 1 << 12
 
 
 def is_similar(one: str, other: str, min_similarity: float) -> bool:
@@ -24,16 +25,38 @@ def is_similar(one: str, other: str, min_similarity: float) -> bool:
 
     Bounds from above and below settle most pairs in about linear time. The rest take a band of the table.
     """
-    allowed = int(round((1 - min_similarity) * max(len(one), len(other)), 6))
-    if abs(len(one) - len(other)) > allowed:
-        return False
-    if _can_retype(one.split(" "), other.split(" "), allowed):
-        return True
+    if (verdict := quick_verdict(one, other, min_similarity)) is not None:
+        return verdict
+    allowed = _allowed_edits(max(len(one), len(other)), min_similarity)
     if len(other) <= STRIP_COLUMNS:
         return levenshtein(one, other) <= allowed
     return lost_pieces(one, other, allowed) <= allowed and within_distance(one, other, allowed)
 
 
+def quick_verdict(one: str, other: str, min_similarity: float) -> bool | None:
+    """What :func:`is_similar` says if the lengths or the words that line up already tell, and else None."""
+    allowed = _allowed_edits(max(len(one), len(other)), min_similarity)
+    if abs(len(one) - len(other)) > allowed:
+        return False
+    return _can_retype(one.split(" "), other.split(" "), allowed) or None
+
+
+def are_similar(pairs: Sequence[tuple[str, str]], min_similarity: float) -> np.ndarray:
+    """:func:`is_similar` for many pairs. Those of like length fill their bands side by side, which is far faster."""
+    ordered = [sorted(pair, key=len, reverse=True) for pair in pairs]
+    lengths = np.array([(len(longer), len(shorter)) for longer, shorter in ordered], np.int64).reshape(-1, 2).T
+    allowed = np.array([_allowed_edits(length, min_similarity) for length in lengths[0].tolist()])
+    verdicts, classes = lengths[0] - lengths[1] <= allowed, np.ceil(2 * np.log2(np.maximum(lengths[0], 32)))
+    for length_class in np.unique(classes[verdicts]):
+        chosen = np.flatnonzero(verdicts & (classes == length_class))
+        some = [ordered[number] for number in chosen]
+        if len(some) < _MIN_LANES or lengths[0, chosen].max() > _MAX_LANE_COLUMNS:
+            verdicts[chosen] = [is_similar(*pair, min_similarity) for pair in some]
+        else:
+            verdicts[chosen] = _band_distances(some, int(allowed[chosen].max())) <= allowed[chosen]
+    return verdicts
+
+
 def levenshtein(one: str, other: str) -> int:
     """The edit distance, from the whole table."""
     places: dict[str, int] = {}
@@ -54,7 +77,7 @@ def lost_pieces(one: str, other: str, allowed: int) -> int:
         sought, present = _placed_grams(one, length), np.sort(_placed_grams(other, length))
         is_lost = np.searchsorted(present, sought - allowed) == np.searchsorted(present, sought + allowed, "right")
         bound = max(bound, *(np.count_nonzero(is_lost[first::length]) for first in range(length)))
-    return bound
+    return int(bound)
 
 
 def within_distance(one: str, other: str, allowed: int) -> bool:
@@ -112,6 +135,37 @@ def head_distances(longer: np.ndarray, shorter: np.ndarray, lengths: np.ndarray,
     return bounds
 
 
+def _allowed_edits(length: int, min_similarity: float) -> int:
+    return int(round((1 - min_similarity) * length, 6))
+
+
+def _band_distances(pairs: Sequence[Sequence[str]], allowed: int) -> np.ndarray:
+    """The distances of (longer, shorter) pairs, which are exact up to ``allowed`` and never too low.
+
+    Each pair has a lane of one large integer, with a bit for each diagonal of its band (Hyyrö 2003). Both lines are
+    padded at the end with the same characters, which leaves their distance as it is.
+    """
+    n_columns, width = max(len(shorter) for _, shorter in pairs), 8 * (allowed // 8 + 3)
+    surpluses = np.array([len(longer) - len(shorter) for longer, shorter in pairs])
+    tops, bits = (allowed - surpluses) // 2, np.arange(width)
+    padded = (("\1" * top + longer).ljust(n_columns + width, "\0") for top, (longer, _) in zip(tops.tolist(), pairs))
+    rows = code_points("".join(padded)).reshape(len(pairs), -1)
+    columns = code_points("".join(shorter.ljust(n_columns, "\0") for _, shorter in pairs)).reshape(len(pairs), -1)
+
+    # The last bit of a lane stays clear and stops carries. Above the result's diagonal, level steps are counted.
+    lanes, diagonals = _as_bits(np.tile(bits < width - 1, len(pairs))), _as_bits(bits == (tops + surpluses)[:, None])
+    falls = _as_bits(bits < tops[:, None])
+    rises, n_level = lanes ^ falls, 0
+    for column in range(n_columns):
+        matches = _as_bits(rows[:, column : column + width] == columns[:, column, None]) | falls
+        level = (((matches & rises) + rises ^ rises) | matches) & lanes
+        n_level += level & diagonals
+        gains, below = falls | lanes ^ (level | rises), level >> 1 & lanes
+        rises, falls = rises & level | lanes ^ (below | gains), below & gains
+    places = (np.arange(len(pairs)) * width + tops + surpluses)[:, None] + bits[:16]
+    return surpluses + n_columns - _as_flags(n_level, len(pairs) * width)[places] @ (1 << bits[:16])
+
+
 def _advance(rises: int, falls: int, n_rows: int, places: dict[str, int], characters: str) -> tuple[int, int]:
     """Move on by a column per character. The steps down a column are held as the bits of integers (Myers 1999)."""
     rows = (1 << n_rows) - 1
@@ -144,14 +198,28 @@ def _placed_grams(line: str, length: int) -> np.ndarray:
 def _can_retype(one: list[str], other: list[str], allowed: int) -> bool:
     """Whether it takes at most ``allowed`` edits to retype the words between those that line up."""
     cost = i = j = 0
-    while i < len(one) and j < len(other) and cost <= allowed:
-        a = b = 1
-        if one[i] != other[j]:
-            a, b = next(((a, b) for a, b in _SKIPS if one[i + a : i + a + 2] == other[j + b : j + b + 2]), (1, 1))
-            cost += max(_width(one[i : i + a]), _width(other[j : j + b]))
-        i, j = i + a, j + b
+    n_one, n_other = len(one), len(other)
+    while i < n_one and j < n_other and cost <= allowed:
+        if one[i] == other[j]:
+            i, j = i + 1, j + 1
+        else:
+            next_i, next_j = _next_common_pair(one, other, i, j)
+            cost += max(_width(one[i:next_i]), _width(other[j:next_j]))
+            i, j = next_i, next_j
     return cost + _width(one[i:]) + _width(other[j:]) <= allowed
 
 
+def _next_common_pair(one: list[str], other: list[str], first_i: int, first_j: int) -> tuple[int, int]:
+    """The nearest places at which both lines go on with the same two words, or else their ends."""
+    in_one, in_other = {}, {}
+    for i, j in zip(count(first_i), count(first_j)):
+        mine, theirs = tuple(one[i : i + 2]), tuple(other[j : j + 2])
+        in_one.setdefault(mine, i)
+        in_other.setdefault(theirs, j)
+        if mine in in_other or theirs in in_one:
+            pair = mine if mine in in_other else theirs
+            return in_one[pair], in_other[pair]
+
+
 def _width(words: list[str]) -> int:
     return sum(map(len, words)) + len(words)

@@ -3,14 +3,13 @@
 A line is normalised to its lower-cased words. Equal lines are reduced to their first occurrence before anything is
 shuffled. Different lines become candidates by the SimHashes of their character n-grams (see ``line_sketches``), which
 are joined on pigeonhole blocks (see ``line_search``). Only the candidates' texts are fetched, once, and their edit
-similarity decides which of them link.
+similarity decides which of them link (see ``line_links``).
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,17 +18,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import binary_records, ragged_range, run_offsets, text_batches, whole_groups
+from halfstar.llm.arrays import binary_records, ragged_range, text_batches
 from halfstar.llm.corpus import DOC_KEY, bind, doc_order, keyed_rows, keyed_texts, settle, whole_text
-from halfstar.llm.edit_distance import is_similar
+from halfstar.llm.line_links import connect_clusters
 from halfstar.llm.line_search import TILE_ROWS, LineMatch, LineSearch
-from halfstar.llm.line_sketches import SKETCH, Normaliser, Sketcher, band_of, differing_bits, may_be_similar
+from halfstar.llm.line_sketches import SKETCH, Normaliser, Sketcher, band_of
 from halfstar.operators.components import component_roots, replace_nodes
 from halfstar.operators.lookup import Lookup
 
 _LINES_PER_BATCH = 1 << 14
-# Up to so many edit distances are cheaper one by one than a comparison of heads that may spare them.
-_FEW_TESTS = 32
 _SKETCHED = (
     "doc_id bigint, text_hash bigint, line_no int, length int, band int, digest bigint, fingerprint bigint,"
     " sketches array<binary>"
@@ -60,7 +57,7 @@ def dedup_lines(docs: DataFrame, match: LineMatch = LineMatch(), tile_rows: int
     lines = settle(firsts.select(F.monotonically_increasing_id().alias("id"), "first.*"))
     groups = _similar_groups(lines, rows, match, tile_rows)
 
-    rooted = lines.join(groups.toDF("id", "root").hint("shuffle_hash"), "id", "left")
+    rooted = lines.join(groups.toDF("id", "root"), "id", "left")
     leaders = rooted.where("root IS NOT NULL").groupBy("root").agg(F.min(doc_order("line_no")).alias("first"))
     staying = rooted.where("root IS NULL").select(doc_order("line_no").alias("first")).union(leaders.select("first"))
     kept = staying.select("first.*").groupBy(*DOC_KEY).agg(F.sort_array(F.collect_list("line_no")).alias("kept"))
@@ -105,27 +102,28 @@ def _similar_groups(lines: DataFrame, rows: DataFrame, match: LineMatch, tile_ro
 
     # Near copies turn up together on most routes. So each line is first compared in its largest cluster alone, and
     # the other clusters only have to connect the groups that this leaves.
-    largest = members.groupBy("id").agg(F.max(F.struct("size", "cluster", "sketch")).alias("home"))
-    texts = _with_texts(largest.select("id", "home.cluster", "home.sketch"), lines, rows)
-    homes = _compared(texts.withColumn("label", F.col("id")), match)
-    labelled = members.join(homes.selectExpr("id", "root AS label", "cluster AS home", "sketch AS home_sketch"), "id")
-    unsettled = _mixed_clusters(labelled, "label", "IF(sketch = home_sketch, home, id)")
-    rest = _compared(unsettled.join(texts.select("id", "text").hint("merge"), "id"), match)
+    largest = members.groupBy("id").agg(F.max(F.struct("size", "cluster", "band")).alias("home"))
+    texts = _with_texts(largest.select("id", "home.cluster", "home.band"), lines, rows)
+    homes = connect_clusters(texts.selectExpr("*", "id AS label", "id AS home"), match)
+    known = homes.selectExpr("id", "root AS label", "cluster AS home", "band AS home_band")
+    labelled = members.join(known, "id").withColumn("home", F.expr("IF(band <=> home_band, home, id)"))
+    unsettled = _mixed_clusters(labelled, "label", "home")
+    rest = connect_clusters(unsettled.join(texts.select("id", "text").hint("merge"), "id"), match)
     groups = component_roots(_links(homes.union(rest)))
     if not search.cuts_buckets:
         return groups
 
-    strays = replace_nodes(search.stray_clusters(groups).withColumn("label", F.col("id")), groups, "label")
-    unsettled = settle(_mixed_clusters(strays, "label"))
+    strays = search.stray_clusters(groups).selectExpr("*", "id AS label", "id AS home")
+    unsettled = settle(_mixed_clusters(replace_nodes(strays, groups, "label"), "label"))
     texts = _with_texts(unsettled.select("id").distinct(), lines, rows)
-    return component_roots(groups.union(_links(_compared(unsettled.join(texts.hint("merge"), "id"), match))))
+    return component_roots(groups.union(_links(connect_clusters(unsettled.join(texts.hint("merge"), "id"), match))))
 
 
 def _mixed_clusters(members: DataFrame, *values: str) -> DataFrame:
     """The members of the clusters in which each of some expressions has more than one value."""
     over = "OVER (PARTITION BY cluster)"
     is_mixed = F.expr(" AND ".join(f"min({value}) {over} != max({value}) {over}" for value in values))
-    return members.withColumn("is_mixed", is_mixed).where("is_mixed").select("cluster", "id", "label", "sketch")
+    return members.withColumn("is_mixed", is_mixed).where("is_mixed").drop("is_mixed")
 
 
 def _links(compared: DataFrame) -> DataFrame:
@@ -142,48 +140,3 @@ def _with_texts(wanted: DataFrame, lines: DataFrame, rows: DataFrame) -> DataFra
         lambda texts: F.transform("requests", lambda asked: asked.line.withField("text", texts[asked.line_no])),
     )
     return settle(Lookup(per_document, *DOC_KEY).join(rows, "inner").select(F.inline(picked)).distinct())
-
-
-def _compared(members: DataFrame, match: LineMatch) -> DataFrame:
-    """The members without their ``text``, but with a ``root``: one label of those that similar lines connect."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        normaliser = Normaliser()
-        for batch in whole_groups(text_batches(batches), "cluster"):
-            labels, sketches = batch["label"].to_numpy(), binary_records(batch["sketch"], SKETCH)[0]
-            texts = [line for part in text_batches([batch]) for line in normaliser.lines(part["text"].to_pylist())]
-            roots = labels.copy()
-            for start, end in pairwise(run_offsets(batch["cluster"].to_numpy()).tolist()):
-                _flood(roots[start:end], sketches[start:end], texts[start:end], match)
-            yield batch.drop_columns("text").append_column("root", pa.array(roots))
-
-    # In a full order, a repeated task picks the same roots.
-    gathered = members.select("cluster", "id", "label", "sketch", "text").repartition("cluster")
-    ordered = gathered.sortWithinPartitions("cluster", "id")
-    return settle(ordered.mapInArrow(compare, "cluster bigint, id bigint, label bigint, sketch binary, root bigint"))
-
-
-def _flood(labels: np.ndarray, sketches: np.ndarray, texts: list[str], match: LineMatch) -> None:
-    """Give connected lines equal labels. A line that has been reached is not tested again, so a copy costs one test."""
-    if len(labels) <= 2:
-        if labels[0] != labels[-1] and is_similar(*texts, match.min_similarity):
-            labels[1] = labels[0]
-        return
-
-    waiting, lengths, words = np.arange(len(labels)), np.fromiter(map(len, texts), np.int64), sketches["words"].copy()
-    max_bits = match.candidate_bits(lengths)
-    while len(waiting) > 1:
-        root, reached, waiting = labels[waiting[0]], [waiting[0]], waiting[1:]
-        while reached and len(waiting):
-            row, linked = reached.pop(), {root}
-            close = waiting[differing_bits(words.take(waiting, axis=0), words[row]) <= max_bits[row]]
-            if len(close) > _FEW_TESTS:
-                pairs = np.stack([close, np.full_like(close, row)])
-                close = close[may_be_similar(pairs, lengths, sketches["head"], match.min_similarity)]
-            for other, label in zip(close.tolist(), labels[close].tolist()):
-                if label not in linked and is_similar(texts[row], texts[other], match.min_similarity):
-                    linked.add(label)
-            is_linked = np.isin(labels[waiting], list(linked), kind="sort")
-            labels[waiting[is_linked]] = root
-            reached.extend(waiting[is_linked].tolist())
-            waiting = waiting[~is_linked]

@@ -72,16 +72,21 @@ class Sketcher:
         own_bands = band_of(lengths)
         n_sketches = np.where(lengths > 0, own_bands - band_of(lengths * self.min_similarity) + 1, 0)
         owners, steps = ragged_range(n_sketches)
-        bands, sketches = own_bands[owners] - steps, np.zeros(len(owners), SKETCH)
+        sketches = self.in_bands([lines[number] for number in owners.tolist()], own_bands[owners] - steps)
+        return pa.ListArray.from_arrays(offsets_of(n_sketches), binary_rows(sketches))
+
+    def in_bands(self, lines: Sequence[str], bands: np.ndarray) -> np.ndarray:
+        """One ``SKETCH`` per line, for the given band."""
+        lengths, sketches = np.fromiter(map(len, lines), np.int64, len(lines)), np.zeros(len(lines), SKETCH)
         for band in np.unique(bands).tolist():
             chosen = np.flatnonzero(bands == band)
-            weights = np.maximum(lengths[owners[chosen]], _GRAMS_PER_STEP // _LINES_PER_STEP)
+            weights = np.maximum(lengths[chosen], _GRAMS_PER_STEP // _LINES_PER_STEP)
             for part in bounded_slices(weights, _GRAMS_PER_STEP):
-                some = [lines[number] for number in owners[chosen[part]].tolist()]
+                some = [lines[number] for number in chosen[part].tolist()]
                 sketches["words"][chosen[part]] = self._vote(_distinct_grams(some, _GRAM_LENGTHS[band]), len(some))
-        short = np.flatnonzero(_has_head(lengths[owners], self.min_similarity))
-        sketches["head"][short] = heads_of([lines[number] for number in owners[short].tolist()])
-        return pa.ListArray.from_arrays(offsets_of(n_sketches), binary_rows(sketches))
+        short = np.flatnonzero(_has_head(lengths, self.min_similarity))
+        sketches["head"][short] = heads_of([lines[number] for number in short.tolist()])
+        return sketches
 
     def _vote(self, grams: np.ndarray, n_lines: int) -> np.ndarray:
         signed = np.zeros(n_lines * SKETCH_BITS, np.float32)
