@@ -30,8 +30,6 @@ N_BUCKETS = 1 << 16
 MAX_TARGET_DOCS = 200_000
 # Counts added to both sides of a bucket's ratio, so that a rare n-gram counts as neutral rather than as bad.
 PRIOR_COUNT = 20
-# A longer document gets the weight of an average passage of this many words, or length would outweigh quality.
-PASSAGE_WORDS = 128
 
 # Log ratios are summed as multiples of this, so that a weight does not depend on the order of summation.
 _LOG_UNIT = 2.0**-24
@@ -81,16 +79,17 @@ def fit_importance_model(
 
 
 def importance_weights(docs: DataFrame, model: ImportanceModel) -> DataFrame:
-    """``DOC_KEY`` and the ``log_weight`` of every row, which is null if the text is null, empty or blank."""
+    """``DOC_KEY`` and the ``log_weight`` of every row: the sum of the log ratios of all its n-grams, at any length.
+
+    The weight is null if the text is null, empty or blank.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(np.rint(model.log_ratios / _LOG_UNIT).astype(np.int64))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
             buckets, offsets = _ngram_buckets(batch["text"], len(shared.value))
-            n_words = np.diff(offsets)
             totals = run_sums(shared.value[buckets].sum(axis=0), offsets) * _LOG_UNIT
-            weights = pa.array(totals / np.maximum(n_words / PASSAGE_WORDS, 1), mask=n_words == 0)
-            yield batch.select(DOC_KEY).append_column("log_weight", weights)
+            yield batch.select(DOC_KEY).append_column("log_weight", pa.array(totals, mask=np.diff(offsets) == 0))
 
     return keyed_texts(docs).mapInArrow(weigh, "doc_id bigint, text_hash bigint, log_weight double")
 

@@ -3,11 +3,14 @@ from __future__ import annotations
 import math
 from collections import Counter
 from fractions import Fraction
+from functools import cache
 
 import pytest
+import regex
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
-from halfstar.llm import quality
+from halfstar.llm import jobs, quality
 from halfstar.llm.corpus import read_table
 from halfstar.runtime import small_frame
 from tests.llm.support import ODD_TEXTS, documents, passed_through, table_rows
@@ -16,6 +19,54 @@ from tests.support import assert_rows, sample_data
 LABELS = "doc_id bigint, quality int"
 
 
+def scrambled(number):
+    number %= 2**64
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+        number = (number ^ number >> shift) * factor % 2**64
+    return number
+
+
+@cache
+def word_hash(word):
+    data = word.encode()
+    eights = {at: scrambled(int.from_bytes(data[at : at + 8], "little")) for at in range(0, len(data), 8)}
+    return sum(scrambled(value + at) if at else value for at, value in eights.items()) % 2**64
+
+
+def plain_buckets(text):
+    words = [word_hash(word) for word in regex.findall(r"[\p{L}\p{M}\p{N}]+|[^\s\p{L}\p{M}\p{N}]+", text)]
+    bigrams = [0 if a == b else scrambled(3 * a + b) for a, b in zip([0, *words], words)]
+    return [(gram >> 32) * quality.N_BUCKETS >> 32 for gram in words + bigrams]
+
+
+def plain_sample(texts, labels, share, seed=1):
+    """The ids that importance resampling draws, worked out one document at a time."""
+    grams = {n: plain_buckets(text) for n, text in texts.items()}
+    raw = Counter(bucket for buckets in grams.values() for bucket in buckets)
+    target = Counter(bucket for n, buckets in grams.items() if labels.get(n) for bucket in buckets)
+    scale, prior = target.total() / raw.total(), quality.PRIOR_COUNT
+
+    def key(n):
+        noise, text_hash = 42, xxh64_intdigest(texts[n].encode(), 42)
+        for value, width in ((seed, 4), (n, 8), (text_hash, 8)):
+            noise = xxh64_intdigest(value.to_bytes(width, "little"), noise)
+        weight = sum(math.log((target[bucket] + prior) / (raw[bucket] * scale + prior)) for bucket in grams[n])
+        return weight - math.log(-math.log(((noise >> 12) + 0.5) / 2**52))
+
+    ranked = sorted((n for n in texts if grams[n]), key=key, reverse=True)
+    return set(ranked[: math.ceil(share * len(ranked))])
+
+
+def test_the_job_draws_the_same_documents_as_a_plain_version(spark):
+    data_dir = sample_data("sf0.01")
+    texts = dict(table_rows(data_dir, "documents", "doc_id", "text"))
+    labels = dict(table_rows(data_dir, "labels", "doc_id", "quality"))
+    half = quality.resample_documents(*(read_table(spark, data_dir, name) for name in ("documents", "labels")), 0.5)
+    whole_job, good_share = jobs.select_quality_documents(spark, data_dir), Fraction(sum(labels.values()), len(labels))
+    for result, share in ((whole_job, good_share), (half, 0.5)):
+        assert {row.doc_id for row in result.where("keep").collect()} == plain_sample(texts, labels, share)
+
+
 def test_documents_with_held_out_labels_are_told_apart(spark):
     data_dir = sample_data("sf0.1")
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
@@ -36,8 +87,7 @@ def test_weights_are_the_smoothed_likelihood_ratios_of_unigrams_and_bigrams(spar
     share, prior = target.total() / raw.total(), quality.PRIOR_COUNT
 
     def weight(text):
-        total = sum(math.log((target[gram] + prior) / (raw[gram] * share + prior)) for gram in ngrams(text))
-        return total * min(1, quality.PASSAGE_WORDS / len(text.split()))
+        return sum(math.log((target[gram] + prior) / (raw[gram] * share + prior)) for gram in ngrams(text))
 
     docs = documents(spark, texts.items())
     labels = small_frame(spark, [(1, 1), (1, 1), (2, 1), (3, 0), (3, 1), (4, None), (None, 1)], LABELS)
