@@ -10,23 +10,25 @@ slot, and each slot keeps its minimum. A minimum stays one as b grows, so it is
 its ``depth``, and a single table of item signatures serves all partitions.
 
 A document and an item that agree in a slot are candidates, and are verified on the shingles themselves. The corpus is
-scanned once, and only the documents that get past a Bloom filter of the items' signatures go any further.
+scanned once, and only the documents that get past a Bloom filter of the items' signatures go any further. In place of
+its text, such a suspect takes along its *quotes*: those of its shingles that some item may have. Verifying a candidate
+therefore costs the item's length, however long the document is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import mix, offsets_of, text_batches
 from halfstar.llm.bloom import build_filter, may_contain
-from halfstar.llm.corpus import DOC_KEY, bind, filter_documents, keyed_texts, whole_text
+from halfstar.llm.corpus import DOC_KEY, filter_documents, keyed_texts, whole_text
 from halfstar.llm.words import Words
 from halfstar.operators.lookup import Lookup, many_to_many
 from halfstar.runtime import stash
@@ -37,7 +39,7 @@ MISS_RATE = 1e-6
 # A shingle of more items than this, such as the wording of a question template, is not searched for if others will do.
 COMMON_ITEMS = 16
 
-_SIGNATURE = "text string, n_shingles bigint, hashes array<bigint>, depths array<bigint>"
+_SIGNATURE = "n_shingles bigint, hashes array<bigint>, depths array<bigint>"
 _SLOTS = "inline(arrays_zip(hashes, depths))"
 _POWERS_OF_TWO = np.uint64(1) << np.arange(64, dtype=np.uint64)
 
@@ -54,29 +56,26 @@ def find_leaks(
     ``benchmark`` has ``item_id`` and ``text``. Words are the lower-cased runs of letters, marks and digits. An item
     with too few words for a shingle must occur as a whole, and texts without words, or null, match nothing. Repeated
     rows of either table count once, and a null ``item_id`` is reported as it is. A leak right at the threshold is
-    missed with a chance below ``miss_rate``; nothing is reported wrongly.
+    missed with a chance below ``miss_rate``; nothing is reported wrongly. A very long page that reprints many items
+    takes time in proportion to its length.
     """
     if not (0 < threshold <= 1 and 0 < miss_rate < 1 and shingle_words > 0):
         raise ValueError("threshold must lie in (0, 1], miss_rate in (0, 1), and a shingle needs at least one word")
     texts = benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("text"))
-    signed = texts.mapInArrow(partial(_sign_items, shingle_words), f"item_id bigint, {_SIGNATURE}")
-    width = f"least(size(split(text, ' ')), {shingle_words}) AS width"
-    named = stash(signed.selectExpr("*", "unhex(md5(text)) AS item", width))
+    schema = f"item_id bigint, text string, width int, shingles array<string>, {_SIGNATURE}"
+    signed = texts.mapInArrow(partial(_sign_items, shingle_words), schema)
+    named = stash(signed.selectExpr("*", "unhex(md5(text)) AS item").drop("text"))
     items = stash(named.drop("item_id").dropDuplicates(["item"]))
 
     item_slots = stash(_searched_slots(items, threshold))
     widths = [row.width for row in items.select("width").distinct().collect()]
-    wanted = docs.sparkSession.sparkContext.broadcast(build_filter(item_slots, "hash"))
-    sign = partial(_sign_suspects, widths, wanted)
-    suspects = stash(keyed_texts(docs).mapInArrow(sign, f"doc_id bigint, text_hash bigint, {_SIGNATURE}").distinct())
+    filters = build_filter(item_slots, "hash"), build_filter(items.selectExpr("explode(hashes) AS hash"), "hash")
+    sign = partial(_sign_suspects, widths, docs.sparkSession.sparkContext.broadcast(filters))
+    signed = keyed_texts(docs).mapInArrow(sign, f"doc_id bigint, text_hash bigint, quotes array<string>, {_SIGNATURE}")
+    suspects = stash(signed.dropDuplicates(DOC_KEY))
 
     candidates = stash(_candidates(suspects, item_slots, miss_rate))
-    with_items = Lookup(items.selectExpr("item", "text AS item_text", "width"), "item").join(candidates, "inner")
-    pairs = Lookup(suspects.select(*DOC_KEY, "text"), *DOC_KEY).join(with_items, "inner", keys_of=candidates)
-    n_shared = F.size(F.array_intersect(_shingles("text"), _shingles("item_text"))).alias("n_shared")
-    n_shingles = F.size(F.array_distinct(_shingles("item_text"))).alias("n_shingles")
-    verified = stash(pairs.select(*DOC_KEY, "item", n_shared, n_shingles)).where(f"n_shared >= {_needed(threshold)}")
-
+    verified = stash(_shared_shingles(candidates, items, suspects)).where(f"n_shared >= {_needed(threshold)}")
     leaks = Lookup(named.select("item", "item_id"), "item").join(verified, "inner").distinct()
     return leaks.selectExpr(*DOC_KEY, "item_id", "n_shared", "n_shingles", "n_shared / n_shingles AS containment")
 
@@ -118,41 +117,60 @@ def _candidates(suspects: DataFrame, item_slots: DataFrame, miss_rate: float) ->
     return agreed.select(*DOC_KEY, "item").distinct()
 
 
-def _shingles(normalised: str) -> Column:
-    width = F.col("width")
-    return bind(
-        F.split(normalised, " "),
-        lambda words: F.transform(
-            F.sequence(F.lit(1), F.greatest(F.size(words) - width + 1, F.lit(1))),
-            lambda start: F.array_join(F.slice(words, start, width), " "),
-        ),
-    )
+def _shared_shingles(candidates: DataFrame, items: DataFrame, suspects: DataFrame) -> DataFrame:
+    """How many of the item's ``n_shingles`` each candidate's document quotes, as ``n_shared``."""
+    # As a struct, a key with a null id equals itself.
+    document = F.struct(*DOC_KEY).alias("document")
+    with_items = Lookup(items.select("item", "n_shingles", "shingles"), "item").join(candidates, "inner")
+    sought = with_items.select(document, "item", "n_shingles", F.explode("shingles").alias("shingle"))
+    quoted = suspects.select(document, F.explode("quotes").alias("shingle"))
+    found = sought.join(quoted.hint("merge"), ["document", "shingle"], "left_semi")
+    counted = found.groupBy("document", "item", "n_shingles").count()
+    return counted.selectExpr("document.*", "item", "int(count) AS n_shared", "int(n_shingles) AS n_shingles")
 
 
 def _sign_items(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_batches(batches):
         words = Words.normalised(batch["text"])
-        per_text = np.split(words.hashes(), words.offsets[1:-1])
-        rows = np.flatnonzero(np.diff(words.offsets))
-        shingles = [_shingle_hashes(per_text[row], min(shingle_words, len(per_text[row]))) for row in rows]
+        n_words = np.diff(words.offsets)
+        rows, per_text = np.flatnonzero(n_words), np.split(words.hashes(), words.offsets[1:-1])
+        texts, widths = words.joined().take(rows), np.minimum(n_words[rows], shingle_words).astype(np.int32)
+        hashes = [_shingle_hashes(per_text[row], width) for row, width in zip(rows, widths.tolist())]
+        starts = (range(len(some)) for some in hashes)
+        shingles = list(map(_shingles_at, texts.to_pylist(), widths.tolist(), starts))
         if shingles:
-            yield _signed(batch.take(rows), shingles)
+            described = {"item_id": batch["item_id"].take(rows), "text": texts, "width": widths, "shingles": shingles}
+            yield pa.record_batch(described | _signatures(hashes))
 
 
 def _sign_suspects(
-    widths: Sequence[int], wanted: Broadcast, batches: Iterator[pa.RecordBatch]
+    widths: Sequence[int], filters: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    searched, known = filters.value
     for batch in text_batches(batches):
         words = Words.normalised(batch["text"])
         hashes, is_suspect = words.hashes(), np.zeros(len(batch), bool)
         for width in widths:
-            starts = np.flatnonzero(may_contain(wanted.value, _shingle_hashes(hashes, width)))
+            starts = np.flatnonzero(may_contain(searched, _shingle_hashes(hashes, width)))
             following = np.searchsorted(words.offsets, starts, side="right")
             is_suspect[following[starts + width <= words.offsets[following]] - 1] = True
-        per_text = (hashes[words.offsets[row] : words.offsets[row + 1]] for row in np.flatnonzero(is_suspect))
-        shingles = [np.concatenate([_shingle_hashes(text, width) for width in widths]) for text in per_text]
-        if shingles:
-            yield _signed(batch.filter(is_suspect), shingles, wanted.value)
+        if not is_suspect.any():
+            continue
+
+        suspects, shingles, quotes = batch.filter(is_suspect), [], []
+        for row, text in zip(np.flatnonzero(is_suspect), Words.normalised(suspects["text"]).joined().to_pylist()):
+            own = {width: _shingle_hashes(hashes[slice(*words.offsets[row : row + 2])], width) for width in widths}
+            starts = {width: np.flatnonzero(may_contain(known, some)).tolist() for width, some in own.items()}
+            shingles.append(np.concatenate(list(own.values())))
+            quotes.append([quote for width in widths for quote in _shingles_at(text, width, starts[width])])
+        described = {name: suspects[name] for name in DOC_KEY} | {"quotes": quotes}
+        yield pa.record_batch(described | _signatures(shingles, searched))
+
+
+def _shingles_at(normalised: str, width: int, starts: Iterable[int]) -> list[str]:
+    """The distinct shingles that begin at some of a text's words."""
+    words = normalised.split(" ")
+    return list(dict.fromkeys(" ".join(words[start : start + width]) for start in starts))
 
 
 def _shingle_hashes(word_hashes: np.ndarray, width: int) -> np.ndarray:
@@ -161,8 +179,8 @@ def _shingle_hashes(word_hashes: np.ndarray, width: int) -> np.ndarray:
     return mix(sum(word_hashes[shift : shift + n] * factor for shift, factor in enumerate(factors)))
 
 
-def _signed(rows: pa.RecordBatch, shingles: list[np.ndarray], wanted: np.ndarray | None = None) -> pa.RecordBatch:
-    """Normalise the rows' texts and add their signatures, without the minima that a filter rules out."""
+def _signatures(shingles: list[np.ndarray], wanted: np.ndarray | None = None) -> dict[str, pa.Array]:
+    """The columns of ``_SIGNATURE`` for some texts' shingle hashes, without the minima that a filter rules out."""
     distinct = list(map(np.unique, shingles))
     sizes = np.array(list(map(len, distinct)))
     hashes, offsets = np.concatenate(distinct), offsets_of(sizes)
@@ -172,10 +190,8 @@ def _signed(rows: pa.RecordBatch, shingles: list[np.ndarray], wanted: np.ndarray
     if wanted is not None:
         passed = may_contain(wanted, hashes)
         hashes, depths, offsets = hashes[passed], depths[passed], offsets_of(passed)[offsets]
-    signature = {
-        "text": Words.normalised(rows["text"]).joined(),
-        "n_shingles": sizes,
+    return {
+        "n_shingles": pa.array(sizes),
         "hashes": pa.ListArray.from_arrays(offsets, hashes.view(np.int64)),
         "depths": pa.ListArray.from_arrays(offsets, depths),
     }
-    return pa.record_batch(dict(zip(rows.column_names, rows.columns)) | signature)

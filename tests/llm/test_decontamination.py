@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -85,6 +86,17 @@ def test_a_template_that_many_items_and_documents_share_hides_no_leak(spark):
     assert_rows(find_leaks(documents(spark, texts), benchmark(spark, items)).drop("text_hash"), expected)
 
 
+def test_a_page_that_reprints_thousands_of_items_costs_little_more_than_one_that_reprints_a_few(spark):
+    def seconds(n_items):
+        items = [(n, prose(n, 25)) for n in range(n_items)]
+        page, started = documents(spark, [(1, "\n".join(text for _, text in items))]), time.monotonic()
+        leaks = find_leaks(page, benchmark(spark, items)).select("item_id", "n_shared").collect()
+        assert sorted(leaks) == [(n, 21) for n in range(n_items)]
+        return time.monotonic() - started
+
+    assert 5 * seconds(50) > seconds(5000)
+
+
 def test_odd_items_are_found_in_odd_documents(spark):
     docs, items, expected = documents(spark, ODD_TEXTS), benchmark(spark, ODD_ITEMS), compare_all(ODD_TEXTS, ODD_ITEMS)
     assert {item_id for _, item_id, *_ in expected} == {3, 4, 5, 6, None}

@@ -68,6 +68,17 @@ def test_each_stage_has_its_stated_result_on_odd_rows(spark, tmp_path, no_broadc
     assert_rows(result, [*full_rows(unchanged), *((doc_id, "", None, None, 0) for doc_id, _ in emptied)])
 
 
+def test_very_long_unlike_lines_stay_and_a_page_full_of_items_goes(spark, tmp_path):
+    words = LONG_TEXT.split()[:20_000]
+    # Swapping the halves of a line leaves its n-grams, so only the edit distance tells the two apart.
+    texts = [(1, " ".join(words)), (2, " ".join(words[10_000:] + words[:10_000])), (3, prose(3, 50))]
+    items = [(start, " ".join(words[start : start + 10])) for start in range(0, 20_000, 10)]
+    data_dir = write_corpus(spark, tmp_path, documents=full_rows(texts), benchmark=items)
+    docs = read_table(spark, data_dir, "documents")
+    assert_rows(corpus_pipeline.remove_recurring_lines(spark, docs, data_dir), full_rows(texts))
+    assert_rows(corpus_pipeline.remove_benchmark_leaks(spark, docs, data_dir), full_rows(texts[2:]))
+
+
 def test_odd_documents_end_as_the_tokens_of_each_distinct_text(spark, tmp_path):
     data_dir = write_corpus(spark, tmp_path, documents=full_rows(ODD_TEXTS), labels=[], benchmark=[(None, None)])
     texts = {"", *(text for _, text in ODD_TEXTS if text and text.strip())}
