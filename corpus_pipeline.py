@@ -33,6 +33,7 @@ def remove_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Keep one occurrence of each group of equal or similar lines: the first in the document with the lowest id.
 
     Every row stays, if need be with an empty text. Null and blank texts are unchanged, and repeated rows stay equal.
+    Very long lines are compared whole, and unlike ones are given up early.
     """
     return recount_chars(dedup_lines(docs.select(*COLUMNS))).select(*COLUMNS)
 
@@ -48,7 +49,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain a benchmark item, anywhere in their text.
 
-    Null, empty and blank texts stay, and such items match nothing. Repeated rows stay or go together.
+    Null, empty and blank texts stay, and such items match nothing. Repeated rows stay or go together. A very long text
+    takes time in proportion to its length, however many items it holds.
     """
     return drop_contaminated(docs.select(*COLUMNS), read_table(spark, sf_dir, "benchmark"))
 
