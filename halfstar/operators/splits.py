@@ -62,18 +62,22 @@ def covered_holdout(
     """Add ``stratum``, ``split`` ('development' or 'validation') and ``returned``.
 
     A drawn row is returned to the development set if one of its keys occurs in drawn rows only, since no model
-    could score it. Only the drawn rows are joined, and only to those few keys. The result is read from scratch
-    tables, so using it several times repeats none of this.
+    could score it. Those few keys are found first, so each row is written once, with its final label, to one scratch
+    table. Using the result several times repeats none of this.
     """
-    drawn = stash(stratified_split(df, target, fraction, id_column, seed))
-    uncovered = concurrently(df.sparkSession, [partial(_keys_only_in_holdout, drawn, key) for key in keys])
-    returned = F.coalesce(*(f"_uncovered_{key}" for key in keys), F.lit(False))
-    split = F.when(returned, "development").otherwise("validation")
-    candidates = join_all(drawn.where("held_out"), uncovered).select(
-        *df.columns, "stratum", split.alias("split"), returned.alias("returned")
-    )
-    kept = drawn.where("NOT held_out").selectExpr(*df.columns, "stratum", "'development' AS split", "false AS returned")
-    return kept.union(stash(candidates, "split"))
+    drawn = stratified_split(df, target, fraction, id_column, seed)
+    uncovered = _keys_only_in_holdout(drawn, keys)
+    if all(lookup.is_small for lookup in uncovered):
+        flagged = join_all(drawn, uncovered)
+    else:
+        # Only drawn rows can match, so the others are spared the shuffle.
+        candidates = join_all(drawn.where("held_out"), uncovered, keys_of=df)
+        flagged = candidates.unionByName(drawn.where("NOT held_out"), allowMissingColumns=True)
+    returned = F.coalesce(*map(_uncovered_flag, keys), F.lit(False))
+    in_validation = (F.col("held_out") & ~returned).alias("held_out")
+    rows = stash(flagged.select(*df.columns, "stratum", in_validation, returned.alias("returned")))
+    split = F.expr("IF(held_out, 'validation', 'development') AS split")
+    return rows.select(*df.columns, "stratum", split, "returned")
 
 
 def three_way_split(
@@ -110,9 +114,18 @@ def check_partition(rows: DataFrame, original: DataFrame, id_column: str = "rati
         raise DataCheckError(f"The sets do not partition the input: {original.count()} rows became {rows.count()}")
 
 
-def _keys_only_in_holdout(drawn: DataFrame, key: str) -> Lookup:
-    flag = f"_uncovered_{key}"
-    return Lookup.of(drawn.groupBy(key).agg(F.every("held_out").alias(flag)).where(flag), key)
+def _keys_only_in_holdout(drawn: DataFrame, keys: Sequence[str]) -> list[Lookup]:
+    """Per key column, the values that only ``held_out`` rows have. One pass over the rows serves all columns."""
+    flags = {key: _uncovered_flag(key) for key in keys}
+    placements = drawn.groupingSets([[key] for key in keys], *keys).agg(
+        F.every("held_out").alias("held_out"), *((F.grouping(key) == 0).alias(flag) for key, flag in flags.items())
+    )
+    found = Lookup.of(placements.where("held_out").drop("held_out"), *keys)
+    return [Lookup(found.table.where(flag).select(key, flag), key).sized(found.size) for key, flag in flags.items()]
+
+
+def _uncovered_flag(key: str) -> str:
+    return f"_uncovered_{key}"
 
 
 def _draw(df: DataFrame, target: str, fraction: float, lottery: Lottery) -> tuple[Column, Column]:

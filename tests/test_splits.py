@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 from fractions import Fraction
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -81,6 +82,29 @@ def test_labels_depend_on_the_seed_but_not_on_row_order(spark):
     assert not splits.three_way_split(ratings, seed=9).rows.exceptAll(labels).isEmpty()
 
 
+def test_a_drawn_row_returns_exactly_if_one_of_its_keys_was_only_drawn(spark, either_join):
+    # The two columns differ in type and share values. A null user is common, and the only null movie is drawn.
+    drawn = sorted(range(200), key=lambda n: digest(1, n))[:80]
+    keys = [(RNG.randrange(90), RNG.choice([None, str(RNG.randrange(90))])) for _ in range(200)]
+    keys[drawn[0]] = (None, None)
+    items, users = map(set, zip(*(pair for n, pair in enumerate(keys) if n not in drawn)))
+    returned = {n for n in drawn if keys[n][0] not in items or keys[n][1] not in users}
+    assert drawn[0] in returned and len(returned) < len(drawn)
+
+    schema = "rating_id bigint, item_id bigint, user_id string, rating double"
+    rows = splits.covered_holdout(small_frame(spark, [(n, *keys[n], 3.0) for n in range(200)], schema), fraction=0.4)
+    labels = ["validation" if n in drawn and n not in returned else "development" for n in range(200)]
+    assert_rows(rows, [(n, *keys[n], 3.0, 0, labels[n], n in returned) for n in range(200)])
+
+
+def test_a_split_writes_each_row_once(spark, sample_dir, monkeypatch, either_join):
+    monkeypatch.setattr(splits, "stash", mock.Mock(wraps=splits.stash))
+    ratings = read_table(spark, sample_dir, "ratings")
+    files = splits.three_way_split(ratings).rows.inputFiles()
+    assert splits.stash.call_count == 1
+    assert_rows(spark.read.parquet(*files).select("rating_id"), ratings.select("rating_id"))
+
+
 def test_checks_catch_lost_doubled_and_uncovered_rows(spark):
     rows = small_frame(
         spark, [(1, 1, 1, "train"), (2, 1, None, "validation")], "rating_id int, item_id int, user_id int, split string"
