@@ -7,6 +7,8 @@ for. Bounds that follow from the sizes keep nearly all of the product from being
 - A row whose shared columns are too few for any link is dropped.
 - Two rows that link have a common column among the rarest of either, their *prefixes*. A block is therefore only
   multiplied with the rows that its prefixes touch (Chaudhuri, Ganti and Kaushik 2006).
+- The later that column comes in a row, the smaller the other row must be (Xiao, Wang, Lin and Yu 2008). Texts that are
+  mostly one template, but have too much of their own to link, are thus not multiplied with each other.
 
 Similar rows are put into the same block, and the diagonal blocks go first. They connect most of any crowd of near
 copies, whose other cells can then no longer change a component. Pairs never become rows.
@@ -88,21 +90,21 @@ def _linked_rows(rows: DataFrame, bound: Fraction, block_rows: int) -> DataFrame
 
 
 def _remaining_tiles(rows: DataFrame, bound: Fraction, block_rows: int) -> DataFrame:
-    """Tiles that hold every two rows of different groups whose prefixes have a common column.
+    """Tiles that hold every two rows of different groups that could link with some prefix column as their first.
 
     Of two such rows at least one is outside that column's largest group. Those rows make the left sides, block by
-    block, and the rows that their columns touch make the right sides.
+    block, and the rows of a fitting size that their columns touch make the right sides.
     """
-    needed = f"int((size * {bound.numerator} + {bound.denominator - 1}) DIV {bound.denominator})"
-    prefix = f"explode(slice(columns, 1, size(columns) - {needed} + 1)) AS column"
-    entries = settle(rows.selectExpr("id", "weight", "block", "label", prefix))
-    labels = entries.groupBy("column", "label").count().groupBy("column")
-    contested = labels.agg(F.count("*").alias("n"), F.max_by("label", "count").alias("main")).where("n > 1")
-    entries = settle(Lookup(settle(contested.drop("n")), "column").join(entries, "inner"))
+    entries = settle(_prefix_entries(rows, bound))
+    labels = entries.groupBy("column", "label").agg(F.count("*").alias("count"), *_size_range()).groupBy("column")
+    columns = labels.agg(F.count("*").alias("n"), F.max_by("label", "count").alias("main"), *_size_range())
+    entries = settle(_fitting(entries, columns.where("n > 1 AND size <= largest_partner").drop("n")))
 
     probes = entries.where("label != main")
-    reach = Lookup(stash(probes.select("column", "block").distinct()), "column")
-    touched = settle(reach.join(entries.select("column", "id", "weight"), "inner").drop("column").distinct())
+    # Rows that no probe of a column can link with leave first, lest each be held against every block.
+    wanted = _fitting(entries.drop("block", "label", "main"), probes.groupBy("column").agg(*_size_range()))
+    reached = _fitting(wanted, probes.groupBy("column", "block").agg(*_size_range()), keys_of=entries)
+    touched = settle(reached.select("id", "weight", "block").distinct())
     right = stash(_cut(touched, "block", block_rows).withColumn("tile", F.xxhash64("block", _piece(0))))
     tiles = Lookup(stash(right.select("block", "tile").distinct()), "block")
     left = tiles.join(stash(probes.select("block", "id").distinct()), "inner")
@@ -110,6 +112,32 @@ def _remaining_tiles(rows: DataFrame, bound: Fraction, block_rows: int) -> DataF
     return sides.withColumn("is_right", ~F.col("is_left"))
 
 
+def _prefix_entries(rows: DataFrame, bound: Fraction) -> DataFrame:
+    """Each prefix column of a row, and the size of the ``largest_partner`` whose first common column it can be.
+
+    Such a partner shares at most the columns from that one on.
+    """
+    share, whole = bound.as_integer_ratio()
+    needed = f"int((size * {share} + {whole - 1}) DIV {whole})"
+    prefix = f"slice(columns, 1, size(columns) - {needed} + 1) AS prefix"
+    kept = ["id", "weight", "block", "label", "size"]
+    prefixes = rows.selectExpr(*kept, "bigint(size(columns)) AS n_columns", prefix)
+    return prefixes.selectExpr(*kept, "n_columns", "posexplode(prefix) AS (place, column)").selectExpr(
+        *kept, "column", f"(n_columns - place) * {share + whole} DIV {share} - size AS largest_partner"
+    )
+
+
+def _size_range() -> list[Column]:
+    return [F.min("size").alias("size"), F.max("largest_partner").alias("largest_partner")]
+
+
+def _fitting(entries: DataFrame, partners: DataFrame, keys_of: DataFrame | None = None) -> DataFrame:
+    """Join entries by column to sets of ``partners``, where their :func:`_size_range` leaves room for a link."""
+    renamed = {"size": "at_least", "largest_partner": "at_most"}
+    met = Lookup(settle(partners.withColumnsRenamed(renamed)), "column").join(entries, "inner", keys_of)
+    return met.where("largest_partner >= at_least AND size <= at_most").drop(*renamed.values())
+
+
 def _cut(rows: DataFrame, key: str, block_rows: int) -> DataFrame:
     """Add ``n_pieces``, the number of blocks that the rows of a key need by their ``weight``."""
     pieces = rows.groupBy(key).agg(F.ceil(F.sum("weight") / block_rows).alias("n_pieces"))

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +57,24 @@ def test_crowds_chains_and_common_passages_lose_no_link_when_cut_into_blocks(spa
         assert_rows(jaccard_components(documents(spark, texts), block_rows=8), expected)
 
 
+def test_texts_that_share_a_template_without_linking_are_not_multiplied_with_each_other(spark, monkeypatch):
+    # No two texts of a crowd link. Those of the second link with their bare template, the longest of them by a tie.
+    texts = [(n, f"{prose(n % 2, 104)} {prose(100 + n, 13 + n % 13)}") for n in range(400)] + [(400, prose(1, 104))]
+    expected = compare_all(texts)
+    assert len({component for *_, component in expected}) == 201
+    monkeypatch.setattr(jaccard_join, "_tile_links", mock.Mock(wraps=jaccard_join._tile_links))
+    assert_rows(jaccard_components(documents(spark, texts), block_rows=8), expected)
+    assert jaccard_join._tile_links.call_args.args[0].count() < len(texts)
+
+
+def test_size_bounds_lose_no_link_when_hardly_any_is_on_the_diagonal(spark):
+    rng, ribbon = random.Random(12), prose(5, 300).split()
+    texts = [(n, " ".join(ribbon[rng.randrange(280) :][: rng.randint(8, 30)])) for n in range(400)]
+    expected = compare_all(texts)
+    assert 100 < len({component for *_, component in expected}) < 350
+    assert_rows(jaccard_components(documents(spark, texts), block_rows=1), expected)
+
+
 def test_odd_rows_short_texts_and_ties_at_the_threshold(spark):
     words = prose(30, 104).split()
     exactly_four_fifths, just_less = " ".join(words[:84]), " ".join(words[21:])
