@@ -17,7 +17,7 @@ FULL_WEIGHT_FREQUENCY = 2
 
 
 def fingerprint_documents(docs: DataFrame, *carry: str) -> DataFrame:
-    """``DOC_KEY``, the ``carry`` columns and a 64-bit ``fingerprint``, once per document; repeated rows give one.
+    """``DOC_KEY``, the ``carry`` columns and a 64-bit ``fingerprint`` for every row, repeated or not.
 
     Terms are the lower-cased runs of letters, marks and digits. Each adds its weight to the bits that are set in its
     hash and subtracts it from the others, and the bits with a positive sum form the fingerprint. A tie gives 0, as do
@@ -27,19 +27,23 @@ def fingerprint_documents(docs: DataFrame, *carry: str) -> DataFrame:
     voters = bind(terms, lambda ts: F.filter(ts, lambda t, i: ~t.eqNullSafe(F.get(ts, i - FULL_WEIGHT_FREQUENCY))))
     keys = [*DOC_KEY, *(f"carried_{place}" for place in range(len(carry)))]
     # Selected next to the explode, the key would be computed from the whole text again for every term.
-    votes = docs.select(*doc_key(), *carry, voters).toDF(*keys, "terms").select(*keys, F.explode_outer("terms"))
+    listed = docs.select(*doc_key(), *carry, F.spark_partition_id(), voters).toDF(*keys, "part", "terms")
+    votes = listed.select(*keys, "part", F.posexplode_outer("terms"))
     weight = f"least(coalesce(length(col), 0), {FULL_WEIGHT_LENGTH}) AS weight"
-    weighted = votes.selectExpr(*keys, "xxhash64(col) AS hash", weight)
+    weighted = votes.selectExpr(*keys, "part", "xxhash64(col) AS hash", weight, "coalesce(pos, 0) = 0 AS is_first")
 
-    # The two halves of a sum count bits i and i + 32. Neither overflows, as a text has fewer than 2^31 characters.
+    # The two halves of a sum count bits i and i + 32, for up to 2^31 characters. To stay within that, the copies of a
+    # row vote together only within one partition of the input.
     ayes = [F.expr(f"sum((shiftrightunsigned(hash, {i}) & {1 << 32 | 1}L) * weight) AS ayes_{i}") for i in range(32)]
-    tallies = weighted.groupBy(*keys).agg(F.sum("weight").alias("total"), *ayes)
+    totals = F.count_if("is_first").alias("n_copies"), F.sum("weight").alias("total")
+    tallies = weighted.groupBy(*keys, "part").agg(*totals, *ayes)
     bits = (
         f"shiftleft(bigint(2 * (ayes_{i} & {(1 << 32) - 1}L) > total)"
         f" | shiftleft(bigint(2 * shiftright(ayes_{i}, 32) > total), 32), {i})"
         for i in range(32)
     )
-    return tallies.select(*keys, F.expr(" | ".join(bits))).toDF(*DOC_KEY, *carry, "fingerprint")
+    copies = F.explode(F.array_repeat(F.expr(" | ".join(bits)), F.col("n_copies").cast("int")))
+    return tallies.select(*keys, copies).toDF(*DOC_KEY, *carry, "fingerprint")
 
 
 def likeness(one: str, other: str) -> Column:

@@ -54,10 +54,16 @@ def test_the_job_equals_a_plain_vote(spark, sample_dir):
 def test_odd_documents_and_tied_votes_get_one_fingerprint_each_without_python(spark):
     texts = [*ODD_TEXTS, (20, "tie one"), (21, "again " * 50 + "once " + "x" * 500)]
     result = fingerprint_documents(documents(spark, texts), "term")
-    assert_rows(result.drop("text_hash"), [(n, "term", signed(weighted_simhash(text))) for n, text in set(texts)])
+    assert_rows(result.drop("text_hash"), [(n, "term", signed(weighted_simhash(text))) for n, text in texts])
     assert not re.search("Python|Arrow|Pandas", plan_of(result))
 
 
+def test_every_copy_of_a_row_is_returned_however_they_are_partitioned(spark):
+    texts = [(1, "the same words")] * 7 + [(None, None)] * 5
+    result = fingerprint_documents(documents(spark, texts).repartition(3))
+    assert_rows(result.drop("text_hash"), [(n, signed(weighted_simhash(text))) for n, text in texts])
+
+
 def test_the_text_is_hashed_once_and_not_carried_along_with_each_term(spark, sample_dir):
     plan = plan_of(fingerprint_documents(read_table(spark, sample_dir, "documents")))
     assert "text#" not in re.search(r"Generate.*\nInput.*", plan)[0]
