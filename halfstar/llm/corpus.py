@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import threading
-from collections import Counter
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.operators.lookup import Lookup
-from halfstar.runtime import stash
+from halfstar.runtime import freeing_shuffles, stash
 from halfstar.sources.tables import table_path
 
 SCHEMAS = {
@@ -22,11 +20,6 @@ SCHEMAS = {
 
 DOC_KEY = ("doc_id", "text_hash")
 
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-# Per session, the calls of ``settle`` that are under way while the setting is on only for their sake.
-_SETTLING: Counter[SparkSession] = Counter()
-_SETTLING_LOCK = threading.Lock()
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a corpus table, which may be one file or a folder of files."""
@@ -75,21 +68,8 @@ def settle(df: DataFrame) -> DataFrame:
 
     That takes a setting of the whole session. Of concurrent calls, the last one to end puts it back.
     """
-    spark = df.sparkSession
-    with _SETTLING_LOCK:
-        borrowed = spark in _SETTLING or spark.conf.get(_FREE_SHUFFLE_FILES).lower() != "true"
-        if borrowed:
-            _SETTLING[spark] += 1
-            spark.conf.set(_FREE_SHUFFLE_FILES, "true")
-    try:
+    with freeing_shuffles(df.sparkSession):
         return stash(df)
-    finally:
-        with _SETTLING_LOCK:
-            if borrowed:
-                _SETTLING[spark] -= 1
-                if not _SETTLING[spark]:
-                    del _SETTLING[spark]
-                    spark.conf.set(_FREE_SHUFFLE_FILES, "false")
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:

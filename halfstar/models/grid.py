@@ -1,8 +1,8 @@
 """Fitting and scoring the item, user and age model for many penalties and folds at once.
 
 A refit per setting would repeat every join and shuffle. Here each key carries an array with one slot per setting,
-so a whole grid costs the shuffles of a single fit. Rating rows stay narrow: what they carry through a shuffle is
-their item's count and sum, from which every penalty's item effect follows.
+so a whole grid costs the shuffles of a single fit. Training rows stay in blocks by user, so a user's array is summed
+in one place. All that a block is sent of an item is its count and sum, from which every penalty's item effect follows.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from halfstar.functions.values import double_array, double_sql, is_one_of, long_array
+from halfstar.operators.blocks import BLOCK_ROWS, Blocks, joining_in_place
 from halfstar.operators.lookup import Lookup, narrow
 from halfstar.operators.relational import finite_rows
 from halfstar.runtime import concurrently, materialize, small_frame
@@ -60,12 +61,18 @@ def score_grid(
         narrow(finite_rows(rows).withColumn("fold", F.expr(folds.column)), "user_id", "item_id", "rating", "fold")
         for rows in (train, test)
     )
+    blocks = Blocks(train, "user_id", "item_id", "rating", "fold")
     passes = [
-        _GridPass(train, test, ages, settings, replace(folds, values=values))
+        _GridPass(train, blocks, test, ages, settings, replace(folds, values=values))
         for settings in batched(grid, SETTINGS_PER_PASS)
         for values in batched(folds.values, max(1, SETTINGS_PER_PASS // (len(settings) + 1)))
     ]
-    scores = concurrently(train.sparkSession, [grid_pass.run for grid_pass in passes])
+    with joining_in_place(train.sparkSession):
+        # Large passes take turns, so that only one of them has shuffle files on disk.
+        if len(passes) > 1 and blocks.n_rows > BLOCK_ROWS:
+            scores = [grid_pass.run() for grid_pass in passes]
+        else:
+            scores = concurrently(train.sparkSession, [grid_pass.run for grid_pass in passes])
     return small_frame(train.sparkSession, (score for part in scores for score in part), SCORE_SCHEMA)
 
 
@@ -82,17 +89,24 @@ class _GridPass:
     penalty. A fold's position is called ``f``.
     """
 
-    def __init__(self, train: DataFrame, test: DataFrame, ages: DataFrame, grid: Sequence[Penalties], folds: Folds):
-        self.test, self.ages, self.grid, self.folds = test, ages, grid, folds
+    def __init__(
+        self,
+        train: DataFrame,
+        blocks: Blocks,
+        test: DataFrame,
+        ages: DataFrame,
+        grid: Sequence[Penalties],
+        folds: Folds,
+    ):
+        self.blocks, self.test, self.ages, self.grid, self.folds = blocks, test, ages, grid, folds
         self.positions = range(len(folds.values))
         self.pairs = list(dict.fromkeys((setting.item, setting.user) for setting in grid))
-        self.train = train.where(self._trains(0)) if len(folds.values) == 1 else train
+        self.train = self._training(train)
 
     def run(self) -> list[tuple]:
         items, sizes, means = self._fit_items()
-        rows = items.join(self.train)
-        users = self._fit_users(rows, means)
-        ages = self._fit_ages(rows, items, users)
+        users = self._fit_users(self._training(self.blocks.join(items)), means)
+        ages = self._fit_ages(self._training(self.blocks.join(items, users)), items)
         scored = {row.fold: row for row in self._score(items, users, ages, means)}
 
         results = []
@@ -103,6 +117,9 @@ class _GridPass:
                 results.append((fold, *map(float, setting), rmse, row.n_scored, row.n_total, n_train or 0))
         return results
 
+    def _training(self, rows: DataFrame) -> DataFrame:
+        return rows.where(self._trains(0)) if len(self.positions) == 1 else rows
+
     def _trains(self, f: int) -> str:
         return f"fold {self.folds.trains} {self.folds.values[f]}"
 
@@ -138,14 +155,14 @@ class _GridPass:
             effects.append(f"({total} - {n} * {double_sql(means[f])}) / ({n} + {double_sql(user_penalty)})")
         return Lookup.of(rows.groupBy("user_id").agg(_array("b_user", effects)), "user_id")
 
-    def _fit_ages(self, rows: DataFrame, items: Lookup, users: Lookup) -> Lookup:
+    def _fit_ages(self, rows: DataFrame, items: Lookup) -> Lookup:
         """An item has one age, so only the user effects have to be summed over ratings; the rest comes from items."""
         user_sums, item_sums = [], []
         for slot, (f, (item_penalty, _)) in enumerate(product(self.positions, self.pairs)):
             user_sums.append(self._sum(f, f"b_user[{slot}]"))
             # What shrinking leaves of an item's excess is its effect times the penalty.
             item_sums.append(f"sum({self._item_effect(f, item_penalty)}) * {double_sql(item_penalty)}")
-        by_users = users.join(rows, keys_of=self.train).groupBy("item_age").agg(_array("explained", user_sums))
+        by_users = rows.groupBy("item_age").agg(_array("explained", user_sums))
         by_items = items.table.groupBy(F.col("item_age").alias("age")).agg(
             _array("n", (f"sum(item_n[{f}])" for f in self.positions)), _array("unexplained", item_sums)
         )
