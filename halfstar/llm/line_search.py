@@ -50,6 +50,8 @@ _WAITING_PAIRS = 1 << 12
 _MIN_KEY_BITS = 8
 # Every bit that chooses the bucket parts some similar lines. From so many on, a further fingerprint makes up for that.
 _BITS_FOR_MORE_FINGERPRINTS = (6, 18)
+# Routes with wide keys stand in for more routes, and reach as far with a further fingerprint and so many cuts.
+_WIDE_CUTS = 2
 # A table is sorted on one word per line: the key, then the length in steps of a 64th of an octave, then the row.
 _ROW_BITS, _LENGTH_BITS, _STEPS_PER_OCTAVE = 24, 12, 64
 _ROW_MASK = (1 << _ROW_BITS) - 1
@@ -100,11 +102,15 @@ def _bits_at(overlap: float) -> int:
 
 @dataclass(frozen=True)
 class Route:
-    """The pigeonhole ``tables`` of one fingerprint that have the blocks in ``shared`` in common, all as bit masks."""
+    """The pigeonhole ``tables`` of one fingerprint that have the blocks in ``shared`` in common, all as bit masks.
+
+    The other fingerprints are cut into blocks in ``n_cuts`` different ways.
+    """
 
     word: int
     shared: int
     tables: tuple[int, ...]
+    n_cuts: int = 1
 
     def bucket_mask(self, n_bits: int) -> int:
         """So many of the shared bits, taken evenly from their blocks."""
@@ -114,8 +120,10 @@ class Route:
     def keys(self, n_rows: int) -> list[tuple[int, int]]:
         """The (word, mask) of every table for a bucket of so many rows. Each route cuts the other words its own way."""
         n_bits = max(n_rows.bit_length() + 1, _MIN_KEY_BITS)
-        places = np.argsort(mix(np.arange(64 * self.word, 64 * self.word + 64, dtype=np.uint64) + self.shared))
-        blocks = [sum(1 << place for place in block) for block in batched(places[64 % n_bits :].tolist(), n_bits)]
+        blocks = []
+        for start in range(64 * self.word, SKETCH_BITS * self.n_cuts, SKETCH_BITS):
+            places = np.argsort(mix(np.arange(start, start + 64, dtype=np.uint64) + self.shared))
+            blocks += [sum(1 << place for place in block) for block in batched(places[64 % n_bits :].tolist(), n_bits)]
         others = [(word, block) for word in range(SKETCH_WORDS) if word != self.word for block in blocks]
         return [(self.word, table) for table in self.tables] + others
 
@@ -132,14 +140,29 @@ class Layout:
         """The shortest keys, and so the fewest routes, that leave about ``tile_rows`` lines to a bucket."""
         bucket_bits = {band: ((n - 1) // tile_rows).bit_length() for band, n in band_sizes.items()}
         most_bits = max(bucket_bits.values(), default=0)
-        words = range(SKETCH_WORDS)[: match.n_fingerprints + bisect(_BITS_FOR_MORE_FINGERPRINTS, most_bits)]
-        for n_shared in count(1):
-            # Two more blocks tell a bucket's lines apart.
-            tables = BlockTables(match.max_distance, n_shared + 2)
-            keys = groupby(combinations(tables.blocks, tables.key_blocks), lambda blocks: sum(blocks[:n_shared]))
-            groups = {shared: tuple(map(sum, members)) for shared, members in keys}
+        n_words = match.n_fingerprints + bisect(_BITS_FOR_MORE_FINGERPRINTS, most_bits)
+        for groups, n_cuts in _table_groups(match.max_distance):
             if min(map(int.bit_count, groups)) >= most_bits:
-                return cls([Route(word, *group) for word in words for group in groups.items()], bucket_bits)
+                words = range(SKETCH_WORDS)[: n_words + (n_cuts > 1)]
+                return cls([Route(word, *group, n_cuts) for word in words for group in groups.items()], bucket_bits)
+
+
+def _table_groups(radius: int) -> Iterator[tuple[dict[int, tuple[int, ...]], int]]:
+    """Sets of tables that cover the radius, grouped by ever more shared bits, each with its routes' ``n_cuts``."""
+    for n_shared in count(1):
+        # Two more blocks tell a bucket's lines apart.
+        tables = BlockTables(radius, n_shared + 2)
+        keys = groupby(combinations(tables.blocks, tables.key_blocks), lambda blocks: sum(blocks[:n_shared]))
+        yield {shared: tuple(map(sum, members)) for shared, members in keys}, 1
+        # As many routes share more bits if each cuts the rest anew. That takes more tables, but no further shuffle.
+        yield {shared: _tables_around(shared, radius) for shared in BlockTables(radius, n_shared).masks}, _WIDE_CUTS
+
+
+def _tables_around(shared: int, radius: int) -> tuple[int, ...]:
+    """Tables that cover the radius for the fingerprints that agree in the ``shared`` bits."""
+    rest = [1 << place for place in range(64) if not shared >> place & 1]
+    blocks = [sum(rest[first :: radius + 2]) for first in range(radius + 2)]
+    return tuple(shared + one + other for one, other in combinations(blocks, 2))
 
 
 class LineSearch:

@@ -242,3 +242,9 @@ def test_very_long_lines_are_told_apart_within_a_small_part_of_their_table():
 def test_lines_are_normalised_to_their_words(texts):
     expected = [" ".join(normal_words(line)) for text in texts for line in text.split("\n")]
     assert Normaliser().lines(texts) == expected
+
+
+@pytest.mark.parametrize("n_lines", [12 * 10**6, 30 * 10**6])
+def test_tens_of_millions_of_lines_take_only_seven_shuffles_per_fingerprint(n_lines):
+    assert len(Layout.plan({0: n_lines}, LineMatch()).routes) == 3 * 7
+    test_the_tables_for_any_corpus_cover_their_radius_and_most_lines_with_a_tenth_of_their_words_changed(n_lines)
