@@ -1,7 +1,8 @@
 """Latent tastes: alternating least squares on what the item and user effects leave unexplained.
 
 A half-step needs of each user or item only its normal equations, which are sums over its ratings. They are a plain
-aggregate, so a hot key is reduced before the shuffle, and ids may have any size.
+aggregate, so a hot key is reduced before the shuffle, and ids may have any size. The ratings lie in blocks by the side
+that is solved, so only the other side's vectors travel to them, and only one set of sums per key comes back.
 """
 
 from __future__ import annotations
@@ -17,9 +18,10 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.values import clip_to_scale
 from halfstar.models.bias import DEFAULT_PENALTY, BiasModel, fit_bias_model, term_of
+from halfstar.operators.blocks import Blocks, joining_in_place
 from halfstar.operators.lookup import Lookup
 from halfstar.operators.pairs import pair_means
-from halfstar.runtime import concurrently, stash
+from halfstar.runtime import concurrently, freeing_shuffles, stash
 from halfstar.sources.published import PublishedTable
 
 SIDES = ("item_id", "user_id")
@@ -72,15 +74,21 @@ def fit_factor_model(
     shrunk by ``n / (n + penalty)`` like the effects, so that a movie with two ratings does not top anyone's list.
     """
     bias = fit_bias_model(ratings, keys=SIDES, penalty=penalty)
-    pairs = stash(pair_means(bias.residuals(ratings).selectExpr(*SIDES, "residual AS rating")))
+    with freeing_shuffles(ratings.sparkSession):
+        pairs = stash(pair_means(bias.residuals(ratings).selectExpr(*SIDES, "residual AS rating")))
 
     signs = (f"(xxhash64(item_id, {seed}, {k}) & 1) * 2 - 1" for k in range(rank))
     start = f"array({', '.join(f'({sign}) / {math.sqrt(rank)}D' for sign in signs)})"
-    rows, vectors = pairs.withColumn("vector", F.expr(start)), {}
-    for key in SIDES[::-1] * iterations:
-        solved = stash(_least_squares(rows, key, rank, regularisation))
-        vectors[key] = vectors[key].with_values(solved) if key in vectors else Lookup(solved, key)
-        rows = vectors[key].join(pairs)
+    by_user, by_item = Blocks(pairs, "user_id", "item_id", "rating"), Blocks(pairs, "item_id", "user_id", "rating")
+    vectors = {}
+    with joining_in_place(ratings.sparkSession):
+        for key, other, blocks in [("user_id", "item_id", by_user), ("item_id", "user_id", by_item)] * iterations:
+            if vectors:
+                rows = blocks.join(vectors[other])
+            else:
+                rows = (pairs if bias.effects[key].is_small else blocks.rows).withColumn("vector", F.expr(start))
+            solved = stash(_least_squares(rows, key, rank, regularisation))
+            vectors[key] = vectors[key].with_values(solved) if key in vectors else Lookup(solved, key)
 
     merges = [partial(_with_vectors, bias.effects[key], vectors[key].table, rank, penalty) for key in SIDES]
     return FactorModel(bias.with_effects(dict(zip(SIDES, concurrently(ratings.sparkSession, merges)))))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.models import grid, tuning
+from halfstar.models import factors, grid, tuning
 from halfstar.operators import blocks
 from halfstar.operators.blocks import Blocks, joining_in_place
 from halfstar.operators.lookup import Lookup, join_all
@@ -67,3 +67,18 @@ def test_cross_validation_sums_each_user_in_one_task(spark, ratings, ages, monke
     with session_settings(spark, LARGE):
         assert_rows(tuning.cross_validate_penalty(ratings, ages, [0, 3], 2), expected)
     assert max(spreads) < 1.1
+
+
+def test_normal_equations_are_summed_in_one_task_per_key(spark, ratings, monkeypatch):
+    expected = factors.fit_factor_model(ratings, 2, iterations=2).predict(ratings).collect()
+    spreads, solve = [], factors._least_squares
+
+    def watched(rows, key, *settings):
+        spreads.append(tasks_per_key(rows, key))
+        return solve(rows, key, *settings)
+
+    monkeypatch.setattr(factors, "_least_squares", watched)
+    with session_settings(spark, LARGE):
+        model = factors.fit_factor_model(ratings, 2, iterations=2)
+    assert_rows(model.predict(ratings), expected)
+    assert len(spreads) == 4 and max(spreads) < 1.1
