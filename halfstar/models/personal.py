@@ -3,7 +3,8 @@
 Items are ranked by the score that they promise a typical user, and cut into blocks. Everyone is scored against the
 first block. The other blocks form bands of doubling size, and a user meets a band only if its highest appeal and its
 longest vector together could beat the last entry of their list (Teflioudi, Gemulla and Mykytiuk 2015). Users and
-blocks meet on the executors; only a few figures per band are collected.
+blocks meet on the executors; only a few figures per band are collected. Blocks grow with their bands, so that a user is
+sent to few of them, and they return only the items that could enter the list.
 """
 
 from __future__ import annotations
@@ -14,14 +15,14 @@ import sys
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.values import clip_to_scale, double_sql
 from halfstar.models.factors import FactorModel
 from halfstar.operators.lookup import Lookup
 from halfstar.operators.ranking import top_per_group, with_global_rank
-from halfstar.runtime import shuffle_partitions, stash
+from halfstar.runtime import freeing_shuffles, shuffle_partitions, stash
 
 # Executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -35,6 +36,8 @@ TASTE_WEIGHT = 4.0
 # About the length of a typical taste vector. Any value is exact; a realistic one prunes best.
 TYPICAL_TASTE = 0.5
 BLOCK_ITEMS = 1 << 10
+# A block is at most so many times as long as the first. It must be a power of two.
+MAX_BLOCK_GROWTH = 32
 USERS_PER_TILE = 1 << 12
 SCORES_PER_SLICE = 1 << 20
 
@@ -62,22 +65,29 @@ def top_unseen_by_taste(
     listed = weighted.join(movies.select("item_id"), "item_id", "left_semi")
     promise = F.col("appeal") + TYPICAL_TASTE * F.col("length")
     ranked, _ = with_global_rank(_with_vector(listed, "item", appeal), [promise.desc(), "item_id"])
-    items = ranked.withColumn("block", F.expr(f"rank DIV {block_items}"))
+    items = ranked.withColumn("block", _block_of(f"(rank DIV {block_items})"))
     users = _with_vector(model.users.where("user_id IS NOT NULL"), "user")
     seen = seen.select("user_id", "item_id")
 
-    picks = stash(_best_in_blocks(users.withColumn("block", F.expr("0L")), items.where("block = 0"), seen, top))
-    last = picks.groupBy("user_id").agg(F.expr(f"IF(count(*) = {top}, min(score), NULL) AS bar"))
-    visits = stash(_promising_blocks(users.join(last, "user_id", "left"), items.where("block > 0")))
-    if not visits.isEmpty():
-        seen = Lookup.of(visits.select("user_id").distinct(), "user_id").join(seen, "left_semi")
-        picks = picks.union(_best_in_blocks(visits, items.where("block > 0"), seen, top))
+    with freeing_shuffles(users.sparkSession):
+        everyone = users.selectExpr("*", "0L AS block", "double(NULL) AS bar")
+        picks = stash(_best_in_blocks(everyone, items.where("block = 0"), seen, top))
+        last = picks.groupBy("user_id").agg(F.expr(f"IF(count(*) = {top}, min(score), NULL) AS bar"))
+        visits = stash(_promising_blocks(users.join(last, "user_id", "left"), items.where("block > 0")))
+        if not visits.isEmpty():
+            seen = Lookup.of(visits.select("user_id").distinct(), "user_id").join(seen, "left_semi")
+            picks = picks.union(stash(_best_in_blocks(visits, items.where("block > 0"), seen, top)))
 
     lists = top_per_group(picks, ["user_id"], [F.desc("score"), "item_id"], top)
     prediction = clip_to_scale(model.bias.prediction([]) + F.col("effects") + F.col("taste") / taste_weight)
     return lists.select("user_id", "place", "item_id", prediction.alias("prediction"))
 
 
+def _block_of(step: str) -> Column:
+    """A block is named after its first ``step``, which is a rank in lengths of the first block."""
+    return F.expr(f"{step} - {step} % least(shiftleft(1L, length(bin({step})) - 1), {MAX_BLOCK_GROWTH})")
+
+
 def _with_vector(table: DataFrame, term: str, *further: str) -> DataFrame:
     length = f"sqrt(aggregate({term}_factors, 0D, (total, x) -> total + x * x)) AS length"
     return table.selectExpr(f"{term}_id", f"b_{term} AS effect", f"{term}_factors AS vector", length, *further)
@@ -87,20 +97,25 @@ def _promising_blocks(users: DataFrame, items: DataFrame) -> DataFrame:
     """The users, once for each block whose band could reach their ``bar``."""
     bands = items.groupBy(F.floor(F.log2("block"))).agg(F.min("block"), *map(F.max, ["block", "appeal", "length"]))
     wanted = [
-        f"IF({double_sql(appeal)} + length * {double_sql(length)} < bar, array(), sequence({first}L, {last}L))"
+        f"IF({double_sql(appeal)} + length * {double_sql(length)} < bar, array(),"
+        f" sequence({first}L, {last}L, {MAX_BLOCK_GROWTH}L))"
         for _, first, last, appeal, length in bands.collect()
     ]
     blocks = F.expr(f"concat({', '.join(['CAST(array() AS array<bigint>)', *wanted])})")
-    return users.withColumn("block", F.explode(blocks)).drop("bar")
+    return users.withColumn("block", F.explode(blocks))
 
 
 def _best_in_blocks(visits: DataFrame, items: DataFrame, seen: DataFrame, top: int) -> DataFrame:
-    """For each visit of a user to a block, the block's best unseen items. A block's visitors are cut into lanes."""
+    """For each visit of a user to a block, the block's best unseen items that reach the user's ``bar``.
+
+    A block's visitors are cut into lanes. Each lane is sent all its items, so a long block has wider lanes.
+    """
     hits = Lookup(items.select("item_id", "block", "rank"), "item_id").join(seen, "inner")
     skips = hits.groupBy("user_id", "block").agg(F.collect_set("rank").alias("skip"))
-    lanes = Lookup.of(visits.groupBy("block").agg(F.ceil(F.count("*") / USERS_PER_TILE).alias("n_lanes")), "block")
+    width = F.expr(f"{USERS_PER_TILE} * greatest(least(block, {MAX_BLOCK_GROWTH}) DIV 4, 1)")
+    lanes = Lookup.of(visits.groupBy("block").agg(F.ceil(F.count("*") / width).alias("n_lanes")), "block")
     left = lanes.join(visits).join(skips, ["user_id", "block"], "left").selectExpr(
-        "block", "pmod(xxhash64(user_id), n_lanes) AS lane", "user_id", "effect", "vector", "skip"
+        "block", "pmod(xxhash64(user_id), n_lanes) AS lane", "user_id", "effect", "vector", "skip", "bar"
     )
     right = lanes.join(items, "inner").selectExpr(
         "block", "explode(sequence(0L, n_lanes - 1)) AS lane", "rank", "item_id", "effect", "vector", "appeal"
@@ -127,8 +142,8 @@ def _score_tile(users: pa.Table, items: pa.Table, top: int) -> pa.Table:
         picks[part] = np.argpartition(matrix, -kept, axis=1)[:, -kept:]
         scores[part] = np.take_along_axis(matrix, picks[part], axis=1)
 
-    unseen = scores > -np.inf
-    user, item, score = np.nonzero(unseen)[0], picks[unseen], scores[unseen]
+    wanted = (scores > -np.inf) & (scores >= users["bar"].fill_null(-np.inf).to_numpy()[:, None])
+    user, item, score = np.nonzero(wanted)[0], picks[wanted], scores[wanted]
     ids = {"user_id": users["user_id"].take(user), "item_id": items["item_id"].take(item)}
     effects = items["effect"].to_numpy()[item] + users["effect"].to_numpy()[user]
     return pa.table(ids | {"score": score, "effects": effects, "taste": score - appeal[item]})

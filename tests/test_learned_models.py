@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from unittest import mock
+
 import numpy as np
 import pytest
 
@@ -164,3 +166,13 @@ def test_segments_recover_the_camps_and_name_their_genres(spark, two_camps):
 def test_a_single_user_forms_a_single_segment(spark, tmp_path):
     data_dir = write_tables(tmp_path, {"ratings": [(1, 5, 9, 4.0, 0)], "movies": [(9, "Film", "Drama")]})
     assert_rows(recommendation.user_taste_segments(spark, data_dir), [(5, 0, 1, None)])
+
+
+def test_a_user_is_sent_to_few_blocks_however_deep_the_search_goes(spark, two_camps, monkeypatch):
+    inputs, search = Inputs(spark, two_camps), mock.Mock(wraps=personal._best_in_blocks)
+    monkeypatch.setattr(personal, "_best_in_blocks", search)
+    model = fit_factor_model(inputs.ratings, iterations=1)
+    lists = top_unseen_by_taste(model, inputs.movies, inputs.ratings, block_items=1)
+    # No list is full after one movie, so all 60 users meet the other 59, in blocks of 1, 2, 4, 8, 16 and 28.
+    assert search.call_args.args[0].count() == 60 * 6
+    assert_rows(lists, top_unseen_by_taste(model, inputs.movies, inputs.ratings))
