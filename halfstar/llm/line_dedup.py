@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import binary_records, ragged_range, text_batches
 from halfstar.llm.corpus import DOC_KEY, bind, doc_order, keyed_rows, keyed_texts, settle, whole_text
-from halfstar.llm.line_links import connect_clusters
+from halfstar.llm.line_links import connect_clusters, similar_pairs
 from halfstar.llm.line_search import TILE_ROWS, LineMatch, LineSearch
 from halfstar.llm.line_sketches import SKETCH, Normaliser, Sketcher, band_of
 from halfstar.operators.components import component_roots, replace_nodes
@@ -110,11 +110,25 @@ def _similar_groups(lines: DataFrame, rows: DataFrame, match: LineMatch, tile_ro
     unsettled = _mixed_clusters(labelled, "label", "home")
     rest = connect_clusters(unsettled.join(texts.select("id", "text").hint("merge"), "id"), match)
     groups = component_roots(_links(homes.union(rest)))
-    if not search.cuts_buckets:
-        return groups
+    if search.cuts_buckets:
+        strays = search.stray_clusters(groups)
+        members, groups = members.union(strays), _with_strays(groups, strays, lines, rows, match)
 
-    strays = search.stray_clusters(groups).selectExpr("*", "id AS label", "id AS home")
-    unsettled = settle(_mixed_clusters(replace_nodes(strays, groups, "label"), "label"))
+    distant = search.distant_pairs(members, groups)
+    if distant.isEmpty():
+        return groups
+    if search.cuts_buckets:
+        texts = _with_texts(distant.selectExpr("explode(array(one, other)) AS id").distinct(), lines, rows)
+    links = similar_pairs(distant, texts.select("id", "text"), match)
+    return groups if links.isEmpty() else component_roots(groups.union(links))
+
+
+def _with_strays(
+    groups: DataFrame, strays: DataFrame, lines: DataFrame, rows: DataFrame, match: LineMatch
+) -> DataFrame:
+    """The groups, joined by the links in the clusters that the cuts of crowded buckets had hidden."""
+    labelled = replace_nodes(strays.selectExpr("*", "id AS label", "id AS home"), groups, "label")
+    unsettled = settle(_mixed_clusters(labelled, "label"))
     texts = _with_texts(unsettled.select("id").distinct(), lines, rows)
     return component_roots(groups.union(_links(connect_clusters(unsettled.join(texts.hint("merge"), "id"), match))))
 

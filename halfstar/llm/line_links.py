@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import SLICE_BYTES, run_offsets, text_batches, whole_groups
 from halfstar.llm.corpus import settle
 from halfstar.llm.edit_distance import are_similar, quick_verdict
-from halfstar.llm.line_search import LineMatch
+from halfstar.llm.line_search import FEW_PAIRS, LineMatch
 from halfstar.llm.line_sketches import SKETCH, Normaliser, Sketcher, differing_bits, may_be_similar
+from halfstar.llm.parcels import map_groups
 from halfstar.operators.components import merge_roots
 
 _PAIRS_PER_STEP = 1 << 12
-# Up to so many pairs are cheaper to try one by one than a comparison of heads that may spare them.
-_FEW_PAIRS = 32
 
 
 def connect_clusters(members: DataFrame, match: LineMatch) -> DataFrame:
@@ -42,6 +43,29 @@ def connect_clusters(members: DataFrame, match: LineMatch) -> DataFrame:
     return settle(ordered.mapInArrow(connect, "cluster bigint, id bigint, band int, label bigint, root bigint"))
 
 
+def similar_pairs(pairs: DataFrame, texts: DataFrame, match: LineMatch) -> DataFrame:
+    """Those of the stored pairs (one, other) whose lines are similar. ``texts`` has each line's (id, text) once.
+
+    The pairs are dealt over a grid of small tiles by both their ids, so a text travels once per tile, not per pair.
+    """
+
+    def verify(tile: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        normaliser, ids, others = Normaliser(), tile["id"], tile["others"]
+        normalised = (line for part in text_batches([tile]) for line in normaliser.lines(part["text"].to_pylist()))
+        lines = dict(zip(ids.to_pylist(), normalised))
+        ends = np.repeat(ids.to_numpy(), others.value_lengths().to_numpy()), others.flatten().to_numpy()
+        verdicts = are_similar([(lines[one], lines[other]) for one, other in zip(*ends)], match.min_similarity)
+        yield pa.record_batch(list(ends), ["one", "other"]).filter(verdicts)
+
+    side = math.isqrt(pairs.count() // _PAIRS_PER_STEP) + 1
+    ends = pairs.selectExpr(
+        f"pmod(xxhash64(one), {side}) * {side} + pmod(xxhash64(other), {side}) AS tile",
+        "stack(2, one, other, other, NULL) AS (id, partner)",
+    )
+    wanted = ends.groupBy("tile", "id").agg(F.collect_list("partner").alias("others"))
+    return settle(map_groups(wanted.join(texts.hint("merge"), "id"), "tile", verify, "one bigint, other bigint"))
+
+
 class _Clusters:
     """Whole clusters, sorted by label, with their normalised ``texts``."""
 
@@ -103,7 +127,7 @@ class _Clusters:
     def _candidates(self, row: int, others: np.ndarray) -> np.ndarray:
         others = others[self._homes[others] != self._homes[row]]
         close = others[differing_bits(self._words.take(others, axis=0), self._words[row]) <= self._max_bits[row]]
-        if len(close) <= _FEW_PAIRS:
+        if len(close) <= FEW_PAIRS:
             return close
         pairs = np.stack([close, np.full_like(close, row)])
         return close[may_be_similar(pairs, self._lengths, self._sketches["head"], self._match.min_similarity)]

@@ -248,3 +248,17 @@ def test_lines_are_normalised_to_their_words(texts):
 def test_tens_of_millions_of_lines_take_only_seven_shuffles_per_fingerprint(n_lines):
     assert len(Layout.plan({0: n_lines}, LineMatch()).routes) == 3 * 7
     test_the_tables_for_any_corpus_cover_their_radius_and_most_lines_with_a_tenth_of_their_words_changed(n_lines)
+
+
+def test_similar_lines_link_although_each_has_an_unlike_line_with_a_closer_sketch(spark):
+    rng, texts, expected = random.Random(4), [], []
+    # The lines are made up for the test. One letter in twelve is corrupted on purpose, and the decoys have the same
+    # words as either line in reverse order.
+    for n in range(30):
+        line = prose(n, 25)
+        typos = set(rng.sample(range(len(line)), len(line) // 12))
+        retyped = "".join("7" if at in typos else letter for at, letter in enumerate(line))
+        decoys = [" ".join(reversed(text.split())) for text in (line, retyped)]
+        texts.append((n, "\n".join([line, retyped, *decoys])))
+        expected += compare_all_lines(texts[-1:])[0]
+    assert_rows(dedup_lines(documents(spark, texts)).select("doc_id", "text"), expected)
