@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.titles import genre_names
 from halfstar.models.factors import FactorModel
+from halfstar.operators.blocks import Blocks, joining_in_place
 from halfstar.operators.lookup import Lookup
 from halfstar.operators.ranking import RANKING_DECIMALS, top_per_group
+from halfstar.operators.relational import finite_rows
 from halfstar.runtime import materialize
 
 USERS_PER_TASK = 100_000
@@ -41,16 +43,20 @@ def genre_lifts(model: FactorModel, segments: DataFrame, ratings: DataFrame, mov
         movies.select("item_id", genre_names().alias("genres")), "item_id"
     )
     users = model.users.select("user_id", "b_user").join(segments, "user_id")
-    labelled = model.bias.with_effects(
-        {"item_id": Lookup.of(items, "item_id"), "user_id": Lookup.of(users, "user_id")}
-    )
+    blocks = Blocks(finite_rows(ratings), "user_id", "item_id", "rating")
+    with joining_in_place(ratings.sparkSession):
+        rows = blocks.join(Lookup.of(items, "item_id"), Lookup.of(users, "user_id"))
+        residuals = rows.withColumn("residual", F.col("rating") - model.bias.prediction())
+        return materialize(_lifts(residuals, model.bias.penalty))
+
+
+def _lifts(residuals: DataFrame, penalty: float) -> DataFrame:
     return (
-        labelled.residuals(ratings)
-        .where("segment IS NOT NULL")
+        residuals.where("segment IS NOT NULL")
         .select("segment", "user_id", "residual", F.explode("genres").alias("genre"))
         .groupBy("segment", "genre", "user_id")
         .agg(F.count("*").alias("n"), F.avg("residual").alias("residual"))
-        .withColumn("weight", F.col("n") / (F.col("n") + model.bias.penalty))
+        .withColumn("weight", F.col("n") / (F.col("n") + penalty))
         .groupBy("segment", "genre")
         .agg(F.sum("n").alias("n"), F.expr(f"sum(weight * residual) / (sum(weight) + {LIFT_PENALTY}) AS lift"))
     )

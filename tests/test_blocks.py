@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from unittest import mock
+
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.models import factors, grid, tuning
+from halfstar.models import factors, grid, segments, tuning
 from halfstar.operators import blocks
 from halfstar.operators.blocks import Blocks, joining_in_place
 from halfstar.operators.lookup import Lookup, join_all
@@ -82,3 +84,13 @@ def test_normal_equations_are_summed_in_one_task_per_key(spark, ratings, monkeyp
         model = factors.fit_factor_model(ratings, 2, iterations=2)
     assert_rows(model.predict(ratings), expected)
     assert len(spreads) == 4 and max(spreads) < 1.1
+
+
+def test_genre_lifts_do_not_shuffle_the_ratings_for_each_table(spark, ratings, ages):
+    model = factors.fit_factor_model(ratings, 2, iterations=1)
+    groups = model.users.selectExpr("user_id", "int(user_id % 2) AS segment")
+    movies = ages.selectExpr("item_id", "IF(item_age = 0, 'Drama', 'Drama|War') AS genres")
+    expected = segments.genre_lifts(model, groups, ratings, movies).collect()
+    with session_settings(spark, LARGE), mock.patch.object(Lookup, "_salted", side_effect=AssertionError):
+        assert_rows(segments.genre_lifts(model, groups, ratings, movies), expected)
+    assert len(expected) == 4
