@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.values import double_sql
+from halfstar.operators.blocks import Blocks, joining_in_place
 from halfstar.operators.lookup import Lookup, join_all, narrow, size_figures
 from halfstar.operators.profile import global_mean
 from halfstar.operators.relational import finite_rows, stack
-from halfstar.runtime import materialize, materialize_observing, small_frame, stash
+from halfstar.runtime import materialize, materialize_observing, small_frame
 from halfstar.sources.published import PublishedTable
 
 DEFAULT_PENALTY = 4.5
@@ -138,25 +139,24 @@ def fit_bias_model(
     if items is not None and keys[0] != "item_id":
         raise ValueError("Item attributes reach the ratings through the item effect, so item_id must be the first key")
     attributes = [] if items is None else [name for name in items.columns if name != "item_id"]
-    facts = narrow(finite_rows(ratings), *(key for key in keys if key not in attributes), "rating")
+    own = [key for key in keys if key not in attributes]
+    facts = narrow(finite_rows(ratings), *own, "rating")
+    blocks = Blocks(facts, *reversed(own), "rating")
 
     rows, effects, n, mu = facts, {}, 0, None
-    for position, key in enumerate(keys):
-        totals = rows.groupBy(key).agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
-        carried = attributes if key == "item_id" else []
-        totals = totals.join(items, key, "full") if carried else totals
-        overall = F.expr("coalesce(sum(n), 0) AS n"), F.expr("sum(total) / sum(n) AS mu")
-        totals, figures = materialize_observing(totals, *overall, *size_figures(totals))
-        if position == 0:
-            n, mu = figures.n, figures.mu
-        effects[key] = effect = _shrink(totals, key, mu, penalty, carried).sized(figures)
-
-        if later := keys[position + 1 :]:
-            joined = effect.join(rows, keys_of=facts if key in facts.columns else None)
-            known = [name for name in later if name in joined.columns]
-            rows = joined.selectExpr(*known, f"rating - b_{term_of(key)} AS rating")
-            if len(later) > 1 and not effect.is_small:
-                rows = stash(rows.select(F.monotonically_increasing_id().alias("row_id"), "*"))
+    with joining_in_place(ratings.sparkSession):
+        for key in keys:
+            if effects:
+                residual = " - ".join(["rating", *(f"b_{term_of(earlier)}" for earlier in effects)])
+                rows = blocks.join(*effects.values()).selectExpr(key, f"{residual} AS rating")
+            totals = rows.groupBy(key).agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
+            carried = attributes if key == "item_id" else []
+            totals = totals.join(items, key, "full") if carried else totals
+            overall = F.expr("coalesce(sum(n), 0) AS n"), F.expr("sum(total) / sum(n) AS mu")
+            totals, figures = materialize_observing(totals, *overall, *size_figures(totals))
+            if not effects:
+                n, mu = figures.n, figures.mu
+            effects[key] = _shrink(totals, key, mu, penalty, carried).sized(figures)
     return BiasModel(ratings.sparkSession, mu, n, penalty, effects)
 
 

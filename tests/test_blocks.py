@@ -7,7 +7,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.models import factors, grid, segments, tuning
+from halfstar.models import bias, factors, grid, segments, tuning
 from halfstar.operators import blocks
 from halfstar.operators.blocks import Blocks, joining_in_place
 from halfstar.operators.lookup import Lookup, join_all
@@ -94,3 +94,9 @@ def test_genre_lifts_do_not_shuffle_the_ratings_for_each_table(spark, ratings, a
     with session_settings(spark, LARGE), mock.patch.object(Lookup, "_salted", side_effect=AssertionError):
         assert_rows(segments.genre_lifts(model, groups, ratings, movies), expected)
     assert len(expected) == 4
+
+
+def test_an_ordered_fit_does_not_shuffle_the_ratings_for_each_effect(spark, ratings, ages):
+    expected = bias.fit_bias_model(ratings, ages).terms().collect()
+    with session_settings(spark, LARGE), mock.patch.object(Lookup, "_salted", side_effect=AssertionError):
+        assert_rows(bias.fit_bias_model(ratings, ages).terms(), expected)
