@@ -2,7 +2,7 @@
 
 The ordered fit gives every movie the credit for the generosity of its raters. Alternating between the two sides
 removes that bias. Given the user effects, the item and age effects have a closed form at the level of items, so
-a sweep costs just two passes over the distinct (user, item) pairs.
+a sweep costs just two passes over the distinct (user, item) pairs, which stay in place.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from halfstar.errors import StalledFitError
 from halfstar.functions.values import double_sql
 from halfstar.models.bias import DEFAULT_PENALTY, BiasModel, mean_model, term_of
-from halfstar.operators.lookup import Lookup, join_all
+from halfstar.operators.blocks import Blocks, joining_in_place
+from halfstar.operators.lookup import Lookup
 from halfstar.operators.relational import finite_rows
 from halfstar.runtime import concurrently, materialize, stash
 
@@ -59,11 +60,14 @@ def fit_jointly(
     )
     effects = _zero_effects(pairs, ages)
     items = effects["item_id"].table.select("item_id", "n_item", "item_age")
+    blocks = Blocks(pairs, "user_id", "item_id", "n", "excess")
 
     narrowest, narrowed_at = math.inf, 0
     for sweep in count(1):
-        model = BiasModel(mean.spark, mean.mu, mean.n, penalty, effects | _item_side(pairs, items, effects, penalty))
-        users = _user_side(pairs, model)
+        with joining_in_place(mean.spark):
+            improved = effects | _item_side(blocks, items, effects, penalty)
+            model = BiasModel(mean.spark, mean.mu, mean.n, penalty, improved)
+            users = _user_side(blocks, model)
         gap, shift = _gap_and_shift(users, model.effects["item_age"].table)
         logger.info("Joint fit, sweep %d: effects are within %.6f of their best values", sweep, gap)
         if gap <= tolerance:
@@ -85,9 +89,9 @@ def _zero_effects(pairs: DataFrame, ages: DataFrame) -> dict[str, Lookup]:
     return {key: Lookup(table.withColumn(f"b_{term_of(key)}", F.lit(0.0)), key) for key, table in counts.items()}
 
 
-def _item_side(pairs: DataFrame, items: DataFrame, effects: dict[str, Lookup], penalty: float) -> dict[str, Lookup]:
+def _item_side(pairs: Blocks, items: DataFrame, effects: dict[str, Lookup], penalty: float) -> dict[str, Lookup]:
     """The best item and age effects for the given user effects."""
-    sums = effects["user_id"].join(pairs).groupBy("item_id").agg(F.expr("sum(excess - n * b_user) AS total"))
+    sums = pairs.join(effects["user_id"]).groupBy("item_id").agg(F.expr("sum(excess - n * b_user) AS total"))
     joined = items.join(sums.withColumnRenamed("item_id", "item"), F.expr("item_id <=> item"))
     totals = materialize(joined.withColumn("weight", 1 / (F.col("n_item") + penalty)))
     per_age = totals.groupBy("item_age").agg(
@@ -98,9 +102,9 @@ def _item_side(pairs: DataFrame, items: DataFrame, effects: dict[str, Lookup], p
     return {"item_id": effects["item_id"].with_values(per_item), "item_age": ages}
 
 
-def _user_side(pairs: DataFrame, model: BiasModel) -> DataFrame:
+def _user_side(pairs: Blocks, model: BiasModel) -> DataFrame:
     """The best user effects for the model's item and age effects, next to their ``previous`` values."""
-    rows = join_all(pairs, [model.effects["item_id"], model.effects["item_age"]]).selectExpr(
+    rows = pairs.join(model.effects["item_id"], model.effects["item_age"]).selectExpr(
         "user_id", "n", "excess - n * (b_item + b_age) AS total", "0D AS previous"
     )
     return stash(

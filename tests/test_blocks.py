@@ -7,7 +7,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.models import bias, factors, grid, segments, tuning
+from halfstar.models import bias, factors, grid, joint, segments, tuning
 from halfstar.operators import blocks
 from halfstar.operators.blocks import Blocks, joining_in_place
 from halfstar.operators.lookup import Lookup, join_all
@@ -100,3 +100,11 @@ def test_an_ordered_fit_does_not_shuffle_the_ratings_for_each_effect(spark, rati
     expected = bias.fit_bias_model(ratings, ages).terms().collect()
     with session_settings(spark, LARGE), mock.patch.object(Lookup, "_salted", side_effect=AssertionError):
         assert_rows(bias.fit_bias_model(ratings, ages).terms(), expected)
+
+
+def test_a_joint_fit_does_not_shuffle_the_pairs_in_each_sweep(spark, ratings, ages):
+    expected = joint.fit_jointly(ratings, ages, tolerance=0.2).model.terms().collect()
+    with session_settings(spark, LARGE), mock.patch.object(Lookup, "_salted", side_effect=AssertionError):
+        fit = joint.fit_jointly(ratings, ages, tolerance=0.2)
+    assert fit.sweeps > 1
+    assert_rows(fit.model.terms(), expected)
