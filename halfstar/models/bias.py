@@ -65,9 +65,13 @@ class BiasModel:
         """Attach the effects and add the unclipped ``prediction``."""
         return self.attach_effects(df).withColumn("prediction", self.prediction(unseen_as_zero=unseen_as_zero))
 
-    def residuals(self, ratings: DataFrame) -> DataFrame:
-        """The finite ratings with their ``prediction`` and ``residual``."""
-        return self.predict(finite_rows(ratings)).withColumn("residual", F.expr("rating - prediction"))
+    def residuals(self, ratings: DataFrame | Blocks) -> DataFrame:
+        """The finite ratings with their ``prediction`` and ``residual``. Those in :func:`rating_blocks` stay there."""
+        if isinstance(ratings, Blocks):
+            scored = ratings.join(*self.effects.values()).withColumn("prediction", self.prediction())
+        else:
+            scored = self.predict(finite_rows(ratings))
+        return scored.withColumn("residual", F.expr("rating - prediction"))
 
     def leftover_effects(self, residuals: DataFrame, keys: Sequence[str]) -> dict[str, Lookup]:
         """Fit each of several keys as the next effect, all from the same :meth:`residuals` and in one pass."""
@@ -121,16 +125,23 @@ def mean_model(ratings: DataFrame) -> BiasModel:
     return BiasModel(ratings.sparkSession, mu, n, 0.0, {})
 
 
+def rating_blocks(ratings: DataFrame, *keys: str) -> Blocks:
+    """The finite ratings with their ``keys``, in blocks by the first, for a fit and the steps after it to share."""
+    return Blocks(narrow(finite_rows(ratings), *keys, "rating"), *keys, "rating")
+
+
 def fit_bias_model(
     ratings: DataFrame,
     items: DataFrame | None = None,
     keys: Sequence[str] = DEFAULT_KEYS,
     penalty: float = DEFAULT_PENALTY,
+    blocks: Blocks | None = None,
 ) -> BiasModel:
     """Fit the effects of ``keys``, in order, on the finite ratings. Null is a key like any other.
 
     ``items`` has one row per item_id and supplies the keys that the ratings lack. It is joined to the item
-    effects, not to the ratings, which saves a join of the longest table.
+    effects, not to the ratings, which saves a join of the longest table. ``blocks`` may be the
+    :func:`rating_blocks` of the same ratings, if the caller needs them again.
     """
     if penalty < 0:
         raise ValueError(f"The penalty cannot be negative: {penalty}")
@@ -141,7 +152,7 @@ def fit_bias_model(
     attributes = [] if items is None else [name for name in items.columns if name != "item_id"]
     own = [key for key in keys if key not in attributes]
     facts = narrow(finite_rows(ratings), *own, "rating")
-    blocks = Blocks(facts, *reversed(own), "rating")
+    blocks = blocks or rating_blocks(ratings, *reversed(own))
 
     rows, effects, n, mu = facts, {}, 0, None
     with joining_in_place(ratings.sparkSession):
