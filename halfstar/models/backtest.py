@@ -4,15 +4,20 @@ No model is fitted twice. An effect is linear in the overall mean, ``level - wei
 change only in *steps*: in the periods in which its key is rated, or in which an earlier effect of one of its ratings
 takes a step. Each key's steps are prefix sums over these changes. The work therefore follows what a period changes, so
 the many thin periods that faulty clocks make cost little, and the plan is the same however many periods there are.
+
+The ratings are shuffled once, into blocks by user. A key's steps travel to these blocks as one row.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.models.bias import DEFAULT_KEYS
-from halfstar.operators.lookup import Lookup, join_all
+from halfstar.models.bias import rating_blocks
+from halfstar.operators.blocks import joining_in_place
+from halfstar.operators.lookup import Lookup
 from halfstar.operators.relational import finite_rows
 from halfstar.runtime import stash
 
@@ -20,43 +25,66 @@ from halfstar.runtime import stash
 def backtest(ratings: DataFrame, ages: DataFrame, period: str, penalty: float) -> DataFrame:
     """Score each period but the first with a fit on all earlier ones: (period, n_train, n_total, n_scored, rmse)."""
     rows = finite_rows(ratings).where(F.isnotnull(period))
-    sums = rows.groupBy("user_id", "item_id", period).agg(
-        F.expr("count(*) AS n"), F.expr("sum(rating) AS total"), F.expr("var_pop(rating) AS variance")
-    )
-    cells = stash(Lookup.of(ages, "item_id").join(sums, keys_of=rows))
-
-    steps: dict[str, DataFrame] = {}
-    for key in DEFAULT_KEYS:
-        steps[key] = stash(effect_steps(cells, key, period, penalty, steps))
-
-    # A cell's own period is always a step of its keys, and that step knows the effect as it was before.
-    before = [
-        Lookup(table.selectExpr(key, period, f"old_level AS level_{key}", f"old_weight AS weight_{key}"), key, period)
-        for key, table in steps.items()
-    ]
-    fit = " + ".join(["mean", *(f"level_{key} - weight_{key} * mean" for key in steps)])
-    scored = join_all(cells, [Lookup.of(_earlier_means(cells, period), period), *before]).where("n_train > 0")
-    errors = scored.withColumn("squares", F.expr(f"n * (variance + pow(total / n - ({fit}), 2))"))
+    blocks = rating_blocks(rows, "user_id", "item_id", period)
+    with joining_in_place(ratings.sparkSession):
+        aged = Lookup.of(ages, "item_id")
+        sums = stash(rows.groupBy("item_id", period).agg(F.expr("count(*) AS n"), F.expr("sum(rating) AS total")))
+        by_item = stash(aged.join(sums))
+
+        def in_blocks(*lookups: Lookup) -> DataFrame:
+            return blocks.join(*lookups).selectExpr("*", "1L AS n", "rating AS total")
+
+        def with_ages(moves: Lookup) -> DataFrame:
+            return moves.join(by_item) if moves.keys == ("item_id",) else in_blocks(aged, moves)
+
+        items = stash(effect_steps(by_item, "item_id", period, penalty, {}))
+        users = stash(effect_steps(in_blocks(), "user_id", period, penalty, {"item_id": items}, in_blocks))
+        by_age = effect_steps(by_item, "item_age", period, penalty, {"item_id": items, "user_id": users}, with_ages)
+        means = Lookup.of(_earlier_means(by_item, period), period)
+
+        def before(steps: DataFrame, key: str) -> Lookup:
+            """A rating's own period is always a step of its keys, and that step knows the effect as it was before."""
+            effect = f"old_level - old_weight * mean AS b_{key}"
+            return Lookup.of(means.join(steps.where("is_rated")).selectExpr(key, period, effect), key, period)
+
+        known = means.join(blocks.join(aged, before(items, "item_id"), before(users, "user_id")), keys_of=rows)
+        left = known.selectExpr("item_age", period, "n_train", "rating - mean - b_item_id - b_user_id AS rest")
+        moments = "count(*) AS n_total", "count(rest) AS n", "avg(rest) AS rest", "var_pop(rest) AS variance"
+        cells = stash(left.where("n_train > 0").groupBy("item_age", period, "n_train").agg(*map(F.expr, moments)))
+        scored = before(stash(by_age), "item_age").join(cells)
+
+    errors = scored.withColumn("squares", F.expr("n * (variance + pow(rest - b_item_age, 2))"))
     n_scored = "sum(IF(squares IS NULL, 0, n))"
     return errors.groupBy(period, "n_train").agg(
-        F.expr("sum(n) AS n_total"),
+        F.expr("sum(n_total) AS n_total"),
         F.expr(f"{n_scored} AS n_scored"),
         F.expr(f"sqrt(try_divide(sum(squares), {n_scored})) AS rmse"),
     )
 
 
-def effect_steps(cells: DataFrame, key: str, period: str, penalty: float, earlier: dict[str, DataFrame]) -> DataFrame:
+def effect_steps(
+    cells: DataFrame,
+    key: str,
+    period: str,
+    penalty: float,
+    earlier: dict[str, DataFrame],
+    join_cells: Callable[[Lookup], DataFrame] | None = None,
+) -> DataFrame:
     """Per key and period in which its effect moves: ``old_level``, ``old_weight``, ``level_step`` and ``weight_step``.
 
     ``cells`` have all keys, the period, and the ``n`` and ``total`` of their ratings. ``earlier`` has the steps of the
-    effects that are fitted first. The old values are null in a key's first period.
+    effects that are fitted first. The old values are null in a key's first period, and ``is_rated`` marks the periods
+    in which the key has ratings. ``join_cells`` may offer a cheaper way to join a table to the cells.
     """
     changes = cells.selectExpr(key, period, "n", "total AS level", "double(n) AS weight")
     for other, steps in earlier.items():
-        moves = Lookup(steps.selectExpr(other, f"{period} AS moved_in", "level_step", "weight_step"), other)
+        packed = steps.groupBy(other).agg(F.expr(f"collect_list(struct({period}, level_step, weight_step)) AS run"))
+        moves = Lookup.of(packed.selectExpr(other, f"run.{period} AS at", "run.level_step", "run.weight_step"), other)
+        joined = join_cells(moves) if join_cells else moves.join(cells)
+        met = joined.selectExpr(key, period, "n", "level_step", "weight_step", "posexplode(at) AS (step, moved_in)")
         # A cell gives up the steps before its time when it arrives, and each later one as it is taken.
-        given_up = f"greatest({period}, moved_in)", "0L", "-n * level_step", "-n * weight_step"
-        changes = changes.union(moves.join(cells).selectExpr(key, *given_up))
+        given_up = f"greatest({period}, moved_in)", "0L", "-n * level_step[step]", "-n * weight_step[step]"
+        changes = changes.union(met.selectExpr(key, *given_up))
 
     history = Window.partitionBy(key).orderBy(period)
     per_period = changes.groupBy(key, period).agg(*(F.sum(name).alias(name) for name in ("n", "level", "weight")))
@@ -65,7 +93,8 @@ def effect_steps(cells: DataFrame, key: str, period: str, penalty: float, earlie
         return F.sum(name).over(history) / (F.sum("n").over(history) + penalty)
 
     return (
-        per_period.select(key, period, shrunken("level").alias("level"), shrunken("weight").alias("weight"))
+        per_period.withColumns({name: shrunken(name) for name in ("level", "weight")})
+        .selectExpr(key, period, "n > 0 AS is_rated", "level", "weight")
         .withColumns({f"old_{name}": F.lag(name).over(history) for name in ("level", "weight")})
         .withColumns({f"{name}_step": F.expr(f"{name} - coalesce(old_{name}, 0)") for name in ("level", "weight")})
         .drop("level", "weight")
