@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.values import clip_to_scale
-from halfstar.models.bias import DEFAULT_PENALTY, BiasModel, fit_bias_model, term_of
+from halfstar.models.bias import DEFAULT_PENALTY, BiasModel, fit_bias_model, rating_blocks, term_of
 from halfstar.operators.blocks import Blocks, joining_in_place
 from halfstar.operators.lookup import Lookup
 from halfstar.operators.pairs import pair_means
-from halfstar.runtime import concurrently, freeing_shuffles, stash
+from halfstar.runtime import concurrently, stash
 from halfstar.sources.published import PublishedTable
 
 SIDES = ("item_id", "user_id")
@@ -73,9 +73,10 @@ def fit_factor_model(
     A vector's penalty grows with its number of pairs (Zhou, Wilkinson, Schreiber and Pan 2008). In the end vectors are
     shrunk by ``n / (n + penalty)`` like the effects, so that a movie with two ratings does not top anyone's list.
     """
-    bias = fit_bias_model(ratings, keys=SIDES, penalty=penalty)
-    with freeing_shuffles(ratings.sparkSession):
-        pairs = stash(pair_means(bias.residuals(ratings).selectExpr(*SIDES, "residual AS rating")))
+    rated = rating_blocks(ratings, *reversed(SIDES))
+    bias = fit_bias_model(ratings, keys=SIDES, penalty=penalty, blocks=rated)
+    with joining_in_place(ratings.sparkSession):
+        pairs = stash(pair_means(bias.residuals(rated).selectExpr(*SIDES, "residual AS rating")))
 
     signs = (f"(xxhash64(item_id, {seed}, {k}) & 1) * 2 - 1" for k in range(rank))
     start = f"array({', '.join(f'({sign}) / {math.sqrt(rank)}D' for sign in signs)})"

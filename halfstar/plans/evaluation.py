@@ -23,7 +23,7 @@ from halfstar.operators.lookup import join_all
 from halfstar.operators.pairs import distinct_links
 from halfstar.operators.relational import rows_not_in, stack
 from halfstar.plans.inputs import Inputs
-from halfstar.runtime import concurrently, stash
+from halfstar.runtime import concurrently, freeing_shuffles, stash
 from halfstar.sources.published import OutputFolder
 
 THIRD_PREDICTORS = ("year_rated", "item_age", "rating_lag", "genres")
@@ -145,9 +145,9 @@ def personal_list_quality(
     inputs = Inputs(spark, data_dir, output_dir, may_publish=True)
     lists, liked = concurrently(spark, [lambda: _rival_lists(inputs, top, True), lambda: _liked(inputs, liked_from)])
     measures = {"list_quality": lambda rows: ranking_quality(rows, liked, top), "list_variety": list_variety}
-    OutputFolder(spark, output_dir).publish(
-        {name: stack("method", dict(zip(lists, map(measure, lists.values())))) for name, measure in measures.items()}
-    )
+    reports = {name: stack("method", dict(zip(lists, map(work, lists.values())))) for name, work in measures.items()}
+    with freeing_shuffles(spark):
+        OutputFolder(spark, output_dir).publish(reports)
     marked = lists["personal"].join(liked.withColumn("hit", F.lit(True)), ["user_id", "item_id"], "left")
     return marked.join(judge_users(lists["personal"], liked, top), "user_id", "left").selectExpr(
         "user_id", "place", "item_id", "hit IS NOT NULL AS hit", "coalesce(n_liked, 0) AS n_liked", "ndcg"
@@ -156,15 +156,18 @@ def personal_list_quality(
 
 def _liked(inputs: Inputs, liked_from: float) -> DataFrame:
     praised = distinct_links(inputs.events.where(F.col("rating").between(liked_from, HIGHEST_RATING)))
-    return stash(rows_not_in(praised, inputs.ratings))
+    with freeing_shuffles(inputs.spark):
+        return stash(rows_not_in(praised, inputs.ratings))
 
 
 def _rival_lists(inputs: Inputs, top: int, personal: bool) -> dict[str, DataFrame]:
+    """Each kind of list shuffles the history, so they take turns and leave no shuffle files behind."""
     model, arguments = inputs.model(), (inputs.movies, inputs.ratings, top)
-    steps = {
-        "additive": lambda: stash(top_unseen_by_effects(model, *arguments)),
-        "popular": lambda: stash(top_unseen_by_popularity(model, *arguments)),
-    }
-    if personal:
-        steps["personal"] = lambda: stash(top_unseen_by_taste(inputs.factor_model(), *arguments))
-    return dict(zip(steps, concurrently(inputs.spark, steps.values())))
+    with freeing_shuffles(inputs.spark):
+        lists = {
+            "additive": stash(top_unseen_by_effects(model, *arguments)),
+            "popular": stash(top_unseen_by_popularity(model, *arguments)),
+        }
+        if personal:
+            lists["personal"] = stash(top_unseen_by_taste(inputs.factor_model(), *arguments))
+    return lists
