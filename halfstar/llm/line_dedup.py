@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import binary_records, ragged_range, text_batches
 from halfstar.llm.corpus import DOC_KEY, bind, doc_order, keyed_rows, keyed_texts, settle, whole_text
-from halfstar.llm.line_links import connect_clusters, similar_pairs
+from halfstar.llm.line_links import connect_cells, connect_clusters
 from halfstar.llm.line_search import TILE_ROWS, LineMatch, LineSearch
 from halfstar.llm.line_sketches import SKETCH, Normaliser, Sketcher, band_of
 from halfstar.operators.components import component_roots, replace_nodes
@@ -114,12 +114,10 @@ def _similar_groups(lines: DataFrame, rows: DataFrame, match: LineMatch, tile_ro
         strays = search.stray_clusters(groups)
         members, groups = members.union(strays), _with_strays(groups, strays, lines, rows, match)
 
-    distant = search.distant_pairs(members, groups)
-    if distant.isEmpty():
-        return groups
+    cells = search.distant_cells(members, groups)
     if search.cuts_buckets:
-        texts = _with_texts(distant.selectExpr("explode(array(one, other)) AS id").distinct(), lines, rows)
-    links = similar_pairs(distant, texts.select("id", "text"), match)
+        texts = _with_texts(cells.select("id").distinct(), lines, rows)
+    links = connect_cells(cells.join(texts.select("id", "text").hint("merge"), "id"), search.distant_pairs, match)
     return groups if links.isEmpty() else component_roots(groups.union(links))
 
 

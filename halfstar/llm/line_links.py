@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from itertools import batched, pairwise
 
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from halfstar.llm.arrays import SLICE_BYTES, run_offsets, text_batches, whole_groups
 from halfstar.llm.corpus import settle
 from halfstar.llm.edit_distance import are_similar, quick_verdict
-from halfstar.llm.line_search import FEW_PAIRS, LineMatch
+from halfstar.llm.line_search import FEW_PAIRS, LineMatch, PairFinder
 from halfstar.llm.line_sketches import SKETCH, Normaliser, Sketcher, differing_bits, may_be_similar
 from halfstar.llm.parcels import map_groups
 from halfstar.operators.components import merge_roots
@@ -43,27 +42,27 @@ def connect_clusters(members: DataFrame, match: LineMatch) -> DataFrame:
     return settle(ordered.mapInArrow(connect, "cluster bigint, id bigint, band int, label bigint, root bigint"))
 
 
-def similar_pairs(pairs: DataFrame, texts: DataFrame, match: LineMatch) -> DataFrame:
-    """Those of the stored pairs (one, other) whose lines are similar. ``texts`` has each line's (id, text) once.
+def connect_cells(cells: DataFrame, find_pairs: PairFinder, match: LineMatch) -> DataFrame:
+    """The links (label, root) that the similar ones of each cell's pairs make. Rows also have their ``text``.
 
-    The pairs are dealt over a grid of small tiles by both their ids, so a text travels once per tile, not per pair.
+    Pairs are found and verified in the same task, so a cell returns fewer rows than it has lines. A pair that earlier
+    ones have connected is not compared.
     """
 
-    def verify(tile: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        normaliser, ids, others = Normaliser(), tile["id"], tile["others"]
-        normalised = (line for part in text_batches([tile]) for line in normaliser.lines(part["text"].to_pylist()))
-        lines = dict(zip(ids.to_pylist(), normalised))
-        ends = np.repeat(ids.to_numpy(), others.value_lengths().to_numpy()), others.flatten().to_numpy()
-        verdicts = are_similar([(lines[one], lines[other]) for one, other in zip(*ends)], match.min_similarity)
-        yield pa.record_batch(list(ends), ["one", "other"]).filter(verdicts)
-
-    side = math.isqrt(pairs.count() // _PAIRS_PER_STEP) + 1
-    ends = pairs.selectExpr(
-        f"pmod(xxhash64(one), {side}) * {side} + pmod(xxhash64(other), {side}) AS tile",
-        "stack(2, one, other, other, NULL) AS (id, partner)",
-    )
-    wanted = ends.groupBy("tile", "id").agg(F.collect_list("partner").alias("others"))
-    return settle(map_groups(wanted.join(texts.hint("merge"), "id"), "tile", verify, "one bigint, other bigint"))
+    def connect(cell: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        normaliser = Normaliser()
+        lines = [line for part in text_batches([cell]) for line in normaliser.lines(part["text"].to_pylist())]
+        sketches = Sketcher(match.min_similarity).in_bands(lines, cell["band"].to_numpy())
+        labels, groups = np.unique(cell["label"].to_numpy(), return_inverse=True)
+        roots = np.arange(len(labels))
+        for found in find_pairs(cell, sketches, np.fromiter(map(len, lines), np.int64)):
+            for step in np.split(found, range(_PAIRS_PER_STEP, found.shape[1], _PAIRS_PER_STEP), axis=1):
+                pairs = step[:, np.not_equal(*roots[groups[step]])]
+                texts = [(lines[one], lines[other]) for one, other in pairs.T.tolist()]
+                roots = merge_roots(roots, *groups[pairs[:, are_similar(texts, match.min_similarity)]])
+        yield pa.record_batch({"label": labels, "root": labels[roots]}).filter(labels != labels[roots])
+
+    return settle(map_groups(cells, "cell", connect, "label bigint, root bigint"))
 
 
 class _Clusters:

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from halfstar.llm import edit_distance, jobs, line_search
+from halfstar.llm import edit_distance, jobs, line_links, line_search
 from halfstar.llm.arrays import binary_records
 from halfstar.llm.edit_distance import head_distances, heads_of, is_similar, levenshtein, lost_pieces, within_distance
 from halfstar.llm.line_dedup import LineMatch, dedup_lines, sketch_lines
@@ -262,3 +262,28 @@ def test_similar_lines_link_although_each_has_an_unlike_line_with_a_closer_sketc
         texts.append((n, "\n".join([line, retyped, *decoys])))
         expected += compare_all_lines(texts[-1:])[0]
     assert_rows(dedup_lines(documents(spark, texts)).select("doc_id", "text"), expected)
+
+
+@pytest.mark.parametrize("cell_rows", [1000, 200])
+def test_unlike_lines_that_share_a_passage_are_compared_without_a_row_per_pair(spark, monkeypatch, cell_rows):
+    # The lines are made up for the test. Ten have a copy in which one letter in sixteen is corrupted on purpose, and
+    # half of those are decoys with the words of the other half in reverse order.
+    lines = [f"{prose(1, 20)} {prose(100 + n, 20)}" for n in range(290)]
+    plain = [prose(10 + n, 25) for n in range(5)]
+    for some in plain, ["".join(letter if at % 16 else "7" for at, letter in enumerate(line)) for line in plain]:
+        lines += some + [" ".join(reversed(line.split())) for line in some]
+    docs = documents(spark, list(enumerate(lines)))
+    n_returned, map_groups = [], line_links.map_groups
+
+    def counted(*arguments):
+        rows = map_groups(*arguments)
+        if len(rows.columns) == 2:
+            n_returned.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(line_search, "CELL_ROWS", cell_rows, raising=False)
+    for module in (line_search, line_links):
+        monkeypatch.setattr(module, "map_groups", counted)
+    removed = {row.doc_id for row in dedup_lines(docs).where("text = ''").collect()}
+    assert removed == set(range(300, 310))
+    assert 0 < sum(n_returned) < len(lines)
