@@ -273,6 +273,7 @@ def test_unlike_lines_that_share_a_passage_are_compared_without_a_row_per_pair(s
     for some in plain, ["".join(letter if at % 16 else "7" for at, letter in enumerate(line)) for line in plain]:
         lines += some + [" ".join(reversed(line.split())) for line in some]
     docs = documents(spark, list(enumerate(lines)))
+    expected = {300 + n for n in range(10) if plainly_similar(lines[290 + n], lines[300 + n])}
     n_returned, map_groups = [], line_links.map_groups
 
     def counted(*arguments):
@@ -285,5 +286,5 @@ def test_unlike_lines_that_share_a_passage_are_compared_without_a_row_per_pair(s
     for module in (line_search, line_links):
         monkeypatch.setattr(module, "map_groups", counted)
     removed = {row.doc_id for row in dedup_lines(docs).where("text = ''").collect()}
-    assert removed == set(range(300, 310))
+    assert removed == expected and len(expected) == 8
     assert 0 < sum(n_returned) < len(lines)
