@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.values import long_array
 from halfstar.operators.lookup import Lookup, join_all, key_pieces, row_salt
+from halfstar.operators.packing import repartition_packed
 from halfstar.runtime import borrowed_setting, freeing_shuffles, stash, stash_in_buckets
 
 BLOCK_ROWS = 1 << 22
@@ -91,7 +92,8 @@ class Blocks:
     @cached_property
     def _rows(self) -> DataFrame:
         block = self._block(F.pmod(row_salt(self._facts, [self._key]), self._pieces))
-        return stash_in_buckets(self._facts.select(*self._columns, block.alias("_block")), "_block", len(self._names))
+        rows, n_blocks = self._facts.select(*self._columns, block.alias("_block")), len(self._names)
+        return stash_in_buckets(repartition_packed(rows, n_blocks, "_block", self._key), "_block", n_blocks)
 
     def _join_by_block(self, rows: DataFrame, lookup: Lookup) -> DataFrame:
         if lookup.keys == (self._key,) and lookup.table.schema[self._key].dataType == rows.schema[self._key].dataType:

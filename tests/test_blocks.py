@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from unittest import mock
 
 import pytest
@@ -108,3 +109,13 @@ def test_a_joint_fit_does_not_shuffle_the_pairs_in_each_sweep(spark, ratings, ag
         fit = joint.fit_jointly(ratings, ages, tolerance=0.2)
     assert fit.sweeps > 1
     assert_rows(fit.model.terms(), expected)
+
+
+def test_a_fit_shuffles_parcels_of_ratings_instead_of_rows(spark, ratings, ages):
+    expected = bias.fit_bias_model(ratings, ages).terms().collect()
+    with session_settings(spark, LARGE):
+        with mock.patch.object(blocks, "stash_in_buckets", wraps=blocks.stash_in_buckets) as store:
+            assert_rows(bias.fit_bias_model(ratings, ages).terms(), expected)
+    store.assert_called_once()
+    (shuffled,) = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(store.call_args.args[0]))
+    assert re.findall(r"(\w+)#", shuffled) == ["_block", "parcel"]
