@@ -49,15 +49,18 @@ class Blocks:
         self._routes: dict[tuple[str, ...], tuple[DataFrame, int]] = {}
         self._lock = threading.Lock()
 
-    def join(self, *lookups: Lookup) -> DataFrame:
-        """Left-join the tables in turn. Compute the result within :func:`joining_in_place`."""
+    def join(self, *lookups: Lookup, by_merging: bool = False) -> DataFrame:
+        """Left-join the tables in turn. Compute the result within :func:`joining_in_place`.
+
+        ``by_merging`` sorts the blocks for a large table even if it could be hashed, so a key's rows come out together.
+        """
         if all(lookup.is_small for lookup in lookups):
             return join_all(self._facts.select(*self._columns), lookups)
         with self._lock:
             joined = self._rows
             for lookup in lookups:
                 is_sent = not lookup.is_small and set(lookup.keys) <= set(self._columns)
-                joined = self._join_by_block(joined, lookup) if is_sent else lookup.join(joined)
+                joined = self._join_by_block(joined, lookup, by_merging) if is_sent else lookup.join(joined)
         return joined.drop("_block")
 
     @property
@@ -95,7 +98,7 @@ class Blocks:
         rows, n_blocks = self._facts.select(*self._columns, block.alias("_block")), len(self._names)
         return stash_in_buckets(repartition_packed(rows, n_blocks, "_block", self._key), "_block", n_blocks)
 
-    def _join_by_block(self, rows: DataFrame, lookup: Lookup) -> DataFrame:
+    def _join_by_block(self, rows: DataFrame, lookup: Lookup, by_merging: bool) -> DataFrame:
         if lookup.keys == (self._key,) and lookup.table.schema[self._key].dataType == rows.schema[self._key].dataType:
             pieces = lookup.table.withColumn("_block", F.explode(F.sequence(F.lit(0), self._pieces - 1)))
             copies, n_copies = pieces.withColumn("_block", self._block(F.col("_block"))), lookup.size.n_rows
@@ -104,7 +107,7 @@ class Blocks:
             routed = _join_on(lookup.table, routes.hint("merge"), "inner", lookup.keys)
             copies = routed.withColumn("_block", F.explode("_block"))
         n_bytes = lookup.size.n_bytes / max(lookup.size.n_rows, 1) * n_copies
-        strategy = "shuffle_hash" if n_bytes <= HASHED_BYTES_PER_BLOCK * len(self._names) else "merge"
+        strategy = "merge" if by_merging or n_bytes > HASHED_BYTES_PER_BLOCK * len(self._names) else "shuffle_hash"
         sent = copies.repartition(len(self._names), "_block").hint(strategy)
         return _join_on(rows, sent, "left", lookup.keys, ("_block",))
 

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.dates import utc_year
 from halfstar.functions.titles import FIRST_YEAR, title_year
-from halfstar.operators.lookup import Lookup, narrow
-from halfstar.operators.profile import audit_range
+from halfstar.operators.blocks import Blocks
+from halfstar.operators.lookup import Lookup
+from halfstar.operators.profile import audit_range, group_counts
 from halfstar.operators.relational import filter_out_of_range, project_columns
 
 # Ages count from a fixed year so that results do not change with the calendar.
@@ -92,15 +93,26 @@ def audit_release_years(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
         "item_id", "title", "stack(2, 'before', title_year, 'after', release_year) AS (stage, release_year)"
     )
     suspects = Lookup.of(filter_out_of_range(stages, "release_year", *PLAUSIBLE_YEARS), "item_id")
-    rated = suspects.join(narrow(ratings, "item_id"), "inner")
-    return audit_range(rated, "release_year", *PLAUSIBLE_YEARS, by=["stage", "item_id", "title"])
+    # Without a broadcast, the ratings are counted first, so that only their counts are shuffled.
+    counts = ratings.selectExpr("item_id", "1L AS n") if suspects.is_small else group_counts(ratings, ["item_id"])
+    rated = suspects.join(counts, "inner")
+    return audit_range(rated, "release_year", *PLAUSIBLE_YEARS, by=["stage", "item_id", "title"], weight="n")
 
 
-def enrich_ratings(ratings: DataFrame, items: Lookup, as_of_year: int = AS_OF_YEAR) -> DataFrame:
+def enrich_ratings(
+    ratings: DataFrame, items: Lookup, as_of_year: int = AS_OF_YEAR, in_blocks: bool = False
+) -> DataFrame:
     """Join (title, genres, release_year) to ratings and derive the year features; no rating is added or lost.
 
     The result has the ratings' other columns, such as their id, followed by :data:`PREPARED_COLUMNS`.
+
+    A whole history that is to be stored is better joined ``in_blocks``, within ``blocks.joining_in_place``. If the
+    catalogue is too large to broadcast, a movie's ratings then come out together, and its title is stored about once.
     """
-    own = [name for name in ratings.columns if name not in PREPARED_COLUMNS]
-    enriched = add_rating_lag(add_item_age(add_rating_year(items.join(ratings)), as_of_year))
-    return project_columns(enriched, keep=[*own, *PREPARED_COLUMNS], drop=["ts"])
+    own = [name for name in ratings.columns if name not in (*PREPARED_COLUMNS, "ts")]
+    dated = project_columns(add_rating_year(ratings), drop=["ts"])
+    if in_blocks:
+        joined = Blocks(dated, "item_id", *dated.drop("item_id").columns).join(items, by_merging=True)
+    else:
+        joined = items.join(dated)
+    return project_columns(add_rating_lag(add_item_age(joined, as_of_year)), keep=[*own, *PREPARED_COLUMNS])

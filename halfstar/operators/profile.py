@@ -58,9 +58,12 @@ def pool_means(means: DataFrame, keys: Sequence[str], value: str = "rating") ->
     return means.groupBy(*keys).agg(F.expr("coalesce(sum(n), 0) AS n"), F.expr(f"sum(n * {mean}) / sum(n) AS {mean}"))
 
 
-def audit_range(df: DataFrame, name: str, low: float, high: float, by: Sequence[str]) -> DataFrame:
-    """Count the rows whose value lies outside the bounds, per ``by`` and value."""
-    return group_counts(filter_out_of_range(df, name, low, high), [*by, name])
+def audit_range(
+    df: DataFrame, name: str, low: float, high: float, by: Sequence[str], weight: str | None = None
+) -> DataFrame:
+    """Count the rows whose value lies outside the bounds, per ``by`` and value. A row may stand for ``weight`` rows."""
+    n = F.sum(weight) if weight else F.count("*")
+    return filter_out_of_range(df, name, low, high).groupBy(*by, name).agg(n.alias("n"))
 
 
 def incomplete_rows(df: DataFrame, names: Sequence[str] | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.models.bias import DEFAULT_PENALTY, BiasModel, fit_bias_model
+from halfstar.operators.blocks import joining_in_place
 from halfstar.operators.features import audit_release_years, build_catalogue, enrich_ratings
 from halfstar.operators.lookup import Lookup
 from halfstar.plans.inputs import Inputs
@@ -46,7 +47,11 @@ def deliveries_to_predictions(
 
     def prepare() -> DataFrame:
         descriptions = catalogue.select("item_id", "title", "genres", "release_year")
-        return enrich_ratings(history, Lookup.of(descriptions, "item_id"))
+        return enrich_ratings(history, Lookup.of(descriptions, "item_id"), in_blocks=True)
+
+    def publish_prepared() -> None:
+        with joining_in_place(spark):
+            output.table("prepared").resume(state, prepare)
 
     def rescore() -> DataFrame:
         fit = f"{state} {penalty}"
@@ -62,7 +67,7 @@ def deliveries_to_predictions(
         spark,
         [
             rescore,
-            lambda: output.table("prepared").resume(state, prepare),
+            publish_prepared,
             lambda: output.table("year_audit").resume(state, lambda: audit_release_years(history, catalogue)),
         ],
     )
