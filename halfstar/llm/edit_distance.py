@@ -16,8 +16,11 @@ HEAD_BYTES = HEAD_CHARACTERS // 2
 
 _PIECE_LENGTHS = (3, 4)
 # Fewer or longer pairs than this are better compared one by one, where an unlike one is given up early.
-_MIN_LANES = 6
+_MIN_LANES = 2
 _MAX_LANE_COLUMNS = 1 << 12
+_LANE_STRIP_COLUMNS = 64
+# Pairs share their lanes only as far as the places of their letters fit in so many bytes.
+_PLACES_BYTES = 1 << 20
 
 
 def is_similar(one: str, other: str, min_similarity: float) -> bool:
@@ -53,7 +56,7 @@ def are_similar(pairs: Sequence[tuple[str, str]], min_similarity: float) -> np.n
         if len(some) < _MIN_LANES or lengths[0, chosen].max() > _MAX_LANE_COLUMNS:
             verdicts[chosen] = [is_similar(*pair, min_similarity) for pair in some]
         else:
-            verdicts[chosen] = _band_distances(some, int(allowed[chosen].max())) <= allowed[chosen]
+            verdicts[chosen] = _within_bands(some, allowed[chosen])
     return verdicts
 
 
@@ -139,31 +142,68 @@ def _allowed_edits(length: int, min_similarity: float) -> int:
     return int(round((1 - min_similarity) * length, 6))
 
 
-def _band_distances(pairs: Sequence[Sequence[str]], allowed: int) -> np.ndarray:
-    """The distances of (longer, shorter) pairs, which are exact up to ``allowed`` and never too low.
+def _within_bands(pairs: Sequence[Sequence[str]], allowed: np.ndarray) -> np.ndarray:
+    """Whether the distance of each (longer, shorter) pair is at most what it is ``allowed``.
 
     Each pair has a lane of one large integer, with a bit for each diagonal of its band (Hyyrö 2003). Both lines are
-    padded at the end with the same characters, which leaves their distance as it is.
+    padded at the end with the same characters, which leaves their distance as it is. Distances never fall along the
+    result's diagonal, so a pair gives up its lane once it has used up its edits there.
     """
-    n_columns, width = max(len(shorter) for _, shorter in pairs), 8 * (allowed // 8 + 3)
-    surpluses = np.array([len(longer) - len(shorter) for longer, shorter in pairs])
-    tops, bits = (allowed - surpluses) // 2, np.arange(width)
-    padded = (("\1" * top + longer).ljust(n_columns + width, "\0") for top, (longer, _) in zip(tops.tolist(), pairs))
+    n_columns, n_bytes = max(len(shorter) for _, shorter in pairs), int(allowed.max()) // 8 + 3
+    distances = np.array([len(longer) - len(shorter) for longer, shorter in pairs])
+    tops, bits, n_rows = (allowed - distances) // 2, np.arange(8 * n_bytes), 8 * (n_columns // 8 + n_bytes)
+    padded = (("\1" * top + longer).ljust(n_rows, "\0") for top, (longer, _) in zip(tops.tolist(), pairs))
     rows = code_points("".join(padded)).reshape(len(pairs), -1)
     columns = code_points("".join(shorter.ljust(n_columns, "\0") for _, shorter in pairs)).reshape(len(pairs), -1)
+    letters, n_letters = _alphabet(rows, int(columns.max(initial=0)))
+    if len(pairs) > 1 and rows.size // 8 * n_letters > _PLACES_BYTES:
+        half = len(pairs) // 2
+        return np.append(_within_bands(pairs[:half], allowed[:half]), _within_bands(pairs[half:], allowed[half:]))
+    windows = _place_windows(letters.take(rows), n_letters, n_bytes)
+
+    # The last byte of a lane stays clear and stops carries. Above the result's diagonal, level steps are counted.
+    live, ends = np.arange(len(pairs)), tops + distances
+    inside, above = np.tile(bits < len(bits) - 8, (len(pairs), 1)), bits < tops[:, None]
+    state = np.packbits([inside, bits == ends[:, None], inside ^ above, above], axis=2, bitorder="little")
+    for start in range(0, n_columns, _LANE_STRIP_COLUMNS):
+        strip = letters.take(columns[live, start : start + _LANE_STRIP_COLUMNS].T) + live * n_letters
+        found = windows[strip * (n_rows // 8) + np.arange(start, start + len(strip))[:, None] // 8]
+        lanes, diagonals, rises, falls = (int.from_bytes(part, "little") for part in state)
+        n_level = 0
+        for column, places in enumerate(found, start):
+            matches = int.from_bytes(places.tobytes(), "little") >> column % 8 | falls
+            level = (((matches & rises) + rises ^ rises) | matches) & lanes
+            n_level += level & diagonals
+            gains, below = falls | lanes ^ (level | rises), level >> 1 & lanes
+            rises, falls = rises & level | lanes ^ (below | gains), below & gains
+        parts = (part.to_bytes(len(live) * n_bytes, "little") for part in (lanes, diagonals, rises, falls, n_level))
+        state = np.frombuffer(b"".join(parts), np.uint8).reshape(-1, len(live), n_bytes)
+        counters = np.take_along_axis(state[-1], ends[live, None] // 8 + [0, 1], axis=1) @ [1, 256]
+        distances[live] += len(strip) - (counters >> ends[live] % 8)
+        goes_on = distances[live] <= allowed[live]
+        live, state = live[goes_on], state[:-1].compress(goes_on, axis=1)
+        if not len(live):
+            break
+    return distances <= allowed
+
+
+def _alphabet(codes: np.ndarray, highest: int) -> tuple[np.ndarray, int]:
+    """A small number for every code point up to at least ``highest``, and how many there are. Absent ones have 0."""
+    is_present = np.zeros(max(int(codes.max()), highest) + 1, bool)
+    is_present[codes] = True
+    present, letters = np.flatnonzero(is_present), np.zeros(len(is_present), np.int32)
+    letters[present] = np.arange(1, len(present) + 1)
+    return letters, len(present) + 1
+
 
-    # The last bit of a lane stays clear and stops carries. Above the result's diagonal, level steps are counted.
-    lanes, diagonals = _as_bits(np.tile(bits < width - 1, len(pairs))), _as_bits(bits == (tops + surpluses)[:, None])
-    falls = _as_bits(bits < tops[:, None])
-    rises, n_level = lanes ^ falls, 0
-    for column in range(n_columns):
-        matches = _as_bits(rows[:, column : column + width] == columns[:, column, None]) | falls
-        level = (((matches & rises) + rises ^ rises) | matches) & lanes
-        n_level += level & diagonals
-        gains, below = falls | lanes ^ (level | rises), level >> 1 & lanes
-        rises, falls = rises & level | lanes ^ (below | gains), below & gains
-    places = (np.arange(len(pairs)) * width + tops + surpluses)[:, None] + bits[:16]
-    return surpluses + n_columns - _as_flags(n_level, len(pairs) * width)[places] @ (1 << bits[:16])
+def _place_windows(lines: np.ndarray, n_letters: int, n_bytes: int) -> np.ndarray:
+    """Per line and letter, a bit for each place that holds it. An item is ``n_bytes`` of them, from any byte on."""
+    line_bytes = lines.shape[1] // 8
+    places = np.zeros(len(lines) * n_letters * line_bytes, np.uint8)
+    starts = np.arange(0, len(places), n_letters * line_bytes)[:, None] + np.arange(line_bytes)
+    for bit in range(8):
+        np.add.at(places, (lines[:, bit::8] * line_bytes + starts).ravel(), np.uint8(1 << bit))
+    return np.ndarray(len(places) - n_bytes + 1, f"V{n_bytes}", places, strides=(1,))
 
 
 def _advance(rises: int, falls: int, n_rows: int, places: dict[str, int], characters: str) -> tuple[int, int]:
@@ -202,6 +242,9 @@ def _can_retype(one: list[str], other: list[str], allowed: int) -> bool:
     while i < n_one and j < n_other and cost <= allowed:
         if one[i] == other[j]:
             i, j = i + 1, j + 1
+        elif one[i + 1 : i + 3] == other[j + 1 : j + 3]:
+            cost += max(len(one[i]), len(other[j])) + 1
+            i, j = i + 3, j + 3
         else:
             next_i, next_j = _next_common_pair(one, other, i, j)
             cost += max(_width(one[i:next_i]), _width(other[j:next_j]))

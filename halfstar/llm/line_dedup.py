@@ -13,7 +13,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -76,12 +75,13 @@ def _sketch(match: LineMatch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
     normaliser, sketcher = Normaliser(), Sketcher(match.min_similarity)
     for docs in text_batches(batches):
         normalised = normaliser.lines(docs["text"].to_pylist())
-        owners, numbers = ragged_range(pc.count_substring(docs["text"], "\n").to_numpy() + 1)
+        octets, offsets = binary_records(docs["text"], np.uint8)
+        owners, numbers = ragged_range(np.diff(np.flatnonzero(octets == ord("\n")).searchsorted(offsets)) + 1)
         for start in range(0, len(normalised), _LINES_PER_BATCH):
             part = slice(start, start + _LINES_PER_BATCH)
             lines = normalised[part]
             lengths, sketches = np.fromiter(map(len, lines), np.int32), sketcher.sketches(lines)
-            digests = np.fromiter((xxhash.xxh3_64_intdigest(line.encode()) for line in lines), np.uint64)
+            digests = np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, lines)), np.uint64)
             words = np.append(binary_records(sketches.values, SKETCH)[0]["words"][:, 0].view(np.int64), 0)
             figures = {
                 "line_no": numbers[part].astype(np.int32),

@@ -51,6 +51,8 @@ _ROUTES_PER_PASS = 4
 _ROWS_PER_PASS = 1 << 21
 _PAIRS_PER_STEP = 1 << 13
 _WAITING_PAIRS = 1 << 12
+# A table is thinned by hashing until so few rows are left to sort, or such a share of them stays in a pass.
+_SORTED_ROWS, _STAYING_SHARE = 1 << 11, 0.75
 # Up to so many pairs are cheaper to try one by one than a comparison of heads that may spare them.
 FEW_PAIRS = 32
 _MIN_KEY_BITS = 8
@@ -331,7 +333,7 @@ def _distant_in_cell(
     groups, sides = np.unique(cell["label"].to_numpy(), return_inverse=True)[1], cell["side"].to_numpy()
     words, n = np.ascontiguousarray(sketches["words"]), len(cell)
     keys = layout.routes[cell["route"][0].as_py()].keys(cell["n_rows"][0].as_py())
-    rows, places = zip(*_tables(words, lengths, keys, match))
+    rows, places = zip(*(_runs(table, match) for table in _tables(words, lengths, keys)))
     places = np.concatenate([some + number * n for number, some in enumerate(places)])
     has_met = np.zeros(n * n, bool)
     for one, other in _unconnected_pairs(np.concatenate(rows), places, groups, 2) if len(places) else ():
@@ -372,14 +374,35 @@ class Neighbours:
         return self._best >> _ROW_BITS
 
     def search(self, keys: Sequence[tuple[int, int]]) -> None:
-        for rows, places in _tables(self._words, self._lengths, keys, self._match):
+        for table in _tables(self._words, self._lengths, keys):
+            rows, places = _runs(self._thin(table), self._match)
             # Neighbours go first. They chain most of a crowd together, whose other pairs then need no comparison.
-            for part in np.split(places, range(_PAIRS_PER_STEP, len(places), _PAIRS_PER_STEP)):
-                self._compare(rows[part], rows[part + 1])
+            self._compare_in_steps(rows[places], rows[places + 1])
             for pairs in _unconnected_pairs(rows, places, self.roots, 3):
                 self._compare(*pairs)
         self._settle_waiting()
 
+    def _thin(self, table: np.ndarray) -> np.ndarray:
+        """Take out one row per hash slot, after comparing it with the others there, for as long as that beats a sort.
+
+        Rows with an equal key share a slot, so two of them either are compared or both stay.
+        """
+        reach, n_bits = _reach(self._match), len(table).bit_length()
+        holders, n_before = np.empty(1 << n_bits, np.uint64), math.inf
+        while _SORTED_ROWS < len(table) < _STAYING_SHARE * n_before:
+            slots, n_before = (table >> 64 - n_bits).view(np.int64), len(table)
+            holders[slots] = table
+            held = holders[slots]
+            rest = np.flatnonzero(held != table)
+            table, held = table[rest], held[rest]
+            meeting = np.flatnonzero((table >> _ROW_BITS) + reach - (held >> _ROW_BITS) <= 2 * reach)
+            self._compare_in_steps(*(rows[meeting].view(np.int64) & _ROW_MASK for rows in (table, held)))
+        return table
+
+    def _compare_in_steps(self, one: np.ndarray, other: np.ndarray) -> None:
+        for start in range(0, len(one), _PAIRS_PER_STEP):
+            self._compare(one[start : start + _PAIRS_PER_STEP], other[start : start + _PAIRS_PER_STEP])
+
     def _compare(self, one: np.ndarray, other: np.ndarray) -> None:
         distances = differing_bits(self._words.take(one, axis=0), self._words.take(other, axis=0)).view(np.int64)
         close = np.flatnonzero(distances <= self._match.far_bits)
@@ -397,22 +420,27 @@ class Neighbours:
         np.minimum.at(self._best, pairs[:, far].ravel(), (distances[far] << _ROW_BITS | pairs[::-1, far]).ravel())
 
 
-def _tables(
-    words: np.ndarray, lengths: np.ndarray, keys: Sequence[tuple[int, int]], match: LineMatch
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per table, the rows in its order, and the places where the next row has an equal key and a like length."""
+def _tables(words: np.ndarray, lengths: np.ndarray, keys: Sequence[tuple[int, int]]) -> Iterator[np.ndarray]:
+    """Per table, one word for each row, with its key, its length and its number."""
     words = words.T.copy()
     tails = (_STEPS_PER_OCTAVE * np.log2(lengths)).astype(np.int64) << _ROW_BITS | np.arange(len(lengths))
-    reach = 1 + int(-_STEPS_PER_OCTAVE * math.log2(match.min_similarity))
     for word, mask in keys:
         table = words[word] & mask
         table *= 0x9E3779B97F4A7C15
         table &= (1 << 64) - (1 << _LENGTH_BITS + _ROW_BITS)
         table |= tails.view(np.uint64)
-        table.sort()
-        rows = table.view(np.int64) & _ROW_MASK
-        table >>= _ROW_BITS
-        yield rows, np.flatnonzero(np.diff(table) <= reach)
+        yield table
+
+
+def _runs(table: np.ndarray, match: LineMatch) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of a table in its order, and the places where the next row has an equal key and a like length."""
+    table = np.sort(table)
+    return table.view(np.int64) & _ROW_MASK, np.flatnonzero(np.diff(table >> _ROW_BITS) <= _reach(match))
+
+
+def _reach(match: LineMatch) -> int:
+    """By how many steps the lengths of similar lines can differ."""
+    return 1 + int(-_STEPS_PER_OCTAVE * math.log2(match.min_similarity))
 
 
 def _unconnected_pairs(

@@ -17,11 +17,12 @@ from __future__ import annotations
 import sys
 import unicodedata
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from halfstar.llm.arrays import binary_rows, bounded_slices, code_points, mix, offsets_of, ragged_range
+from halfstar.llm.arrays import binary_rows, bounded_slices, code_points, mix, offsets_of, ragged_range, run_offsets
 from halfstar.llm.edit_distance import HEAD_BYTES, HEAD_CHARACTERS, head_distances, heads_of
 
 SKETCH_WORDS = 8
@@ -34,6 +35,7 @@ _GRAM_LENGTHS = (2, 3, 4, 5, *range(7, 29, 2))
 _LINES_PER_STEP = 256
 _GRAMS_PER_STEP = 1 << 17
 _GRAM_BITS = 24
+_GRAMS_PER_SORT = 1 << 9
 _LINE_FEED, _SPACE = ord("\n"), ord(" ")
 
 
@@ -62,7 +64,6 @@ class Sketcher:
 
     def __init__(self, min_similarity: float):
         self.min_similarity = min_similarity
-        self._inner, self._outer = _hadamard(32), _hadamard(SKETCH_BITS // 32)
         # The columns are shuffled, so that no block of bits has a pattern.
         self._columns = np.argsort(mix(np.arange(SKETCH_BITS, dtype=np.uint64)))
 
@@ -83,19 +84,25 @@ class Sketcher:
             weights = np.maximum(lengths[chosen], _GRAMS_PER_STEP // _LINES_PER_STEP)
             for part in bounded_slices(weights, _GRAMS_PER_STEP):
                 some = [lines[number] for number in chosen[part].tolist()]
-                sketches["words"][chosen[part]] = self._vote(_distinct_grams(some, _GRAM_LENGTHS[band]), len(some))
+                sketches["words"][chosen[part]] = self._vote(some, lengths[chosen[part]], _GRAM_LENGTHS[band])
         short = np.flatnonzero(_has_head(lengths, self.min_similarity))
         sketches["head"][short] = heads_of([lines[number] for number in short.tolist()])
         return sketches
 
-    def _vote(self, grams: np.ndarray, n_lines: int) -> np.ndarray:
-        signed = np.zeros(n_lines * SKETCH_BITS, np.float32)
-        cells = (grams >> _GRAM_BITS - (SKETCH_BITS - 1).bit_length()).astype(np.intp)
-        # The sums are whole numbers below 2 ** 24, so they are exact in any order.
-        np.add.at(signed, cells, (grams & 2).view(np.int32).astype(np.float32) - 1)
-        signed = signed.reshape(-1, len(self._inner))
-        votes = self._outer @ (signed @ self._inner).reshape(n_lines, -1, len(self._inner))
-        return np.packbits((votes > 0).reshape(n_lines, -1).take(self._columns, axis=1), axis=1).view(np.uint64)
+    def _vote(self, lines: list[str], lengths: np.ndarray, n: int) -> np.ndarray:
+        grams = _sorted_grams(lines, lengths + (n - 1), n)
+        signs = (grams.astype(np.int8) & 2) - 1
+        signs[1:] *= grams[1:] != grams[:-1]
+        # No sum exceeds a line's number of n-grams.
+        signed = np.zeros((SKETCH_BITS, len(lines)), np.int16 if lengths.max() + n < 1 << 15 else np.int32)
+        cells = grams >> _GRAM_BITS - (SKETCH_BITS - 1).bit_length()
+        cells &= SKETCH_BITS - 1
+        cells *= len(lines)
+        cells += np.right_shift(grams, _GRAM_BITS, out=grams)
+        np.add.at(signed.reshape(-1), cells.astype(np.intp), signs.astype(signed.dtype))
+        won = (_hadamard_transform(signed) > 0).take(self._columns, axis=0).view(np.uint8)
+        packed = sum(won[bit::8] * np.uint8(128 >> bit) for bit in range(8))
+        return packed.T.copy().view(np.uint64)
 
 
 def band_of(lengths: np.ndarray) -> np.ndarray:
@@ -122,22 +129,31 @@ def differing_bits(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return (counts + (counts >> 8) & 0x00FF00FF00FF00FF) * 0x0001000100010001 >> 48
 
 
-def _hadamard(size: int) -> np.ndarray:
-    numbers = np.arange(size)
-    return 1 - 2 * (np.bitwise_count(numbers[:, None] & numbers) & 1).astype(np.float32)
+def _hadamard_transform(rows: np.ndarray) -> np.ndarray:
+    """The product of a Hadamard matrix and ``rows``, which are overwritten. Their number is a power of two."""
+    spare = np.empty_like(rows)
+    for level in range((len(rows) - 1).bit_length()):
+        old, new = rows.reshape(1 << level, 2, -1), spare.reshape(1 << level, 2, -1)
+        np.add(old[:, 0], old[:, 1], out=new[:, 0])
+        np.subtract(old[:, 0], old[:, 1], out=new[:, 1])
+        rows, spare = spare, rows
+    return rows
 
 
-def _distinct_grams(lines: list[str], n: int) -> np.ndarray:
-    """The line's number and the hash of each distinct n-gram. Lines are padded, so every character is in n grams."""
+def _sorted_grams(lines: list[str], counts: np.ndarray, n: int) -> np.ndarray:
+    """The line's number and the hash of each n-gram, in order. Lines are padded, so every character is in n grams."""
     codes = code_points(("\n" * (n - 1)).join(["", *lines, ""]))
     n_grams = len(codes) - n + 1
-    grams = np.zeros(n_grams, np.uint32)
-    for place in range(n):
+    grams = codes[:n_grams] * 0x9E3779B1
+    for place in range(1, n):
         grams += codes[place : place + n_grams]
         grams *= 0x9E3779B1
     grams ^= grams >> 15
     grams *= 0x85EBCA77
     grams >>= 32 - _GRAM_BITS
-    grams |= np.repeat(np.arange(len(lines), dtype=np.uint32) << _GRAM_BITS, [len(line) + n - 1 for line in lines])
-    grams.sort()
-    return grams[np.append(True, grams[1:] != grams[:-1])]
+    grams |= np.repeat(np.arange(len(lines), dtype=np.uint32) << _GRAM_BITS, counts)
+    # The lines are in order already, and short sorts take half the time per n-gram.
+    offsets = offsets_of(counts)
+    for start, end in pairwise(offsets[run_offsets(offsets[1:] // _GRAMS_PER_SORT)].tolist()):
+        grams[start:end].sort()
+    return grams

@@ -288,3 +288,52 @@ def test_unlike_lines_that_share_a_passage_are_compared_without_a_row_per_pair(s
     removed = {row.doc_id for row in dedup_lines(docs).where("text = ''").collect()}
     assert removed == expected and len(expected) == 8
     assert 0 < sum(n_returned) < len(lines)
+
+
+def test_unlike_pairs_give_up_their_lanes_early(monkeypatch):
+    fetched, place_windows = [], edit_distance._place_windows
+
+    class Counted:
+        def __init__(self, *arguments):
+            self.windows = place_windows(*arguments)
+
+        def __getitem__(self, places):
+            fetched.append(places.size)
+            return self.windows[places]
+
+    monkeypatch.setattr(edit_distance, "_place_windows", Counted)
+    lines = [prose(n, 400)[:1000] for n in range(21)]
+    pairs = [*zip(lines, lines[1:]), (lines[0], lines[0][100:])]
+    assert edit_distance.are_similar(pairs, 0.8).tolist() == [False] * 20 + [True]
+    assert 0 < sum(fetched) < 1000 * len(pairs) / 2
+
+
+def test_lanes_are_exact_at_the_threshold_in_a_script_with_thousands_of_letters():
+    rng, pairs = random.Random(8), []
+    # Made-up lines, corrupted on purpose by as many edits as are allowed or by one more.
+    for n in range(60):
+        line = "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(300 + n))
+        typos = set(rng.sample(range(len(line)), len(line) // 5 + n % 2))
+        pairs.append((line, "".join(rng.choice(["", "\U00020000"]) if at in typos else c for at, c in enumerate(line))))
+    assert edit_distance.are_similar(pairs, 0.8).tolist() == [n % 2 == 0 for n in range(60)]
+
+
+def test_a_tile_sorts_few_of_its_rows_and_still_compares_all_with_an_equal_key_and_a_like_length(monkeypatch):
+    rng, n = np.random.default_rng(9), 4000
+    sketches, lengths = np.zeros(n, SKETCH), rng.integers(300, 1000, n)
+    sketches["words"] = rng.integers(0, 2**64, (n, 8), np.uint64)
+    sketches["words"][:100, 0] = 7
+    found, has_met = line_search.Neighbours(sketches, lengths, LineMatch()), np.eye(n, dtype=bool)
+
+    def note(one, other):
+        has_met[one, other] = has_met[other, one] = True
+
+    monkeypatch.setattr(found, "_compare", note)
+    monkeypatch.setattr(line_search, "_SORTED_ROWS", 10)
+    with mock.patch.object(line_search, "_runs", wraps=line_search._runs) as runs:
+        found.search([(0, 0xFFF)])
+    keys = sketches["words"][:, 0] & 0xFFF
+    one, other = np.nonzero(keys[:, None] == keys)
+    is_like = 5 * np.minimum(lengths[one], lengths[other]) >= 4 * np.maximum(lengths[one], lengths[other])
+    assert has_met[one, other][is_like].all() and has_met[one, other].sum() == has_met.sum()
+    assert len(runs.call_args.args[0]) < n / 10
