@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.values import double_sql
+from halfstar.models.block_sums import add_up, can_sum_in_blocks, sum_in_blocks
 from halfstar.operators.blocks import Blocks, joining_in_place
 from halfstar.operators.lookup import Lookup, join_all, narrow, size_figures
 from halfstar.operators.profile import global_mean
@@ -136,31 +137,40 @@ def fit_bias_model(
     keys: Sequence[str] = DEFAULT_KEYS,
     penalty: float = DEFAULT_PENALTY,
     blocks: Blocks | None = None,
+    leftovers: Sequence[str] = (),
 ) -> BiasModel:
     """Fit the effects of ``keys``, in order, on the finite ratings. Null is a key like any other.
 
     ``items`` has one row per item_id and supplies the keys that the ratings lack. It is joined to the item
     effects, not to the ratings, which saves a join of the longest table. ``blocks`` may be the
-    :func:`rating_blocks` of the same ratings, if the caller needs them again.
+    :func:`rating_blocks` of the same ratings, if the caller needs them again. Each of the ``leftovers`` is fitted as
+    the next effect after all ``keys``, as by :meth:`BiasModel.leftover_effects`.
     """
     if penalty < 0:
         raise ValueError(f"The penalty cannot be negative: {penalty}")
+    if leftovers and not keys:
+        raise ValueError("Leftover effects need at least one key before them")
     if not keys:
         return mean_model(ratings)
     if items is not None and keys[0] != "item_id":
         raise ValueError("Item attributes reach the ratings through the item effect, so item_id must be the first key")
     attributes = [] if items is None else [name for name in items.columns if name != "item_id"]
-    own = [key for key in keys if key not in attributes]
+    all_keys = [*keys, *leftovers]
+    own = [key for key in all_keys if key not in attributes]
     facts = narrow(finite_rows(ratings), *own, "rating")
-    blocks = blocks or rating_blocks(ratings, *reversed(own))
+    in_one_pass = blocks is None and len(keys) > 1 and keys[1] in own
+    blocks = blocks or rating_blocks(ratings, *reversed(own[:2]), *own[2:])
 
-    rows, effects, n, mu = facts, {}, 0, None
+    rows, effects, n, mu, sums = facts, {}, 0, None, None
     with joining_in_place(ratings.sparkSession):
         for key in keys:
-            if effects:
-                residual = " - ".join(["rating", *(f"b_{term_of(earlier)}" for earlier in effects)])
-                rows = blocks.join(*effects.values()).selectExpr(key, f"{residual} AS rating")
-            totals = rows.groupBy(key).agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
+            if sums:
+                totals = _next_totals(sums, effects, key)
+            else:
+                if effects:
+                    residual = " - ".join(["rating", *(f"b_{term_of(earlier)}" for earlier in effects)])
+                    rows = blocks.join(*effects.values()).selectExpr(key, f"{residual} AS rating")
+                totals = rows.groupBy(key).agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
             carried = attributes if key == "item_id" else []
             totals = totals.join(items, key, "full") if carried else totals
             overall = F.expr("coalesce(sum(n), 0) AS n"), F.expr("sum(total) / sum(n) AS mu")
@@ -168,7 +178,28 @@ def fit_bias_model(
             if not effects:
                 n, mu = figures.n, figures.mu
             effects[key] = _shrink(totals, key, mu, penalty, carried).sized(figures)
-    return BiasModel(ratings.sparkSession, mu, n, penalty, effects)
+            if in_one_pass and key == keys[0] and not effects[key].is_small:
+                sent = effects[key].table.where(f"n_{term_of(key)} IS NOT NULL")
+                sent = sent.selectExpr(key, f"b_{term_of(key)} AS b", *(name for name in carried if name in all_keys))
+                if can_sum_in_blocks(blocks, sent, all_keys):
+                    sums = sum_in_blocks(blocks, sent, all_keys, mu, penalty)
+
+        model = BiasModel(ratings.sparkSession, mu, n, penalty, effects)
+        if leftovers and not sums:
+            return model.with_effects(model.leftover_effects(model.residuals(blocks), leftovers))
+        return model.with_effects(
+            {key: _shrink(materialize(_next_totals(sums, effects, key)), key, mu, penalty) for key in leftovers}
+        )
+
+
+def _next_totals(sums: tuple[DataFrame, DataFrame], effects: dict[str, Lookup], key: str) -> DataFrame:
+    """Per ``key``, ``n`` and the ``total`` that the effects leave, from the results of :func:`sum_in_blocks`."""
+    by_second, by_later = sums
+    if len(effects) == 1:
+        return by_second
+    later = list(effects)[2:]
+    left = " - ".join(["total", *(f"n * b_{term_of(earlier)}" for earlier in later)])
+    return add_up(join_all(by_later, [effects[earlier] for earlier in later]).withColumn("total", F.expr(left)), key)
 
 
 def _shrink(totals: DataFrame, key: str, mu: float | None, penalty: float, carried: Sequence[str] = ()) -> Lookup:

@@ -9,16 +9,18 @@ from __future__ import annotations
 
 import math
 import threading
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cached_property
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from halfstar.functions.values import long_array
 from halfstar.operators.lookup import Lookup, join_all, key_pieces, row_salt
-from halfstar.operators.packing import repartition_packed
+from halfstar.operators.packing import is_worth_packing, map_joined_parcels, pack, repartition_packed
 from halfstar.runtime import borrowed_setting, freeing_shuffles, stash, stash_in_buckets
 
 BLOCK_ROWS = 1 << 22
@@ -63,6 +65,27 @@ class Blocks:
                 joined = self._join_by_block(joined, lookup, by_merging) if is_sent else lookup.join(joined)
         return joined.drop("_block")
 
+    def map_joined(
+        self, table: DataFrame, key: str, function: Callable[[pa.Table], pa.Table], schema: str
+    ) -> DataFrame:
+        """Apply ``function`` to each block, left-joined to a large table on a ``key`` of the same type in both.
+
+        For a single pass this moves far less than :meth:`join`, as the blocks stay packed and so does what they are
+        sent. The function also gets the column ``is_cut``, which marks the hot keys that have rows in other blocks too.
+        """
+        rows, n_blocks = self._placed.withColumn("is_cut", self._pieces > 1), len(self._names)
+        parcels = stash_in_buckets(pack(rows, "_block", self._key).repartition(n_blocks, "_block"), "_block", n_blocks)
+        home = long_array(self._names)[F.pmod(F.hash(key), F.lit(n_blocks))]
+        return map_joined_parcels(parcels, table, key, home, n_blocks, function, schema)
+
+    @property
+    def schema(self) -> StructType:
+        return self._facts.select(*self._columns).schema
+
+    @property
+    def are_packed(self) -> bool:
+        return is_worth_packing(len(self._names))
+
     @property
     def rows(self) -> DataFrame:
         """The stored rows, in which those of one key lie together."""
@@ -92,10 +115,14 @@ class Blocks:
     def _block(self, piece: Column) -> Column:
         return long_array(self._names)[F.pmod(F.hash(self._key).cast("bigint") + piece, F.lit(len(self._names)))]
 
+    @property
+    def _placed(self) -> DataFrame:
+        block = self._block(F.pmod(row_salt(self._facts, [self._key]), self._pieces))
+        return self._facts.select(*self._columns, block.alias("_block"))
+
     @cached_property
     def _rows(self) -> DataFrame:
-        block = self._block(F.pmod(row_salt(self._facts, [self._key]), self._pieces))
-        rows, n_blocks = self._facts.select(*self._columns, block.alias("_block")), len(self._names)
+        rows, n_blocks = self._placed, len(self._names)
         return stash_in_buckets(repartition_packed(rows, n_blocks, "_block", self._key), "_block", n_blocks)
 
     def _join_by_block(self, rows: DataFrame, lookup: Lookup, by_merging: bool) -> DataFrame:

@@ -7,8 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.models.bias import BiasModel, fit_bias_model, rating_blocks, term_of
-from halfstar.operators.blocks import joining_in_place
+from halfstar.models.bias import BiasModel, fit_bias_model, term_of
 from halfstar.operators.features import CORRELATION_AGES, TREND_AGES, add_item_age, add_rating_lag, add_rating_year
 from halfstar.operators.histograms import histogram
 from halfstar.operators.lookup import Lookup
@@ -202,10 +201,8 @@ def _user_effects(ratings: DataFrame) -> DataFrame:
 
 def unpenalised_model(ratings: DataFrame, ages: DataFrame) -> BiasModel:
     """The plain movie and user effects, and the year and age effects of what these two leave."""
-    blocks = rating_blocks(add_rating_year(ratings), "user_id", "item_id", "year_rated")
-    model = fit_bias_model(ratings, ages, keys=("item_id", "user_id"), penalty=0, blocks=blocks)
-    with joining_in_place(ratings.sparkSession):
-        return model.with_effects(model.leftover_effects(model.residuals(blocks), ["year_rated", "item_age"]))
+    keys, leftovers = ("item_id", "user_id"), ("year_rated", "item_age")
+    return fit_bias_model(add_rating_year(ratings), ages, keys, penalty=0, leftovers=leftovers)
 
 
 def effect_histogram(effect: Lookup) -> DataFrame:
