@@ -62,16 +62,16 @@ class BiasModel:
         terms = [f"coalesce({effect}, 0)" if unseen_as_zero else effect for effect in effects]
         return F.expr(" + ".join([double_sql(self.mu), *terms]))
 
-    def predict(self, df: DataFrame, unseen_as_zero: bool = False) -> DataFrame:
+    def predict(self, df: DataFrame, unseen_as_zero: bool = False, keys_of: DataFrame | None = None) -> DataFrame:
         """Attach the effects and add the unclipped ``prediction``."""
-        return self.attach_effects(df).withColumn("prediction", self.prediction(unseen_as_zero=unseen_as_zero))
+        return self.attach_effects(df, keys_of).withColumn("prediction", self.prediction(unseen_as_zero=unseen_as_zero))
 
-    def residuals(self, ratings: DataFrame | Blocks) -> DataFrame:
+    def residuals(self, ratings: DataFrame | Blocks, keys_of: DataFrame | None = None) -> DataFrame:
         """The finite ratings with their ``prediction`` and ``residual``. Those in :func:`rating_blocks` stay there."""
         if isinstance(ratings, Blocks):
             scored = ratings.join(*self.effects.values()).withColumn("prediction", self.prediction())
         else:
-            scored = self.predict(finite_rows(ratings))
+            scored = self.predict(finite_rows(ratings), keys_of=keys_of)
         return scored.withColumn("residual", F.expr("rating - prediction"))
 
     def leftover_effects(self, residuals: DataFrame, keys: Sequence[str]) -> dict[str, Lookup]:

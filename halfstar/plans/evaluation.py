@@ -50,7 +50,7 @@ def error_by_support(spark: SparkSession, data_dir: str, store_dir: str | None =
     supports = (power_of_ten_below(F.col(f"n_{term}")).alias(f"{term}_support") for term in ("item", "user"))
     return (
         inputs.model()
-        .residuals(inputs.events)
+        .residuals(inputs.events, keys_of=inputs.feed)
         .groupBy(*supports)
         .agg(F.avg("residual").alias("mean_error"), *error_figures(F.col("prediction")))
         .select("item_support", "user_support", "n_total", "n_scored", "mean_error", "rmse")

@@ -49,10 +49,15 @@ class Inputs:
     def movies(self) -> DataFrame:
         return self.table("movies")
 
+    @cached_property
+    def feed(self) -> DataFrame:
+        """The rating feed as delivered. It has the keys of :attr:`events`, and can be counted without a shuffle."""
+        return self.table("rating_feed")
+
     @cached_property
     def events(self) -> DataFrame:
         """The rating feed with each event once. Repeated deliveries of an event are equal in every column."""
-        return self.table("rating_feed").drop("received_ts").distinct()
+        return self.feed.drop("received_ts").distinct()
 
     @cached_property
     def catalogue(self) -> DataFrame:

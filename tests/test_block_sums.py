@@ -20,6 +20,7 @@ from tests.test_jobs_against_sql import CASES
 
 JOBS = [
     "effect_histograms",
+    "error_by_support",
 ]
 
 
