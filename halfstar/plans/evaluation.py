@@ -36,9 +36,8 @@ def score_new_ratings(spark: SparkSession, data_dir: str, store_dir: str | None
     """Give the error of the 'mean' and the 'full' model on the feed; ``strict_rmse`` needs every event scored."""
     inputs = Inputs(spark, data_dir, store_dir)
     model = inputs.model()
-    scores = compare_predictions(
-        model.attach_effects(inputs.events), {"mean": model.prediction([]), "full": model.prediction()}
-    )
+    scored = model.attach_effects(inputs.events, keys_of=inputs.feed)
+    scores = compare_predictions(scored, {"mean": model.prediction([]), "full": model.prediction()})
     return scores.selectExpr(
         "method", "rmse", "IF(n_scored = n_total, rmse, NULL) AS strict_rmse", "n_scored", "n_total"
     )
