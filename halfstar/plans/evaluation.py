@@ -59,7 +59,7 @@ def error_by_support(spark: SparkSession, data_dir: str, store_dir: str | None =
 def prediction_calibration(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Compare predicted and actual feed ratings per half-star band, to find where the model runs high or low."""
     inputs = Inputs(spark, data_dir, store_dir)
-    scored = inputs.model().residuals(inputs.events).where("prediction IS NOT NULL")
+    scored = inputs.model().residuals(inputs.events, keys_of=inputs.feed).where("prediction IS NOT NULL")
     return (
         scored.groupBy(nearest_step(F.col("prediction")).alias("band"))
         .agg(
