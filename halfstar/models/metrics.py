@@ -55,16 +55,17 @@ def compare_nested_models(model: BiasModel, test: DataFrame) -> DataFrame:
     return compare_predictions(model.attach_effects(test), predictions)
 
 
-def effect_gains(model: BiasModel, test: DataFrame) -> DataFrame:
+def effect_gains(model: BiasModel, test: DataFrame, keys_of: DataFrame | None = None) -> DataFrame:
     """How much each effect lowers the mean squared error, as (term, n_scored, mse_gain, std_error, z_value).
 
     All effects are judged on the same rows, those that the whole model can score. One user's errors are not
-    independent, so the standard error is clustered by user.
+    independent, so the standard error is clustered by user. For ``keys_of``, see :meth:`BiasModel.attach_effects`.
     """
     keys = list(model.effects)
     squares = [F.pow(F.col("rating") - model.prediction(keys[:size]), 2) for size in range(len(keys) + 1)]
     gains = (F.sum(before - after).alias(term_of(key)) for key, before, after in zip(keys, squares, squares[1:]))
-    users = model.residuals(test).where("residual IS NOT NULL").groupBy("user_id").agg(F.count("*").alias("n"), *gains)
+    scored = model.residuals(test, keys_of).where("residual IS NOT NULL")
+    users = scored.groupBy("user_id").agg(F.count("*").alias("n"), *gains)
     return (
         users.unpivot("n", list(map(term_of, keys)), "term", "gain")
         .groupBy("term")

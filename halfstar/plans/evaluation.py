@@ -117,7 +117,7 @@ def compare_third_predictors(spark: SparkSession, data_dir: str) -> DataFrame:
 def effect_significance(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Test on the feed whether the movie, user and age effects each lower the error by more than chance would."""
     inputs = Inputs(spark, data_dir, store_dir)
-    return effect_gains(inputs.model(), inputs.events)
+    return effect_gains(inputs.model(), inputs.events, keys_of=inputs.feed)
 
 
 def recommendation_hit_rates(
