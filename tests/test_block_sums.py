@@ -25,6 +25,7 @@ JOBS = [
     "prediction_calibration",
     "effect_significance",
     "stream_score_requests",
+    "predict_ratings",
 ]
 
 
